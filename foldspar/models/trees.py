@@ -1,0 +1,198 @@
+"""Boosting settings, fitted models and the arithmetic that a task does on one block of rows."""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import Any, NamedTuple
+
+import numpy as np
+
+# The bin threshold of a node that does not split: no bin lies above it.
+NO_SPLIT = 255
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Settings of gradient-boosted trees. The loss follows the table: squared error, logistic or softmax.
+
+    ``patience`` ends training after that many rounds without a lower loss on the watched rows, and the
+    model is cut back to its best round. ``min_leaf_weight`` is in rows for squared error and in summed
+    p(1 - p) for classes. At a small ``rate`` consecutive rounds would choose much the same splits, so
+    ``rounds_per_search`` rounds share one search and only refit their leaves.
+    """
+
+    rate: float
+    depth: int
+    max_rounds: int
+    patience: int | None = None
+    max_leaves: int | None = None
+    min_leaf_weight: float = 1.0
+    l2: float = 1.0
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    rounds_per_search: int = 1
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if not all(0 < share <= 1 for share in (self.rate, self.row_share, self.feature_share)):
+            raise ValueError("rate, row_share and feature_share must lie in (0, 1]")
+        if not 1 <= self.depth <= 12:
+            raise ValueError(f"depth must lie between 1 and 12, not {self.depth}")
+        if self.l2 <= 0 or self.min_leaf_weight <= 0:
+            raise ValueError("l2 and min_leaf_weight must be positive")
+        if not 1 <= self.rounds_per_search <= self.max_rounds:
+            raise ValueError("rounds_per_search must lie between 1 and max_rounds")
+
+    def leaf_values(self, gradients: np.ndarray, hessians: np.ndarray) -> np.ndarray:
+        """The summed Newton steps of ``rounds_per_search`` rounds on the same leaves: a geometric series."""
+        unexplained = 1 - self.rate * hessians / (hessians + self.l2)
+        series = sum(unexplained**done for done in range(self.rounds_per_search))
+        return -self.rate * gradients / (hessians + self.l2) * series
+
+
+class Tree(NamedTuple):
+    """A complete binary tree, stored level by level. A row goes right if its value exceeds the threshold."""
+
+    output: int
+    features: np.ndarray
+    thresholds: np.ndarray
+    gains: np.ndarray
+    leaves: np.ndarray | None = None
+
+    def route(self, columns: np.ndarray) -> np.ndarray:
+        """Each row's place in the deepest level, given a contiguous features x rows matrix."""
+        n_rows = columns.shape[1]
+        rows, cells, starts = np.arange(n_rows), columns.ravel(), self.features.astype(np.intp) * n_rows
+        nodes = np.zeros(n_rows, np.intp)
+        for _ in range(len(self.features).bit_length()):
+            nodes = 2 * nodes + 1 + (cells.take(starts.take(nodes) + rows) > self.thresholds.take(nodes))
+        return nodes - len(self.features)
+
+
+def add_trees(scores: np.ndarray, trees: Iterable[Tree], columns: np.ndarray) -> np.ndarray:
+    """Outputs x rows scores with the trees' leaves added."""
+    scores = scores.astype(np.float64)
+    for tree in trees:
+        scores[tree.output] += tree.leaves.take(tree.route(columns))
+    return scores
+
+
+def n_outputs(n_classes: int) -> int:
+    return n_classes if n_classes > 2 else 1
+
+
+def targets(labels: np.ndarray, n_classes: int) -> np.ndarray:
+    """What each output should predict, as outputs x rows."""
+    return labels == np.arange(n_classes)[:, None] if n_classes > 2 else labels[None]
+
+
+def predictions(scores: np.ndarray, n_classes: int) -> np.ndarray:
+    """Raw scores as predicted targets."""
+    if n_classes == 0:
+        return scores
+    if n_classes == 2:
+        return 0.5 + 0.5 * np.tanh(scores / 2)
+    odds = np.exp(scores - scores.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
+def losses(scores: np.ndarray, labels: np.ndarray, n_classes: int) -> np.ndarray:
+    """Each row's squared error or negative log likelihood."""
+    if n_classes == 0:
+        return (scores[0] - labels) ** 2
+    normaliser = np.logaddexp(0, scores[0]) if n_classes == 2 else np.logaddexp.reduce(scores, axis=0)
+    return normaliser - (scores * targets(labels, n_classes)).sum(axis=0)
+
+
+def starting_scores(mean_targets: np.ndarray, n_classes: int) -> np.ndarray:
+    """The raw scores that predict the mean target for every row."""
+    if n_classes == 0:
+        return mean_targets
+    shares = np.clip(mean_targets, 1e-6, 1 - 1e-6)
+    return np.log(shares / (1 - shares) if n_classes == 2 else shares)
+
+
+def histogram(
+    bins: np.ndarray, n_bins: np.ndarray, slots: np.ndarray, n_slots: int, amounts: Sequence[np.ndarray]
+) -> np.ndarray:
+    """Each amount summed by slot and by the bins of one feature after another."""
+    sums, start = np.empty((len(amounts), n_slots, n_bins.sum())), 0
+    for values, width in zip(bins, n_bins.tolist()):
+        cells = slots * width + values
+        for summed, amount in zip(sums, amounts):
+            summed[:, start : start + width] = np.bincount(cells, amount, n_slots * width).reshape(n_slots, width)
+        start += width
+    return sums
+
+
+def best_splits(sums: np.ndarray, n_bins: np.ndarray, settings: Boosting) -> np.ndarray:
+    """For each slot of a gradient and hessian ``histogram``: feature, bin, gain, left and right weight."""
+    starts = np.cumsum(n_bins) - n_bins
+    running = sums.cumsum(axis=2)
+    left = running - np.repeat(running[:, :, starts] - sums[:, :, starts], n_bins, axis=2)
+    whole = running[:, :, n_bins[0] - 1, None]
+    right = whole - left
+
+    def fit(side: np.ndarray) -> np.ndarray:
+        return side[0] ** 2 / (np.abs(side[1]) + settings.l2)
+
+    # The second term keeps rounding noise in very large sums from passing for rows.
+    allowed = np.minimum(left[1], right[1]) >= np.maximum(settings.min_leaf_weight, 1e-6 * whole[1])
+    gains = np.where(allowed, fit(left) + fit(right) - fit(whole), 0)
+    slots, best = np.arange(len(gains)), gains.argmax(axis=1)
+    feature = np.searchsorted(starts, best, side="right") - 1
+    return np.stack([feature, best - starts[feature], gains[slots, best], left[1, slots, best], right[1, slots, best]])
+
+
+@dataclass(frozen=True)
+class BoostedModel:
+    """A fitted model. Each of its ``steps`` holds one tree per output and spans ``rounds_per_search`` rounds."""
+
+    settings: Boosting
+    n_classes: int
+    feature_names: Sequence[str]
+    base: np.ndarray
+    steps: Sequence[Sequence[Tree]]
+
+    @property
+    def n_rounds(self) -> int:
+        return len(self.steps) * self.settings.rounds_per_search
+
+    def truncated(self, n_rounds: int) -> "BoostedModel":
+        return replace(self, steps=self.steps[: n_rounds // self.settings.rounds_per_search])
+
+    def staged_predictions(self, rows: np.ndarray, stages: Sequence[int]) -> list[np.ndarray]:
+        """Rows x outputs predictions after each of these rising numbers of steps."""
+        columns = np.ascontiguousarray(rows.T)
+        scores, staged = np.repeat(self.base[:, None], len(rows), axis=1), []
+        for done, stage in zip([0, *stages], stages):
+            scores = add_trees(scores, (tree for step in self.steps[done:stage] for tree in step), columns)
+            staged.append(predictions(scores, self.n_classes).T)
+        return staged
+
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        return self.staged_predictions(rows, [len(self.steps)])[0]
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the total gain; all 0 if no tree splits."""
+        gains = np.zeros(len(self.feature_names))
+        for step in self.steps:
+            for tree in step:
+                np.add.at(gains, tree.features, tree.gains)
+        return dict(zip(self.feature_names, (gains / (gains.sum() or 1)).tolist()))
+
+    def to_json(self) -> dict[str, Any]:
+        return {
+            "settings": asdict(self.settings),
+            "n_classes": self.n_classes,
+            "feature_names": list(self.feature_names),
+            "base": self.base.tolist(),
+            "steps": [[[part.tolist() for part in tree[1:]] for tree in step] for step in self.steps],
+        }
+
+    @classmethod
+    def from_json(cls, saved: dict[str, Any]) -> "BoostedModel":
+        steps = [
+            [Tree(output, np.array(features, int), *map(np.array, rest)) for output, (features, *rest) in enumerate(step)]
+            for step in saved["steps"]
+        ]
+        return cls(Boosting(**saved["settings"]), saved["n_classes"], saved["feature_names"], np.array(saved["base"]), steps)
