@@ -1,0 +1,144 @@
+"""A compact acoustic model: an MLlib network that labels short frames of audio with characters.
+
+Transcripts say what was spoken but not when, so training alternates. Each task aligns its clips to their
+transcripts under the current weights, and MLlib then carries on training the network on all aligned frames.
+"""
+
+import math
+from dataclasses import dataclass, replace
+from itertools import pairwise
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldspar.functions.transcripts import Alphabet
+from foldspar.operators.audio import clips_of
+from foldspar.operators.batches import from_matrix
+from foldspar.sources.storage import checkpoint, ship_package
+
+N_BANDS = 32
+N_HIDDEN = 64
+FRAMES_PER_CHARACTER = 3
+HOPS_PER_WINDOW = 3
+
+
+def forced_alignment(scores: np.ndarray, labels: np.ndarray, blank: int) -> np.ndarray:
+    """The token of each frame on the best CTC path that spells ``labels``; empty if the frames are too few."""
+    states = np.full(2 * len(labels) + 1, blank)
+    states[1::2] = labels
+    skip_cost = np.where(states[2:] == states[:-2], -np.inf, 0)
+    arrivals = np.full((3, len(states)), -np.inf)
+    best, moves = np.where(np.arange(len(states)) == 0, 0, -np.inf), []
+    for frame in scores:
+        arrivals[0], arrivals[1, 1:], arrivals[2, 2:] = best, best[:-1], best[:-2] + skip_cost
+        moves.append(arrivals.argmax(axis=0).astype(np.int8))
+        best = arrivals.max(axis=0) + frame[states]
+    state = len(states) - 1 - int(best[::-1][:2].argmax())
+    if best[state] == -np.inf:
+        return np.empty(0, int)
+    path = []
+    for move in reversed(moves):
+        path.append(state)
+        state -= int(move[state])
+    return states[path[::-1]]
+
+
+def _even_alignment(n_frames: int, labels: np.ndarray, blank: int) -> np.ndarray:
+    """The start without a model: characters share the frames evenly, and a blank parts equal neighbours."""
+    if not len(labels):
+        return np.full(n_frames, blank)
+    places = np.arange(n_frames) * len(labels) // n_frames
+    tokens = labels[places]
+    return np.where((np.diff(places, prepend=0) > 0) & (tokens == np.roll(tokens, 1)), blank, tokens)
+
+
+def _per_clip(values: pa.Array, pieces: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, pieces)], dtype=np.int32), values)
+
+
+@dataclass(frozen=True)
+class AcousticModel:
+    """``hop`` is the number of samples from frame to frame. An untrained model has no ``weights``."""
+
+    alphabet: Alphabet
+    hop: int
+    weights: np.ndarray | None = None
+
+    @classmethod
+    def untrained(cls, clips: DataFrame, alphabet: Alphabet) -> "AcousticModel":
+        """A model whose frame rate suits the pace of these prepared clips."""
+        pace = clips.agg(F.try_divide(F.sum("input_length"), F.sum(F.size("label_ids")))).first()[0]
+        if pace is None:
+            raise ValueError("there are no transcribed clips to learn from")
+        return cls(alphabet, math.ceil(pace / FRAMES_PER_CHARACTER))
+
+    @property
+    def layers(self) -> list[int]:
+        return [2 * N_BANDS, N_HIDDEN, len(self.alphabet.tokens)]
+
+    def frames(self, waveform: np.ndarray) -> np.ndarray:
+        """Each frame's log spectrum beside the clip's mean one, which tells the network about the voice."""
+        width = HOPS_PER_WINDOW * self.hop
+        windows = sliding_window_view(np.pad(waveform, (self.hop, width)), width)[: len(waveform) : self.hop]
+        per_band = math.ceil(width / (2 * N_BANDS))
+        spectra = np.abs(np.fft.rfft(windows * np.hamming(width), 2 * N_BANDS * per_band))[:, :-1]
+        bands = np.log1p(spectra.reshape(-1, N_BANDS, per_band).mean(axis=2))
+        voice = bands.sum(axis=0) / max(len(bands), 1)
+        return np.hstack([bands - voice, np.broadcast_to(voice - voice.mean(), bands.shape)]).astype(np.float32)
+
+    def scores(self, frames: np.ndarray) -> np.ndarray:
+        """The network's raw outputs, from MLlib's flat weights: each layer's matrix, then its bias."""
+        signal, start = frames, 0
+        for n_in, n_out in pairwise(self.layers):
+            inputs = 0.5 + 0.5 * np.tanh(signal / 2) if start else signal
+            layer = self.weights[start : start + (n_in + 1) * n_out].reshape(n_in + 1, n_out)
+            signal, start = inputs @ layer[:-1] + layer[-1], start + layer.size
+        return signal.astype(np.float32)
+
+    def add_scores(self, clips: DataFrame, waveform: str = "input_values") -> DataFrame:
+        """Add ``scores``, frames x tokens, for normalised waveforms."""
+
+        @F.arrow_udf("array<array<float>>")
+        def score(waveforms: pa.Array) -> pa.Array:
+            outputs = [self.scores(self.frames(clip)) for clip in clips_of(waveforms)]
+            return _per_clip(from_matrix(np.vstack(outputs)), outputs)
+
+        ship_package(clips.sparkSession)
+        return clips.withColumn("scores", score(waveform))
+
+    def trained_on(self, clips: DataFrame, n_iterations: int, seed: int = 0) -> "AcousticModel":
+        """The model after one more alignment of the prepared clips and ``n_iterations`` of L-BFGS."""
+
+        @F.arrow_udf("array<struct<frame: array<float>, label: double>>")
+        def aligned(waveforms: pa.Array, transcripts: pa.Array) -> pa.Array:
+            inputs, tokens = [], []
+            for waveform, labels in zip(clips_of(waveforms), clips_of(transcripts)):
+                frames = self.frames(waveform)
+                if self.weights is None:
+                    tokens.append(_even_alignment(len(frames), labels, self.alphabet.blank))
+                else:
+                    tokens.append(forced_alignment(self.scores(frames), labels, self.alphabet.blank))
+                inputs.append(frames[: len(tokens[-1])])
+            fields = [from_matrix(np.vstack(inputs)), np.concatenate(tokens).astype(np.float64)]
+            return _per_clip(pa.StructArray.from_arrays(fields, ["frame", "label"]), tokens)
+
+        ship_package(clips.sparkSession)
+        frames = checkpoint(clips.select(F.inline(aligned("input_values", "label_ids"))))
+        network = MultilayerPerceptronClassifier(layers=self.layers, maxIter=n_iterations, seed=seed)
+        if self.weights is not None:
+            network.setInitialWeights(self.weights)
+        fitted = network.fit(frames.select(array_to_vector(F.col("frame")).alias("features"), "label"))
+        return replace(self, weights=fitted.weights.toArray())
+
+    def to_json(self) -> dict[str, Any]:
+        return {"tokens": self.alphabet.tokens, "hop": self.hop, "weights": self.weights.tolist()}
+
+    @classmethod
+    def from_json(cls, saved: dict[str, Any]) -> "AcousticModel":
+        return cls(Alphabet(tuple(saved["tokens"])), saved["hop"], np.array(saved["weights"]))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.functions.columns import ColumnLike, column, first_match, quoted
+from foldspar.functions.columns import ColumnLike, column, quoted
 from foldspar.functions.numeric import replace_non_finite
 from foldspar.operators.layout import lay_out
 from foldspar.operators.preprocessing import TabularPreprocessor
@@ -63,7 +63,7 @@ class TrainingTable:
 class Fold(NamedTuple):
     """One fit of a cross-validation: it learns from the rows whose ``column`` holds another fold's number.
 
-    With ``number`` None it learns from all folds. ``features`` names the column it learns from, which
+    With ``number`` None it learns from all folds. ``features`` names the column that it reads, which
     differs between folds when preprocessing is refitted inside each.
     """
 
@@ -102,14 +102,12 @@ def preprocess_within_folds(
     """A table in which every fold, and a refit on all folds, has fills and categories of its own.
 
     ``df`` has ``fold`` and ``label``, and ``encode`` is ``TabularPreprocessor.one_hot`` or ``ordinal``.
-    Each fit learns from its own features column, and ``features`` is the version of the fit that will
-    score the row.
+    In place of ``features`` the table has one such column for each of the returned folds.
     """
     folds = [fold._replace(features=f"features_{fold.number}") for fold in folds_of(df, "fold", refit=True)]
     subsets, versions = [fold.learns_from for fold in folds], [fold.features for fold in folds]
     rows = df.select(*map(column, [key, *keep, "fold", "label", *numeric, *categorical]))
     for name, fitted in zip(versions, TabularPreprocessor.fit_each(df, numeric, categorical, "fold", subsets)):
         rows = encode(fitted, rows, name)
-    own = first_match([(F.expr(fold.leaves_out), F.col(fold.features)) for fold in folds], F.col(versions[-1]))
-    rows = rows.select(*map(column, [key, *keep]), "fold", "label", *versions, own.alias("features"))
+    rows = rows.select(*map(column, [key, *keep]), "fold", "label", *versions)
     return TrainingTable.of(rows, key, [*numeric, *categorical], n_classes), folds

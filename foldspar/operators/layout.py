@@ -29,3 +29,9 @@ def lay_out(df: DataFrame, key: str) -> Layout:
     n_partitions = max(1, in_use, math.ceil(n_rows / MAX_PARTITION_ROWS))
     arranged = df.repartition(n_partitions, column(key)).sortWithinPartitions(column(key))
     return Layout(checkpoint(arranged), n_partitions)
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give costly per-row work all cores. Only an input with fewer splits than cores is shuffled for it."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores, column(key)) if scan.rdd.getNumPartitions() < n_cores else scan

@@ -1,0 +1,124 @@
+"""Training an acoustic model, and transcribing with a language model."""
+
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from foldspar.functions.strings import keep_alphanumeric, strip_punctuation
+from foldspar.functions.transcripts import Alphabet
+from foldspar.models.acoustic import AcousticModel
+from foldspar.models.language import beam_decode
+from foldspar.operators.aggregates import small_table
+from foldspar.operators.audio import standardize_audio, waveform_features
+from foldspar.operators.cleaning import union_tagged
+from foldspar.operators.evaluation import word_edits, word_error_rate
+from foldspar.operators.layout import spread
+from foldspar.plans.speech.corpus import prepare_clips, read_alphabet
+from foldspar.plans.speech.decoding import deliver_transcripts, validation_transcripts
+from foldspar.sources import storage
+from foldspar.sources.schemas import FRAME_SCORES
+from foldspar.sources.tables import read_corpus, read_recordings, read_table
+
+MAX_EPOCHS = 10
+PATIENCE_EPOCHS = 3
+ITERATIONS_PER_EPOCH = 15
+SEED = 7
+
+
+def _error_rates(model: AcousticModel, clips: DataFrame) -> dict[str, float | None]:
+    """The word and character error rates of greedy decoding."""
+    alphabet = model.alphabet
+    decoded = model.add_scores(clips).withColumn("ids", alphabet.collapse_frame_predictions("scores"))
+    worded = decoded.withColumns({"spoken": alphabet.to_words("label_ids"), "heard": alphabet.to_words("ids")})
+    units = {"wer": ("spoken", "heard"), "cer": ("label_ids", "ids")}
+    rates = [
+        F.try_divide(F.sum(word_edits(truth, heard)), F.sum(F.size(truth))).alias(name)
+        for name, (truth, heard) in units.items()
+    ]
+    return worded.agg(*rates).first().asDict()
+
+
+def _best_epoch(epochs: list[dict[str, Any]]) -> int:
+    """The epoch, from 1, with the lowest word and then character error rate; the latest without a measure."""
+    measured = [(epoch["wer"], epoch["cer"], number) for number, epoch in enumerate(epochs, 1) if epoch["wer"] is not None]
+    return min(measured)[2] if measured else len(epochs)
+
+
+def speech_finetune_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_path: str | None = None,
+    max_epochs: int = MAX_EPOCHS,
+) -> DataFrame:
+    """Train the acoustic model on the train clips, and return its validation error rates by epoch.
+
+    Training starts from the model at ``model_path``, or from nothing, and stops after three epochs without
+    a better word error rate. Every epoch is saved under ``epochs``, from where a stopped run resumes, and
+    the best one as ``model.json``.
+    """
+    output_dir = storage.output_folder(spark, output_dir, "speech-finetune", resume=True)
+    start = AcousticModel.from_json(storage.read_json(spark, model_path)) if model_path else None
+    alphabet = start.alphabet if start else read_alphabet(spark, data_dir)
+    train, validation = (
+        storage.checkpoint(prepare_clips(spread(read_corpus(spark, data_dir, split), "clip_path"), alphabet))
+        for split in ("train", "validation")
+    )
+    model, epochs = start or AcousticModel.untrained(train, alphabet), []
+    while len(epochs) < min(max_epochs, _best_epoch(epochs) + PATIENCE_EPOCHS):
+        path = storage.join(output_dir, "epochs", f"{len(epochs) + 1}.json")
+        if not storage.exists(spark, path):
+            trained = model.trained_on(train, ITERATIONS_PER_EPOCH, SEED)
+            storage.write_json(spark, path, trained.to_json() | _error_rates(trained, validation))
+        epochs.append(storage.read_json(spark, path))
+        model = AcousticModel.from_json(epochs[-1])
+
+    best, best_path = _best_epoch(epochs), storage.join(output_dir, "model.json")
+    if not storage.exists(spark, best_path):
+        storage.write_json(spark, best_path, epochs[best - 1])
+    curve = [(number, epoch["wer"], epoch["cer"], number == best) for number, epoch in enumerate(epochs, 1)]
+    return small_table(spark, curve, "epoch int, wer double, cer double, is_best boolean")
+
+
+def _train_transcripts(spark: SparkSession, data_dir: str, alphabet: Alphabet) -> DataFrame:
+    transcribed = read_corpus(spark, data_dir, "train").where("sentence IS NOT NULL")
+    return transcribed.select(alphabet.encode_transcripts(strip_punctuation("sentence")).alias("ids"))
+
+
+def _supplied_scores(spark: SparkSession, data_dir: str, wanted: DataFrame, key: str) -> DataFrame:
+    scores = read_table(spark, data_dir, FRAME_SCORES).withColumnRenamed("utterance", key)
+    return spread(scores, key).join(wanted.select(key), key, "left_semi")
+
+
+def speech_beam_transcribe_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_path: str | None = None
+) -> DataFrame:
+    """Transcribe the recordings by beam search under language models of the train transcripts.
+
+    The acoustic model saved at ``model_path`` scores the audio. Without one, the frame scores that an
+    outside model supplied are used.
+    """
+    output_dir = storage.output_folder(spark, output_dir, "speech-beam")
+    recordings = read_recordings(spark, data_dir)
+    if model_path:
+        model = AcousticModel.from_json(storage.read_json(spark, model_path))
+        decoded = standardize_audio(spread(recordings, "filename"), F.col("audio.bytes"))
+        alphabet, scored = model.alphabet, model.add_scores(waveform_features(decoded, "samples"))
+    else:
+        alphabet, scored = read_alphabet(spark, data_dir), _supplied_scores(spark, data_dir, recordings, "filename")
+    best = beam_decode(scored, "filename", "scores", _train_transcripts(spark, data_dir, alphabet), alphabet)
+    texts = best.select("filename", keep_alphanumeric(alphabet.to_text("ids")).alias("text"))
+    return deliver_transcripts(recordings, texts, output_dir)
+
+
+def speech_decoder_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation word error rate of greedy and of beam decoding: is the language model worth its cost?"""
+    alphabet = read_alphabet(spark, data_dir)
+    greedy = storage.checkpoint(validation_transcripts(spark, data_dir))
+    scored = _supplied_scores(spark, data_dir, greedy, "clip_path")
+    best = beam_decode(scored, "clip_path", "scores", _train_transcripts(spark, data_dir, alphabet), alphabet)
+    beam = greedy.join(best, "clip_path").withColumn("decoded", alphabet.to_words("ids"))
+    decoders = union_tagged({"greedy": greedy, "beam": beam}, "decoder")
+    return word_error_rate(decoders, "spoken", "decoded", by=["decoder"])
