@@ -1,7 +1,7 @@
 """Ready-made feature tables, reports and end-to-end jobs, one package per prediction task.
 
 Every plan is a function of a session and an input folder that returns a DataFrame. Plans that write
-also take an output folder, and otherwise use a new one in the shared checkpoint folder. Where a result
-can be stated exactly, the package's ``sql`` module states it in DuckDB's dialect, and the tests compare
-the two.
+also take an output folder, and otherwise use a new one in the shared checkpoint folder. Each module
+lists its plans in ``PLANS``, which makes them commands of ``python -m foldspar``. Where a result can be
+stated exactly, the package's ``sql`` module states it in DuckDB's dialect, and the tests compare the two.
 """

@@ -117,3 +117,12 @@ def approx_median_impute(spark: SparkSession, data_dir: str, output_dir: str | N
         for name, median in medians.items()
     ]
     return readings.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+
+
+PLANS = [
+    air_feature_table,
+    air_column_profile,
+    air_redundant_columns,
+    air_correlated_columns,
+    approx_median_impute,
+]

@@ -105,12 +105,12 @@ def train_air_fold_models(
     return _train_missing_folds(table, model_dir, boosting).feature_importance(spark, table.feature_names)
 
 
-def score_air_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str) -> DataFrame:
+def score_air_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_path: str) -> DataFrame:
     """Predict the test readings as the mean of the completely saved fold models. No train rows are needed."""
     output_dir = storage.output_folder(spark, output_dir, "air-scores")
-    fitted = FoldModels.load(spark, model_dir)
+    fitted = FoldModels.load(spark, model_path)
     if not fitted.models:
-        raise FileNotFoundError(f"{model_dir} holds no completely saved fold model")
+        raise FileNotFoundError(f"{model_path} holds no completely saved fold model")
     features = next(iter(fitted.models.values())).feature_names
     readings = add_columns(read_table(spark, data_dir, AIR_READINGS, split="test"), place_and_time_features())
     rows = align_columns(readings, ["id", "split", *features]).select("id", "split", feature_array(features))
@@ -148,3 +148,13 @@ def air_blend_job(
     write_report(errors, output_dir, "out_of_fold_errors")
     deliver_test_rows(predictions, output_dir, HEADERS)
     return predictions.select("id", *learners, "prediction")
+
+
+PLANS = [
+    air_repeated_folds,
+    air_holdout_job,
+    train_air_fold_models,
+    score_air_readings,
+    air_fold_models_job,
+    air_blend_job,
+]

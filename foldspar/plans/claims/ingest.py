@@ -14,3 +14,6 @@ def ingest_policies(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     path = storage.join(storage.output_folder(spark, output_dir, "claims-ingest"), f"{POLICIES.name}.parquet")
     return storage.save_table(read_table(spark, data_dir, POLICIES), path, partition_by="split")
+
+
+PLANS = [ingest_policies]

@@ -24,3 +24,6 @@ def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         labelled = read(spark, data_dir, table).where(is_labelled(table))
         classes[table.name] = labelled.select(label.cast("string").alias("class_name"))
     return class_balance(union_tagged(classes, "task"), "class_name", by=["task"])
+
+
+PLANS = [class_balance_weights]

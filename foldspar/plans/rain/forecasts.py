@@ -29,3 +29,6 @@ def submit_own_forecasts(spark: SparkSession, data_dir: str, output_dir: str | N
     forecasts = test_reports.select("id", own_forecast().alias("forecast"))
     written = write_submission(forecasts, read_template(spark, data_dir), "id", path, SUBMISSION_HEADERS)
     return written.select("id", "line_no", "target")
+
+
+PLANS = [rain_forecast_metrics, submit_own_forecasts]

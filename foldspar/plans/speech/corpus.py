@@ -144,3 +144,13 @@ def speech_augment(spark: SparkSession, data_dir: str) -> DataFrame:
     audible = clips.where("n_samples > 0").select("clip_path", "n_samples", "audio.samples")
     augmented = augment_corpus(audible, "samples", "clip_path", AUGMENT_SEED)
     return augmented.select("clip_path", "n_samples", "mask_start", "mask_length", "samples")
+
+
+PLANS = [
+    hours_per_corpus,
+    audio_standardize,
+    speech_merge_job,
+    speech_prepare_job,
+    speech_padded_batches,
+    speech_augment,
+]

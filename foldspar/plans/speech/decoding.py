@@ -79,3 +79,6 @@ def speech_word_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acoustic model's word error rate on the validation clips, per corpus and over all of them."""
     clips = with_overall(validation_transcripts(spark, data_dir), "corpus")
     return word_error_rate(clips, "spoken", "decoded", by=["corpus"])
+
+
+PLANS = [frame_log_probabilities, speech_transcribe_job, speech_word_error_rate]

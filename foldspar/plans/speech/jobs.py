@@ -122,3 +122,6 @@ def speech_decoder_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     beam = greedy.join(best, "clip_path").withColumn("decoded", alphabet.to_words("ids"))
     decoders = union_tagged({"greedy": greedy, "beam": beam}, "decoder")
     return word_error_rate(decoders, "spoken", "decoded", by=["decoder"])
+
+
+PLANS = [speech_finetune_job, speech_beam_transcribe_job, speech_decoder_comparison]

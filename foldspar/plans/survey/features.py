@@ -239,3 +239,16 @@ def survey_kmeans_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     responses, tenure = read_table(spark, data_dir, SURVEY_RESPONSES), or_else("tenure", 0.0)
     centres = fit_bin_centres(responses.where(is_train()), tenure, N_TENURE_BINS)
     return keyed_columns(responses, "person_id", kmeans_bins(tenure, centres))
+
+
+PLANS = [
+    survey_calendar_features,
+    survey_grade_features,
+    survey_row_features,
+    survey_frequency_codes,
+    survey_group_stats,
+    survey_cross_stats,
+    survey_pca_scores,
+    survey_mixture_features,
+    survey_kmeans_bins,
+]

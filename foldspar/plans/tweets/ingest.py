@@ -10,3 +10,6 @@ from foldspar.sources.tables import read_table
 def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post in ``train.csv`` and ``test.csv`` once, unchanged, with the ``n_copies`` that were sent."""
     return read_table(spark, data_dir, TWEETS).groupBy(*TWEETS.columns).agg(F.count("*").alias("n_copies"))
+
+
+PLANS = [ingest_tweets]

@@ -87,3 +87,6 @@ def ward_factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = impute_mean(wards, HOUSEHOLD_SHARES, wards.where(is_train())).fillna(0.0, list(HOUSEHOLD_SHARES))
     factors = [f"factor_{number}" for number in range(1, N_FACTORS + 1)]
     return factor_scores(filled, HOUSEHOLD_SHARES, factors, filled.where(is_train())).select("ward", *factors)
+
+
+PLANS = [ward_geo_features, ward_share_features, ward_grid_cells, ward_geo_clusters, ward_factor_scores]

@@ -88,3 +88,6 @@ def ward_regression_job(
     write_report(fold_scores, output_dir, "fold_scores")
     deliver_test_rows(predictions, output_dir, {"ward": "ward", "prediction": "target"})
     return predictions.select("ward", "fold", "prediction")
+
+
+PLANS = [ward_ridge_oof, ward_cross_validation, ward_ridge_stack, ward_regression_job]

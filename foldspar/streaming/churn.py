@@ -40,3 +40,6 @@ def stream_churn_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
     scores = arrivals.select("user_id", *INPUTS, reflect_negative(model.predict()).alias("score"))
     drain(append_sink(scores, output_dir, "scores"))
     return read_appended(spark, output_dir, "scores", scores.schema)
+
+
+PLANS = [stream_churn_scoring]

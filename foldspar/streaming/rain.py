@@ -56,3 +56,6 @@ def stream_rain_accuracy(spark: SparkSession, data_dir: str, output_dir: str | N
             append_sink(reports.where(report_time().isNull()), output_dir, "unreadable"),
         )
     return read_upserted(spark, output_dir, "accuracy", days.schema, KEYS)
+
+
+PLANS = [stream_rain_accuracy]

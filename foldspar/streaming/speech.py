@@ -29,3 +29,6 @@ def stream_speech_decode(spark: SparkSession, data_dir: str, output_dir: str | N
         append_sink(utterances.where("scores IS NULL").select("utterance"), output_dir, "unscored"),
     )
     return read_appended(spark, output_dir, "transcripts", transcripts.schema)
+
+
+PLANS = [stream_speech_decode]
