@@ -5,7 +5,10 @@ bigram model then chooses among them; it grows with the corpus, so it stays a pa
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched, takewhile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,9 @@ from foldspar.sources.storage import checkpoint, ship_package
 MAX_CHARACTER_CELLS = 1 << 21
 # The share of a word's probability that comes from the word before it, where that word is known.
 BIGRAM_SHARE = 0.3
+UTTERANCES_PER_SEARCH = 128
+
+_HASH_MULTIPLIER = 6364136223846793005
 
 
 @dataclass(frozen=True)
@@ -28,8 +34,8 @@ class Fusion:
     """How much the language models count against the acoustic scores. Bonuses offset their bias to brevity."""
 
     beam_width: int = 16
-    character_weight: float = 0.4
-    character_bonus: float = 0.8
+    character_weight: float = 0.6
+    character_bonus: float = 1.5
     word_weight: float = 0.6
     word_bonus: float = 2.5
 
@@ -53,40 +59,73 @@ def fit_character_model(df: DataFrame, ids: str, alphabet: Alphabet) -> np.ndarr
     return np.log(probabilities).reshape(-1, size).astype(np.float32)
 
 
+class _Beams(NamedTuple):
+    """Utterances x beam width arrays. A prefix is known by a hash, and has two log masses by how it ends."""
+
+    prefix: np.ndarray
+    parent: np.ndarray
+    context: np.ndarray
+    last: np.ndarray
+    ends_blank: np.ndarray
+    ends_token: np.ndarray
+
+
+_UNUSED = _Beams(prefix=0, parent=-1, context=0, last=0, ends_blank=-np.inf, ends_token=-np.inf)
+
+
+def _next_beams(beams: _Beams, frame: np.ndarray, rewards: np.ndarray, blank: int) -> tuple[_Beams, np.ndarray]:
+    """The beams after one more frame of each utterance, and for each the beam and token that it came from."""
+    n_contexts, size = rewards.shape
+    either, rows = np.logaddexp(beams.ends_blank, beams.ends_token), np.arange(len(frame))[:, None]
+    # Repeating the last token starts a new one only after a blank.
+    grown = np.where(beams.last[..., None] == np.arange(size), beams.ends_blank[..., None], either[..., None])
+    grown += frame[:, None] + rewards[beams.context]
+    ends_blank, ends_token = either + frame[:, [blank]], beams.ends_token + frame[rows, beams.last]
+    # A prefix that is in the beam already takes over the mass that grows into it from its parent.
+    row, child, parent = np.nonzero(beams.parent[:, :, None] == beams.prefix[:, None])
+    joining = (row, parent, beams.last[row, child])
+    ends_token[row, child], grown[joining] = np.logaddexp(ends_token[row, child], grown[joining]), -np.inf
+    # The blank's column stands for the prefix that did not grow.
+    grown[..., blank] = np.logaddexp(ends_blank, ends_token)
+
+    width = either.shape[1]
+    choices = np.argpartition(-grown.reshape(len(frame), -1), width)[:, :width]
+    source, token = np.divmod(choices, size)
+    kept = _Beams(*(part[rows, source] for part in beams._replace(ends_blank=ends_blank, ends_token=ends_token)))
+    mass, context = grown[rows, source, token], (kept.context * size + token) % n_contexts
+    longer = _Beams(kept.prefix * _HASH_MULTIPLIER + token + 1, kept.prefix, context, token, -np.inf, mass)
+    cases = [mass == -np.inf, token == blank]
+    return _Beams(*(np.select(cases, parts, other) for *parts, other in zip(_UNUSED, kept, longer))), choices
+
+
 def prefix_beam_search(
-    scores: np.ndarray, rewards: np.ndarray, blank: int, beam_width: int
-) -> list[tuple[tuple[int, ...], float]]:
-    """The best token sequences for frames x tokens scores, each summed over its CTC alignments.
+    utterances: Sequence[np.ndarray], rewards: np.ndarray, blank: int, beam_width: int
+) -> list[list[tuple[list[int], float]]]:
+    """For each frames x tokens matrix, the best token sequences with their mass over all CTC alignments.
 
     ``rewards`` is added for each token in its context, and is laid out like ``fit_character_model``'s result.
+    The utterances advance in step, longest first, so that each frame costs a few array operations for all.
     """
-    n_contexts, size = rewards.shape
-    prefixes, contexts = [()], np.array([blank * (n_contexts - 1) // (size - 1)])
-    ends_blank, ends_token = np.zeros(1), np.full(1, -np.inf)
-    for frame in scores - np.logaddexp.reduce(scores, axis=1, keepdims=True):
-        last = np.array([prefix[-1] if prefix else blank for prefix in prefixes])
-        either = np.logaddexp(ends_blank, ends_token)
-        # Repeating the last token starts a new one only after a blank.
-        extended = np.where(last[:, None] == np.arange(size), ends_blank[:, None], either[:, None])
-        extended += frame + rewards[contexts]
-        extended[:, blank] = -np.inf
-        repeated = ends_token + frame[last]
-        places = {prefix: place for place, prefix in enumerate(prefixes)}
-        for place, prefix in enumerate(prefixes):
-            if prefix and (parent := places.get(prefix[:-1])) is not None:
-                repeated[place] = np.logaddexp(repeated[place], extended[parent, prefix[-1]])
-                extended[parent, prefix[-1]] = -np.inf
-        # The blank's column stands for the prefix that did not grow.
-        extended[:, blank] = np.logaddexp(repeated, either + frame[blank])
-        best = np.argsort(-extended, axis=None, kind="stable")[:beam_width]
-        parents, tokens = np.divmod(best[extended.flat[best] > -np.inf], size)
-        stayed = tokens == blank
-        ends_blank = np.where(stayed, either[parents] + frame[blank], -np.inf)
-        ends_token = np.where(stayed, repeated[parents], extended[parents, tokens])
-        contexts = np.where(stayed, contexts[parents], (contexts[parents] * size + tokens) % n_contexts)
-        steps = zip(parents.tolist(), tokens.tolist())
-        prefixes = [prefixes[parent] if token == blank else (*prefixes[parent], token) for parent, token in steps]
-    return list(zip(prefixes, np.logaddexp(ends_blank, ends_token).tolist()))
+    order = sorted(range(len(utterances)), key=lambda number: -len(utterances[number]))
+    frames = [utterances[n] - np.logaddexp.reduce(utterances[n], axis=1, keepdims=True) for n in order]
+    empty = _UNUSED._replace(prefix=1, context=blank * (len(rewards) - 1) // (rewards.shape[1] - 1), ends_blank=0.0)
+    is_first = np.tile(np.arange(beam_width) == 0, (len(frames), 1))
+    beams, history = _Beams(*(np.where(is_first, *parts) for parts in zip(empty, _UNUSED))), []
+    for time in range(len(frames[0])):
+        frame = np.array([scores[time] for scores in takewhile(lambda scores: time < len(scores), frames)])
+        advanced, choices = _next_beams(_Beams(*(part[: len(frame)] for part in beams)), frame, rewards, blank)
+        for part, update in zip(beams, advanced):
+            part[: len(frame)] = update
+        history.append(choices)
+
+    masses, results = np.logaddexp(beams.ends_blank, beams.ends_token), {}
+    for row, number in enumerate(order):
+        places = np.argsort(-masses[row])[: np.count_nonzero(masses[row] > -np.inf)]
+        best_first, tokens = masses[row, places].tolist(), np.empty((len(places), len(frames[row])), int)
+        for time in reversed(range(len(frames[row]))):
+            places, tokens[:, time] = np.divmod(history[time][row, places], rewards.shape[1])
+        results[number] = [(path[path != blank].tolist(), mass) for path, mass in zip(tokens, best_first)]
+    return [results[number] for number in range(len(order))]
 
 
 def _word_pairs(words: ColumnLike) -> Column:
@@ -120,7 +159,9 @@ def beam_decode(
     @F.arrow_udf("array<struct<ids: array<int>, score: double>>")
     def search(utterances: pa.Array) -> pa.Array:
         frames = (to_matrix(utterance.values, len(alphabet.tokens)) for utterance in utterances)
-        beams = [prefix_beam_search(each, rewards, alphabet.blank, fusion.beam_width) for each in frames]
+        beams = []
+        for group in batched(frames, UTTERANCES_PER_SEARCH):
+            beams += prefix_beam_search(group, rewards, alphabet.blank, fusion.beam_width)
         return pa.array(beams, pa.list_(pa.struct({"ids": pa.list_(pa.int32()), "score": pa.float64()})))
 
     ship_package(df.sparkSession)

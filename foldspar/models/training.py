@@ -30,6 +30,7 @@ class TrainingTable:
     key: str
     feature_names: Sequence[str]
     n_classes: int
+    n_rows: int
     n_partitions: int
 
     @classmethod
@@ -52,12 +53,16 @@ class TrainingTable:
     @classmethod
     def of(cls, df: DataFrame, key: str, feature_names: Sequence[str], n_classes: int = 0) -> "TrainingTable":
         """Take a table that has its ``features`` and ``label`` already."""
+        if not feature_names:
+            raise ValueError("there are no features to learn from")
         # Declaring the classes keeps probability arrays whole when a fold lacks a rare class.
         classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}} if n_classes else {}
         weight = F.col("weight") if "weight" in df.columns else F.lit(1.0)
         typed = df.withColumns({"label": F.col("label").cast("double"), "weight": weight})
-        rows, n_partitions = lay_out(typed.withMetadata("label", classes), key)
-        return cls(rows, key, list(feature_names), n_classes, n_partitions)
+        rows, n_rows, n_partitions = lay_out(typed.withMetadata("label", classes), key)
+        if rows.where("label IS NOT NULL").isEmpty():
+            raise ValueError("there are no labelled rows to learn from")
+        return cls(rows, key, list(feature_names), n_classes, n_rows, n_partitions)
 
 
 class Fold(NamedTuple):

@@ -79,8 +79,8 @@ def _best_centres(
     points: DataFrame, names: Sequence[str], ks: Sequence[int], seed: int, restarts: int
 ) -> dict[int, Centres]:
     """For each k, the lowest-cost centres of several independent runs, all submitted side by side."""
-    if points.isEmpty():
-        return {k: Centres(names, np.empty((0, len(names)))) for k in ks}
+    if len(first := points.drop("features").take(2)) < 2:
+        return {k: Centres(names, np.array(first).reshape(-1, len(names))) for k in ks}
 
     def fit(run: tuple[int, int]) -> tuple[float, np.ndarray]:
         k, restart = run

@@ -88,4 +88,5 @@ def pad_batches(
         padded[name] = F.concat(column(name), F.array_repeat(fill, unused))
         if padding.mask:
             padded[padding.mask] = F.concat(F.array_repeat(F.lit(1), used), F.array_repeat(F.lit(0), unused))
-    return df.join(batched.select(column(key), "batch_no", *widths), key).withColumns(padded)
+    # Every row matches. The outer join keeps Spark from broadcasting the arrays because they compress well.
+    return df.join(batched.select(column(key), "batch_no", *widths), key, "left").withColumns(padded)

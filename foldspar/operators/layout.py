@@ -15,6 +15,7 @@ MAX_PARTITION_ROWS = 2_000_000
 
 class Layout(NamedTuple):
     rows: DataFrame
+    n_rows: int
     n_partitions: int
 
 
@@ -28,7 +29,7 @@ def lay_out(df: DataFrame, key: str) -> Layout:
     in_use = min(math.ceil(n_rows / MIN_PARTITION_ROWS), df.sparkSession.sparkContext.defaultParallelism)
     n_partitions = max(1, in_use, math.ceil(n_rows / MAX_PARTITION_ROWS))
     arranged = df.repartition(n_partitions, column(key)).sortWithinPartitions(column(key))
-    return Layout(checkpoint(arranged), n_partitions)
+    return Layout(checkpoint(arranged), n_rows, n_partitions)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

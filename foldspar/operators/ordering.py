@@ -24,6 +24,7 @@ class Positioned(NamedTuple):
 
     rows: DataFrame
     n_rows: int
+    n_blocks: int
 
 
 def _sorted_blocks(df: DataFrame, order_by: Sequence[ColumnLike], partition_by: Sequence[str]) -> DataFrame:
@@ -46,7 +47,7 @@ def position_rows(df: DataFrame, order_by: Sequence[ColumnLike], partition_by: S
         shifts[block] = n_rows - first_id
         n_rows += size
     position = F.col(POSITION) + F.get(literal(shifts, "array<bigint>"), BLOCK)
-    return Positioned(rows.withColumn(POSITION, position), n_rows)
+    return Positioned(rows.withColumn(POSITION, position), n_rows, len(shifts))
 
 
 def within_block(descending: bool = False) -> WindowSpec:
@@ -66,14 +67,19 @@ def other_blocks(later: bool = False) -> WindowSpec:
 
 
 def carry_across_blocks(
-    rows: DataFrame, summaries: Mapping[str, Column], carries: Mapping[str, Column]
+    rows: DataFrame,
+    summaries: Mapping[str, Column],
+    carries: Mapping[str, Column],
+    summarised: DataFrame | None = None,
 ) -> DataFrame:
     """Attach ``carries``: windows over ``other_blocks`` of the per-block aggregates ``summaries``.
 
     They are null for a group that lies in one block. Only a block's first and last group can reach
     beyond it, which bounds the broadcast at two rows per block however many groups there are.
+    ``summarised`` may offer the same rows in a form that is cheaper to aggregate.
     """
-    per_block = rows.groupBy(BLOCK, GROUP).agg(*[value.alias(name) for name, value in summaries.items()])
+    aggregates = [value.alias(name) for name, value in summaries.items()]
+    per_block = (rows if summarised is None else summarised).groupBy(BLOCK, GROUP).agg(*aggregates)
     spanning = (
         per_block.withColumns({**carries, "_n_blocks": F.count("*").over(Window.partitionBy(GROUP))})
         .where("_n_blocks > 1")

@@ -1,6 +1,6 @@
 """The exact churn results, stated independently in DuckDB SQL."""
 
-from foldspar.plans.sql_fragments import code_of, each, terms_of
+from foldspar.plans.sql_fragments import code_of, each, tfidf_of
 
 _BILLING = ("montant", "frequence_rech", "revenue", "arpu_segment", "frequence")
 _CALLS_AND_DATA = ("data_volume", "on_net", "orange", "tigo", "zone1", "zone2")
@@ -117,6 +117,12 @@ SELECT user_id, region_code, {code_of("tenure")} AS tenure_code, {code_of("plan"
 FROM filled LEFT JOIN regions USING (region)
 """
 
+_BLOCKS = (CLEAN_SUBSCRIBERS, PLAN_FEATURES, TENURE_FEATURES, USAGE_RATIOS, PROFIT_FEATURES, CATEGORY_CODES)
+
+FEATURE_TABLE = f"""
+SELECT * FROM (SELECT user_id, split, churn FROM subscribers) {each("JOIN ({0}) USING (user_id)", _BLOCKS, " ")}
+"""
+
 PLAN_TFIDF = f"""
 WITH documents AS (
     SELECT user_id, coalesce(top_pack, (
@@ -124,16 +130,7 @@ WITH documents AS (
         GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS plan
     FROM subscribers
 ),
-counted AS (
-    SELECT user_id, term, count(*)::INT AS tf
-    FROM (SELECT user_id, unnest({terms_of("plan")}) AS term FROM documents) GROUP BY ALL
-),
-weighted AS (
-    SELECT *, tf * (ln((1 + (SELECT count(*) FROM documents)) / (1 + count(*) OVER (PARTITION BY term))) + 1)
-        AS raw
-    FROM counted
-)
-SELECT user_id, term, tf, raw / sqrt(sum(raw * raw) OVER (PARTITION BY user_id)) AS weight FROM weighted
+{tfidf_of("user_id", "plan")}
 """
 
 CATEGORY_COUNTS = """

@@ -8,7 +8,7 @@ from foldspar.functions.scores import arg_max, best_log_probability
 from foldspar.functions.strings import keep_alphanumeric, strip_punctuation
 from foldspar.operators.aggregates import with_overall
 from foldspar.operators.audio import check_recordings
-from foldspar.operators.evaluation import word_error_rate
+from foldspar.operators.evaluation import pool_error_rates, word_error_rate
 from foldspar.operators.joins import attach_columns
 from foldspar.plans.outputs import SUBMISSION
 from foldspar.plans.speech.corpus import read_alphabet
@@ -77,8 +77,13 @@ def validation_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speech_word_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acoustic model's word error rate on the validation clips, per corpus and over all of them."""
-    clips = with_overall(validation_transcripts(spark, data_dir), "corpus")
-    return word_error_rate(clips, "spoken", "decoded", by=["corpus"])
+    per_corpus = word_error_rate(validation_transcripts(spark, data_dir), "spoken", "decoded", by=["corpus"])
+    return pool_error_rates(with_overall(per_corpus, "corpus"), by=["corpus"])
 
 
-PLANS = [frame_log_probabilities, speech_transcribe_job, speech_word_error_rate]
+def speech_speaker_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation word error rate per speaker, which shows the voices that a corpus-wide rate hides."""
+    return word_error_rate(validation_transcripts(spark, data_dir), "spoken", "decoded", by=["client_id"])
+
+
+PLANS = [frame_log_probabilities, speech_transcribe_job, speech_word_error_rate, speech_speaker_error_rates]

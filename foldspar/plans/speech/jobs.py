@@ -57,7 +57,7 @@ def speech_finetune_job(
 
     Training starts from the model at ``model_path``, or from nothing, and stops after three epochs without
     a better word error rate. Every epoch is saved under ``epochs``, from where a stopped run resumes, and
-    the best one as ``model.json``.
+    the best one as ``model-<epoch>.json``.
     """
     output_dir = storage.output_folder(spark, output_dir, "speech-finetune", resume=True)
     start = AcousticModel.from_json(storage.read_json(spark, model_path)) if model_path else None
@@ -75,7 +75,8 @@ def speech_finetune_job(
         epochs.append(storage.read_json(spark, path))
         model = AcousticModel.from_json(epochs[-1])
 
-    best, best_path = _best_epoch(epochs), storage.join(output_dir, "model.json")
+    best = _best_epoch(epochs)
+    best_path = storage.join(output_dir, f"model-{best}.json")
     if not storage.exists(spark, best_path):
         storage.write_json(spark, best_path, epochs[best - 1])
     curve = [(number, epoch["wer"], epoch["cer"], number == best) for number, epoch in enumerate(epochs, 1)]

@@ -90,27 +90,33 @@ decoded AS (
 )"""
 
 # DuckDB's edit distance compares bytes, so the word-level table is filled one spoken word at a time.
-WORD_ERROR_RATES = f"""
+_CLIP_EDITS = f"""
 WITH RECURSIVE {_SPELT_CLIPS}, {GREEDY_TOKENS},
 pairs AS (
-    SELECT clip_path, corpus,
+    SELECT client_id, corpus,
         regexp_extract_all(concat(array_to_string(list_transform(ids, lambda id: alphabet[id + 1]), '')), '[^|]+')
             AS spoken,
         regexp_extract_all(concat(array_to_string(tokens, '')), '[^|]+') AS heard
     FROM spelt JOIN decoded ON utterance = clip_path WHERE split = 'validation'
 ),
-distances(clip_path, corpus, spoken, heard, done, costs) AS (
-    SELECT clip_path, corpus, spoken, heard, 0::BIGINT, range(len(heard) + 1) FROM pairs
+distances(client_id, corpus, spoken, heard, done, costs) AS (
+    SELECT client_id, corpus, spoken, heard, 0::BIGINT, range(len(heard) + 1) FROM pairs
     UNION ALL
-    SELECT clip_path, corpus, spoken, heard, done + 1,
+    SELECT client_id, corpus, spoken, heard, done + 1,
         list_transform(slack, lambda cost, place: list_min(slack[1:place]) + place)
     FROM (
         SELECT *, list_transform(costs, lambda cost, place:
             least(cost + 1, costs[place - 1] + (heard[place - 1] <> spoken[done + 1])::INT) - place) AS slack
         FROM distances WHERE done < len(spoken)
     )
-)
-SELECT coalesce(corpus, 'ALL') AS corpus, count(*) AS n_clips, sum(costs[-1])::BIGINT AS n_edits,
-    sum(done)::BIGINT AS n_words, n_edits / nullif(n_words, 0) AS wer
-FROM distances WHERE done = len(spoken) GROUP BY ROLLUP (corpus) HAVING count(*) > 0
+)"""
+
+_POOLED = """count(*) AS n_clips, sum(costs[-1])::BIGINT AS n_edits, sum(done)::BIGINT AS n_words,
+    n_edits / nullif(n_words, 0) AS wer
+FROM distances WHERE done = len(spoken)"""
+
+WORD_ERROR_RATES = f"""{_CLIP_EDITS}
+SELECT coalesce(corpus, 'ALL') AS corpus, {_POOLED} GROUP BY ROLLUP (corpus) HAVING count(*) > 0
 """
+
+SPEAKER_ERROR_RATES = f"{_CLIP_EDITS} SELECT client_id, {_POOLED} GROUP BY client_id"

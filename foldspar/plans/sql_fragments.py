@@ -31,3 +31,18 @@ def code_of(value: str) -> str:
 def terms_of(text: str) -> str:
     found = rf"regexp_extract_all(lower({text}), '[\p{{L}}\p{{N}}_]{{2,}}')"
     return f"list_filter({found}, lambda term: term NOT IN ({STOP_WORDS}))"
+
+
+def tfidf_of(key: str, text: str) -> str:
+    """The rest of a statement that has defined ``documents``."""
+    return f"""
+counted AS (
+    SELECT {key}, term, count(*)::INT AS tf
+    FROM (SELECT {key}, unnest({terms_of(text)}) AS term FROM documents) GROUP BY ALL
+),
+weighted AS (
+    SELECT *, tf * (ln((1 + (SELECT count(*) FROM documents)) / (1 + count(*) OVER (PARTITION BY term))) + 1)
+        AS raw
+    FROM counted
+)
+SELECT {key}, term, tf, raw / sqrt(sum(raw * raw) OVER (PARTITION BY {key})) AS weight FROM weighted"""

@@ -1,6 +1,6 @@
 """The exact results for posts, stated independently in DuckDB SQL."""
 
-from foldspar.plans.sql_fragments import WHITE_SPACE, terms_of
+from foldspar.plans.sql_fragments import WHITE_SPACE, terms_of, tfidf_of
 
 TERM_COUNTS = f"""
 WITH posts AS (SELECT DISTINCT id, tweet FROM tweets)
@@ -9,6 +9,8 @@ SELECT term, count(*) AS n_occurrences, count(DISTINCT id) AS n_documents,
 FROM (SELECT id, unnest({terms_of("tweet")}) AS term FROM posts) GROUP BY term
 """
 
+POST_TFIDF = f"WITH documents AS (SELECT DISTINCT id, tweet FROM tweets), {tfidf_of('id', 'tweet')}"
+
 TOKEN_SEQUENCES = f"""
 WITH cleaned AS (
     SELECT DISTINCT id,

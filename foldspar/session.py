@@ -15,7 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_CONCURRENT_FITS = 8
+MAX_CONCURRENT_ACTIONS = 12
 
 
 def build_session(
@@ -46,6 +46,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def run_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit independent Spark actions side by side, so that short stages leave no executor idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

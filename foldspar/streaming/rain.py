@@ -1,5 +1,8 @@
 """Daily forecast accuracy per district, kept up to date while reports arrive late and twice."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,12 @@ STATE_SETTINGS = {
 }
 
 
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming de-duplication has no map side, so a flood of copies of one report would reach one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def daily_accuracy(reports: DataFrame) -> DataFrame:
     """Reports, scored forecasts and correct ones per date and district, counting each id once."""
     outcomes = reports.select(
@@ -31,6 +40,7 @@ def daily_accuracy(reports: DataFrame) -> DataFrame:
     )
     return (
         outcomes.where(F.col("report_date").isNotNull())
+        .mapInArrow(_thin_out_copies, outcomes.schema.toNullable())
         .dropDuplicates(["id"])
         .groupBy(*KEYS)
         .agg(

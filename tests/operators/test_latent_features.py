@@ -56,3 +56,5 @@ def test_centres_survive_saving_and_skip_incomplete_points(spark, tmp_path):
     fit_kmeans(table.where("id < 5"), ["x", "y"], 5, "id").save(spark, str(tmp_path / "centres.json"))
     assigned = Centres.load(spark, str(tmp_path / "centres.json")).assign(table, "cluster")
     assert assigned.select("cluster", "distance").collect() == [(0, 0), (0, 0), (1, 0), (None, None), (1, 5)]
+    for few in ("id = 1", "id <= 2"):
+        assert fit_kmeans(table.where(few), ["x", "y"], 5, "id", restarts=1).points.tolist() == [[0, 0]]

@@ -25,7 +25,7 @@ from tests.support import load, pairwise_auc, read_parts, with_source
 def ridge_out_of_fold(wards, inputs, k):
     """Fold numbers and predictions from fitting each fold's ridge model on its own."""
     labelled = wards[(wards.split == "train") & wards.target.notna()].sort_values("row_no").index
-    design = pd.concat([pd.Series(1.0, wards.index), wards[list(inputs)].fillna(0)], axis=1)
+    design = wards.assign(intercept=1.0)[["intercept", *inputs]].fillna(0)
     penalty = np.diag([0.0] + [1.0] * len(inputs))
     folds, outputs = pd.Series(np.nan, wards.index), []
     for number, own in enumerate(np.array_split(labelled.to_numpy(), k)):
