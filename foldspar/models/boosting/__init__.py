@@ -1,0 +1,15 @@
+"""Gradient boosting of many models in the same passes over a table.
+
+Cross-validated jobs need up to sixty boosted models, with several classes, leaf limits and stopping by
+patience. MLlib's GBT has none of the three and spends a Spark job per model, round and tree level. Here
+one pass serves every model: tasks sum the gradients of their own rows by node and feature bin, Spark
+shuffles and adds up the sums, and the reducers return only the best split of each node.
+
+Consecutive trees overlap as on an assembly line. A pass deepens every unfinished tree by one level and
+fits the leaves of the oldest to the current residuals, so a tree costs one pass whatever its depth.
+"""
+
+from foldspar.models.boosting.run import BoostingRun, BoostTask, fit_boosted
+from foldspar.models.boosting.trees import BoostedModel, Boosting
+
+__all__ = ["BoostTask", "BoostedModel", "Boosting", "BoostingRun", "fit_boosted"]

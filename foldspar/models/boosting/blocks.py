@@ -1,0 +1,149 @@
+"""The functions that Spark maps over blocks of binned rows and over their partial sums."""
+
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+
+from foldspar.models.boosting import trees
+from foldspar.models.boosting.growth import SUMMARY, Request
+from foldspar.operators.batches import to_matrix
+
+BATCHES_PER_BLOCK = 4
+UNUSED, FIT, WATCH = 0, 1, 2
+
+BLOCK_SCHEMA = "block binary"
+SUMS_SCHEMA = "model bigint, item bigint, source bigint, sums binary"
+
+type Batches = Iterator[pa.RecordBatch]
+type Key = tuple[int, int]
+type KeyedSums = Iterable[tuple[Key, np.ndarray]]
+type Measure = Callable[[Batches], KeyedSums]
+type Finish = Callable[[Key, np.ndarray], np.ndarray]
+
+
+class Block(NamedTuple):
+    """Some binned rows, with each model's role for them and its scores as of the last checkpoint."""
+
+    seed: int
+    bins: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+    roles: dict[int, np.ndarray]
+    scores: dict[int, np.ndarray]
+
+    def as_batch(self) -> pa.RecordBatch:
+        return pa.record_batch({"block": [pickle.dumps(self)]})
+
+
+def _blocks(batches: Batches) -> Iterator[Block]:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["block"])
+
+
+def pack(edges: list[np.ndarray], models: list[int], n_outputs: int, batches: Batches) -> Batches:
+    """From rows of ``seed``, ``label``, ``weight``, ``roles`` and ``features`` to blocks."""
+    for group in batched(batches, BATCHES_PER_BLOCK):
+        [rows] = pa.Table.from_batches(group).combine_chunks().to_batches()
+        values, roles = to_matrix(rows["features"], len(edges)).T, to_matrix(rows["roles"], len(models)).T
+        yield Block(
+            seed=rows["seed"][0].as_py() % 2**63,
+            bins=np.array([np.searchsorted(*pair) for pair in zip(edges, values)], np.uint8),
+            labels=rows["label"].to_numpy(),
+            weights=rows["weight"].to_numpy(),
+            roles=dict(zip(models, roles.astype(np.int8, order="C"))),
+            scores={model: np.zeros((n_outputs, len(rows)), np.float32) for model in models},
+        ).as_batch()
+
+
+def advance(new_trees: Mapping[int, list[trees.Tree]], batches: Batches) -> Batches:
+    """Add the new trees to the stored scores, and forget the models that are finished."""
+    for block in _blocks(batches):
+        scores = {
+            model: trees.add_trees(stored, new_trees[model], block.bins).astype(np.float32)
+            for model, stored in block.scores.items()
+            if model in new_trees
+        }
+        if scores:
+            yield block._replace(scores=scores, roles={model: block.roles[model] for model in scores}).as_batch()
+
+
+def target_sums(n_classes: int, batches: Batches) -> KeyedSums:
+    """Each model's weighted targets and total weight, from which it starts."""
+    for block in _blocks(batches):
+        for model, roles in block.roles.items():
+            weights = block.weights * (roles == FIT)
+            yield (model, SUMMARY), np.append(trees.targets(block.labels, n_classes) @ weights, weights.sum())
+
+
+def gradient_sums(requests: Mapping[int, Request], batches: Batches) -> KeyedSums:
+    """Each requested model's watched loss, leaf sums and node histograms."""
+    for block in _blocks(batches):
+        for model in block.roles.keys() & requests.keys():
+            for item, sums in _answer(requests[model], block, model):
+                yield (model, item), sums
+
+
+def _answer(request: Request, block: Block, model: int) -> Iterator[tuple[int, np.ndarray]]:
+    scores = trees.add_trees(block.scores[model], request.new_trees, block.bins) + request.base[:, None]
+    watched, fitted = block.roles[model] == WATCH, block.roles[model] == FIT
+    loss = trees.losses(scores[:, watched], block.labels[watched], request.n_classes)
+    yield SUMMARY, np.array([loss @ block.weights[watched], block.weights[watched].sum()])
+
+    bins = block.bins.compress(fitted, axis=1)
+    slopes = trees.derivatives(scores[:, fitted], block.labels[fitted], block.weights[fitted], request.n_classes)
+    for item, (step, tree, candidates, open_nodes) in enumerate(request.saplings):
+        width = len(tree.features) + 1
+        if item < request.n_ripe:
+            leaves = tree.route(bins)
+            yield item, np.column_stack([np.bincount(leaves, part, width) for part in slopes[tree.output].T])
+        elif len(open_nodes):
+            slot_of = np.full(width, -1)
+            slot_of[open_nodes] = np.arange(len(open_nodes))
+            slots = slot_of.take(tree.route(bins))
+            draws = np.random.default_rng([request.settings.seed, step, block.seed]).random(len(slots))
+            rows = np.flatnonzero((slots >= 0) & (draws < request.settings.row_share))
+            own_bins, own_slopes = bins[candidates].take(rows, axis=1), slopes[tree.output].take(rows, axis=0)
+            yield item, trees.histogram(own_bins, request.n_bins[candidates], slots[rows], len(open_nodes), own_slopes)
+
+
+def choose_splits(requests: Mapping[int, Request], key: Key, sums: np.ndarray) -> np.ndarray:
+    """Reduce a complete histogram to its best splits. Other sums are small already."""
+    model, item = key
+    request = requests[model]
+    if item < request.n_ripe:
+        return sums
+    sapling = request.saplings[item]
+    by_node = sums.reshape(len(sapling.open_nodes), -1, 2)
+    return trees.best_splits(by_node, request.n_bins[sapling.candidates], request.settings)
+
+
+def partial_sums(batches: Batches) -> KeyedSums:
+    """Read back what ``add_up`` sent through a shuffle."""
+    for batch in batches:
+        for model, item, sums in zip(batch["model"].to_pylist(), batch["item"].to_pylist(), batch["sums"]):
+            yield (model, item), np.frombuffer(sums.as_buffer(), np.float32)
+
+
+def add_up(measure: Measure, finish: Finish | None, batches: Batches) -> Batches:
+    """Sum by key. Singles travel and doubles add them, so the order of arrival leaves no trace."""
+    totals: dict[Key, np.ndarray] = {}
+    for key, sums in measure(batches):
+        if key in totals:
+            totals[key] += sums
+        else:
+            totals[key] = sums.astype(np.float64, copy=False)
+    if totals:
+        results = (finish(key, sums) if finish else sums for key, sums in totals.items())
+        models, items = zip(*totals)
+        yield pa.record_batch(
+            {
+                "model": models,
+                "item": items,
+                "source": [TaskContext.get().partitionId()] * len(totals),
+                "sums": [result.astype(np.float32).tobytes() for result in results],
+            }
+        )

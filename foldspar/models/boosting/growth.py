@@ -1,0 +1,136 @@
+"""One model's state between passes: what to ask of the rows next, and what to do with the answers."""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+
+from foldspar.models.boosting.trees import BoostedModel, Boosting, Tree
+
+# The bin threshold of a node that does not split: no bin lies above it.
+NO_SPLIT = 255
+# A request's answers are numbered like its saplings. This one is about the model as a whole.
+SUMMARY = -1
+
+
+class Sapling(NamedTuple):
+    """An unfinished tree. ``open_nodes`` are the places in its deepest level that may still split."""
+
+    step: int
+    tree: Tree
+    candidates: np.ndarray
+    open_nodes: np.ndarray
+
+    def deepened(self, splits: np.ndarray, settings: Boosting) -> "Sapling":
+        """With one more level, made of the ``best_splits`` that gain something and fit the leaf limit."""
+        feature, threshold, gain, left, right = splits.reshape(5, -1)
+        room = (settings.max_leaves or 2**settings.depth) - 1 - np.count_nonzero(self.tree.gains)
+        taken = np.argsort(-gain, kind="stable")[: min(room, np.count_nonzero(gain > 0))]
+        if not len(taken):
+            return self._replace(open_nodes=taken)
+        nodes, width = self.open_nodes[taken], len(self.tree.features) + 1
+
+        def extended(upper_levels: np.ndarray, values: np.ndarray, unsplit: int) -> np.ndarray:
+            level = np.full(width, unsplit, upper_levels.dtype)
+            level[nodes] = values
+            return np.concatenate([upper_levels, level])
+
+        tree = self.tree._replace(
+            features=extended(self.tree.features, self.candidates[feature[taken].astype(int)], 0),
+            thresholds=extended(self.tree.thresholds, threshold[taken], NO_SPLIT),
+            gains=extended(self.tree.gains, gain[taken], 0),
+        )
+        divisible = np.concatenate([left[taken], right[taken]]) >= 2 * settings.min_leaf_weight
+        divisible &= len(taken) < room and width.bit_length() < settings.depth
+        return self._replace(tree=tree, open_nodes=np.concatenate([2 * nodes, 2 * nodes + 1])[divisible])
+
+
+class Request(NamedTuple):
+    """What tasks need to know about a model for one pass. The first ``n_ripe`` saplings await their leaves."""
+
+    settings: Boosting
+    n_classes: int
+    n_bins: np.ndarray
+    base: np.ndarray
+    new_trees: list[Tree]
+    saplings: list[Sapling]
+    n_ripe: int
+
+
+@dataclass
+class Progress:
+    """One model's training so far. ``watched_losses[i]`` is the loss after i steps."""
+
+    settings: Boosting
+    n_classes: int
+    edges: list[np.ndarray]
+    base: np.ndarray
+    steps: list[list[Tree]] = field(default_factory=list)
+    saplings: list[Sapling] = field(default_factory=list)
+    watched_losses: list[float] = field(default_factory=list)
+    n_checkpointed: int = 0
+    finished: bool = False
+
+    @property
+    def n_rounds(self) -> int:
+        return len(self.steps) * self.settings.rounds_per_search
+
+    @property
+    def best_step(self) -> int:
+        stops_early = self.settings.patience and self.watched_losses
+        return int(np.argmin(self.watched_losses)) if stops_early else len(self.steps)
+
+    @property
+    def new_trees(self) -> list[Tree]:
+        """The trees that the rows' checkpointed scores do not include yet."""
+        return [tree._replace(gains=None) for step in self.steps[self.n_checkpointed :] for tree in step]
+
+    def _plant(self, step: int) -> None:
+        draw = np.random.default_rng([self.settings.seed, step])
+        n_candidates = math.ceil(self.settings.feature_share * len(self.edges))
+        for output in range(len(self.base)):
+            candidates = np.sort(draw.permutation(len(self.edges))[:n_candidates]).astype(np.int32)
+            root = Tree(output, np.empty(0, np.int32), np.empty(0, np.uint8), np.empty(0, np.float32))
+            self.saplings.append(Sapling(step, root, candidates, np.zeros(1, int)))
+
+    def next_request(self) -> Request:
+        """Plant the next step's trees, and ask for the leaves of the oldest if they are fully grown."""
+        width = len(self.base)
+        step = len(self.steps) + len(self.saplings) // width
+        if step < self.settings.max_rounds // self.settings.rounds_per_search:
+            self._plant(step)
+        n_ripe = 0 if any(len(sapling.open_nodes) for sapling in self.saplings[:width]) else width
+        n_bins = np.array([len(edges) + 1 for edges in self.edges])
+        return Request(self.settings, self.n_classes, n_bins, self.base, self.new_trees, self.saplings, n_ripe)
+
+    def absorb(self, request: Request, answers: Mapping[int, np.ndarray]) -> None:
+        loss, weight = answers[SUMMARY]
+        if weight > 0 and len(self.watched_losses) == len(self.steps):
+            self.watched_losses.append(loss / weight)
+        last_gain = self.best_step * self.settings.rounds_per_search if self.watched_losses else 0
+        self.finished = not self.saplings or self.n_rounds - last_gain >= (self.settings.patience or math.inf)
+        if self.finished:
+            return
+        ripe, growing = [], []
+        for item, sapling in enumerate(self.saplings):
+            if item < request.n_ripe:
+                gradients, hessians = answers[item].reshape(-1, 2).T
+                ripe.append(sapling.tree._replace(leaves=self.settings.leaf_values(gradients, hessians)))
+            else:
+                growing.append(sapling.deepened(answers[item], self.settings) if item in answers else sapling)
+        self.saplings = growing
+        if ripe:
+            self.steps.append(ripe)
+
+    def model(self, feature_names: Sequence[str]) -> BoostedModel:
+        """The best steps, with bin thresholds turned back into feature values."""
+        values = np.full((len(self.edges), NO_SPLIT + 1), np.finfo(float).max)
+        for row, edges in zip(values, self.edges):
+            row[: len(edges)] = edges
+        steps = [
+            [tree._replace(thresholds=values[tree.features, tree.thresholds]) for tree in step]
+            for step in self.steps[: self.best_step]
+        ]
+        return BoostedModel(self.settings, self.n_classes, feature_names, self.base, steps)

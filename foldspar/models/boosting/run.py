@@ -1,0 +1,144 @@
+"""The Spark side of boosting: bin the rows once, then sum over them pass after pass."""
+
+import math
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import partial, reduce
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldspar.functions.columns import column, literal, random_order
+from foldspar.models.boosting import blocks
+from foldspar.models.boosting.growth import SUMMARY, Progress
+from foldspar.models.boosting.trees import BoostedModel, Boosting, n_outputs, starting_scores
+from foldspar.models.training import TrainingTable
+from foldspar.sources.storage import checkpoint, ship_package
+
+MAX_BINS = 64
+# Bin edges, and nothing else, are estimated from about this many rows.
+EDGE_SAMPLE_ROWS = 50_000
+EDGE_SAMPLE_SEED = 64
+# After this many passes the rows' running scores are checkpointed; until then new trees are reapplied.
+PASSES_PER_CHECKPOINT = 12
+# No reducer adds up more partial sums per key than this.
+MAX_FAN_IN = 64
+
+
+class BoostTask(NamedTuple):
+    """One model to train. ``fit`` and ``watch`` are SQL conditions; watched rows only decide when to stop."""
+
+    settings: Boosting
+    fit: str
+    watch: str = "false"
+    features: str = "features"
+
+    @property
+    def role(self) -> str:
+        return f"CASE WHEN {self.watch} THEN {blocks.WATCH} WHEN {self.fit} THEN {blocks.FIT} ELSE {blocks.UNUSED} END"
+
+
+def _bin_edges(table: TrainingTable, views: Sequence[str]) -> dict[str, list[np.ndarray]]:
+    """Quantiles of every feature in each features column. A key hash picks the rows, so reruns agree."""
+    share = EDGE_SAMPLE_ROWS / table.n_rows
+    sample = table.rows.where(random_order(table.key, EDGE_SAMPLE_SEED) / 2.0**64 + 0.5 <= share)
+    quantiles = (
+        sample.select(F.posexplode(F.array(*map(column, views))).alias("view", "features"))
+        .select("view", F.posexplode("features").alias("feature", "value"))
+        .groupBy("view", "feature")
+        .agg(F.percentile("value", literal([edge / (MAX_BINS - 1) for edge in range(MAX_BINS - 1)], "array<double>")))
+    )
+    edges = defaultdict(list)
+    for view, _, values in sorted(quantiles.collect()):
+        edges[views[view]].append(np.unique(values))
+    return edges
+
+
+class BoostingRun:
+    """Joint training of several models. Use it as a context manager, which releases the cached rows."""
+
+    def __init__(self, table: TrainingTable, tasks: Sequence[BoostTask]) -> None:
+        self._table, self._tasks, self._n_passes = table, tasks, 0
+        self._parallelism = table.rows.sparkSession.sparkContext.defaultParallelism
+        ship_package(table.rows.sparkSession)
+        self._edges = _bin_edges(table, sorted({task.features for task in tasks}))
+        self._blocks = checkpoint(reduce(DataFrame.union, map(self._binned, self._lanes()))).persist()
+        totals = self._sum(partial(blocks.target_sums, table.n_classes))
+        self._progress = [self._start(task, totals[model].get(SUMMARY)) for model, task in enumerate(tasks)]
+
+    def __enter__(self) -> "BoostingRun":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._blocks.unpersist()
+
+    def grow(self, n_rounds: float = math.inf) -> list[BoostedModel]:
+        """Train until every model has stopped or has ``n_rounds`` rounds. A later call carries on from there."""
+        while requests := {
+            model: progress.next_request()
+            for model, progress in enumerate(self._progress)
+            if not progress.finished and progress.n_rounds < n_rounds
+        }:
+            answers = self._sum(partial(blocks.gradient_sums, requests), partial(blocks.choose_splits, requests))
+            for model, request in requests.items():
+                self._progress[model].absorb(request, answers[model])
+            self._n_passes += 1
+            if self._n_passes % PASSES_PER_CHECKPOINT == 0:
+                self._checkpoint_scores()
+        return [progress.model(self._table.feature_names) for progress in self._progress]
+
+    def _lanes(self) -> list[list[int]]:
+        """Groups of models that share a copy of the rows: one per features column, more while cores are spare."""
+        by_view = defaultdict(list)
+        for model, task in enumerate(self._tasks):
+            by_view[task.features].append(model)
+        n_lanes = max(1, self._parallelism // (self._table.n_partitions * len(by_view)))
+        return [models[lane::n_lanes] for models in by_view.values() for lane in range(min(n_lanes, len(models)))]
+
+    def _binned(self, lane: list[int]) -> DataFrame:
+        view = self._tasks[lane[0]].features
+        rows = self._table.rows.where("label IS NOT NULL").select(
+            random_order(self._table.key, 0).alias("seed"),
+            "label",
+            "weight",
+            F.expr(f"array({', '.join(self._tasks[model].role for model in lane)}) AS roles"),
+            column(view).alias("features"),
+        )
+        pack = partial(blocks.pack, self._edges[view], lane, n_outputs(self._table.n_classes))
+        return rows.where(f"array_max(roles) <> {blocks.UNUSED}").mapInArrow(pack, blocks.BLOCK_SCHEMA)
+
+    def _start(self, task: BoostTask, totals: np.ndarray | None) -> Progress:
+        n_classes, has_rows = self._table.n_classes, totals is not None and totals[-1] > 0
+        means = totals[:-1].astype(float) / totals[-1] if has_rows else np.zeros(n_outputs(n_classes))
+        base = starting_scores(means, n_classes)
+        return Progress(task.settings, n_classes, self._edges[task.features], base, finished=not has_rows)
+
+    def _sum(self, measure: blocks.Measure, finish: blocks.Finish | None = None) -> dict[int, dict[int, np.ndarray]]:
+        """One pass: ``measure`` every block, add up by key, and ``finish`` each total where it was added up."""
+        partials, n_sources = self._blocks, self._table.n_partitions
+        while n_sources > 1:
+            n_sources = math.ceil(n_sources / MAX_FAN_IN)
+            partials = partials.mapInArrow(partial(blocks.add_up, measure, None), blocks.SUMS_SCHEMA)
+            partials = partials.repartition(self._parallelism, "model", "item", F.expr(f"source % {n_sources}"))
+            measure = blocks.partial_sums
+        finished = partials.mapInArrow(partial(blocks.add_up, measure, finish), blocks.SUMS_SCHEMA)
+        answers = defaultdict(dict)
+        for model, item, _, result in finished.collect():
+            answers[model][item] = np.frombuffer(result, np.float32)
+        return answers
+
+    def _checkpoint_scores(self) -> None:
+        new_trees = {model: each.new_trees for model, each in enumerate(self._progress) if not each.finished}
+        previous, advance = self._blocks, partial(blocks.advance, new_trees)
+        self._blocks = checkpoint(previous.mapInArrow(advance, blocks.BLOCK_SCHEMA)).persist()
+        previous.unpersist()
+        for progress in self._progress:
+            progress.n_checkpointed = len(progress.steps)
+
+
+def fit_boosted(table: TrainingTable, tasks: Sequence[BoostTask]) -> list[BoostedModel]:
+    """Train one model per task: a regression, binary or multiclass model as the table's classes dictate."""
+    with BoostingRun(table, tasks) as run:
+        return run.grow()

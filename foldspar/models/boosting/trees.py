@@ -6,9 +6,6 @@ from typing import Any, NamedTuple
 
 import numpy as np
 
-# The bin threshold of a node that does not split: no bin lies above it.
-NO_SPLIT = 255
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -55,7 +52,7 @@ class Tree(NamedTuple):
     output: int
     features: np.ndarray
     thresholds: np.ndarray
-    gains: np.ndarray
+    gains: np.ndarray | None
     leaves: np.ndarray | None = None
 
     def route(self, columns: np.ndarray) -> np.ndarray:
@@ -103,6 +100,13 @@ def losses(scores: np.ndarray, labels: np.ndarray, n_classes: int) -> np.ndarray
     return normaliser - (scores * targets(labels, n_classes)).sum(axis=0)
 
 
+def derivatives(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray, n_classes: int) -> np.ndarray:
+    """The weighted gradient and hessian of each row's loss, as outputs x rows x 2."""
+    predicted = predictions(scores, n_classes)
+    curvature = predicted * (1 - predicted) if n_classes else np.ones_like(predicted)
+    return np.stack([weights * (predicted - targets(labels, n_classes)), weights * curvature], axis=2)
+
+
 def starting_scores(mean_targets: np.ndarray, n_classes: int) -> np.ndarray:
     """The raw scores that predict the mean target for every row."""
     if n_classes == 0:
@@ -111,21 +115,19 @@ def starting_scores(mean_targets: np.ndarray, n_classes: int) -> np.ndarray:
     return np.log(shares / (1 - shares) if n_classes == 2 else shares)
 
 
-def histogram(
-    bins: np.ndarray, n_bins: np.ndarray, slots: np.ndarray, n_slots: int, amounts: Sequence[np.ndarray]
-) -> np.ndarray:
-    """Each amount summed by slot and by the bins of one feature after another."""
-    sums, start = np.empty((len(amounts), n_slots, n_bins.sum())), 0
-    for values, width in zip(bins, n_bins.tolist()):
-        cells = slots * width + values
-        for summed, amount in zip(sums, amounts):
-            summed[:, start : start + width] = np.bincount(cells, amount, n_slots * width).reshape(n_slots, width)
-        start += width
-    return sums
+def histogram(bins: np.ndarray, n_bins: np.ndarray, slots: np.ndarray, n_slots: int, pairs: np.ndarray) -> np.ndarray:
+    """The rows' pairs of ``derivatives``, summed by slot and by the bins of one feature after another."""
+    # Seen as one complex number, a pair is added in one operation.
+    sums, amounts = np.zeros(n_slots * n_bins.sum(), complex), pairs.view(complex).ravel()
+    slot_starts = slots * n_bins.sum()
+    for values, start in zip(bins, np.cumsum(n_bins) - n_bins):
+        np.add.at(sums[start:], slot_starts + values, amounts)
+    return sums.view(float).reshape(n_slots, -1, 2)
 
 
-def best_splits(sums: np.ndarray, n_bins: np.ndarray, settings: Boosting) -> np.ndarray:
-    """For each slot of a gradient and hessian ``histogram``: feature, bin, gain, left and right weight."""
+def best_splits(by_node: np.ndarray, n_bins: np.ndarray, settings: Boosting) -> np.ndarray:
+    """For each slot of a ``histogram``: feature, bin, gain, left weight and right weight."""
+    sums = np.ascontiguousarray(np.moveaxis(by_node, 2, 0))
     starts = np.cumsum(n_bins) - n_bins
     running = sums.cumsum(axis=2)
     left = running - np.repeat(running[:, :, starts] - sums[:, :, starts], n_bins, axis=2)

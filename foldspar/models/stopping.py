@@ -8,9 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.models.boosting import BoostingRun, BoostTask
+from foldspar.models.boosting import BoostTask, BoostedModel, BoostingRun
 from foldspar.models.training import TrainingTable
-from foldspar.models.trees import BoostedModel
 from foldspar.operators.aggregates import small_table
 from foldspar.operators.batches import from_matrix, to_matrix
 from foldspar.operators.evaluation import roc_auc

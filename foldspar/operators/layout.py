@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from foldspar.functions.columns import column
 from foldspar.sources.storage import checkpoint
 
-# Below the first size a task is mostly overhead; above the second it is slow to redo.
-MIN_PARTITION_ROWS = 16_000
+# Partitions up to the first size are not worth dividing; above the second they are slow to redo.
+SMALL_PARTITION_ROWS = 16_000
 MAX_PARTITION_ROWS = 2_000_000
 
 
@@ -25,9 +25,10 @@ def lay_out(df: DataFrame, key: str) -> Layout:
     Learners draw random numbers per partition and in row order. With this layout a fit depends on the
     rows and the seed, not on how the input happened to be stored.
     """
-    n_rows = df.count()
-    in_use = min(math.ceil(n_rows / MIN_PARTITION_ROWS), df.sparkSession.sparkContext.defaultParallelism)
-    n_partitions = max(1, in_use, math.ceil(n_rows / MAX_PARTITION_ROWS))
+    n_rows, n_cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    # Doubling lets several fits on a small table share the cores out evenly.
+    worthwhile = 2 ** math.ceil(math.log2(max(n_rows / SMALL_PARTITION_ROWS, 1)))
+    n_partitions = max(min(worthwhile, n_cores), math.ceil(n_rows / MAX_PARTITION_ROWS))
     arranged = df.repartition(n_partitions, column(key)).sortWithinPartitions(column(key))
     return Layout(checkpoint(arranged), n_rows, n_partitions)
 

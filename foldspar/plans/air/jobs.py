@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from foldspar.functions.metrics import mae, rmse
 from foldspar.functions.scores import blend
+from foldspar.models.boosting import Boosting
 from foldspar.models.folds import FoldModels, Learner, fit_folds, oof_predict
 from foldspar.models.training import Fold, TrainingTable, feature_array, folds_of
-from foldspar.models.trees import Boosting
 from foldspar.operators.aggregates import stack_numbers
 from foldspar.operators.cleaning import add_columns, align_columns, column_roles
 from foldspar.operators.selection import drop_sparse_columns

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from foldspar.functions.geo import Point, grid_cell
 from foldspar.functions.metrics import mae, rmse
 from foldspar.functions.scores import blend
+from foldspar.models.boosting import Boosting
 from foldspar.models.folds import Learner, cross_validate, fit_folds, oof_predict
 from foldspar.models.linear import fit_ridge_folds
 from foldspar.models.stacking import stack_ridge_cv
 from foldspar.models.training import TrainingTable, folds_of
-from foldspar.models.trees import Boosting
 from foldspar.operators.cleaning import add_columns, column_roles
 from foldspar.operators.splits import kfold
 from foldspar.plans.outputs import deliver_test_rows, save_predictions
