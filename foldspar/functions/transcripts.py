@@ -57,12 +57,14 @@ class Alphabet:
 
     def collapse_frame_predictions(self, scores: ColumnLike) -> Column:
         """Greedy CTC decoding: each frame's best id, with repeats merged and then blanks dropped."""
-        best = F.transform(
-            column(scores), lambda frame: (F.array_position(self.checked_frame(frame), F.array_max(frame)) - 1).cast("int")
-        )
-        return bind(
-            best, lambda ids: F.filter(ids, lambda own, at: (own != self.blank) & ~own.eqNullSafe(F.get(ids, at - 1)))
-        )
+
+        def best_id(frame: Column) -> Column:
+            return (F.array_position(self.checked_frame(frame), F.array_max(frame)) - 1).cast("int")
+
+        def collapse(ids: Column) -> Column:
+            return F.filter(ids, lambda own, at: (own != self.blank) & ~own.eqNullSafe(F.get(ids, at - 1)))
+
+        return bind(F.transform(column(scores), best_id), collapse)
 
     def to_text(self, ids: ColumnLike) -> Column:
         """Ids as text, without merging repeats. Blanks and ``IGNORED_LABEL`` print nothing."""

@@ -194,7 +194,12 @@ class BoostedModel:
     @classmethod
     def from_json(cls, saved: dict[str, Any]) -> "BoostedModel":
         steps = [
-            [Tree(output, np.array(features, int), *map(np.array, rest)) for output, (features, *rest) in enumerate(step)]
+            [
+                Tree(output, np.array(features, int), *map(np.array, rest))
+                for output, (features, *rest) in enumerate(step)
+            ]
             for step in saved["steps"]
         ]
-        return cls(Boosting(**saved["settings"]), saved["n_classes"], saved["feature_names"], np.array(saved["base"]), steps)
+        return cls(
+            Boosting(**saved["settings"]), saved["n_classes"], saved["feature_names"], np.array(saved["base"]), steps
+        )

@@ -34,7 +34,9 @@ def _staged_auc(table: TrainingTable, task: BoostTask, model: BoostedModel, firs
     role = F.expr(f"CASE WHEN {task.watch} THEN 1 WHEN {task.fit} THEN 0 END")
     used = table.rows.where(role.isNotNull())
     scores = used.select("label", role.alias("_role"), F.posexplode(staged("features")).alias("stage", "score"))
-    areas = {(row.stage, row["_role"]): row.auc for row in roc_auc(scores, "label", "score", ["stage", "_role"]).collect()}
+    areas = {
+        (row.stage, row["_role"]): row.auc for row in roc_auc(scores, "label", "score", ["stage", "_role"]).collect()
+    }
     return [[areas.get((stage, 0)), areas.get((stage, 1))] for stage in range(len(stages))]
 
 

@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.functions.columns import ColumnLike, column, quoted
-from foldspar.functions.numeric import replace_non_finite
 from foldspar.operators.layout import lay_out
 from foldspar.operators.preprocessing import TabularPreprocessor
 
 
 def feature_array(names: Sequence[str], fill: float = 0.0) -> Column:
     """The ``features`` column: the named columns as doubles, with missing and infinite values as ``fill``."""
-    return F.array(*[replace_non_finite(name, fill) for name in names]).alias("features")
+    # One SQL text reaches Spark in one call; hundreds of column objects would take seconds to assemble.
+    values = (f"double({quoted(name)})" for name in names)
+    finite = (f"if(abs({value}) < double('inf'), {value}, double('{fill}'))" for value in values)
+    return F.expr(f"array({', '.join(finite)}) AS features")
 
 
 @dataclass(frozen=True)

@@ -46,6 +46,17 @@ class _Search(NamedTuple):
     skip: int
 
 
+class _Boundary(NamedTuple):
+    """The first row of a part. Its key matters only if the row before it has the same place."""
+
+    place: int
+    key: str | None
+
+    def follows(self, place: Column, key: Column) -> Column:
+        earlier = place < self.place
+        return earlier if self.key is None else earlier | ((place == self.place) & (key < self.key))
+
+
 def _rows_in(keys: DataFrame, spans: Sequence[_Span]) -> DataFrame:
     """The keys inside the spans, of which there is at most one per boundary."""
     rows = [
@@ -74,18 +85,21 @@ def _narrow(keys: DataFrame, searches: list[_Search], wide: list[_Span]) -> list
     return [narrowed(search) for search in searches]
 
 
-def _find_boundaries(keys: DataFrame, searches: list[_Search]) -> list[tuple[int, str]]:
-    """The place and key of each searched row."""
+def _find_boundaries(keys: DataFrame, searches: list[_Search]) -> list[_Boundary]:
     if not searches:
         return []
     while wide := sorted({span for span, _ in searches if span.n_rows > MAX_ROWS_TO_SORT and span.low < span.high}):
         searches = _narrow(keys, searches, wide)
     spans = sorted({span for span, _ in searches})
     wanted = [(spans.index(span), skip) for span, skip in searches]
-    skipped = F.row_number().over(Window.partitionBy("span").orderBy("place", "key")) - 1
-    ranked = _rows_in(keys, spans).select(F.array("span", skipped).alias("search"), "place", "key")
+    in_order = Window.partitionBy("span").orderBy("place", "key")
+    ranked = _rows_in(keys, spans).select(
+        F.array("span", F.row_number().over(in_order) - 1).alias("search"),
+        "place",
+        F.when(F.lag("place").over(in_order) == F.col("place"), F.col("key")),
+    )
     found = ranked.where(F.array_contains(literal(wanted, "array<array<int>>"), F.col("search"))).collect()
-    boundaries = {tuple(search): (place, key) for search, place, key in found}
+    boundaries = {tuple(search): _Boundary(place, key) for search, place, key in found}
     return [boundaries[search] for search in wanted]
 
 
@@ -115,29 +129,21 @@ def _cut(
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"{label} has over {MAX_CLASSES} different values and cannot serve as a class")
     spans = [_Span(number, *row["extent"]) for number, row in enumerate(classes)]
-    stratum = first_match((row_class.eqNullSafe(row["class"]), number) for number, row in enumerate(classes))
+    memberships = [row_class.eqNullSafe(row["class"]) for row in classes]
+    stratum = first_match((is_member, number) for number, is_member in enumerate(memberships))
 
-    searches = {}
+    filled_parts, searches = [], []
     for span, part_sizes in zip(spans, sizes([span.n_rows for span in spans]), strict=True):
-        for part, end in enumerate(accumulate(part_sizes)):
-            searches[span.stratum, part] = _Search(span, end)
-            if end == span.n_rows:
-                break
-    inner = {ending: search for ending, search in searches.items() if search.skip < search.span.n_rows}
+        filled_parts.append([part for part, size in enumerate(part_sizes) if size])
+        searches += [_Search(span, sum(part_sizes[:part])) for part in filled_parts[-1][1:]]
     keys = rows.select(stratum.alias("stratum"), place.alias("place"), tie_break.alias("key"))
-    boundaries = dict(zip(inner, _find_boundaries(keys, list(inner.values()))))
-
-    def precedes(boundary: tuple[int, str] | None) -> Column:
-        if boundary is None:
-            return F.lit(True)
-        return (place < boundary[0]) | ((place == boundary[0]) & (tie_break < boundary[1]))
-
-    def part_within(number: int) -> Column:
-        endings = [ending for ending in searches if ending[0] == number]
-        return first_match((precedes(boundaries.get(ending)), ending[1]) for ending in endings)
+    boundaries = iter(_find_boundaries(keys, searches))
 
-    parts = first_match((stratum == number, part_within(number)) for number in range(len(spans)))
-    return F.when(eligible, parts).cast("int")
+    by_class = []
+    for is_member, (*earlier_parts, last_part) in zip(memberships, filled_parts):
+        cases = [(next(boundaries).follows(place, tie_break), part) for part in earlier_parts]
+        by_class.append((is_member, first_match(cases, last_part)))
+    return F.when(eligible, first_match(by_class)).cast("int")
 
 
 def _dealt(k: int) -> PartSizes:

@@ -27,11 +27,44 @@ RUN_FOLDS = ("fold_0", "fold_1", "fold_2")
 HOLDOUT_SHARES = {"holdout": 0.3}
 HEADERS = {"id": "id", "prediction": "pm2_5"}
 
-HOLDOUT_BOOSTING = Boosting(rate=0.1, depth=6, max_rounds=100, patience=20, max_leaves=31, min_leaf_weight=20, rounds_per_search=2)
-FOLD_BOOSTING = Boosting(rate=0.035, depth=6, max_rounds=20_000, patience=100, max_leaves=56, min_leaf_weight=20, l2=0.168, feature_share=0.4, rounds_per_search=5, seed=SEED)
+HOLDOUT_BOOSTING = Boosting(
+    rate=0.1, depth=6, max_rounds=100, patience=20, max_leaves=31, min_leaf_weight=20, rounds_per_search=2
+)
+FOLD_BOOSTING = Boosting(
+    rate=0.035,
+    depth=6,
+    max_rounds=20_000,
+    patience=100,
+    max_leaves=56,
+    min_leaf_weight=20,
+    l2=0.168,
+    feature_share=0.4,
+    rounds_per_search=5,
+    seed=SEED,
+)
 BLEND_BOOSTING = {
-    "pred_deep": Boosting(rate=0.004, depth=9, max_rounds=20_000, patience=200, min_leaf_weight=10, l2=5, row_share=0.9, feature_share=0.7, rounds_per_search=40),
-    "pred_shallow": Boosting(rate=0.08, depth=6, max_rounds=20_000, patience=60, max_leaves=20, min_leaf_weight=40, row_share=0.7, feature_share=0.3, rounds_per_search=4),
+    "pred_deep": Boosting(
+        rate=0.004,
+        depth=9,
+        max_rounds=20_000,
+        patience=200,
+        min_leaf_weight=10,
+        l2=5,
+        row_share=0.9,
+        feature_share=0.7,
+        rounds_per_search=40,
+    ),
+    "pred_shallow": Boosting(
+        rate=0.08,
+        depth=6,
+        max_rounds=20_000,
+        patience=60,
+        max_leaves=20,
+        min_leaf_weight=40,
+        row_share=0.7,
+        feature_share=0.3,
+        rounds_per_search=4,
+    ),
 }
 
 
@@ -105,7 +138,9 @@ def train_air_fold_models(
     return _train_missing_folds(table, model_dir, boosting).feature_importance(spark, table.feature_names)
 
 
-def score_air_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_path: str) -> DataFrame:
+def score_air_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_path: str
+) -> DataFrame:
     """Predict the test readings as the mean of the completely saved fold models. No train rows are needed."""
     output_dir = storage.output_folder(spark, output_dir, "air-scores")
     fitted = FoldModels.load(spark, model_path)

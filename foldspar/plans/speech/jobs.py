@@ -41,7 +41,9 @@ def _error_rates(model: AcousticModel, clips: DataFrame) -> dict[str, float | No
 
 def _best_epoch(epochs: list[dict[str, Any]]) -> int:
     """The epoch, from 1, with the lowest word and then character error rate; the latest without a measure."""
-    measured = [(epoch["wer"], epoch["cer"], number) for number, epoch in enumerate(epochs, 1) if epoch["wer"] is not None]
+    measured = [
+        (epoch["wer"], epoch["cer"], number) for number, epoch in enumerate(epochs, 1) if epoch["wer"] is not None
+    ]
     return min(measured)[2] if measured else len(epochs)
 
 

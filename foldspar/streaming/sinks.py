@@ -47,7 +47,9 @@ def read_appended(spark: SparkSession, output_dir: str, name: str, schema: Struc
     return spark.read.schema(schema).parquet(path)
 
 
-def read_upserted(spark: SparkSession, output_dir: str, name: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+def read_upserted(
+    spark: SparkSession, output_dir: str, name: str, schema: StructType, keys: Sequence[str]
+) -> DataFrame:
     """The newest version of every key."""
     versions = read_appended(spark, output_dir, name, StructType(list(schema)).add(_VERSION, "long"))
     values = F.struct(*[column(field) for field in schema.names if field not in keys])

@@ -104,7 +104,10 @@ ODD_ROWS = {
     "rain_reports": [
         {},
         *({"prediction_time": text, "predicted_intensity": 1.0, "target": "NORAIN"} for text in AWKWARD_TIMES),
-        *({"district": text, "indicator": text, "indicator_description": text, "target": "HEAVYRAIN"} for text in AWKWARD_TEXTS),
+        *(
+            {"district": text, "indicator": text, "indicator_description": text, "target": "HEAVYRAIN"}
+            for text in AWKWARD_TEXTS
+        ),
         {"district": "ALL", "predicted_intensity": -0.0, "target": "NORAIN"},
         *[{"id": "sent often", "split": "test", "community": "only in test", "confidence": 0.3}] * 200,
     ],

@@ -18,7 +18,9 @@ def test_large_lookup_is_shuffled_with_the_hot_key_spread(spark, session_setting
 
     assert "SortMergeJoin" in physical_plan(shuffled)
     assert "SortMergeJoin" not in physical_plan(broadcast)
-    expected = [(n, None, 1) if n % 2 == 0 else (n, n % 1000, n % 1000 + 1 if n % 1000 < 900 else None) for n in range(6000)]
+    expected = [
+        (n, None, 1) if n % 2 == 0 else (n, n % 1000, n % 1000 + 1 if n % 1000 < 900 else None) for n in range(6000)
+    ]
     assert sorted(broadcast.collect()) == sorted(shuffled.collect()) == expected
     placed = shuffled.withColumn("task", F.spark_partition_id()).toPandas()
     assert placed.task.value_counts().max() < 2000
@@ -35,7 +37,13 @@ def test_blocks_attach_by_key_and_never_overwrite(spark):
 
 @pytest.fixture
 def answers(spark):
-    rows = [(1, True, "b", 10.0), (2, True, "B", 9.0), (3, True, None, -0.0), (4, True, "b", 0.0), (5, False, "a", None)]
+    rows = [
+        (1, True, "b", 10.0),
+        (2, True, "B", 9.0),
+        (3, True, None, -0.0),
+        (4, True, "b", 0.0),
+        (5, False, "a", None),
+    ]
     return spark.createDataFrame(rows, "id int, train boolean, `a.text` string, size double")
 
 

@@ -36,7 +36,9 @@ def two_humps(spark):
 
 def test_fits_agree_whether_the_tally_is_fetched_or_distributed(two_humps, monkeypatch):
     fetched, centres = univariate.fit_mixture(two_humps, "x", 2), univariate.fit_bin_centres(two_humps, "x", 3)
-    np.testing.assert_allclose([fetched.weights, fetched.means, fetched.variances], [[0.6, 0.4], [0, 50], [1, 4]], atol=0.2)
+    np.testing.assert_allclose(
+        [fetched.weights, fetched.means, fetched.variances], [[0.6, 0.4], [0, 50], [1, 4]], atol=0.2
+    )
     monkeypatch.setattr(univariate, "MAX_FETCHED_VALUES", 0)
     np.testing.assert_allclose(univariate.fit_mixture(two_humps, "x", 2).means, fetched.means, atol=1e-6)
     np.testing.assert_allclose(univariate.fit_bin_centres(two_humps, "x", 3), centres)
@@ -52,7 +54,9 @@ def test_fewer_values_than_components_or_bins(spark):
 
 
 def test_centres_survive_saving_and_skip_incomplete_points(spark, tmp_path):
-    table = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 0.0), (3, 3.0, 4.0), (4, None, 1.0), (5, 6.0, 8.0)], ["id", "x", "y"])
+    table = spark.createDataFrame(
+        [(1, 0.0, 0.0), (2, 0.0, 0.0), (3, 3.0, 4.0), (4, None, 1.0), (5, 6.0, 8.0)], ["id", "x", "y"]
+    )
     fit_kmeans(table.where("id < 5"), ["x", "y"], 5, "id").save(spark, str(tmp_path / "centres.json"))
     assigned = Centres.load(spark, str(tmp_path / "centres.json")).assign(table, "cluster")
     assert assigned.select("cluster", "distance").collect() == [(0, 0), (0, 0), (1, 0), (None, None), (1, 5)]

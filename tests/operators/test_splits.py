@@ -35,6 +35,12 @@ def test_folds_equal_cutting_the_sorted_rows(rows, monkeypatch, sortable_rows):
     assert list(found.sort_values("draw").shuffled) == expected
 
 
+def test_equal_places_are_divided_by_key(rows):
+    tied = rows.withColumn("week", F.expr("line % 2"))
+    sizes = splits.kfold(tied, 5, "key", order_by="week").groupBy("fold").count().orderBy("fold").collect()
+    assert [size for _, size in sizes] == [201, 201, 201, 200, 200]
+
+
 def test_fewer_rows_than_folds_and_no_rows(rows):
     few = by_line(splits.kfold(rows, 5, "key", order_by="line", where=F.col("line") < 3)).fold
     assert list(few.dropna()) == [0, 1, 2]
@@ -71,7 +77,10 @@ def test_smaller_sample_starts_the_larger(rows):
 
 @pytest.mark.usefixtures("many_blocks")
 def test_grouped_folds_equal_the_sequential_rule(spark):
-    sizes = {f"g{number:03}": size for number, size in enumerate([400, 90, 90, *np.random.default_rng(0).integers(1, 9, 300)])}
+    sizes = {
+        f"g{number:03}": size
+        for number, size in enumerate([400, 90, 90, *np.random.default_rng(0).integers(1, 9, 300)])
+    }
     loads, expected = [0] * 4, {}
     for group in sorted(sizes, key=lambda name: (-sizes[name], name)):
         expected[group] = loads.index(min(loads))

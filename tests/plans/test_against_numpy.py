@@ -2,6 +2,7 @@
 
 import io
 import itertools
+import math
 import re
 import wave
 
@@ -133,7 +134,8 @@ def test_principal_components_of_the_answers(spark, odd_dir):
         *(found[name].fillna("0").rank(method="dense") for name in ("status", "geography", "province")),
         *(found[list(survey.SUBJECTS)].isin(bands).sum(axis=1) for bands in survey.GRADE_COUNTS.values()),
     ]
-    for name, block in {"pca_flags": found[list(survey.FLAGS)], "pca_categories": pd.concat(categories, axis=1)}.items():
+    blocks = {"pca_flags": found[list(survey.FLAGS)], "pca_categories": pd.concat(categories, axis=1)}
+    for name, block in blocks.items():
         values, train = block.fillna(0).to_numpy(), found.split == "train"
         centred = values - values[train].mean(axis=0)
         direction = np.linalg.svd(centred[train], full_matrices=False)[2][0]
@@ -144,7 +146,8 @@ def test_mixture_assigns_the_likeliest_component_and_beats_one_gaussian(spark, d
     found = survey.survey_mixture_features(spark, data_dir).toPandas()
     shown = found.groupby("component")[["component_weight", "component_mean", "component_variance"]].first()
     weight, mean, variance = shown.to_numpy().T
-    density = np.log(weight) - np.log(2 * np.pi * variance) / 2 - (found.x.to_numpy()[:, None] - mean) ** 2 / (2 * variance)
+    offsets = found.x.to_numpy()[:, None] - mean
+    density = np.log(weight) - np.log(2 * np.pi * variance) / 2 - offsets**2 / (2 * variance)
     assert shown.component_mean.is_monotonic_increasing
     assert list(found.component) == list(shown.index[density.argmax(axis=1)])
     assert np.logaddexp.reduce(density, axis=1).mean() > -np.log(2 * np.pi * np.e * found.x.var(ddof=0)) / 2
@@ -200,8 +203,9 @@ def test_sample_and_holdout_have_exact_sizes_and_no_trend(spark, data_dir, tmp_p
 
     roles = exploration.subscriber_holdout(spark, data_dir, str(tmp_path)).toPandas().role
     n_rows = load(data_dir, "subscribers").churn.count()
-    held = -(-n_rows // 5)
-    assert (len(roles), (roles == "holdout").sum(), (roles == "valid").sum()) == (n_rows, held, -(-(n_rows - held) // 5))
+    held = math.ceil(n_rows / 5)
+    valid = math.ceil((n_rows - held) / 5)
+    assert roles.value_counts().to_dict() == {"holdout": held, "valid": valid, "fit": n_rows - held - valid}
     assert len(pd.read_parquet(tmp_path / "sets" / "role=holdout")) == held
 
 
