@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from pkgutil import walk_packages
@@ -43,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the plan, save the table it returns under a new ``result-...`` folder, and show its first rows."""
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("foldspar").setLevel(logging.INFO)
     plan, output_dir = options.pop("plan"), options["output_dir"]
     if "output_dir" not in inspect.signature(plan).parameters:
         del options["output_dir"]

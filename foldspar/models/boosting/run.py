@@ -1,5 +1,6 @@
 """The Spark side of boosting: bin the rows once, then sum over them pass after pass."""
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -17,6 +18,8 @@ from foldspar.models.boosting.trees import BoostedModel, Boosting, n_outputs, st
 from foldspar.models.training import TrainingTable
 from foldspar.sources.storage import checkpoint, ship_package
 
+logger = logging.getLogger(__name__)
+
 MAX_BINS = 64
 # Bin edges, and nothing else, are estimated from about this many rows.
 EDGE_SAMPLE_ROWS = 50_000
@@ -87,6 +90,7 @@ class BoostingRun:
             self._n_passes += 1
             if self._n_passes % PASSES_PER_CHECKPOINT == 0:
                 self._checkpoint_scores()
+                logger.info("pass %d: %d of %d models still improving", self._n_passes, len(requests), len(self._tasks))
         return [progress.model(self._table.feature_names) for progress in self._progress]
 
     def _lanes(self) -> list[list[int]]:

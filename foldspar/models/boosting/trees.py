@@ -74,6 +74,7 @@ def add_trees(scores: np.ndarray, trees: Iterable[Tree], columns: np.ndarray) ->
 
 
 def n_outputs(n_classes: int) -> int:
+    """Trees per round: one for a regression or two classes, else one per class."""
     return n_classes if n_classes > 2 else 1
 
 

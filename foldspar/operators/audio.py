@@ -72,8 +72,10 @@ def _read_wav(content: bytes | None) -> tuple[np.ndarray, int]:
     """The frames x channels samples and the rate of a 16-bit PCM file; a ``ValueError`` says what is wrong."""
     if not content:
         raise ValueError("no bytes")
+    # Recorders that stream leave the container's own size unset. The data chunk's size is the one to trust.
+    unbounded = content[:4] + b"\xff" * 4 + content[8:]
     try:
-        with wave.open(io.BytesIO(content)) as reader:
+        with wave.open(io.BytesIO(unbounded)) as reader:
             channels, width, rate, n_frames = reader.getparams()[:4]
             pcm = reader.readframes(n_frames)
     except (wave.Error, EOFError, RuntimeError, struct.error) as error:

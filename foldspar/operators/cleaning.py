@@ -14,6 +14,8 @@ _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
 class ColumnRoles(NamedTuple):
+    """Column names by how a model can use them."""
+
     numeric: list[str]
     categorical: list[str]
 

@@ -14,6 +14,8 @@ MAX_PARTITION_ROWS = 2_000_000
 
 
 class Layout(NamedTuple):
+    """Checkpointed rows and their known extent."""
+
     rows: DataFrame
     n_rows: int
     n_partitions: int

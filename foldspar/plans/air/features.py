@@ -26,6 +26,7 @@ MEDIAN_RANK_ERROR = 0.0005
 
 
 def place_and_time_features() -> dict[str, Column]:
+    """City and country codes and the calendar parts of the observation. Nothing here is fitted."""
     observed = parse_timestamp("obs_date", [ISO_DATE, ISO_TIME])
     return {
         "city_code": map_values("city", CITY_CODES),
@@ -37,6 +38,7 @@ def place_and_time_features() -> dict[str, Column]:
 
 
 def kept_measurements(readings: DataFrame) -> list[str]:
+    """The measurements that at least a tenth of the train rows have."""
     dropped = sparse_columns(readings.where(is_train()), AIR_MEASUREMENTS, LENIENT_MISSING_PCT)
     return [name for name in AIR_MEASUREMENTS if name not in dropped]
 

@@ -117,7 +117,7 @@ SELECT user_id, region_code, {code_of("tenure")} AS tenure_code, {code_of("plan"
 FROM filled LEFT JOIN regions USING (region)
 """
 
-_BLOCKS = (CLEAN_SUBSCRIBERS, PLAN_FEATURES, TENURE_FEATURES, USAGE_RATIOS, PROFIT_FEATURES, CATEGORY_CODES)
+_BLOCKS = (CLEAN_SUBSCRIBERS, CATEGORY_CODES, PLAN_FEATURES, TENURE_FEATURES, USAGE_RATIOS, PROFIT_FEATURES)
 
 FEATURE_TABLE = f"""
 SELECT * FROM (SELECT user_id, split, churn FROM subscribers) {each("JOIN ({0}) USING (user_id)", _BLOCKS, " ")}

@@ -28,6 +28,7 @@ BATCH_SIZE = 16
 
 
 def read_alphabet(spark: SparkSession, data_dir: str) -> Alphabet:
+    """The tokens of the 'speech' vocabulary."""
     return prepare_vocabulary(read_table(spark, data_dir, VOCAB_TOKENS).where("vocab = 'speech'"))
 
 

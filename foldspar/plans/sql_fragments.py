@@ -29,6 +29,7 @@ def code_of(value: str) -> str:
 
 
 def terms_of(text: str) -> str:
+    """The list of a text's terms, less the stop words."""
     found = rf"regexp_extract_all(lower({text}), '[\p{{L}}\p{{N}}_]{{2,}}')"
     return f"list_filter({found}, lambda term: term NOT IN ({STOP_WORDS}))"
 

@@ -88,6 +88,7 @@ def _with_gaps_marked(responses: DataFrame) -> DataFrame:
 
 
 def calendar_features() -> dict[str, Column]:
+    """Parts of the interview date, and the respondent's age in that year with its band and ratios."""
     day = parse_timestamp("survey_date", [ISO_DATE])
     age = age_at(day, "birthyear")
     age_band = bucketize(age, AGE_EDGES, range(len(AGE_EDGES) + 1), missing=UNKNOWN_AGE_BAND)
@@ -103,6 +104,7 @@ def calendar_features() -> dict[str, Column]:
 
 
 def add_grade_features(responses: DataFrame) -> DataFrame:
+    """Add each subject's grade bounds, the number of subjects per band and an overall grade."""
     bounds = {
         f"{subject}_{suffix}": value
         for subject in SUBJECTS

@@ -26,12 +26,14 @@ CONTRASTED_LANGUAGE = "lan_01"
 
 
 def geo_features(wards: DataFrame) -> dict[str, Column]:
+    """Distances and bearings to the corners of the train rows' bounding box, and rotated coordinates."""
     location = Point.of("lat", "lon")
     corners = bounding_box(wards.where(is_train()), "lat", "lon")
     return corner_features(location, corners) | rotate_coordinates(location)
 
 
 def add_share_features(wards: DataFrame) -> DataFrame:
+    """Add the key's two parts, the name's count among train rows and combinations of the shares."""
     code, name = split_once("ward", ":")
     named = add_columns(wards, {"ward_code": code, "ward_name": name})
     counted = frequency_encode(named, {"name_count": "ward_name"}, fit_on=named.where(is_train()))

@@ -10,7 +10,8 @@ class Table:
 
     ``split`` names the delivered file that a row came from and ``row_no`` its line order.
     ``headers`` lists CSV headers that differ from the column's name by more than case and separators.
-    ``free_text`` tables may have line breaks inside CSV cells.
+    ``free_text`` tables may have line breaks inside CSV cells. ``other_names`` are further names,
+    in lower case, that the CSV file of a table without splits may go by.
     """
 
     name: str
@@ -19,6 +20,7 @@ class Table:
     label: str | None = None
     headers: Mapping[str, str] = field(default_factory=dict)
     free_text: bool = False
+    other_names: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -117,7 +119,12 @@ RAIN_REPORTS = Table(
     free_text=True,
 )
 
-RAIN_TEMPLATE = Table("rain_template", {"id": "string", "row_no": "bigint", "target": "string"}, key="id")
+RAIN_TEMPLATE = Table(
+    "rain_template",
+    {"id": "string", "row_no": "bigint", "target": "string"},
+    key="id",
+    other_names=("samplesubmission", "sample_submission"),
+)
 
 AIR_MEASUREMENTS = (
     "co_density",

@@ -6,6 +6,7 @@ deletes or overwrites: writing to a path that is taken is an error.
 
 import io
 import json
+import logging
 import posixpath
 import tempfile
 import uuid
@@ -17,6 +18,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _PACKAGE_ROOT = Path(__file__).resolve().parents[1]
@@ -35,6 +38,7 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -109,9 +113,10 @@ def output_folder(spark: SparkSession, chosen: str | None, name: str, resume: bo
     Unless the job can ``resume``, a folder that holds files is refused before any work is done.
     """
     if chosen is None:
-        return new_attempt(join(shared_folder(spark), "foldspar"), name)
-    if not resume and list_names(spark, chosen):
+        chosen = new_attempt(join(shared_folder(spark), "foldspar"), name)
+    elif not resume and list_names(spark, chosen):
         raise FileExistsError(f"the output folder {chosen} is not empty")
+    logger.info("%s writes to %s", name, chosen)
     return str(chosen)
 
 
@@ -144,7 +149,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in sorted(_PACKAGE_ROOT.rglob("*.py")):
                 archive.writestr(source.relative_to(_PACKAGE_ROOT.parent).as_posix(), source.read_bytes())
-        path = output_folder(spark, None, "package") + ".zip"
+        path = new_attempt(join(shared_folder(spark), "foldspar"), "package") + ".zip"
         write_bytes(spark, path, content.getvalue())
         file_system, location = _locate(spark, path)
         context.addPyFile(file_system.makeQualified(location).toString())

@@ -1,7 +1,7 @@
 """Input tables under their declared schemas, from Parquet, from delivered CSV files or as a stream."""
 
 import operator
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,35 +34,31 @@ def _parquet_path(folder: str, table: Table) -> str:
     return storage.join(folder, f"{table.name}.parquet")
 
 
-def _find(spark: SparkSession, folders: list[str], file_name: str) -> str | None:
-    for folder in folders:
-        for name in storage.list_names(spark, folder):
-            if name.lower() == file_name:
-                return storage.join(folder, name)
-    return None
+def _find_csv(spark: SparkSession, folder: str, table: Table, *stems: str) -> str:
+    for place in (storage.join(folder, table.name), folder):
+        for name in storage.list_names(spark, place):
+            if name.lower() in [f"{stem}.csv" for stem in stems]:
+                return storage.join(place, name)
+    raise FileNotFoundError(f"missing input: {folder} has neither {table.name}.parquet nor {stems[0]}.csv")
 
 
-def _read_delivered(spark: SparkSession, path: str, table: Table, without: Collection[str] = ()) -> DataFrame:
-    columns = {name: kind for name, kind in table.columns.items() if name not in ("split", "row_no", *without)}
-    return read_csv(
+def _read_delivered(spark: SparkSession, path: str, table: Table, has_label: bool = True) -> DataFrame:
+    absent = ("split", "row_no", None if has_label else table.label)
+    rows = read_csv(
         spark,
         path,
-        columns,
+        {name: data_type for name, data_type in table.columns.items() if name not in absent},
         headers=table.headers,
         verbatim=[table.key],
         multiline=table.free_text,
         keep_place="row_no" in table.columns,
     )
+    return rows if has_label else rows.withColumn(table.label, F.lit(None).cast(table.columns[table.label]))
 
 
 def read_delivered_csv(spark: SparkSession, paths: Mapping[str, str], table: Table) -> DataFrame:
     """Unite each split's delivered files by column name. Test files need no label column."""
-    rows = union_tagged(
-        {
-            split: _read_delivered(spark, path, table, without=[table.label] if split == "test" else [])
-            for split, path in paths.items()
-        }
-    )
+    rows = union_tagged({split: _read_delivered(spark, path, table, split != "test") for split, path in paths.items()})
     if "row_no" in table.columns:
         rows = number_lines(rows, "row_no", first_by=[is_test()])
     return rows.select(*table.columns)
@@ -80,16 +76,10 @@ def read_table(spark: SparkSession, folder: str, table: Table, split: str | None
         require_columns(stored, table.columns, path)
         rows = stored.to(StructType.fromDDL(table.ddl))
         return rows.where(F.col("split") == split) if split else rows
-
-    def delivered(name: str) -> str:
-        if found := _find(spark, [storage.join(folder, table.name), folder], f"{name}.csv"):
-            return found
-        raise FileNotFoundError(f"missing input: {folder} has neither {table.name}.parquet nor {name}.csv")
-
     if "split" in table.columns:
         splits = [split] if split else ["train", "test"]
-        return read_delivered_csv(spark, {name: delivered(name) for name in splits}, table)
-    rows = _read_delivered(spark, delivered(table.name), table)
+        return read_delivered_csv(spark, {name: _find_csv(spark, folder, table, name) for name in splits}, table)
+    rows = _read_delivered(spark, _find_csv(spark, folder, table, table.name, *table.other_names), table)
     return (number_lines(rows, "row_no") if "row_no" in table.columns else rows).select(*table.columns)
 
 

@@ -58,8 +58,14 @@ def test_ingested_policies_can_be_read_as_a_table(spark, small_dir, tmp_path):
     np.testing.assert_array_equal(found[["age", "target"]], policies[["age", "target"]])
 
 
-def test_template_without_splits_is_read_from_one_file(spark, tmp_path):
-    write_rows(tmp_path / "rain_template.csv", [("ID", "Target"), ("z", 0), ("NA", 0)])
+def test_test_file_alone_gives_null_labels(spark, tmp_path):
+    write_rows(tmp_path / "test.csv", [("ID", "Tweets"), ("a", "b")])
+    assert read_table(spark, str(tmp_path), TWEETS, split="test").collect() == [("a", "test", "b", None)]
+
+
+@pytest.mark.parametrize("name", ["rain_template.csv", "SampleSubmission.csv"])
+def test_template_without_splits_is_read_from_one_file(spark, tmp_path, name):
+    write_rows(tmp_path / name, [("ID", "Target"), ("z", 0), ("NA", 0)])
     assert sorted(read_table(spark, str(tmp_path), RAIN_TEMPLATE).collect()) == [("NA", 1, "0"), ("z", 0, "0")]
 
 
