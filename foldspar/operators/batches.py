@@ -85,6 +85,8 @@ class Moments:
     @property
     def scatter(self) -> np.ndarray:
         """The population covariance times the number of rows."""
+        if not np.isfinite(self.products).all():
+            raise ValueError("covariances need finite values; fill the missing ones first")
         sums = self.products[0, 1:]
         return self.products[1:, 1:] - np.outer(sums, sums) / self.n_rows
 
@@ -103,8 +105,6 @@ def moments(df: DataFrame, values: Sequence[ColumnLike], by: ColumnLike | None =
         return extended.T @ extended
 
     sums = sum_over_batches(df, values, products, by)
-    if not all(np.isfinite(cells).all() for cells in sums.values()):
-        raise ValueError("moments need finite values; fill the missing ones first")
     return {key: Moments(origin, cells.reshape(len(values) + 1, -1)) for key, cells in sums.items()}
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +66,11 @@ class Centres:
 
 @contextmanager
 def _complete_points(df: DataFrame, names: Sequence[str], key: str) -> Iterator[DataFrame]:
-    values = {name: replace_non_finite(name, None) for name in names}
-    points = lay_out(df.select(column(key), *[value.alias(name) for name, value in values.items()]).dropna(), key)
-    vectors = points.rows.withColumn("features", array_to_vector(F.array(*map(column, names)))).drop(key).persist()
+    point = F.array(*[replace_non_finite(name, None) for name in names])
+    rows = lay_out(df.select(column(key), point.alias("point")), key).rows
+    # One condition on the stored array: a filter on many derived columns takes Catalyst exponential time.
+    complete = rows.where(F.forall("point", F.isnotnull))
+    vectors = complete.select(array_to_vector(F.col("point")).alias("features")).persist()
     try:
         yield vectors
     finally:
@@ -79,14 +81,14 @@ def _best_centres(
     points: DataFrame, names: Sequence[str], ks: Sequence[int], seed: int, restarts: int
 ) -> dict[int, Centres]:
     """For each k, the lowest-cost centres of several independent runs, all submitted side by side."""
-    if len(first := points.drop("features").take(2)) < 2:
+    if len(first := [vector.toArray() for (vector,) in points.take(2)]) < 2:
         return {k: Centres(names, np.array(first).reshape(-1, len(names))) for k in ks}
 
     def fit(run: tuple[int, int]) -> tuple[float, np.ndarray]:
         k, restart = run
         if k == 1:
             return 0.0, points.select(Summarizer.mean(F.col("features"))).first()[0].toArray()[None]
-        model = KMeans(k=k, seed=seed + restart, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points.select("features"))
+        model = KMeans(k=k, seed=seed + restart, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
         return model.summary.trainingCost, np.unique(model.clusterCenters(), axis=0)
 
     runs = [(k, restart) for k in ks for restart in range(restarts if k > 1 else 1)]
@@ -119,7 +121,9 @@ def kmeans_elbow(
             squared = [fitted[k].nearest(rows)[1] for k in ks]
             return np.array([[len(each), each.sum(), np.sqrt(each).sum()] for each in squared])
 
-        sums = sum_over_batches(points, names, distance_sums).get(0, np.zeros(3 * len(ks)))
+        arrays = points.select(vector_to_array(F.col("features")).alias("point"))
+        coordinates = [F.get("point", place) for place in range(len(names))]
+        sums = sum_over_batches(arrays, coordinates, distance_sums).get(0, np.zeros(3 * len(ks)))
     curve = [
         (k, int(n_rows), inertia, distance / n_rows if n_rows else None)
         for k, (n_rows, inertia, distance) in zip(ks, sums.reshape(-1, 3).tolist())

@@ -21,16 +21,20 @@ class Layout(NamedTuple):
     n_partitions: int
 
 
+def cores_worth_using(spark: SparkSession, n_rows: int) -> int:
+    """All cores, or for a small table a power of two, which lets several fits share the cores out evenly."""
+    worthwhile = 2 ** math.ceil(math.log2(max(n_rows / SMALL_PARTITION_ROWS, 1)))
+    return min(worthwhile, spark.sparkContext.defaultParallelism)
+
+
 def lay_out(df: DataFrame, key: str) -> Layout:
     """Checkpoint the rows in balanced partitions, hashed and sorted by their unique key.
 
     Learners draw random numbers per partition and in row order. With this layout a fit depends on the
     rows and the seed, not on how the input happened to be stored.
     """
-    n_rows, n_cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
-    # Doubling lets several fits on a small table share the cores out evenly.
-    worthwhile = 2 ** math.ceil(math.log2(max(n_rows / SMALL_PARTITION_ROWS, 1)))
-    n_partitions = max(min(worthwhile, n_cores), math.ceil(n_rows / MAX_PARTITION_ROWS))
+    n_rows = df.count()
+    n_partitions = max(cores_worth_using(df.sparkSession, n_rows), math.ceil(n_rows / MAX_PARTITION_ROWS))
     arranged = df.repartition(n_partitions, column(key)).sortWithinPartitions(column(key))
     return Layout(checkpoint(arranged), n_rows, n_partitions)
 
