@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -14,6 +14,8 @@ BROADCAST_LIMIT_SETTING = "spark.foldspar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 _ROW_OVERHEAD_BYTES = 64
+# Pieces of a hot key are hashed to partitions and may collide, so each is a fraction of a partition's share.
+_PIECES_PER_PARTITION = 8
 
 
 def measured_bytes(names: Sequence[str]) -> Column:
@@ -22,6 +24,16 @@ def measured_bytes(names: Sequence[str]) -> Column:
     return or_else(F.sum(row_bytes), 0)
 
 
+def measure(table: DataFrame) -> int:
+    """The ``measured_bytes`` of a whole table."""
+    return table.agg(measured_bytes(table.columns)).first()[0]
+
+
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether that much may be sent to every executor."""
+    return n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def join_lookup(df: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: int | None = None) -> DataFrame:
     """Add the other columns of ``table``, which has one row per key, to every row of ``df``.
 
@@ -31,14 +43,14 @@ def join_lookup(df: DataFrame, table: DataFrame, on: Sequence[str], table_bytes:
     """
     if table_bytes is None:
         table = checkpoint(table)
-        table_bytes = table.agg(measured_bytes(table.columns)).first()[0]
+        table_bytes = measure(table)
     added = [name for name in table.columns if name not in on]
     if taken := {name.lower() for name in added} & {name.lower() for name in df.columns}:
         raise ValueError(f"the column names {sorted(taken)} are already taken")
     keys = [f"_lookup_{number}" for number in range(len(on))]
     table = table.withColumnsRenamed(dict(zip(on, keys)))
     matches = [column(name).eqNullSafe(F.col(key)) for name, key in zip(on, keys)]
-    if table_bytes <= int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+    if fits_broadcast(df.sparkSession, table_bytes):
         return df.join(F.broadcast(table), matches, "left").drop(*keys)
 
     hot_keys = F.broadcast(_hot_keys(df, on))
@@ -57,11 +69,12 @@ def join_lookup(df: DataFrame, table: DataFrame, on: Sequence[str], table_bytes:
 
 
 def _hot_keys(df: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys with more than one partition's share of the rows: fewer than there are partitions."""
+    """Hashes of the keys that fill several pieces. There are fewer of them than pieces, however large the table."""
     counts = checkpoint(df.groupBy(F.xxhash64(*map(column, on)).alias("_key_hash")).count())
-    fair_share = max(1.0, (counts.agg(F.sum("count")).first()[0] or 0) / shuffle_partitions(df.sparkSession))
-    hot = counts.where(F.col("count") > fair_share)
-    return checkpoint(hot.select("_key_hash", F.ceil(F.col("count") / fair_share).alias("_n_salts")))
+    n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    piece_rows = max(1.0, (counts.agg(F.sum("count")).first()[0] or 0) / n_pieces)
+    hot = counts.where(F.col("count") > piece_rows)
+    return checkpoint(hot.select("_key_hash", F.ceil(F.col("count") / piece_rows).alias("_n_salts")))
 
 
 def attach_columns(df: DataFrame, others: Sequence[DataFrame], key: str) -> DataFrame:

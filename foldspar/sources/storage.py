@@ -18,6 +18,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldspar.functions.columns import column
+
 logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -135,7 +137,7 @@ def materialize(spark: SparkSession, folder: str, build: Callable[[], DataFrame]
 def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back, so that later steps do not recompute it."""
     df.write.parquet(path, partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(column, df.columns))
 
 
 def ship_package(spark: SparkSession) -> None:

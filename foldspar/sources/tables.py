@@ -34,6 +34,12 @@ def _parquet_path(folder: str, table: Table) -> str:
     return storage.join(folder, f"{table.name}.parquet")
 
 
+def _as_declared(stored: DataFrame, table: Table) -> DataFrame:
+    declared, rows = StructType.fromDDL(table.ddl), stored.select(*table.columns)
+    # Converting copies every array element by element, even to the type it has already.
+    return rows if rows.schema.simpleString() == declared.simpleString() else rows.to(declared)
+
+
 def _find_csv(spark: SparkSession, folder: str, table: Table, *stems: str) -> str:
     for place in (storage.join(folder, table.name), folder):
         for name in storage.list_names(spark, place):
@@ -74,7 +80,7 @@ def read_table(spark: SparkSession, folder: str, table: Table, split: str | None
     if storage.exists(spark, path):
         stored = spark.read.parquet(path)
         require_columns(stored, table.columns, path)
-        rows = stored.to(StructType.fromDDL(table.ddl))
+        rows = _as_declared(stored, table)
         return rows.where(F.col("split") == split) if split else rows
     if "split" in table.columns:
         splits = [split] if split else ["train", "test"]

@@ -63,6 +63,12 @@ def test_ridge_stack(spark, odd_dir):
     np.testing.assert_allclose(found.blend, found[bases].mean(axis=1))
 
 
+def test_one_labelled_ward_gives_null_predictions(spark, small_dir, tmp_path):
+    load(small_dir, "wards").dropna(subset="target").head(1).to_parquet(tmp_path / "wards.parquet")
+    assert list(ward_jobs.ward_ridge_stack(spark, str(tmp_path)).drop("ward").first()) == [None] * 5
+    assert ward_jobs.ward_cross_validation(spark, str(tmp_path)).isEmpty()
+
+
 def test_ward_factors_are_centred_and_nearly_uncorrelated(spark, data_dir):
     found = with_source(ward_features.ward_factor_scores(spark, data_dir), data_dir, "wards")
     assert found.filter(like="factor_").notna().all(axis=None)

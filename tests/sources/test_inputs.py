@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from foldspar.plans.claims.ingest import ingest_policies
 from foldspar.plans.tweets.ingest import ingest_tweets
 from foldspar.sources.csv_files import MISSING_MARKERS, read_csv, write_predictions
-from foldspar.sources.schemas import POLICIES, RAIN_TEMPLATE, SURVEY_RESPONSES, TWEETS, WARDS
+from foldspar.sources.schemas import FRAME_SCORES, POLICIES, RAIN_TEMPLATE, SURVEY_RESPONSES, TWEETS, WARDS
 from foldspar.sources.tables import read_corpus, read_recordings, read_table
 from tests.odd_rows import AWKWARD_TEXTS, wav_bytes
 from tests.support import assert_same_table, load, physical_plan, read_parts
@@ -102,6 +102,14 @@ def test_corpus_choice_reaches_the_scan_and_leaves_the_audio_unread(spark, small
     assert clips.count() == (load(small_dir, "speech_clips").split != "test").sum()
 
 
+def test_stored_types_are_converted_only_if_they_differ(spark, small_dir, tmp_path):
+    assert "transform" not in physical_plan(read_table(spark, small_dir, FRAME_SCORES))
+    doubles = spark.sql("SELECT array(array(0.5D)) AS scores, 7 AS utterance, 'ignored' AS extra")
+    doubles.write.parquet(str(tmp_path / "frame_scores.parquet"))
+    converted = read_table(spark, str(tmp_path), FRAME_SCORES)
+    assert (dict(converted.dtypes), converted.collect()) == (FRAME_SCORES.columns, [("7", [[0.5]])])
+
+
 def test_loose_recordings_are_read_like_the_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_recordings(spark, str(tmp_path))
