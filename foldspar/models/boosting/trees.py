@@ -14,7 +14,8 @@ class Boosting:
     ``patience`` ends training after that many rounds without a lower loss on the watched rows, and the
     model is cut back to its best round. ``min_leaf_weight`` is in rows for squared error and in summed
     p(1 - p) for classes. At a small ``rate`` consecutive rounds would choose much the same splits, so
-    ``rounds_per_search`` rounds share one search and only refit their leaves.
+    ``rounds_per_search`` rounds can share one search and only refit their leaves. That divides the number
+    of passes by as much and costs a little accuracy; with 1, every round has splits of its own.
     """
 
     rate: float

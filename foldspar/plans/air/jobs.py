@@ -52,7 +52,7 @@ BLEND_BOOSTING = {
         l2=5,
         row_share=0.9,
         feature_share=0.7,
-        rounds_per_search=40,
+        rounds_per_search=25,
     ),
     "pred_shallow": Boosting(
         rate=0.08,
@@ -63,7 +63,7 @@ BLEND_BOOSTING = {
         min_leaf_weight=40,
         row_share=0.7,
         feature_share=0.3,
-        rounds_per_search=4,
+        rounds_per_search=2,
     ),
 }
 
