@@ -41,14 +41,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _is_saved_in(result: DataFrame, folder: str) -> bool:
+    spark, files = result.sparkSession, result.inputFiles()
+    return bool(files) and storage.qualified(spark, files[0]).startswith(f"{storage.qualified(spark, folder)}/")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the plan, save the table it returns under a new ``result-...`` folder, and show its first rows."""
+    """Run the plan and show its first rows. A table that the plan has not saved goes to ``result-...``."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("foldspar").setLevel(logging.INFO)
     plan, output_dir = options.pop("plan"), options["output_dir"]
     if "output_dir" not in inspect.signature(plan).parameters:
         del options["output_dir"]
-    path = storage.new_attempt(output_dir, "result")
-    storage.save_table(plan(build_session(plan.__name__), **options), path).show(SHOWN_ROWS)
-    print(f"The result is in {path}")
+    result = plan(build_session(plan.__name__), **options)
+    if not _is_saved_in(result, output_dir):
+        result = storage.save_table(result, storage.new_attempt(output_dir, "result"))
+    result.show(SHOWN_ROWS)

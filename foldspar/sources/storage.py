@@ -45,6 +45,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -153,6 +159,5 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(source.relative_to(_PACKAGE_ROOT.parent).as_posix(), source.read_bytes())
         path = new_attempt(join(shared_folder(spark), "foldspar"), "package") + ".zip"
         write_bytes(spark, path, content.getvalue())
-        file_system, location = _locate(spark, path)
-        context.addPyFile(file_system.makeQualified(location).toString())
+        context.addPyFile(qualified(spark, path))
         _shipped_to.add(context.applicationId)

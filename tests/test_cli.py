@@ -19,6 +19,11 @@ def test_result_is_saved(spark, small_dir, tmp_path, plan):
     assert len(pd.read_parquet(result)) == cli.find_plans()[plan](spark, small_dir).count()
 
 
+def test_a_table_that_the_plan_saved_is_not_written_again(spark, small_dir, tmp_path):
+    cli.main(["audio_standardize", small_dir, str(tmp_path)])
+    assert [path.name for path in tmp_path.iterdir()] == ["recordings"]
+
+
 def test_scoring_requires_a_model(capsys):
     with pytest.raises(SystemExit):
         cli.main(["score_air_readings", "in", "out"])
