@@ -39,7 +39,8 @@ def join_lookup(df: DataFrame, table: DataFrame, on: Sequence[str], table_bytes:
 
     Null is a key like any other, and rows without a match get nulls. The table is measured first,
     unless ``table_bytes`` already says how large it is. Within ``spark.foldspar.broadcastLimitBytes``
-    it is broadcast; beyond that the join shuffles, with each hot key spread over several tasks.
+    it is broadcast; beyond that the join shuffles, with each hot key spread over several tasks by a hash
+    of the row. Keep the rows' own key in ``df`` for that, as identical rows cannot be told apart.
     """
     if table_bytes is None:
         table = checkpoint(table)
