@@ -32,6 +32,7 @@ def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def daily_accuracy(reports: DataFrame) -> DataFrame:
     """Reports, scored forecasts and correct ones per date and district, counting each id once."""
+    storage.ship_package(reports.sparkSession)
     outcomes = reports.select(
         "id",
         report_time().cast("date").alias("report_date"),
