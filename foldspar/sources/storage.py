@@ -128,16 +128,22 @@ def output_folder(spark: SparkSession, chosen: str | None, name: str, resume: bo
     return str(chosen)
 
 
+def load_stage(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The stage that ``materialize`` saved completely in ``folder``, if there is one."""
+    for attempt in list_names(spark, folder):
+        if attempt.startswith("attempt-") and exists(spark, join(folder, attempt, "_SUCCESS")):
+            return spark.read.parquet(join(folder, attempt))
+    return None
+
+
 def materialize(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Load the stage saved in ``folder``, or build and save it first.
 
     Each attempt writes a subfolder of its own and counts only once Spark has marked it complete,
     so what a crash left half-written is passed over.
     """
-    for attempt in list_names(spark, folder):
-        if attempt.startswith("attempt-") and exists(spark, join(folder, attempt, "_SUCCESS")):
-            return spark.read.parquet(join(folder, attempt))
-    return save_table(build(), new_attempt(folder))
+    saved = load_stage(spark, folder)
+    return save_table(build(), new_attempt(folder)) if saved is None else saved
 
 
 def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

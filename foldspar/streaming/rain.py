@@ -63,7 +63,7 @@ def stream_rain_accuracy(spark: SparkSession, data_dir: str, output_dir: str | N
     days = daily_accuracy(reports)
     with default_settings(spark, STATE_SETTINGS):
         drain(
-            upsert_sink(days, output_dir, "accuracy"),
+            upsert_sink(days, output_dir, "accuracy", KEYS),
             append_sink(reports.where(report_time().isNull()), output_dir, "unreadable"),
         )
     return read_upserted(spark, output_dir, "accuracy", days.schema, KEYS)

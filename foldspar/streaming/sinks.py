@@ -1,6 +1,7 @@
 """Sinks that survive a stop at any moment without losing or repeating a row."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from foldspar.functions.columns import column
 from foldspar.sources import storage
 
+SNAPSHOT_EVERY = 16
+
 _VERSION = "batch_no"
 
 
@@ -24,21 +27,42 @@ def append_sink(stream: DataFrame, output_dir: str, name: str) -> DataStreamWrit
     )
 
 
-def upsert_sink(stream: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
+def upsert_sink(stream: DataFrame, output_dir: str, name: str, keys: Sequence[str]) -> DataStreamWriter:
     """Upsert an aggregation's changed rows into the table ``name``, which ``read_upserted`` reads.
 
-    Parquet cannot change a row atomically, so a change is appended as a newer version of its key. A
-    batch that is replayed after a stop appends the same versions again, which changes nothing.
+    Parquet cannot change a row atomically, so each batch saves its changes as newer versions of their keys; a
+    batch that is replayed after a stop saves the same again. Every ``SNAPSHOT_EVERY``-th batch saves the whole
+    table instead. Reading starts at the latest snapshot, so the folders before it may be cleared away.
     """
+    folder = storage.join(output_dir, name)
 
-    def append_versions(changed: DataFrame, batch_no: int) -> None:
-        versioned = changed.withColumn(_VERSION, F.lit(batch_no).cast("bigint"))
-        versioned.write.parquet(storage.join(output_dir, name), mode="append")
+    def save_batch(changed: DataFrame, batch_no: int) -> None:
+        spark, rows = changed.sparkSession, changed.withColumn(_VERSION, F.lit(batch_no))
+        if batch_no and batch_no % SNAPSHOT_EVERY == 0:
+            rows = _newest(reduce(DataFrame.unionByName, _saved_versions(spark, folder), rows), keys)
+        rows.drop(_VERSION).write.parquet(storage.new_attempt(storage.join(folder, f"{batch_no:012d}")))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(append_versions)
+    writer = stream.writeStream.outputMode("update").foreachBatch(save_batch)
     return writer.option("checkpointLocation", _progress_folder(output_dir, name))
 
 
+def _saved_versions(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The completely saved batches, back to the latest snapshot."""
+    versions = []
+    for name in reversed(storage.list_names(spark, folder)):
+        if (saved := storage.load_stage(spark, storage.join(folder, name))) is not None:
+            versions.append(saved.withColumn(_VERSION, F.lit(int(name))))
+            if int(name) % SNAPSHOT_EVERY == 0:
+                break
+    return versions
+
+
+def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = F.struct(*[column(name) for name in versions.columns if name not in (*keys, _VERSION)])
+    newest = versions.groupBy(*map(column, keys)).agg(F.max_by(values, _VERSION).alias("newest"))
+    return newest.select(*map(column, keys), "newest.*")
+
+
 def read_appended(spark: SparkSession, output_dir: str, name: str, schema: StructType) -> DataFrame:
     """What a sink has committed so far; no rows if nothing has arrived."""
     path = storage.join(output_dir, name)
@@ -50,11 +74,9 @@ def read_appended(spark: SparkSession, output_dir: str, name: str, schema: Struc
 def read_upserted(
     spark: SparkSession, output_dir: str, name: str, schema: StructType, keys: Sequence[str]
 ) -> DataFrame:
-    """The newest version of every key."""
-    versions = read_appended(spark, output_dir, name, StructType(list(schema)).add(_VERSION, "long"))
-    values = F.struct(*[column(field) for field in schema.names if field not in keys])
-    newest = versions.groupBy(*map(column, keys)).agg(F.max_by(values, _VERSION).alias("newest"))
-    return newest.select(*map(column, keys), "newest.*")
+    """The newest version of every key; no rows if nothing has arrived."""
+    versions = _saved_versions(spark, storage.join(output_dir, name))
+    return _newest(reduce(DataFrame.unionByName, versions), keys) if versions else spark.createDataFrame([], schema)
 
 
 def drain(*writers: DataStreamWriter) -> None:

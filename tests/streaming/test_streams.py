@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from foldspar.streaming import sql
+from foldspar.streaming import sinks, sql
 from foldspar.streaming.churn import stream_churn_scoring
 from foldspar.streaming.rain import stream_rain_accuracy
 from foldspar.streaming.speech import stream_speech_decode
@@ -44,6 +44,20 @@ def test_stream_resumes_after_a_stop_between_output_and_commit(spark, odd_dir, t
     assert_matches_sql(job(spark, str(inbox), str(output)), odd_dir, statement)
 
 
+def test_upserts_are_read_from_the_latest_snapshot_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
+    (tmp_path / "in").mkdir()
+    for number, letters in enumerate(["ab", "bc", "b", "d"]):
+        (tmp_path / "in" / f"{number}.txt").write_text("\n".join(letters))
+    counts = spark.readStream.option("maxFilesPerTrigger", 1).text(str(tmp_path / "in")).groupBy("value").count()
+    sinks.drain(sinks.upsert_sink(counts, str(tmp_path), "counts", ["value"]))
+    # Deliberate damage to the batches before the snapshot.
+    for part in tmp_path.glob("counts/*[01]/*/*.parquet"):
+        part.write_bytes(b"unreadable")
+    table = sinks.read_upserted(spark, str(tmp_path), "counts", counts.schema, ["value"])
+    assert dict(table.collect()) == {"a": 1, "b": 3, "c": 1, "d": 1}
+
+
 def test_unusable_arrivals_are_set_aside(spark, odd_dir, tmp_path):
     days = stream_rain_accuracy(spark, odd_dir, str(tmp_path / "rain")).toPandas()
     unreadable = spark.read.parquet(str(tmp_path / "rain" / "unreadable")).toPandas()
