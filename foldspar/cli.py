@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 from pkgutil import walk_packages
 
@@ -13,10 +13,12 @@ from foldspar import plans, streaming
 from foldspar.session import build_session
 from foldspar.sources import storage
 
+type Plans = Mapping[str, Callable[..., DataFrame]]
+
 SHOWN_ROWS = 10
 
 
-def find_plans() -> dict[str, Callable[..., DataFrame]]:
+def find_plans() -> Plans:
     """Every function that a module of ``plans`` or ``streaming`` lists in its ``PLANS``, by name."""
     modules = [
         import_module(found.name)
@@ -26,17 +28,17 @@ def find_plans() -> dict[str, Callable[..., DataFrame]]:
     return {plan.__name__: plan for module in modules for plan in getattr(module, "PLANS", ())}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Plans) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foldspar", description="Feature tables, reports and model jobs.")
     commands = parser.add_subparsers(required=True, metavar="plan")
-    for name, plan in find_plans().items():
+    for name, plan in offered.items():
         description = inspect.getdoc(plan)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder with the input tables, as Parquet or as CSV files")
         command.add_argument("output_dir", help="folder to write to")
-        if model := inspect.signature(plan).parameters.get("model_path"):
-            command.add_argument("--model-path", required=model.default is model.empty, help="a saved model")
+        if "model_path" in inspect.signature(plan).parameters:
+            command.add_argument("--model-path", help="a saved model")
         command.set_defaults(plan=plan)
     return parser
 
@@ -46,9 +48,9 @@ def _is_saved_in(result: DataFrame, folder: str) -> bool:
     return bool(files) and storage.qualified(spark, files[0]).startswith(f"{storage.qualified(spark, folder)}/")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Plans | None = None) -> None:
     """Run the plan and show its first rows. A table that the plan has not saved goes to ``result-...``."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(offered or find_plans()).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("foldspar").setLevel(logging.INFO)
     plan, output_dir = options.pop("plan"), options["output_dir"]

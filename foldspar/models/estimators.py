@@ -7,11 +7,27 @@ from pyspark.ml.regression import RandomForestRegressor
 
 
 def random_forest(
-    n_trees: int, depth: int, *, impurity: str = "gini", min_leaf_rows: int = 1, seed: int = 0
+    n_trees: int,
+    depth: int,
+    *,
+    impurity: str = "gini",
+    min_leaf_rows: int = 1,
+    min_leaf_share: float = 0.0,
+    seed: int = 0,
 ) -> Estimator:
-    """A classifier for the impurity 'gini' or 'entropy', and a regressor for 'variance'."""
+    """A classifier for the impurity 'gini' or 'entropy', and a regressor for 'variance'.
+
+    Deep trees grow with the table. ``min_leaf_share``, a share of all rows, bounds their leaves at any size.
+    """
     forest = RandomForestRegressor if impurity == "variance" else RandomForestClassifier
-    return forest(numTrees=n_trees, maxDepth=depth, impurity=impurity, minInstancesPerNode=min_leaf_rows, seed=seed)
+    return forest(
+        numTrees=n_trees,
+        maxDepth=depth,
+        impurity=impurity,
+        minInstancesPerNode=min_leaf_rows,
+        minWeightFractionPerNode=min_leaf_share,
+        seed=seed,
+    )
 
 
 def mlp_classifier(

@@ -1,179 +1,71 @@
-"""Language-model decoding of frame scores, in two passes.
+"""Word n-gram tables, and the probability of sentences under a back-off model. Both grow freely, as tables."""
 
-A beam search proposes transcripts under a character model, whose size is bounded by the alphabet. A word
-bigram model then chooses among them; it grows with the corpus, so it stays a pair of tables and is joined on.
-"""
-
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import batched, takewhile
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.functions.columns import ColumnLike, bind, column, or_else, total
-from foldspar.functions.transcripts import Alphabet
-from foldspar.operators.batches import to_matrix
-from foldspar.operators.joins import join_lookup
-from foldspar.sources.storage import checkpoint, ship_package
-
-MAX_CHARACTER_CELLS = 1 << 21
-# The share of a word's probability that comes from the word before it, where that word is known.
-BIGRAM_SHARE = 0.3
-UTTERANCES_PER_SEARCH = 128
-
-_HASH_MULTIPLIER = 6364136223846793005
-
-
-@dataclass(frozen=True)
-class Fusion:
-    """How much the language models count against the acoustic scores. Bonuses offset their bias to brevity."""
-
-    beam_width: int = 16
-    character_weight: float = 0.6
-    character_bonus: float = 1.5
-    word_weight: float = 0.6
-    word_bonus: float = 2.5
-
-
-def fit_character_model(df: DataFrame, ids: str, alphabet: Alphabet) -> np.ndarray:
-    """Witten-Bell log probabilities of the next token, with a row for each context of up to three tokens."""
-    size = len(alphabet.tokens)
-    order = min(4, int(math.log(MAX_CHARACTER_CELLS, size)))
-    tokens = column(ids)
-
-    def cell(_: Column, at: Column) -> Column:
-        return total(or_else(F.get(tokens, at - back), alphabet.blank) * size**back for back in range(order))
-
-    found = df.select(F.explode(F.transform(tokens, cell)).alias("cell")).groupBy("cell").count().toArrow()
-    counts = np.bincount(found["cell"].to_numpy(), found["count"].to_numpy(), size**order)
-    probabilities = np.full(size, 1 / size)
-    for length in range(1, order + 1):
-        seen = counts.reshape(-1, *[size] * length).sum(axis=0)
-        n_kinds = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
-        probabilities = (seen + n_kinds * probabilities) / (seen.sum(axis=-1, keepdims=True) + n_kinds)
-    return np.log(probabilities).reshape(-1, size).astype(np.float32)
-
-
-class _Beams(NamedTuple):
-    """Utterances x beam width arrays. A prefix is known by a hash, and has two log masses by how it ends."""
+from foldspar.functions.columns import ColumnLike, column, or_else
+from foldspar.operators.joins import join_lookup, measure
+from foldspar.sources.storage import checkpoint
 
-    prefix: np.ndarray
-    parent: np.ndarray
-    context: np.ndarray
-    last: np.ndarray
-    ends_blank: np.ndarray
-    ends_token: np.ndarray
+SENTENCE_START, SENTENCE_END, UNKNOWN_WORD = "<s>", "</s>", "<unk>"
 
 
-_UNUSED = _Beams(prefix=0, parent=-1, context=0, last=0, ends_blank=-np.inf, ends_token=-np.inf)
+def _sequence(words: ColumnLike) -> Column:
+    return F.concat(F.lit([SENTENCE_START]), column(words), F.lit([SENTENCE_END])).alias("_sequence")
 
 
-def _next_beams(beams: _Beams, frame: np.ndarray, rewards: np.ndarray, blank: int) -> tuple[_Beams, np.ndarray]:
-    """The beams after one more frame of each utterance, and for each the beam and token that it came from."""
-    n_contexts, size = rewards.shape
-    either, rows = np.logaddexp(beams.ends_blank, beams.ends_token), np.arange(len(frame))[:, None]
-    # Repeating the last token starts a new one only after a blank.
-    grown = np.where(beams.last[..., None] == np.arange(size), beams.ends_blank[..., None], either[..., None])
-    grown += frame[:, None] + rewards[beams.context]
-    ends_blank, ends_token = either + frame[:, [blank]], beams.ends_token + frame[rows, beams.last]
-    # A prefix that is in the beam already takes over the mass that grows into it from its parent.
-    row, child, parent = np.nonzero(beams.parent[:, :, None] == beams.prefix[:, None])
-    joining = (row, parent, beams.last[row, child])
-    ends_token[row, child], grown[joining] = np.logaddexp(ends_token[row, child], grown[joining]), -np.inf
-    # The blank's column stands for the prefix that did not grow.
-    grown[..., blank] = np.logaddexp(ends_blank, ends_token)
+def _ngrams(sequences: DataFrame, order: int) -> DataFrame:
+    """For each ``place`` after the start, the ``ngram`` of every length that ends there, and its ``context``."""
+    placed = sequences.withColumn("place", F.explode(F.sequence(F.lit(2), F.size("_sequence"))))
+    sized = placed.withColumn("length", F.explode(F.sequence(F.lit(1), F.least("place", F.lit(order)))))
+    first, length = F.col("place") - F.col("length") + 1, F.col("length")
+    spelt = {
+        name: F.array_join(F.slice("_sequence", first, n_entries), " ")
+        for name, n_entries in (("ngram", length), ("context", length - 1))
+    }
+    return sized.withColumns(spelt).drop("_sequence")
 
-    width = either.shape[1]
-    choices = np.argpartition(-grown.reshape(len(frame), -1), width)[:, :width]
-    source, token = np.divmod(choices, size)
-    kept = _Beams(*(part[rows, source] for part in beams._replace(ends_blank=ends_blank, ends_token=ends_token)))
-    mass, context = grown[rows, source, token], (kept.context * size + token) % n_contexts
-    longer = _Beams(kept.prefix * _HASH_MULTIPLIER + token + 1, kept.prefix, context, token, -np.inf, mass)
-    cases = [mass == -np.inf, token == blank]
-    return _Beams(*(np.select(cases, parts, other) for *parts, other in zip(_UNUSED, kept, longer))), choices
 
+def count_ngrams(df: DataFrame, words: ColumnLike, order: int) -> DataFrame:
+    """Every ``ngram`` of up to ``order`` entries, markers included, with ``n_words`` and ``n_occurrences``.
 
-def prefix_beam_search(
-    utterances: Sequence[np.ndarray], rewards: np.ndarray, blank: int, beam_width: int
-) -> list[list[tuple[list[int], float]]]:
-    """For each frames x tokens matrix, the best token sequences with their mass over all CTC alignments.
-
-    ``rewards`` is added for each token in its context, and is laid out like ``fit_character_model``'s result.
-    The utterances advance in step, longest first, so that each frame costs a few array operations for all.
+    ``probability`` is its share of the n-grams that differ from it only in the last entry.
     """
-    order = sorted(range(len(utterances)), key=lambda number: -len(utterances[number]))
-    frames = [utterances[n] - np.logaddexp.reduce(utterances[n], axis=1, keepdims=True) for n in order]
-    empty = _UNUSED._replace(prefix=1, context=blank * (len(rewards) - 1) // (rewards.shape[1] - 1), ends_blank=0.0)
-    is_first = np.tile(np.arange(beam_width) == 0, (len(frames), 1))
-    beams, history = _Beams(*(np.where(is_first, *parts) for parts in zip(empty, _UNUSED))), []
-    for time in range(len(frames[0])):
-        frame = np.array([scores[time] for scores in takewhile(lambda scores: time < len(scores), frames)])
-        advanced, choices = _next_beams(_Beams(*(part[: len(frame)] for part in beams)), frame, rewards, blank)
-        for part, update in zip(beams, advanced):
-            part[: len(frame)] = update
-        history.append(choices)
-
-    masses, results = np.logaddexp(beams.ends_blank, beams.ends_token), {}
-    for row, number in enumerate(order):
-        places = np.argsort(-masses[row])[: np.count_nonzero(masses[row] > -np.inf)]
-        best_first, tokens = masses[row, places].tolist(), np.empty((len(places), len(frames[row])), int)
-        for time in reversed(range(len(frames[row]))):
-            places, tokens[:, time] = np.divmod(history[time][row, places], rewards.shape[1])
-        results[number] = [(path[path != blank].tolist(), mass) for path, mass in zip(tokens, best_first)]
-    return [results[number] for number in range(len(order))]
-
-
-def _word_pairs(words: ColumnLike) -> Column:
-    def paired(own: Column) -> Column:
-        return F.transform(
-            own, lambda word, at: F.struct(or_else(F.get(own, at - 1), "").alias("previous"), word.alias("word"))
-        )
-
-    return bind(column(words), paired)
-
+    grams = _ngrams(df.select(_sequence(words)), order).groupBy("ngram", "context", F.col("length").alias("n_words"))
+    counts = checkpoint(grams.agg(F.count("*").alias("n_occurrences")))
+    totals = counts.groupBy("context").agg(F.sum("n_occurrences").alias("n_in_context"))
+    probability = (F.col("n_occurrences") / F.col("n_in_context")).alias("probability")
+    return join_lookup(counts, totals, ["context"]).select("ngram", "n_words", "n_occurrences", probability)
 
-def _with_word_log_probability(pairs: DataFrame, corpus_pairs: DataFrame) -> DataFrame:
-    """Add the interpolated bigram ``log_probability`` of each ``word`` after its ``previous`` one."""
-    bigrams = checkpoint(corpus_pairs.groupBy("previous", "word").agg(F.count("*").alias("n_pair")))
-    n_words = bigrams.agg(or_else(F.sum("n_pair"), 0)).first()[0]
-    counted = join_lookup(pairs, bigrams, ["previous", "word"])
-    for side in ("previous", "word"):
-        counted = join_lookup(counted, bigrams.groupBy(side).agg(F.sum("n_pair").alias(f"n_{side}")), [side])
-    alone = or_else("n_word", 0.5) / (n_words + 1)
-    in_context = F.coalesce(or_else("n_pair", 0) / F.col("n_previous"), alone)
-    return counted.withColumn("log_probability", F.log(BIGRAM_SHARE * in_context + (1 - BIGRAM_SHARE) * alone))
 
+def sentence_perplexity(df: DataFrame, key: str, words: ColumnLike, model: DataFrame, order: int) -> DataFrame:
+    """Each key's ``n_words``, ``n_unknown``, ``log10_prob`` and ``perplexity``. The sentence's end is scored too.
 
-def beam_decode(
-    df: DataFrame, key: str, scores: str, corpus: DataFrame, alphabet: Alphabet, fusion: Fusion = Fusion()
-) -> DataFrame:
-    """The best token ``ids`` for each ``key`` with scores, under models of the transcripts ``corpus.ids``."""
-    corpus = checkpoint(corpus.select("ids"))
-    rewards = fusion.character_weight * fit_character_model(corpus, "ids", alphabet) + fusion.character_bonus
-
-    @F.arrow_udf("array<struct<ids: array<int>, score: double>>")
-    def search(utterances: pa.Array) -> pa.Array:
-        frames = (to_matrix(utterance.values, len(alphabet.tokens)) for utterance in utterances)
-        beams = []
-        for group in batched(frames, UTTERANCES_PER_SEARCH):
-            beams += prefix_beam_search(group, rewards, alphabet.blank, fusion.beam_width)
-        return pa.array(beams, pa.list_(pa.struct({"ids": pa.list_(pa.int32()), "score": pa.float64()})))
-
-    ship_package(df.sparkSession)
-    beam = F.posexplode_outer(search(F.transform(column(scores), lambda frame: alphabet.checked_frame(frame))))
-    proposals = checkpoint(df.where(column(scores).isNotNull()).select(column(key), beam.alias("rank", "proposal")))
-
-    pairs = proposals.select(column(key), "rank", F.inline(_word_pairs(alphabet.to_words(F.col("proposal.ids")))))
-    word_scores = (
-        _with_word_log_probability(pairs, corpus.select(F.inline(_word_pairs(alphabet.to_words("ids")))))
-        .groupBy(column(key), "rank")
-        .agg(F.sum(fusion.word_weight * F.col("log_probability") + fusion.word_bonus).alias("word_score"))
+    ``model`` lists each ``ngram`` with its ``log10_prob`` and ``log10_backoff``. An entry scores its longest listed
+    n-gram, plus the back-off weights of the longer contexts. A word that is not listed alone is unknown.
+    """
+    listed = checkpoint(model.select("ngram", "log10_prob", "log10_backoff"))
+    n_bytes = measure(listed)
+    entries = df.select(column(key).alias("_key"), F.posexplode_outer(column(words)).alias("place", "ngram"))
+    is_known = F.col("log10_prob").isNotNull() & ~F.col("ngram").isin(SENTENCE_START, SENTENCE_END)
+    entry = F.struct("place", F.when(is_known, F.col("ngram")).otherwise(UNKNOWN_WORD).alias("word"))
+    in_order = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), entry)))
+    sequences = join_lookup(entries, listed, ["ngram"], n_bytes).groupBy("_key").agg(_sequence(in_order["word"]))
+
+    grams = join_lookup(_ngrams(sequences, order), listed.drop("log10_backoff"), ["ngram"], n_bytes)
+    grams = join_lookup(grams, listed.selectExpr("ngram AS context", "log10_backoff"), ["context"], n_bytes)
+    score = F.aggregate(
+        F.sort_array(F.collect_list(F.struct("length", "log10_prob", "log10_backoff"))),
+        F.lit(None).cast("double"),
+        lambda shorter, gram: F.coalesce(gram["log10_prob"], shorter + or_else(gram["log10_backoff"], 0.0)),
+    )
+    unlisted = F.raise_error(f"the language model must list {SENTENCE_END} and {UNKNOWN_WORD}")
+    scores = grams.groupBy("_key", "place").agg(
+        F.coalesce(score, unlisted).alias("score"), F.bool_or(F.col("ngram") == UNKNOWN_WORD).alias("is_unknown")
+    )
+    return scores.groupBy(F.col("_key").alias(key)).agg(
+        (F.count("*") - 1).cast("int").alias("n_words"),
+        F.count_if("is_unknown").cast("int").alias("n_unknown"),
+        F.sum("score").alias("log10_prob"),
+        F.pow(10.0, -F.avg("score")).alias("perplexity"),
     )
-    merit = F.struct(F.col("proposal.score") + or_else("word_score", 0.0), -F.col("rank"))
-    rescored = proposals.join(word_scores, [key, "rank"], "left")
-    return rescored.groupBy(column(key)).agg(F.max_by("proposal.ids", merit).alias("ids"))

@@ -1,58 +1,55 @@
 """Early stopping of a boosted classifier by exact ROC AUC, with its learning curve."""
 
-from dataclasses import replace
+from itertools import batched
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.models.boosting import BoostTask, BoostedModel, BoostingRun
-from foldspar.models.training import TrainingTable
+from foldspar.models.boosting import BoostedTrees, Boosting, search_rounds
 from foldspar.operators.aggregates import small_table
-from foldspar.operators.batches import from_matrix, to_matrix
 from foldspar.operators.evaluation import roc_auc
-from foldspar.sources.storage import ship_package
+from foldspar.sources.storage import checkpoint
+
+_TREES_PER_PASS = 30
 
 
 class Stopped(NamedTuple):
     """The model at its best round, and ``round_no``, ``fit_auc``, ``valid_auc`` and ``is_best`` for all rounds."""
 
-    model: BoostedModel
+    model: PipelineModel
     curve: DataFrame
 
 
-def _staged_auc(table: TrainingTable, task: BoostTask, model: BoostedModel, first_step: int) -> list[list[float]]:
-    """The AUC on fit rows and on watched rows after each step from ``first_step`` on, all in one job."""
-    stages = range(first_step, len(model.steps) + 1)
-
-    @F.arrow_udf("array<double>")
-    def staged(features: pa.Array) -> pa.Array:
-        rows = to_matrix(features, len(model.feature_names))
-        return from_matrix(np.hstack(model.staged_predictions(rows, stages)))
-
-    ship_package(table.rows.sparkSession)
-    role = F.expr(f"CASE WHEN {task.watch} THEN 1 WHEN {task.fit} THEN 0 END")
-    used = table.rows.where(role.isNotNull())
-    scores = used.select("label", role.alias("_role"), F.posexplode(staged("features")).alias("stage", "score"))
-    areas = {
-        (row.stage, row["_role"]): row.auc for row in roc_auc(scores, "label", "score", ["stage", "_role"]).collect()
-    }
-    return [[areas.get((stage, 0)), areas.get((stage, 1))] for stage in range(len(stages))]
+def staged_auc(rows: DataFrame, watch: str, model: BoostedTrees) -> list[tuple[float | None, float | None]]:
+    """The AUC on the unwatched and on the watched rows after each tree."""
+    scored = rows.select("features", "label", F.expr(watch).alias("is_watched"), F.lit(0.0).alias("margin_0"))
+    areas, rounds = {}, range(1, model.getNumTrees + 1)
+    for some in batched(zip(rounds, model.trees, model.treeWeights), _TREES_PER_PASS):
+        scored = scored.select("features", "label", "is_watched", scored.columns[-1])
+        for number, tree, weight in some:
+            margin = (F.col(f"margin_{number - 1}") + weight * F.col("prediction")).alias(f"margin_{number}")
+            scored = tree.transform(scored).select("*", margin).drop("prediction")
+        scored = checkpoint(scored)
+        margins = [f"margin_{number}" for number, _, _ in some]
+        stages = scored.unpivot(["label", "is_watched"], margins, "stage", "margin")
+        found = roc_auc(stages, "label", "margin", ["stage", "is_watched"]).collect()
+        areas |= {(row.stage, row.is_watched): row.auc for row in found}
+    return [(areas.get((f"margin_{number}", False)), areas.get((f"margin_{number}", True))) for number in rounds]
+
+
+def early_stopping(rows: DataFrame, settings: Boosting, watch: str) -> Stopped:
+    """Train until ``patience`` rounds have passed since the earliest round with the highest watched AUC."""
+    if not settings.patience:
+        raise ValueError("stopping by AUC needs a patience")
+    unwatched, areas = rows.where(f"NOT ({watch})"), []
 
+    def staged_losses(model: BoostedTrees) -> list[float]:
+        areas[:] = staged_auc(rows, watch, model)
+        return [-(valid or 0.0) for _, valid in areas]
 
-def early_stopping(table: TrainingTable, task: BoostTask) -> Stopped:
-    """Train until ``patience`` rounds have passed since the earliest round with the highest watched AUC."""
-    settings, stride = task.settings, task.settings.rounds_per_search
-    if table.n_classes != 2 or not settings.patience:
-        raise ValueError("stopping by AUC needs two classes and a patience")
-    curve: list[list[float]] = []
-    best_step = 1
-    with BoostingRun(table, [task._replace(settings=replace(settings, patience=None))]) as run:
-        while len((model := run.grow(best_step * stride + settings.patience)[0]).steps) > len(curve):
-            curve += _staged_auc(table, task, model, first_step=len(curve) + 1)
-            best_step = 1 + int(np.argmax([valid or 0.0 for _, valid in curve]))
-    rows = [(step * stride, fit, valid, step == best_step) for step, (fit, valid) in enumerate(curve, 1)]
+    best, last = search_rounds(unwatched, settings, True, staged_losses)
+    curve = [(number, fit, valid, number == best) for number, (fit, valid) in enumerate(areas[:last], 1)]
     schema = "round_no int, fit_auc double, valid_auc double, is_best boolean"
-    return Stopped(model.truncated(best_step * stride), small_table(table.rows.sparkSession, rows, schema))
+    return Stopped(PipelineModel([settings.grow(unwatched, True, best)]), small_table(rows.sparkSession, curve, schema))

@@ -4,8 +4,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from foldspar.functions.columns import ColumnLike, column, quoted
 from foldspar.operators.layout import lay_out
@@ -20,6 +22,11 @@ def feature_array(names: Sequence[str], fill: float = 0.0) -> Column:
     return F.expr(f"array({', '.join(finite)}) AS features")
 
 
+def as_vector(df: DataFrame, name: str) -> Column:
+    """A features column as MLlib reads it, whether it holds arrays or vectors."""
+    return array_to_vector(column(name)) if isinstance(df.schema[name].dataType, ArrayType) else column(name)
+
+
 @dataclass(frozen=True)
 class TrainingTable:
     """Checkpointed rows with a unique key, ``features``, ``label`` and ``weight``.
@@ -32,8 +39,6 @@ class TrainingTable:
     key: str
     feature_names: Sequence[str]
     n_classes: int
-    n_rows: int
-    n_partitions: int
 
     @classmethod
     def build(
@@ -61,10 +66,14 @@ class TrainingTable:
         classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}} if n_classes else {}
         weight = F.col("weight") if "weight" in df.columns else F.lit(1.0)
         typed = df.withColumns({"label": F.col("label").cast("double"), "weight": weight})
-        rows, n_rows, n_partitions = lay_out(typed.withMetadata("label", classes), key)
-        if rows.where("label IS NOT NULL").isEmpty():
+        rows, n_labelled = lay_out(typed.withMetadata("label", classes), key, "label IS NOT NULL")
+        if not n_labelled:
             raise ValueError("there are no labelled rows to learn from")
-        return cls(rows, key, list(feature_names), n_classes, n_rows, n_partitions)
+        return cls(rows, key, list(feature_names), n_classes)
+
+    def examples(self, condition: str, features: str = "features") -> DataFrame:
+        """The rows that meet an SQL condition, with one of the features columns as the vector ``features``."""
+        return self.rows.where(condition).withColumn("features", as_vector(self.rows, features))
 
 
 class Fold(NamedTuple):

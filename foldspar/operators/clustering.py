@@ -5,14 +5,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldspar.functions.columns import column, literal
+from foldspar.functions.columns import column, literal, quoted
 from foldspar.functions.numeric import replace_non_finite
 from foldspar.operators.aggregates import small_table
 from foldspar.operators.batches import sum_over_batches
@@ -40,20 +39,16 @@ class Centres:
 
     def assign(self, df: DataFrame, output: str) -> DataFrame:
         """Add the nearest centre's number, that ``centre`` and the ``distance``; null for an incomplete point."""
-
-        @F.arrow_udf("struct<number: int, distance: double>")
-        def closest(*columns: pa.Array) -> pa.Array:
-            rows = np.column_stack([array.to_numpy(zero_copy_only=False) for array in columns])
-            numbers, squared = self.nearest(rows)
-            fields = [pa.array(numbers, pa.int32()), pa.array(np.sqrt(squared))]
-            return pa.StructArray.from_arrays(fields, ["number", "distance"], mask=pa.array(np.isnan(squared)))
-
-        storage.ship_package(df.sparkSession)
-        inputs = [replace_non_finite(name, None) for name in self.names]
-        found = closest(*inputs) if len(self.points) else F.lit(None).cast(closest.returnType)
-        centre = F.get(literal(self.points.tolist(), "array<array<double>>"), "_closest.number")
-        fields = {output: F.col("_closest.number"), "centre": centre, "distance": F.col("_closest.distance")}
-        return add_columns(df.withColumn("_closest", found), fields).drop("_closest")
+        values = [f"double({quoted(name)})" for name in self.names]
+        sums = [
+            " + ".join(f"({value} - {at!r}D) * ({value} - {at!r}D)" for value, at in zip(values, centre))
+            for centre in self.points.tolist()
+        ]
+        least = replace_non_finite(F.array_min("_squared"), None)
+        number = (F.array_position("_squared", least) - 1).cast("int")
+        centre = F.get(literal(self.points.tolist(), "array<array<double>>"), number)
+        measured = df.withColumn("_squared", F.expr(f"CAST(array({', '.join(sums)}) AS array<double>)"))
+        return add_columns(measured, {output: number, "centre": centre, "distance": F.sqrt(least)}).drop("_squared")
 
     def save(self, spark: SparkSession, path: str) -> None:
         storage.write_json(spark, path, {"names": list(self.names), "points": self.points.tolist()})
@@ -67,7 +62,7 @@ class Centres:
 @contextmanager
 def _complete_points(df: DataFrame, names: Sequence[str], key: str) -> Iterator[DataFrame]:
     point = F.array(*[replace_non_finite(name, None) for name in names])
-    rows = lay_out(df.select(column(key), point.alias("point")), key).rows
+    rows, _ = lay_out(df.select(column(key), point.alias("point")), key)
     # One condition on the stored array: a filter on many derived columns takes Catalyst exponential time.
     complete = rows.where(F.forall("point", F.isnotnull))
     vectors = complete.select(array_to_vector(F.col("point")).alias("features")).persist()
@@ -103,6 +98,32 @@ def fit_kmeans(df: DataFrame, names: Sequence[str], k: int, key: str, seed: int
         return _best_centres(points, names, [k], seed, restarts)[k]
 
 
+def fit_vector_kmeans(df: DataFrame, vector: str, k: int, key: str, seed: int = 0, restarts: int = 3) -> KMeansModel:
+    """The lowest-cost model of several runs on an MLlib vector column. Sparse vectors stay sparse."""
+    rows, n_rows = lay_out(df.select(column(key), column(vector)), key)
+    if not n_rows:
+        raise ValueError("there are no rows to find centres in")
+
+    def fit(restart: int) -> KMeansModel:
+        return KMeans(featuresCol=vector, k=k, seed=seed + restart, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(rows)
+
+    return min(run_concurrently(df.sparkSession, fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+
+
+def assign_vectors(df: DataFrame, model: KMeansModel, output: str) -> DataFrame:
+    """Add the nearest centre's number and the ``distance``, which takes only the vector's stored entries to find."""
+    centres = np.array(model.clusterCenters())
+    centre = F.get(literal(centres.tolist(), "array<array<double>>"), output)
+    centre_squared = F.get(literal(np.square(centres).sum(axis=1).tolist(), "array<double>"), output)
+    stored = F.unwrap_udt(column(model.getFeaturesCol()))
+    changes = F.transform(
+        stored["values"], lambda x, at: x * (x - 2 * F.get(centre, F.coalesce(F.get(stored["indices"], at), at)))
+    )
+    squared = F.aggregate(changes, centre_squared, lambda so_far, change: so_far + change)
+    assigned = model.transform(df, {model.predictionCol: output})
+    return add_columns(assigned, {"distance": F.sqrt(F.greatest(squared, F.lit(0.0)))})
+
+
 def geo_clusters(df: DataFrame, lat: str, lon: str, k: int, key: str, fit_on: DataFrame) -> DataFrame:
     """Add ``area_no``, ``centre_lat`` and ``centre_lon`` from k-means on plain degrees."""
     assigned = fit_kmeans(fit_on, [lat, lon], k, key).assign(df, "area_no")

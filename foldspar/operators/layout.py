@@ -1,7 +1,6 @@
 """A repeatable physical layout for tables that iterative learners read many times."""
 
 import math
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,30 +12,27 @@ SMALL_PARTITION_ROWS = 16_000
 MAX_PARTITION_ROWS = 2_000_000
 
 
-class Layout(NamedTuple):
-    """Checkpointed rows and their known extent."""
-
-    rows: DataFrame
-    n_rows: int
-    n_partitions: int
-
-
 def cores_worth_using(spark: SparkSession, n_rows: int) -> int:
-    """All cores, or for a small table a power of two, which lets several fits share the cores out evenly."""
+    """All cores, or for a small table a power of two, which lets several jobs share the cores out evenly."""
     worthwhile = 2 ** math.ceil(math.log2(max(n_rows / SMALL_PARTITION_ROWS, 1)))
     return min(worthwhile, spark.sparkContext.defaultParallelism)
 
 
-def lay_out(df: DataFrame, key: str) -> Layout:
-    """Checkpoint the rows in balanced partitions, hashed and sorted by their unique key.
+def partitions_for(n_rows: int) -> int:
+    """A number of partitions that depends on the rows alone. Number and size grow alike, up to the largest size."""
+    return max(1, math.ceil(math.sqrt(n_rows / SMALL_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS))
+
+
+def lay_out(df: DataFrame, key: str, learned: str = "true") -> tuple[DataFrame, int]:
+    """Checkpoint the rows hashed and sorted by their unique key, and count those that meet the condition ``learned``.
 
-    Learners draw random numbers per partition and in row order. With this layout a fit depends on the
-    rows and the seed, not on how the input happened to be stored.
+    Learners draw random numbers per partition and in row order. With this layout a fit depends on the learned
+    rows and the seed, not on the other rows, on how the input was stored or on the size of the cluster.
     """
-    n_rows = df.count()
-    n_partitions = max(cores_worth_using(df.sparkSession, n_rows), math.ceil(n_rows / MAX_PARTITION_ROWS))
-    arranged = df.repartition(n_partitions, column(key)).sortWithinPartitions(column(key))
-    return Layout(checkpoint(arranged), n_rows, n_partitions)
+    stored = checkpoint(df)
+    n_learned = stored.where(learned).count()
+    arranged = stored.repartition(partitions_for(n_learned), column(key)).sortWithinPartitions(column(key))
+    return checkpoint(arranged), n_learned
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Fine-dust regression three ways: one model with a holdout, saved fold models, and a blend of reruns."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +10,19 @@ from pyspark.sql import functions as F
 from foldspar.functions.metrics import mae, rmse
 from foldspar.functions.scores import blend
 from foldspar.models.boosting import Boosting
-from foldspar.models.folds import FoldModels, Learner, fit_folds, oof_predict
+from foldspar.models.folds import FoldModels, Learner, fit_fold, fit_folds, oof_predict
 from foldspar.models.training import Fold, TrainingTable, feature_array, folds_of
 from foldspar.operators.aggregates import stack_numbers
 from foldspar.operators.cleaning import add_columns, align_columns, column_roles
 from foldspar.operators.selection import drop_sparse_columns
 from foldspar.operators.splits import holdout_split, kfold
 from foldspar.plans.air.features import COORDINATES, STRICT_MISSING_PCT, kept_measurements, place_and_time_features
-from foldspar.plans.outputs import MODELS, deliver_test_rows, save_predictions
+from foldspar.plans.outputs import MODELS, deliver_test_rows, save_predictions, saved_or_trained
+from foldspar.session import run_concurrently
 from foldspar.sources import storage
 from foldspar.sources.csv_files import write_csv, write_report
 from foldspar.sources.schemas import AIR_READINGS
-from foldspar.sources.tables import is_labelled, is_train, read_table
+from foldspar.sources.tables import is_labelled, is_train, read_new_rows, read_table
 
 SEED = 2023
 N_FOLDS = 10
@@ -27,43 +30,16 @@ RUN_FOLDS = ("fold_0", "fold_1", "fold_2")
 HOLDOUT_SHARES = {"holdout": 0.3}
 HEADERS = {"id": "id", "prediction": "pm2_5"}
 
-HOLDOUT_BOOSTING = Boosting(
-    rate=0.1, depth=6, max_rounds=100, patience=20, max_leaves=31, min_leaf_weight=20, rounds_per_search=2
-)
+HOLDOUT_BOOSTING = Boosting(rate=0.1, depth=5, max_rounds=100, min_leaf_rows=20)
 FOLD_BOOSTING = Boosting(
-    rate=0.035,
-    depth=6,
-    max_rounds=20_000,
-    patience=100,
-    max_leaves=56,
-    min_leaf_weight=20,
-    l2=0.168,
-    feature_share=0.4,
-    rounds_per_search=5,
-    seed=SEED,
+    rate=0.035, depth=5, max_rounds=20_000, patience=100, min_leaf_rows=20, feature_share=0.4, seed=SEED
 )
 BLEND_BOOSTING = {
     "pred_deep": Boosting(
-        rate=0.004,
-        depth=9,
-        max_rounds=20_000,
-        patience=200,
-        min_leaf_weight=10,
-        l2=5,
-        row_share=0.9,
-        feature_share=0.7,
-        rounds_per_search=25,
+        rate=0.004, depth=9, max_rounds=20_000, patience=200, min_leaf_rows=20, row_share=0.9, feature_share=0.7
     ),
     "pred_shallow": Boosting(
-        rate=0.08,
-        depth=6,
-        max_rounds=20_000,
-        patience=60,
-        max_leaves=20,
-        min_leaf_weight=40,
-        row_share=0.7,
-        feature_share=0.3,
-        rounds_per_search=2,
+        rate=0.08, depth=4, max_rounds=20_000, patience=100, min_leaf_rows=40, row_share=0.7, feature_share=0.3
     ),
 }
 
@@ -114,15 +90,21 @@ def air_holdout_job(
 
 
 def _train_missing_folds(table: TrainingTable, model_dir: str, boosting: Boosting) -> FoldModels:
+    """Each fold is saved as soon as it is trained, so a stop loses only the folds that were under way."""
     spark = table.rows.sparkSession
-    saved = FoldModels.load(spark, model_dir).models
-    if any(model.settings != boosting or model.feature_names != table.feature_names for model in saved.values()):
+    run, run_path = asdict(boosting) | {"features": table.feature_names}, storage.join(model_dir, "settings.json")
+    if not storage.exists(spark, run_path):
+        storage.write_json(spark, run_path, run)
+    if storage.read_json(spark, run_path) != run:
         raise ValueError(f"{model_dir} holds models with other settings or features")
-    if missing := [fold for fold in folds_of(table.rows, "fold") if fold not in saved]:
-        fit_folds(table, {"model": boosting}, missing)["model"].save(spark, model_dir)
+
+    def train_and_save(fold: Fold) -> None:
+        FoldModels({fold: fit_fold(table, boosting, fold)}, table.feature_names, table.n_classes).save(spark, model_dir)
+
+    saved = FoldModels.load(spark, model_dir).models
+    run_concurrently(spark, train_and_save, [fold for fold in folds_of(table.rows, "fold") if fold not in saved])
     models = FoldModels.load(spark, model_dir)
-    importances = models.feature_importance(spark, table.feature_names)
-    write_csv(importances, storage.new_attempt(model_dir, "importances"))
+    write_csv(models.feature_importance(spark), storage.new_attempt(model_dir, "importances"))
     return models
 
 
@@ -135,23 +117,34 @@ def train_air_fold_models(
     """
     model_dir = storage.join(storage.output_folder(spark, output_dir, "air-folds", resume=True), MODELS)
     table = _training_table(spark, data_dir, ["fold"])
-    return _train_missing_folds(table, model_dir, boosting).feature_importance(spark, table.feature_names)
+    return _train_missing_folds(table, model_dir, boosting).feature_importance(spark)
 
 
 def score_air_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_path: str
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: Boosting = FOLD_BOOSTING,
+    *,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Predict the test readings as the mean of the completely saved fold models. No train rows are needed."""
+    """Predict all given readings from the completely saved fold models, without reading a label.
+
+    Without ``model_path`` the models are trained first, with ``boosting``.
+    """
     output_dir = storage.output_folder(spark, output_dir, "air-scores")
-    fitted = FoldModels.load(spark, model_path)
+    readings = add_columns(read_new_rows(spark, data_dir, AIR_READINGS), place_and_time_features())
+    train = partial(train_air_fold_models, spark, data_dir, boosting=boosting)
+    fitted = FoldModels.load(spark, saved_or_trained(model_path, output_dir, train))
     if not fitted.models:
         raise FileNotFoundError(f"{model_path} holds no completely saved fold model")
-    features = next(iter(fitted.models.values())).feature_names
-    readings = add_columns(read_table(spark, data_dir, AIR_READINGS, split="test"), place_and_time_features())
-    rows = align_columns(readings, ["id", "split", *features]).select("id", "split", feature_array(features))
-    predictions = save_predictions(fitted.fold_average(rows, "prediction"), output_dir)
+    aligned = align_columns(readings, ["id", "split", *fitted.feature_names])
+    rows = aligned.select("id", "split", feature_array(fitted.feature_names))
+    mean = blend([F.get("fold_predictions", place) for place in range(len(fitted.models))])
+    scored = fitted.fold_predictions(rows, "fold_predictions").withColumn("prediction", mean)
+    predictions = save_predictions(scored, output_dir)
     deliver_test_rows(predictions, output_dir, HEADERS)
-    return predictions.select("id", "prediction")
+    return predictions.select("id", "fold_predictions", "prediction")
 
 
 def air_fold_models_job(

@@ -1,6 +1,6 @@
 """The layout of a job's output folder: ``predictions``, ``submission.csv``, ``models`` and ``reports``."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,14 @@ SUBMISSION = "submission.csv"
 MODELS = "models"
 
 
+def saved_or_trained(model_path: str | None, output_dir: str, train: Callable[[str], object]) -> str:
+    """The ``models`` folder to score with: the given one, or that of a training run into ``training``."""
+    if model_path:
+        return model_path
+    train(storage.join(output_dir, "training"))
+    return storage.join(output_dir, "training", MODELS)
+
+
 def save_predictions(scored: DataFrame, output_dir: str) -> DataFrame:
     """Save every row's prediction. Reports and the submission read this copy, so the models run once."""
     return storage.save_table(scored.drop("features", "weight"), storage.join(output_dir, "predictions"))

@@ -1,5 +1,7 @@
 """Class balance across the classification tasks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         (SUBSCRIBERS, read_table, F.col("churn")),
         (SURVEY_RESPONSES, read_table, F.col("target")),
         (POLICIES, read_table, F.col("target")),
-        (RAIN_REPORTS, read_distinct, F.col("target")),
-        (TWEETS, read_distinct, label_class()),
+        (RAIN_REPORTS, partial(read_distinct, columns=["split", "target"]), F.col("target")),
+        (TWEETS, partial(read_distinct, columns=["split", "label"]), label_class()),
     ]
     classes = {}
     for table, read, label in tasks:

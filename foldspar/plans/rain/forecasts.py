@@ -14,7 +14,7 @@ from foldspar.sources import storage
 
 def rain_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and macro, micro and rain-or-not F1 of the reporters' forecasts, per district and overall."""
-    forecasts = read_reports(spark, data_dir).select(
+    forecasts = read_reports(spark, data_dir, ["district", "target", "predicted_intensity"]).select(
         or_else("district", UNKNOWN).alias("district"), "target", own_forecast().alias("forecast")
     )
     groups = with_overall(forecasts, "district")
@@ -25,7 +25,7 @@ def rain_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def submit_own_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the test reports' own forecasts as a checked submission, and return its lines as read back."""
     path = storage.join(storage.output_folder(spark, output_dir, "rain-submission"), SUBMISSION)
-    test_reports = filter_split(read_reports(spark, data_dir), "test")
+    test_reports = filter_split(read_reports(spark, data_dir, ["split", "predicted_intensity"]), "test")
     forecasts = test_reports.select("id", own_forecast().alias("forecast"))
     written = write_submission(forecasts, read_template(spark, data_dir), "id", path, SUBMISSION_HEADERS)
     return written.select("id", "line_no", "target")

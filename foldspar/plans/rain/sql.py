@@ -160,3 +160,21 @@ WITH {DISTINCT_REPORTS}
 SELECT id, row_number() OVER (ORDER BY row_no) AS line_no, forecast AS target
 FROM rain_template LEFT JOIN (SELECT id, forecast FROM reports WHERE split = 'test') USING (id)
 """
+
+_HISTORIES = [
+    f"{prefix}_{suffix}" for prefix in (*_MEASURES, "user") for suffix in ("diff", *[f"lag_{k}" for k in _STEPS])
+]
+
+STACK_FEATURES = f"""{_SERIES},
+shifted AS (SELECT *, {_lags("user", "user_id")} FROM series),
+reporters AS (
+    SELECT *, TRY_CAST(user_id::HUGEINT - user_shift_1 AS BIGINT) AS user_diff, {_filled_lags("user")} FROM shifted
+)
+SELECT id, split, user_diff, {each("user_lag_{0}", _STEPS)},
+    [user_id::DOUBLE, predicted_intensity, confidence, forecast_length,
+        community_code, district_code, indicator_code, description_code, time_observed_code,
+        report_hour, weekday, day_of_year, report_quarter, is_month_start, is_month_end, is_weekend,
+        report_month, report_year, sin_weekday, cos_weekday, {", ".join(_HISTORIES)}] AS features
+FROM reporters JOIN ({CATEGORY_CODES}) USING (id) JOIN ({TIME_FEATURES}) USING (id)
+    JOIN ({LAG_FEATURES}) USING (id, split)
+"""

@@ -1,4 +1,4 @@
-"""From an acoustic model's frame scores to probabilities, transcripts and word error rates."""
+"""From audio to an acoustic model's frame scores, and on to probabilities, transcripts and word error rates."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,17 +6,34 @@ from pyspark.sql import functions as F
 from foldspar.functions.columns import first_match
 from foldspar.functions.scores import arg_max, best_log_probability
 from foldspar.functions.strings import keep_alphanumeric, strip_punctuation
+from foldspar.models.scoring import load_dense_network, score_frames
 from foldspar.operators.aggregates import with_overall
-from foldspar.operators.audio import check_recordings
+from foldspar.operators.audio import TARGET_RATE, check_recordings, waveform_features
 from foldspar.operators.evaluation import pool_error_rates, word_error_rate
 from foldspar.operators.joins import attach_columns
+from foldspar.operators.layout import spread
 from foldspar.plans.outputs import SUBMISSION
 from foldspar.plans.speech.corpus import read_alphabet
 from foldspar.sources import storage
 from foldspar.sources.csv_files import write_predictions
-from foldspar.sources.schemas import FRAME_SCORES
+from foldspar.sources.schemas import ACOUSTIC_WEIGHTS, FRAME_SCORES, SPEECH_CLIPS
 from foldspar.sources.tables import read_corpus, read_recordings, read_table
 
+# The acoustic model's frames, in samples: their width, their spacing, and how far each reaches back.
+FRAME_WIDTH, FRAME_HOP, FRAME_LEAD = 32, 8, 12
+
+
+def speech_acoustic_scores(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
+    """A pretrained acoustic model's frame scores for every 16 kHz clip that has samples.
+
+    The model is the table ``acoustic_weights`` in the folder ``model_path``, or else in the input folder.
+    """
+    model = load_dense_network(read_table(spark, model_path or data_dir, ACOUSTIC_WEIGHTS))
+    clips = read_table(spark, data_dir, SPEECH_CLIPS).where(F.col("audio.sampling_rate") == TARGET_RATE)
+    clips = spread(clips.select("clip_path", "audio.samples").where("size(samples) > 0"), "clip_path")
+    scored = score_frames(waveform_features(clips, "samples"), "input_values", model, FRAME_WIDTH, FRAME_HOP, FRAME_LEAD)
+    return scored.select("clip_path", F.size("scores").alias("n_frames"), "scores")
+
 
 def frame_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every frame: the best token, its log probability and that of the blank."""
@@ -34,7 +51,7 @@ def frame_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def deliver_transcripts(recordings: DataFrame, texts: DataFrame, output_dir: str) -> DataFrame:
+def _deliver_transcripts(recordings: DataFrame, texts: DataFrame, output_dir: str) -> DataFrame:
     """Give every recording a ``status`` and, if 'ok', its ``text``. Writes the file and the ``rejected``."""
     checked = check_recordings(recordings, F.col("audio.bytes")).select("filename", "defect")
     is_bad, is_unscored = F.col("defect").isNotNull(), F.col("text").isNull()
@@ -60,10 +77,10 @@ def speech_transcribe_job(spark: SparkSession, data_dir: str, output_dir: str |
     recordings, alphabet = read_recordings(spark, data_dir), read_alphabet(spark, data_dir)
     text = keep_alphanumeric(alphabet.to_text(alphabet.collapse_frame_predictions("scores")))
     scored = read_table(spark, data_dir, FRAME_SCORES).withColumnRenamed("utterance", "filename")
-    return deliver_transcripts(recordings, scored.select("filename", text.alias("text")), output_dir)
+    return _deliver_transcripts(recordings, scored.select("filename", text.alias("text")), output_dir)
 
 
-def validation_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _validation_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored validation clips with their ``spoken`` and their greedily ``decoded`` words."""
     alphabet = read_alphabet(spark, data_dir)
     spoken = alphabet.to_words(alphabet.encode_transcripts(strip_punctuation("sentence")))
@@ -77,13 +94,19 @@ def validation_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speech_word_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acoustic model's word error rate on the validation clips, per corpus and over all of them."""
-    per_corpus = word_error_rate(validation_transcripts(spark, data_dir), "spoken", "decoded", by=["corpus"])
+    per_corpus = word_error_rate(_validation_transcripts(spark, data_dir), "spoken", "decoded", by=["corpus"])
     return pool_error_rates(with_overall(per_corpus, "corpus"), by=["corpus"])
 
 
 def speech_speaker_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation word error rate per speaker, which shows the voices that a corpus-wide rate hides."""
-    return word_error_rate(validation_transcripts(spark, data_dir), "spoken", "decoded", by=["client_id"])
+    return word_error_rate(_validation_transcripts(spark, data_dir), "spoken", "decoded", by=["client_id"])
 
 
-PLANS = [frame_log_probabilities, speech_transcribe_job, speech_word_error_rate, speech_speaker_error_rates]
+PLANS = [
+    speech_acoustic_scores,
+    frame_log_probabilities,
+    speech_transcribe_job,
+    speech_word_error_rate,
+    speech_speaker_error_rates,
+]

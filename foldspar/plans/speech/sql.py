@@ -120,3 +120,46 @@ SELECT coalesce(corpus, 'ALL') AS corpus, {_POOLED} GROUP BY ROLLUP (corpus) HAV
 """
 
 SPEAKER_ERROR_RATES = f"{_CLIP_EDITS} SELECT client_id, {_POOLED} GROUP BY client_id"
+
+_SPOKEN_WORDS = "regexp_extract_all(lower(replace(sentence, 'İ', 'i ')), '[a-z'']+')"
+
+WORD_NGRAMS = f"""
+WITH sequences AS (
+    SELECT ['<s>'] || {_SPOKEN_WORDS} || ['</s>'] AS entries
+    FROM speech_clips WHERE split = 'train' AND sentence IS NOT NULL
+),
+runs AS (
+    SELECT unnest(list_transform(range(len(entries) - n + 1), lambda i: entries[i + 1 : i + n])) AS run
+    FROM sequences, range(1, 4) AS lengths(n)
+)
+SELECT array_to_string(run, ' ') AS ngram, len(run)::INT AS n_words, count(*) AS n_occurrences,
+    count(*) / sum(count(*)) OVER (PARTITION BY run[: len(run) - 1]) AS probability
+FROM runs WHERE run <> ['<s>'] GROUP BY run
+"""
+
+TRANSCRIPT_PERPLEXITY = f"""
+WITH sequences AS (
+    SELECT clip_path, ['<s>'] || {_SPOKEN_WORDS} || ['</s>'] AS entries
+    FROM speech_clips WHERE split = 'validation' AND sentence IS NOT NULL
+),
+placed AS (SELECT clip_path, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM sequences),
+known AS (SELECT clip_path, place, coalesce(ngram, '<unk>') AS w FROM placed LEFT JOIN language_model ON ngram = entry),
+triples AS (
+    SELECT *, lag(w, 2) OVER clip AS u, lag(w) OVER clip AS v FROM known
+    WINDOW clip AS (PARTITION BY clip_path ORDER BY place)
+),
+scored AS (
+    SELECT clip_path, w, coalesce(uvw.log10_prob, coalesce(uv.log10_backoff, 0)
+        + coalesce(vw.log10_prob, coalesce(just_v.log10_backoff, 0) + just_w.log10_prob)) AS score
+    FROM triples
+    LEFT JOIN language_model AS uvw ON uvw.ngram = u || ' ' || v || ' ' || w
+    LEFT JOIN language_model AS uv ON uv.ngram = u || ' ' || v
+    LEFT JOIN language_model AS vw ON vw.ngram = v || ' ' || w
+    LEFT JOIN language_model AS just_v ON just_v.ngram = v
+    LEFT JOIN language_model AS just_w ON just_w.ngram = w
+    WHERE place > 1
+)
+SELECT clip_path, (count(*) - 1)::INT AS n_words, count(*) FILTER (w = '<unk>')::INT AS n_unknown,
+    sum(score) AS log10_prob, pow(10, -avg(score)) AS perplexity
+FROM scored GROUP BY clip_path
+"""

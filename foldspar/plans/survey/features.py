@@ -1,9 +1,11 @@
 """Feature tables for labour survey responses. Statistics come from train rows and apply to both splits."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldspar.functions.columns import literal, map_values, or_else
+from foldspar.functions.columns import map_values, or_else
 from foldspar.functions.dates import ISO_DATE, age_at, calendar_flags, calendar_parts, parse_timestamp
 from foldspar.functions.numeric import bucketize, ratio_or_zero, row_stats
 from foldspar.functions.strings import count_bands, parse_percent_band
@@ -15,7 +17,7 @@ from foldspar.operators.cleaning import (
     row_null_count,
     union_tagged,
 )
-from foldspar.operators.decomposition import factor_scores, pca_scores
+from foldspar.operators.decomposition import pca_scores
 from foldspar.operators.encoding import (
     GROUP_STATISTICS,
     frequency_encode,
@@ -23,7 +25,15 @@ from foldspar.operators.encoding import (
     group_stat_encode,
     label_encode,
 )
-from foldspar.operators.univariate import fit_bin_centres, fit_mixture, gmm_expand, kmeans_bins
+from foldspar.operators.scaling import Scaler
+from foldspar.operators.univariate import (
+    Mixture,
+    describe_component,
+    fit_bin_centres,
+    fit_mixture,
+    gmm_expand,
+    kmeans_bins,
+)
 from foldspar.session import run_concurrently
 from foldspar.sources.schemas import SURVEY_RESPONSES
 from foldspar.sources.storage import checkpoint
@@ -69,7 +79,25 @@ UNKNOWN_AGE_BAND = 7
 GRADE_EDGES = (30, 50, 60, 70)
 
 CATEGORY_BLOCK = ("schoolquintile", "survey_round", *TEXT_CODES, *reversed(GRADE_COUNTS))
-N_COMPONENTS = 30
+# The most mixture components that each column is spread over.
+COMPONENT_LIMITS = {
+    "tenure": 30,
+    "status": 32,
+    "geography": 32,
+    "province": 29,
+    "schoolquintile": 28,
+    "n_70_100": 31,
+    "n_50_69": 22,
+    "n_30_49": 32,
+    "n_0_29": 13,
+    "survey_round": 27,
+    "matric": 32,
+    "degree": 30,
+    "diploma": 27,
+    "female": 25,
+    "sa_citizen": 15,
+    "tenure_factor": 9,
+}
 N_TENURE_BINS = 10
 
 
@@ -142,13 +170,35 @@ def _add_components(graded: DataFrame, train: DataFrame) -> DataFrame:
     return pca_scores(with_flags, CATEGORY_BLOCK, ["pca_categories"], fit_on=train)
 
 
+def _add_tenure_factor(filled: DataFrame) -> DataFrame:
+    """The only factor of a single column is that column, standardised."""
+    scaler = Scaler.fit(filled.where(is_train()), ["tenure"])
+    factor = F.lit(0.0) if scaler.is_constant("tenure") else scaler.standard_scale("tenure")
+    return add_columns(filled, {"tenure_factor": factor})
+
+
+def _mixture_input(name: str) -> Column:
+    number = F.col(CATEGORY_NUMBERS.get(name, name))
+    return (number.cast("bigint") if name in FLAGS else number).cast("double")
+
+
+def _fit_mixtures(graded: DataFrame) -> dict[str, Mixture]:
+    def fit(name: str) -> Mixture:
+        return fit_mixture(graded, _mixture_input(name), COMPONENT_LIMITS[name])
+
+    return dict(zip(COMPONENT_LIMITS, run_concurrently(graded.sparkSession, fit, COMPONENT_LIMITS)))
+
+
+def _in_components(values: DataFrame, mixture: Mixture) -> DataFrame:
+    described = [value.alias(name) for name, value in describe_component("component", mixture).items()]
+    return values.withColumns(gmm_expand("x", mixture)).select(*values.columns, "component", *described, "expanded")
+
+
 def _add_mixture_slots(featured: DataFrame, fit_on: DataFrame) -> DataFrame:
-    """Spread tenure and each category over one column per component of its own mixture."""
-    names = ["tenure", *CATEGORY_BLOCK]
-    mixtures = run_concurrently(fit_on.sparkSession, lambda name: fit_mixture(fit_on, name, N_COMPONENTS), names)
+    """Spread each of sixteen columns over one column per component of its own mixture."""
     arrays, slots = {}, {}
-    for name, mixture in zip(names, mixtures):
-        arrays[f"{name}_slots"] = gmm_expand(name, mixture)["expanded"]
+    for name, mixture in _fit_mixtures(fit_on).items():
+        arrays[f"{name}_slots"] = gmm_expand(_mixture_input(name), mixture)["expanded"]
         slots |= {f"{name}_slot_{slot}": F.get(f"{name}_slots", slot) for slot in range(len(mixture.means))}
     return add_columns(add_columns(featured, arrays), slots).drop(*arrays)
 
@@ -157,18 +207,49 @@ def all_features(responses: DataFrame) -> DataFrame:
     """The filled answers with every feature of this module."""
     graded = add_grade_features(_coded(_with_gaps_marked(responses)))
     row_wise = calendar_features() | row_features() | row_stats(CATEGORY_BLOCK, "category")
-    base = checkpoint(add_columns(graded, row_wise))
+    base = checkpoint(_add_tenure_factor(add_columns(graded, row_wise)))
     train = base.where(is_train())
 
     featured = _add_frequencies(base, train)
     for group in TENURE_GROUPS:
         featured = group_stat_encode(featured, group, "tenure", ["sum", "mean"], train, f"{group}_tenure")
     featured = group_cross_stats(featured, "tenure", CATEGORY_NUMBERS, train)
-    featured = factor_scores(_add_components(featured, train), ["tenure"], ["tenure_factor"], train)
+    featured = _add_components(featured, train)
     tenure_bin = kmeans_bins("tenure", fit_bin_centres(train, "tenure", N_TENURE_BINS))["bin_no"]
     return add_columns(_add_mixture_slots(featured, fit_on=base), {"tenure_bin": tenure_bin})
 
 
+def feature_sources(feature: str) -> list[str]:
+    """The columns of the survey that a column of ``all_features`` derives from, in code point order."""
+    if feature in SURVEY_RESPONSES.attributes:
+        return [feature]
+    categories, subjects = "|".join(CATEGORY_NUMBERS), "|".join(SUBJECTS)
+    # Patterns of names, with the columns that go into them besides any that the pattern captures.
+    inputs = {
+        r"(.+)_(?:code|count|missing|slot_\d+)": (),
+        rf"({subjects})_(?:min|max|mid)": (),
+        rf"({categories})_(?:mean|distinct|tenure_sum|tenure_mean)": ("tenure",),
+        r"n_\d+_\d+|min_score|max_score|grade_band": SUBJECTS,
+        r"survey_(?:year|quarter|month|day)|day_of_year|weekday|day_name|is_.+": ("survey_date",),
+        "age|age_band": ("survey_date", "birthyear"),
+        "n_nulls": SURVEY_RESPONSES.attributes,
+        "edu_.+": QUALIFICATIONS,
+        "flag_.+|pca_flags": FLAGS,
+        "category_.+|pca_categories": CATEGORY_BLOCK,
+        "status_score": ("status",),
+        "status_(?:times|per)_round": ("status", "survey_round"),
+        "quintile_per_band": ("schoolquintile", "age_band"),
+        "tenure_per_band": ("tenure", "age_band"),
+        "tenure_per_round": ("tenure", "survey_round"),
+        "tenure_per_quintile": ("tenure", "schoolquintile"),
+        "tenure_factor|tenure_bin": ("tenure",),
+    }
+    for pattern, others in inputs.items():
+        if found := re.fullmatch(pattern, feature):
+            return sorted({source for name in (*found.groups(), *others) for source in feature_sources(name)})
+    raise ValueError(f"{feature} is not a survey feature")
+
+
 def _new_columns(featured: DataFrame, *helpers: str) -> DataFrame:
     return featured.drop(*[name for name in SURVEY_RESPONSES.columns if name != "person_id"], *helpers)
 
@@ -225,15 +306,19 @@ def survey_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_mixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenure's component in a Gaussian mixture over both splits, and the tenure spread into its slot."""
-    tenures = read_table(spark, data_dir, SURVEY_RESPONSES).withColumn("x", or_else("tenure", 0.0))
-    mixture = fit_mixture(tenures, "x", N_COMPONENTS)
-    parameters = {"weight": mixture.weights, "mean": mixture.means, "variance": mixture.variances}
-    described = [
-        F.get(literal(values.tolist(), "array<double>"), "component").alias(f"component_{name}")
-        for name, values in parameters.items()
-    ]
-    expanded = tenures.withColumns(gmm_expand("x", mixture))
-    return expanded.select("person_id", "x", "component", *described, "expanded")
+    tenures = read_table(spark, data_dir, SURVEY_RESPONSES).select("person_id", or_else("tenure", 0.0).alias("x"))
+    return _in_components(tenures, fit_mixture(tenures, "x", COMPONENT_LIMITS["tenure"]))
+
+
+def survey_mixture_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen answers and grade counts, each spread over a Gaussian mixture of its own size."""
+    graded = _add_tenure_factor(add_grade_features(_coded(read_table(spark, data_dir, SURVEY_RESPONSES))))
+    graded = checkpoint(graded.select("person_id", *[CATEGORY_NUMBERS.get(name, name) for name in COMPONENT_LIMITS]))
+    blocks = {}
+    for name, mixture in _fit_mixtures(graded).items():
+        values = {"x": _mixture_input(name), "n_components": F.lit(len(mixture.means))}
+        blocks[name] = _in_components(keyed_columns(graded, "person_id", values), mixture)
+    return union_tagged(blocks, "feature").select("person_id", "feature", *blocks["tenure"].columns[1:])
 
 
 def survey_kmeans_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,5 +337,6 @@ PLANS = [
     survey_cross_stats,
     survey_pca_scores,
     survey_mixture_features,
+    survey_mixture_bank,
     survey_kmeans_bins,
 ]

@@ -28,7 +28,7 @@ STACK_INPUTS = {
     "pred_water": WATER_SHARES,
     "pred_language": LANGUAGE_SHARES,
 }
-WARD_BOOSTING = Boosting(rate=0.21, depth=4, max_rounds=1000, patience=20, min_leaf_weight=5, l2=3)
+WARD_BOOSTING = Boosting(rate=0.21, depth=4, max_rounds=1000, patience=100, min_leaf_rows=5)
 
 
 def _in_folds(spark: SparkSession, data_dir: str, k: int) -> DataFrame:

@@ -181,4 +181,14 @@ FRAME_SCORES = Table("frame_scores", {"utterance": "string", "scores": "array<ar
 
 VOCAB_TOKENS = Table("vocab_tokens", {"token": "string", "vocab": "string", "token_index": "int"}, key="token")
 
+LANGUAGE_MODEL = Table(
+    "language_model", {"ngram": "string", "n_words": "int", **_typed("double", "log10_prob", "log10_backoff")}, "ngram"
+)
+
+ACOUSTIC_WEIGHTS = Table(
+    "acoustic_weights",
+    {"unit_name": "string", **_typed("int", "layer_no", "unit_no"), "bias": "double", "weights": "array<double>"},
+    key="unit_name",
+)
+
 EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>"}, key="vec_id")

@@ -1,7 +1,8 @@
 """Input tables under their declared schemas, from Parquet, from delivered CSV files or as a stream."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,11 +41,15 @@ def _as_declared(stored: DataFrame, table: Table) -> DataFrame:
     return rows if rows.schema.simpleString() == declared.simpleString() else rows.to(declared)
 
 
+def _csv_paths(spark: SparkSession, folder: str, table: Table, *stems: str) -> list[str]:
+    wanted, places = [f"{stem}.csv" for stem in stems], (storage.join(folder, table.name), folder)
+    listed = [(place, name) for place in places for name in storage.list_names(spark, place)]
+    return [storage.join(place, name) for place, name in listed if name.lower() in wanted]
+
+
 def _find_csv(spark: SparkSession, folder: str, table: Table, *stems: str) -> str:
-    for place in (storage.join(folder, table.name), folder):
-        for name in storage.list_names(spark, place):
-            if name.lower() in [f"{stem}.csv" for stem in stems]:
-                return storage.join(place, name)
+    if paths := _csv_paths(spark, folder, table, *stems):
+        return paths[0]
     raise FileNotFoundError(f"missing input: {folder} has neither {table.name}.parquet nor {stems[0]}.csv")
 
 
@@ -59,7 +64,9 @@ def _read_delivered(spark: SparkSession, path: str, table: Table, has_label: boo
         multiline=table.free_text,
         keep_place="row_no" in table.columns,
     )
-    return rows if has_label else rows.withColumn(table.label, F.lit(None).cast(table.columns[table.label]))
+    if has_label or not table.label:
+        return rows
+    return rows.withColumn(table.label, F.lit(None).cast(table.columns[table.label]))
 
 
 def read_delivered_csv(spark: SparkSession, paths: Mapping[str, str], table: Table) -> DataFrame:
@@ -89,9 +96,20 @@ def read_table(spark: SparkSession, folder: str, table: Table, split: str | None
     return (number_lines(rows, "row_no") if "row_no" in table.columns else rows).select(*table.columns)
 
 
-def read_distinct(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table whose rows may have been sent more than once, keeping one copy per key."""
-    return read_table(spark, folder, table).dropDuplicates([table.key])
+def read_distinct(spark: SparkSession, folder: str, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a table whose rows may have been sent more than once, keeping one of the identical copies.
+
+    Name the ``columns`` that are needed beside the key, and only those are read and shuffled.
+    """
+    rows = read_table(spark, folder, table)
+    return (rows if columns is None else rows.select(table.key, *columns)).distinct()
+
+
+def read_new_rows(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read rows to be scored. The label is neither needed nor read, and a CSV delivery needs no train file."""
+    columns = {name: data_type for name, data_type in table.columns.items() if name != table.label}
+    has_train = storage.exists(spark, _parquet_path(folder, table)) or _csv_paths(spark, folder, table, "train")
+    return read_table(spark, folder, replace(table, columns=columns, label=None), None if has_train else "test")
 
 
 def read_corpus(spark: SparkSession, folder: str, splits: str | Mapping[str, str]) -> DataFrame:

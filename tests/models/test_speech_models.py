@@ -1,67 +1,40 @@
-from collections import defaultdict
-from itertools import groupby, product
-
 import numpy as np
 import pytest
 
-from foldspar.functions.transcripts import Alphabet
-from foldspar.models.acoustic import forced_alignment
-from foldspar.models.language import beam_decode, fit_character_model, prefix_beam_search
-from tests.odd_rows import frames_for
-
-ALPHABET = Alphabet(("a", "b", "<pad>", "|", "<unk>"))
-BLANK = ALPHABET.blank
-
-
-def spelt(path):
-    return tuple(token for token, _ in groupby(path) if token != BLANK)
-
-
-def all_paths(scores):
-    n_frames, n_tokens = scores.shape
-    return {path: scores[range(n_frames), path].sum() for path in product(range(n_tokens), repeat=n_frames)}
-
-
-def test_a_wide_beam_equals_summing_over_every_path():
-    draw = np.random.default_rng(0)
-    scores, rewards = np.log(draw.dirichlet(np.ones(3), 6)), draw.normal(size=(9, 3))
-    masses = defaultdict(float)
-    for path, score in all_paths(scores).items():
-        masses[spelt(path)] += np.exp(score)
-
-    def reward(ids):
-        padded = (BLANK, BLANK, *ids)
-        return sum(rewards[3 * first + second, third] for first, second, third in zip(padded, padded[1:], ids))
-
-    expected = {ids: np.log(mass) + reward(ids) for ids, mass in masses.items()}
-    _, found, silent = prefix_beam_search([scores[:2], scores, scores[:0]], rewards, BLANK, beam_width=200)
-    assert {tuple(ids): mass for ids, mass in found} == pytest.approx(expected)
-    assert (len(found), silent) == (len(expected), [([], 0)])
-
-
-@pytest.mark.parametrize("labels", [(), (0,), (0, 0, 1), (1, 0, 1, 0, 1, 0)])
-def test_alignment_is_the_best_path_that_spells_the_labels(labels):
-    scores = np.random.default_rng(1).normal(size=(6, 3))
-    fitting = {path: score for path, score in all_paths(scores).items() if spelt(path) == labels}
-    assert tuple(forced_alignment(scores, np.array(labels, int), BLANK)) == max(fitting, key=fitting.get)
-
-
-def test_too_few_frames_give_no_alignment():
-    assert len(forced_alignment(np.zeros((2, 3)), np.array([0, 0]), BLANK)) == 0
-
-
-@pytest.fixture
-def corpus(spark):
-    return spark.createDataFrame([("abba ab",)] * 30, ["text"]).select(ALPHABET.encode_transcripts("text").alias("ids"))
-
-
-def test_character_model_is_a_distribution_in_every_context(corpus):
-    np.testing.assert_allclose(np.exp(fit_character_model(corpus, "ids", ALPHABET)).sum(axis=1), 1, rtol=1e-5)
-
-
-def test_language_model_repairs_a_narrowly_misheard_letter(spark, corpus):
-    misheard = frames_for([0, 1, 2, 1, 0, 3, 0], width=5) + [[0.0, 8.0, 0.0, 0.0, 9.0]]
-    utterances = [("misheard", misheard), ("clear", frames_for([1, 0], 5, peak=50.0)), ("empty", []), ("none", None)]
-    table = spark.createDataFrame(utterances, "key string, scores array<array<float>>")
-    decoded = beam_decode(table, "key", "scores", corpus, ALPHABET).select("key", ALPHABET.to_text("ids"))
-    assert dict(decoded.collect()) == {"misheard": "abba ab", "clear": "ba", "empty": ""}
+from foldspar.models.language import count_ngrams, sentence_perplexity
+from foldspar.models.scoring import score_frames
+
+
+def test_ngrams_equal_hand_counts(spark):
+    sentences = spark.createDataFrame([(["a", "a", "a"],), ([],), (None,)], "words array<string>")
+    assert sorted(count_ngrams(sentences, "words", 3).collect()) == [
+        ("</s>", 1, 2, 2 / 5),
+        ("<s> </s>", 2, 1, 1 / 2),
+        ("<s> a", 2, 1, 1 / 2),
+        ("<s> a a", 3, 1, 1),
+        ("a", 1, 3, 3 / 5),
+        ("a </s>", 2, 1, 1 / 3),
+        ("a a", 2, 2, 2 / 3),
+        ("a a </s>", 3, 1, 1 / 2),
+        ("a a a", 3, 1, 1 / 2),
+    ]
+
+
+def test_sentences_back_off_as_worked_out_by_hand(spark):
+    listed = {"<s>": (-99, -0.5), "</s>": (-1, 0), "<unk>": (-3, 0), "a": (-2, -0.25), "<s> a": (-0.1, -4)}
+    listed |= {"a a": (-0.7, -0.01), "a a a": (-0.2, 0)}
+    rows = [(ngram, float(score), float(backoff)) for ngram, (score, backoff) in listed.items()]
+    model = spark.createDataFrame(rows, ["ngram", "log10_prob", "log10_backoff"])
+    sentences = spark.createDataFrame([(1, []), (2, ["a", "a", "a"]), (3, ["b", "</s>"])], "id int, words array<string>")
+    scores = [-0.5 - 1, -0.1 + (-4 - 0.7) - 0.2 + (-0.01 - 0.25 - 1), (-0.5 - 3) - 3 - 1]
+    expected = [
+        (key, n_words, n_unknown, score, 10 ** (-score / (n_words + 1)))
+        for key, n_words, n_unknown, score in zip([1, 2, 3], [0, 3, 2], [0, 0, 2], scores)
+    ]
+    np.testing.assert_allclose(sorted(sentence_perplexity(sentences, "id", "words", model, 3).collect()), expected)
+
+
+def test_frames_cover_the_whole_clip_whatever_the_batch_size(spark):
+    clips = spark.createDataFrame([([1.0, 2.0, 3.0, 4.0, 5.0],), ([],)], "samples array<float>")
+    scored = score_frames(clips, "samples", np.negative, width=3, hop=2, lead=1, batch_size=2)
+    assert [row.scores for row in scored.collect()] == [[[0, -1, -2], [-2, -3, -4], [-4, -5, 0]], []]

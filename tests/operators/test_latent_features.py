@@ -1,3 +1,5 @@
+from dataclasses import astuple
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -44,6 +46,13 @@ def test_fits_agree_whether_the_tally_is_fetched_or_distributed(two_humps, monke
     np.testing.assert_allclose(univariate.fit_bin_centres(two_humps, "x", 3), centres)
 
 
+def test_thirty_components_take_the_same_steps_at_every_size(two_humps, monkeypatch):
+    monkeypatch.setattr(univariate, "MAX_ITERATIONS", 5)
+    fetched = univariate.fit_mixture(two_humps, "x", 30)
+    monkeypatch.setattr(univariate, "MAX_FETCHED_VALUES", 0)
+    np.testing.assert_allclose(astuple(univariate.fit_mixture(two_humps, "x", 30)), astuple(fetched), rtol=1e-9)
+
+
 def test_fewer_values_than_components_or_bins(spark):
     table = spark.createDataFrame([(0.0,), (7.0,), (7.0,)], ["x"])
     expanded = table.withColumns(univariate.gmm_expand("x", univariate.fit_mixture(table, "x", 30)))

@@ -15,7 +15,7 @@ from foldspar.plans.air.jobs import air_repeated_folds
 from foldspar.plans.churn import exploration
 from foldspar.plans.churn.exploration import USAGE_COLUMNS
 from foldspar.plans.speech import corpus
-from foldspar.plans.speech.decoding import speech_transcribe_job
+from foldspar.plans.speech.decoding import speech_acoustic_scores, speech_transcribe_job
 from foldspar.plans.survey import features as survey
 from foldspar.plans.survey.jobs import survey_folds
 from foldspar.plans.wards import features as ward_features
@@ -305,3 +305,46 @@ def test_augmented_clips_differ_from_their_source_by_mask_and_noise(spark, small
         masked = row.audio["samples"].copy()
         masked[row.mask_start : row.mask_start + row.mask_length] = 0
         assert 0 < np.abs(row.samples - masked).max() < 0.06
+
+
+def test_mixture_bank_gives_each_column_its_own_components(spark, data_dir):
+    bank, responses = survey.survey_mixture_bank(spark, data_dir).toPandas(), load(data_dir, "survey_responses")
+    assert bank.groupby("feature").person_id.nunique().to_dict() == dict.fromkeys(survey.COMPONENT_LIMITS, len(responses))
+    for name, own in bank.groupby("feature"):
+        k = min(survey.COMPONENT_LIMITS[name], own.x.nunique())
+        assert set(own.n_components) == {k}
+        assert k < own.x.nunique() or (own.component + 1 == own.x.rank(method="dense")).all()
+        np.testing.assert_array_equal(np.stack(own.expanded), np.eye(k)[own.component] * own.x.to_numpy()[:, None])
+    tenure = responses.set_index("person_id").tenure.fillna(0)
+    train, factor = tenure[list(responses.split == "train")], bank[bank.feature == "tenure_factor"]
+    np.testing.assert_allclose(factor.x, (tenure[factor.person_id] - train.mean()) / train.std(ddof=0), atol=1e-9)
+
+
+def test_plan_segments_are_k_means_clusters_of_the_dense_standardised_points(spark, data_dir):
+    found = with_source(exploration.subscriber_plan_segments(spark, data_dir), data_dir, "subscribers")
+    weights = exploration.plan_tfidf(spark, data_dir).toPandas().pivot(index="user_id", columns="term", values="weight")
+    points = np.nan_to_num(np.hstack([found[USAGE_COLUMNS], weights.reindex(found.user_id)]))
+    train = (found.split == "train").to_numpy()
+    points = points[:, np.ptp(points[train], axis=0) > 0]
+    points = (points - points[train].mean(axis=0)) / points[train].std(axis=0)
+    means = pd.DataFrame(points[train]).groupby(found.segment[train].to_numpy()).mean()
+    distances = np.stack([np.linalg.norm(points - mean, axis=1) for mean in means.to_numpy()])
+    assert len(means) == 15
+    assert (means.index[distances.argmin(axis=0)] == found.segment).mean() >= 0.95
+    np.testing.assert_allclose(found.distance, distances.min(axis=0), atol=0.1)
+
+
+def test_acoustic_scores_equal_a_frame_by_frame_pass(spark, odd_dir):
+    clips = {clip.clip_path: clip.audio for clip in load(odd_dir, "speech_clips").itertuples() if clip.audio}
+    usable = {path: audio["samples"] for path, audio in clips.items() if audio["sampling_rate"] == 16_000}
+    usable = {path: samples.astype(float) for path, samples in usable.items() if samples is not None and len(samples)}
+    units = load(odd_dir, "acoustic_weights").sort_values("unit_no")
+    found = speech_acoustic_scores(spark, odd_dir).toPandas().set_index("clip_path")
+    assert sorted(found.index) == sorted(usable)
+    for path, samples in usable.items():
+        values = dict(enumerate((samples - samples.mean()) / np.sqrt(samples.var() + 1e-7)))
+        signal = [[values.get(at + step, 0) for step in range(-12, 20)] for at in range(0, len(values), 8)]
+        for number, layer in units.groupby("layer_no"):
+            signal = signal @ np.stack(layer.weights).T + layer.bias.to_numpy()
+            signal = signal if number == 3 else 1 / (1 + np.exp(-signal))
+        np.testing.assert_allclose(np.stack(found.scores[path]), signal, atol=1e-3)

@@ -24,7 +24,8 @@ def test_a_table_that_the_plan_saved_is_not_written_again(spark, small_dir, tmp_
     assert [path.name for path in tmp_path.iterdir()] == ["recordings"]
 
 
-def test_scoring_requires_a_model(capsys):
-    with pytest.raises(SystemExit):
-        cli.main(["score_air_readings", "in", "out"])
-    assert "--model-path" in capsys.readouterr().err
+@pytest.mark.parametrize("plan", ["score_air_readings", "score_rain_reports", "score_posts"])
+def test_scoring_fails_at_once_if_the_named_model_is_missing(spark, small_dir, tmp_path, plan):
+    with pytest.raises(FileNotFoundError, match="absent"):
+        cli.main([plan, small_dir, str(tmp_path), "--model-path", str(tmp_path / "absent")])
+    assert list(tmp_path.iterdir()) == []
