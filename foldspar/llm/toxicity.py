@@ -30,6 +30,8 @@ from foldspar.sources import storage
 
 STEM_CHARACTERS = 4
 N_FOLDS = 3
+# Weaker leanings mostly reflect the languages and topics of the labelled documents.
+MIN_LOG_ODDS = 2.0
 
 _FAMILY_SHINGLE_WORDS = 5
 _EVIDENCE_BINS_PER_UNIT = 50
@@ -146,14 +148,17 @@ def _one_per_family(sample: DataFrame) -> DataFrame:
 
 
 def _count_tokens(sample: DataFrame) -> DataFrame:
-    """For every key, in how many documents of each fold and label it appears: ``n_<fold>_<label>``."""
+    """Every key's appearances by fold and label, as ``n_<fold>_<label>``. A word counts once in a document."""
     names = [f"n_{fold}_{label}" for fold in range(N_FOLDS) for label in (0, 1)]
 
     def count(batches: Batches) -> Iterator[dict]:
         for batch in text_slices(batches):
             words = split_words(batch["text"], ASCII_NON_ALPHANUMERIC)
-            places, keys = pd.factorize(_token_keys(words).T.ravel())
-            seen = [pd.unique(places[first:end]) for first, end in pairwise(2 * words.bounds)]
+            places, keys = pd.factorize(_token_keys(words).ravel())
+            (of_words, of_stems), stem_of = places.reshape(2, -1), np.zeros(len(keys), int)
+            stem_of[of_words] = of_stems
+            distinct = (pd.unique(of_words[first:end]) for first, end in pairwise(words.bounds))
+            seen = [np.concatenate([own, stem_of[own]]) for own in distinct]
             cells = np.repeat(2 * batch["fold"].to_numpy() + batch["label"].to_numpy(), [*map(len, seen)])
             counts = np.bincount(np.concatenate(seen) * len(names) + cells, minlength=len(keys) * len(names))
             yield {"key": keys, **dict(zip(names, counts.reshape(-1, len(names)).T))}
@@ -177,7 +182,7 @@ def _fit_lexicon(counts: DataFrame, folds: Sequence[int], prior_count: float, mi
     deviance = 2 * sum(
         or_else(n * F.log(F.try_divide(n, both * part)), 0.0) for n, part in ((toxic, share), (clean, 1 - share))
     )
-    return dict(counts.where((log_odds > 0) & (deviance >= min_z**2)).select("key", log_odds).collect())
+    return dict(counts.where((log_odds >= MIN_LOG_ODDS) & (deviance >= min_z**2)).select("key", log_odds).collect())
 
 
 def _fit_curve(weighed: DataFrame) -> tuple[float, float]:
