@@ -1,3 +1,3 @@
 """Feature engineering, cross-validated modelling and corpus preparation on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -31,7 +31,8 @@ def speech_acoustic_scores(spark: SparkSession, data_dir: str, *, model_path: st
     model = load_dense_network(read_table(spark, model_path or data_dir, ACOUSTIC_WEIGHTS))
     clips = read_table(spark, data_dir, SPEECH_CLIPS).where(F.col("audio.sampling_rate") == TARGET_RATE)
     clips = spread(clips.select("clip_path", "audio.samples").where("size(samples) > 0"), "clip_path")
-    scored = score_frames(waveform_features(clips, "samples"), "input_values", model, FRAME_WIDTH, FRAME_HOP, FRAME_LEAD)
+    waveforms = waveform_features(clips, "samples")
+    scored = score_frames(waveforms, "input_values", model, FRAME_WIDTH, FRAME_HOP, FRAME_LEAD)
     return scored.select("clip_path", F.size("scores").alias("n_frames"), "scores")
 
 

@@ -2,8 +2,8 @@
 
 MLlib spends several Spark jobs on every tree, and at their own settings these jobs grow thousands to tens of
 thousands of trees, however small the input. A trial runs every step of its job on all rows and writes the same
-outputs, but with the few rounds given here, coarser bins and no early stopping. Use it to check a new delivery
-from end to end before the real run.
+outputs, but with the few rounds given here, coarser bins, smaller forests and no early stopping. Use it to check
+a new delivery from end to end before the real run.
 """
 
 from collections.abc import Mapping
@@ -19,13 +19,16 @@ from foldspar.plans.survey import jobs as survey
 from foldspar.plans.wards import jobs as wards
 
 TRIAL_BINS = 64
+TRIAL_FOREST_TREES = 50
 
 
 def _shortened(learners: Mapping[str, Learner], n_rounds: int) -> dict[str, Learner]:
-    return {
-        name: learner.shortened(n_rounds, TRIAL_BINS) if isinstance(learner, Boosting) else learner
-        for name, learner in learners.items()
-    }
+    def shorten(learner: Learner) -> Learner:
+        if isinstance(learner, Boosting):
+            return learner.shortened(n_rounds, TRIAL_BINS)
+        return learner.copy().setNumTrees(TRIAL_FOREST_TREES)
+
+    return {name: shorten(learner) for name, learner in learners.items()}
 
 
 _AIR_FOLD_BOOSTING = air.FOLD_BOOSTING.shortened(30, TRIAL_BINS)

@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from foldspar.models.language import count_ngrams, sentence_perplexity
 from foldspar.models.scoring import score_frames
@@ -25,7 +24,8 @@ def test_sentences_back_off_as_worked_out_by_hand(spark):
     listed |= {"a a": (-0.7, -0.01), "a a a": (-0.2, 0)}
     rows = [(ngram, float(score), float(backoff)) for ngram, (score, backoff) in listed.items()]
     model = spark.createDataFrame(rows, ["ngram", "log10_prob", "log10_backoff"])
-    sentences = spark.createDataFrame([(1, []), (2, ["a", "a", "a"]), (3, ["b", "</s>"])], "id int, words array<string>")
+    spoken = [(1, []), (2, ["a", "a", "a"]), (3, ["b", "</s>"])]
+    sentences = spark.createDataFrame(spoken, "id int, words array<string>")
     scores = [-0.5 - 1, -0.1 + (-4 - 0.7) - 0.2 + (-0.01 - 0.25 - 1), (-0.5 - 3) - 3 - 1]
     expected = [
         (key, n_words, n_unknown, score, 10 ** (-score / (n_words + 1)))

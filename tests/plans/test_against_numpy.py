@@ -309,10 +309,10 @@ def test_augmented_clips_differ_from_their_source_by_mask_and_noise(spark, small
 
 def test_mixture_bank_gives_each_column_its_own_components(spark, data_dir):
     bank, responses = survey.survey_mixture_bank(spark, data_dir).toPandas(), load(data_dir, "survey_responses")
-    assert bank.groupby("feature").person_id.nunique().to_dict() == dict.fromkeys(survey.COMPONENT_LIMITS, len(responses))
+    assert bank.feature.value_counts().to_dict() == dict.fromkeys(survey.COMPONENT_LIMITS, len(responses))
     for name, own in bank.groupby("feature"):
         k = min(survey.COMPONENT_LIMITS[name], own.x.nunique())
-        assert set(own.n_components) == {k}
+        assert (set(own.n_components), set(own.person_id)) == ({k}, set(responses.person_id))
         assert k < own.x.nunique() or (own.component + 1 == own.x.rank(method="dense")).all()
         np.testing.assert_array_equal(np.stack(own.expanded), np.eye(k)[own.component] * own.x.to_numpy()[:, None])
     tenure = responses.set_index("person_id").tenure.fillna(0)

@@ -67,8 +67,10 @@ def test_churn_cleaning(spark, subscribers):
 def test_churn_features(spark, subscribers):
     table = churn.churn_feature_table(spark, subscribers)
     assert values(table, "plan_type", "n_gb", "n_days", "f2", "f3")[1::2] == [(2, 2, 7, 0, 490), (1, 0, 0, 100, 300)]
-    assert values(table, "tenure_rank", "avg_months", "gb_per_max")[:3] == [(1, 4.5, 2 / 6), (8, 24, 2 / 24), (None,) * 3]
-    assert values(table, "mon_reg", "usage_amnt", "main_profit")[1:4] == [(25, 50, 50), (None, 62.5, -50), (200, 400 / 6, -200)]
+    tenures = values(table, "tenure_rank", "avg_months", "gb_per_max")
+    assert tenures[:3] == [(1, 4.5, 2 / 6), (8, 24, 2 / 24), (None,) * 3]
+    amounts = values(table, "mon_reg", "usage_amnt", "main_profit")
+    assert amounts[1:4] == [(25, 50, 50), (None, 62.5, -50), (200, 400 / 6, -200)]
     assert values(table, "region_code") == [3, 1, 3, 2, None]
 
 
@@ -112,7 +114,8 @@ def test_rain_forecasts_in_batch_and_stream(spark, reports):
     assert values(overall, "n_reports", "accuracy", "rain_f1") == [(3, 2 / 3, 2 / 3)]
     days = stream_rain_accuracy(spark, reports)
     assert values(days, "district", "n_reports", "accuracy") == [("Unknown", 1, 1), ("x", 2, 0.5)]
-    assert values(forecasts.submit_own_forecasts(spark, reports), "id", "target") == [("absent", None), ("d", "MEDIUMRAIN")]
+    submitted = forecasts.submit_own_forecasts(spark, reports)
+    assert values(submitted, "id", "target") == [("absent", None), ("d", "MEDIUMRAIN")]
 
 
 def test_copies_are_dropped_by_hashing_the_needed_columns(spark, reports):
@@ -122,7 +125,7 @@ def test_copies_are_dropped_by_hashing_the_needed_columns(spark, reports):
 
 
 def test_survey_encodings(spark, tmp_path):
-    columns = {"province": ["p", "p", "p", "q"], "tenure": [None, 30.0, 90.0, 5.0], "math": ["50 - 59 %", None, "65", None]}
+    columns = {"province": list("pppq"), "tenure": [None, 30.0, 90.0, 5.0], "math": ["50 - 59 %", None, "65", None]}
     folder = write(spark, tmp_path, SURVEY_RESPONSES, split=["train"] * 3 + ["test"], **columns)
     assert values(survey.survey_frequency_codes(spark, folder), "province_count") == [3, 3, 3, 1]
     assert values(survey.survey_grade_features(spark, folder), "math_mid", "n_50_69")[::2] == [(54.5, 1), (65, 0)]
@@ -141,7 +144,7 @@ def test_every_survey_feature_names_its_sources(spark, small_dir):
 
 
 def test_post_vocabulary(spark, tmp_path):
-    folder = write(spark, tmp_path, TWEETS, id=["a", "a", "b", "c"], tweet=["Go go, the x", "Go go, the x", "go up", None])
+    folder = write(spark, tmp_path, TWEETS, id=list("aabc"), tweet=["Go go, the x", "Go go, the x", "go up", None])
     counts = values(tweets.tweet_term_counts(spark, folder), "term", "n_occurrences", "n_documents", "idf")
     assert counts == [("go", 3, 2, pytest.approx(math.log(4 / 3) + 1)), ("up", 1, 1, pytest.approx(math.log(2) + 1))]
 
@@ -149,8 +152,11 @@ def test_post_vocabulary(spark, tmp_path):
 def test_delivered_posts_are_counted_and_kept_as_written(spark, tmp_path):
     (tmp_path / "Train.csv").write_text('ID,Tweets,Labels\n007," a ""b"",\nc",-1\n007," a ""b"",\nc",-1\n8,N/A,\n')
     (tmp_path / "Test.csv").write_text("Tweets,ID\nback\\slash,9\n")
-    expected = [("007", "train", ' a "b",\nc', -1, 2), ("8", "train", None, None, 1), ("9", "test", "back\\slash", None, 1)]
-    assert sorted(ingest_tweets(spark, str(tmp_path)).collect()) == expected
+    assert sorted(ingest_tweets(spark, str(tmp_path)).collect()) == [
+        ("007", "train", ' a "b",\nc', -1, 2),
+        ("8", "train", None, None, 1),
+        ("9", "test", "back\\slash", None, 1),
+    ]
 
 
 def test_delivered_policies_become_one_typed_table(spark, tmp_path):
