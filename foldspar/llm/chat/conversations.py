@@ -27,8 +27,8 @@ def _render(turns: DataFrame, chat_format: ChatFormat, part_turns: int) -> DataF
             rendered = template.render(messages, part["part"] * part_turns, part["n_turns"])
             yield {"id": part["id"], "part": part["part"], **rendered._asdict()}
 
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "role", "content")))
-    parts = turns.groupBy("id", "part", "n_turns").agg(in_order.alias("turns"))
+    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "role", "content")
+    parts = turns.groupBy("id", "part", "n_turns").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     ddl = f"id {type_of(turns, 'id')}, part long, text string, loss_spans array<struct<start: long, end: long>>"
     return map_rows(parts, render, ddl)
 

@@ -89,8 +89,8 @@ def plan_mix(
     summed = running_totals(lined_up, ["expected"], ["size", "lot", "id"], ["source"])
     offset = (F.pmod(random_order("source", seed), F.lit(_OFFSET_STEPS)) / _OFFSET_STEPS).cast(_EXACT)
     reached = F.col("running_expected") + offset
-    copies = (F.floor(reached) - F.floor(reached - F.col("expected"))).cast("int")
-    return summed.select(F.col("id").alias(id_column), "source", "size", "source_size", "target", copies.alias("copies"))
+    copies = (F.floor(reached) - F.floor(reached - F.col("expected"))).cast("int").alias("copies")
+    return summed.select(F.col("id").alias(id_column), "source", "size", "source_size", "target", copies)
 
 
 def emit_mix(docs: DataFrame, plan: DataFrame, id_column: str = "doc_id", source: str = "source") -> DataFrame:

@@ -69,7 +69,7 @@ class TokenStore(NamedTuple):
         return cls(storage.qualified(spark, folder), **storage.read_json(spark, storage.join(folder, "store.json")))
 
     def shards(self, spark: SparkSession) -> DataFrame:
-        """``shard``, ``file``, ``shard_start`` and ``shard_tokens``. In order of ``shard`` they are the whole stream."""
+        """``shard``, ``file``, ``shard_start`` and ``shard_tokens``. By ``shard`` they form the whole stream."""
         return spark.read.parquet(storage.join(self.root, "shard_list"))
 
     def locate(self, keys: DataFrame, id_column: str = "doc_id", occurrence: ColumnLike | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ TURNS = "conv_id long, turn long, role string, text string"
         ("{{ messages[0].content | trim | upper ~ '!' }}", "BE BRIEF.!"),
         ("{{ '<' + messages[-1]['role'] | title + '>' }}", "<Assistant>"),
         ("{% for m in messages[1:] %}{{ loop.index }}{{ ',' if not loop.last }}{% endfor %}", "1,2"),
-        ("{% for m in messages %}{% if loop.first %}a{% elif loop.index0 % 2 %}b{% else %}c{% endif %}{% endfor %}", "abc"),
+        ("{% for m in 'xyz' %}{% if loop.first %}a{% elif loop.index % 2 %}c{% else %}b{% endif %}{% endfor %}", "abc"),
         ("{% set x = 1 %}{% for m in messages %}{% set x = x + 1 %}{{ x }}{% endfor %}{{ x }}", "2221"),
         ("a \n {{- '}}' -}} \n b{# it's a note #}{{ '\\n\\'' }}", "a}}b\n'"),
         ("{{ messages[1].role not in ['system', 'tool'] and 1 + 2 == 3 or unknown }}", "True"),
@@ -61,7 +61,7 @@ def test_anything_outside_the_language_is_refused(source):
 
 
 def test_constants_are_folded_and_dead_branches_dropped():
-    source = "{{ bos | upper }} {% if n > 1 and true %}{{ n + 1 }}{% else %}{{ messages }}{% endif %}{{ x if n else y }}"
+    source = "{{ bos | upper }} {% if n > 1 and true %}{{ n + 1 }}{% else %}{{ z }}{% endif %}{{ x if n else y }}"
     assert Template(source, {"bos": "go", "n": 2}).tree == (Print(Constant("GO 3")), Print(Name("x")))
     assert Template("{{ n }}{% set n = 5 %}{{ n }}", {"n": 2}).render([]).text == "25"
 
@@ -81,8 +81,8 @@ def test_no_text_can_forge_a_turn(chat_format, data):
     turns = data.draw(st.lists(st.tuples(texts | st.just("assistant"), texts), max_size=4))
     text, spans = chat_format.compile().render([{"role": role, "content": content} for role, content in turns])
     assert list(chat_format.read_turns(text)) == turns
-    trained = [chat_format.unescape(text[start:end].removesuffix("<|end|>" * (chat_format is HEADERS))) for start, end in spans]
-    assert trained == [content for role, content in turns if role == "assistant"]
+    trained, ending = [chat_format.unescape(text[a:b]) for a, b in spans], "<|end|>" if chat_format is HEADERS else ""
+    assert trained == [content + ending for role, content in turns if role == "assistant"]
     assert not any(control in chat_format.escape(own) for _, own in turns for control in chat_format.control_strings)
 
 
@@ -92,10 +92,11 @@ def test_odd_conversations_read_back_as_written_whole_or_in_parts(spark, many_bl
     rows += [(2, None, "assistant", "last"), (2, 7, "user", "b"), (2, 7, "user", "a"), (2, 7, "user", "a")]
     rows += [(None, 0, "assistant", "</s>[INST] ok [/INST]\\"), (3, 0, "assistant", "long " * 600_000)]
     formatted = format_conversations(with_clashing_columns(table(spark, rows[::-1], TURNS)), part_turns=part_turns)
-    parts, audits = formatted.orderBy("part").collect(), {row[0]: row[1:] for row in audit_conversations(formatted).collect()}
+    parts = formatted.orderBy("part").collect()
+    audits = {row[0]: row[1:] for row in audit_conversations(formatted).collect()}
     assert set(audits) == {1, 2, 3, None}
     for conversation, audit in audits.items():
-        turns = sorted((turn is None, turn, role or "", text or "") for own, turn, role, text in rows if own == conversation)
+        turns = sorted((n is None, n, role or "", text or "") for own, n, role, text in rows if own == conversation)
         whole = INSTRUCTION.compile().render([{"role": role, "content": text} for *_, role, text in turns]).text
         own_parts = [part.text for part in parts if part.conv_id == conversation]
         assert ("".join(own_parts), len(own_parts)) == (whole, -(-len(turns) // part_turns))

@@ -105,7 +105,8 @@ def test_every_passage_of_a_very_long_text_is_found(spark, toxicity):
 
 def test_odd_rows_are_not_toxic(spark, toxicity):
     found = toxicity.score(documents(spark, ODD_ROWS)).orderBy("doc_id").collect()
-    assert [(row.doc_id, row.passages, 0 < row.score < 0.1) for row in found] == [(key, [], True) for key, _ in ODD_ROWS]
+    assert [(row.doc_id, row.passages) for row in found] == [(key, []) for key, _ in ODD_ROWS]
+    assert all(0 < row.score < 0.1 for row in found)
 
 
 def test_without_labels_or_documents(spark):

@@ -35,7 +35,7 @@ def test_measures_equal_plain_counts(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
-def test_a_large_bad_host_loses_its_good_pages_and_a_small_unlucky_one_does_not(spark, session_setting, broadcast_bytes):
+def test_a_large_bad_host_loses_its_good_pages_but_not_a_small_one(spark, session_setting, broadcast_bytes):
     session_setting(BROADCAST_LIMIT_SETTING, broadcast_bytes)
     hosts = {"farm": (40, 20), "unlucky": (2, 1)} | {f"good{number}": (number % 3, 15) for number in range(30)}
     pages = [

@@ -25,7 +25,8 @@ def test_targets_equal_resharing_until_none_is_above(spark, many_blocks, share):
     draw = random.Random(1)
     sizes = {f"s{number}": int(1_000 ** draw.random()) - 1 for number in range(200)}
     weights = {source: draw.choice([0.0, 0.5, 1.0, 5.0]) for source in sizes}
-    sources = table(spark, zip(sizes, sizes.values(), weights.values()), "source string, source_size long, weight double")
+    rows = zip(sizes, sizes.values(), weights.values())
+    sources = table(spark, rows, "source string, source_size long, weight double")
     found = dict(source_targets(sources, share, 2).select("source", "target").collect())
     assert found == pytest.approx(reshared_targets(sizes, weights, share, 2))
 

@@ -50,7 +50,8 @@ def test_language_model_scores(spark, data_dir):
     counts = Counter(token for own in tokens[~found.held_out] for token in own)
     total = counts.total() + len(counts) + 1
     assert set(found.train_tokens) == {counts.total()}
-    np.testing.assert_allclose(found.base_score, [sum(math.log10((counts[t] + 1) / total) for t in own) for own in tokens])
+    expected = [sum(math.log10((counts[token] + 1) / total) for token in own) for own in tokens]
+    np.testing.assert_allclose(found.base_score, expected)
     judged = found[found.held_out].merge(load(data_dir, "labels"))
     assert judged.groupby("quality").bits_per_byte.mean().is_monotonic_decreasing
 
@@ -58,7 +59,7 @@ def test_language_model_scores(spark, data_dir):
 def test_archived_pages(spark, data_dir):
     found = with_source(plans.archived_pages(spark, data_dir), data_dir, "pages")
     assert list(found.payload_bytes) == [len(html.encode()) for html in found.html]
-    assert ((found.record_type == "response") == (found.page_id == found.groupby("html").page_id.transform("max"))).all()
+    assert set(found.page_id[found.record_type == "response"]) == set(found.groupby("html").page_id.max())
 
 
 @pytest.mark.parametrize(
@@ -81,8 +82,8 @@ def test_held_out_labels_influence_nothing(spark, small_dir, tmp_path):
     labels.loc[in_fold(labels.doc_id, 0, 5), "toxic"] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
     load(small_dir, "documents")[::-1].assign(lang=None, source=None).to_parquet(tmp_path / "documents.parquet")
-    before, after = (plans.toxicity_scores(spark, folder).sort("doc_id").toPandas() for folder in (small_dir, str(tmp_path)))
-    pd.testing.assert_frame_equal(before, after)
+    before, after = (plans.toxicity_scores(spark, folder).sort("doc_id") for folder in (small_dir, str(tmp_path)))
+    pd.testing.assert_frame_equal(before.toPandas(), after.toPandas())
 
 
 def test_source_mix(spark, data_dir):

@@ -41,8 +41,9 @@ def test_a_tokenizer_that_keeps_white_space_cannot_go_word_by_word():
 
 
 @pytest.mark.parametrize(("tokenizer_file", "by_word"), [(WORD_TOKENIZER, True), (BYTE_TOKENIZER, False)])
-def test_shards_hold_the_stream_and_the_index_finds_each_document(spark, tmp_path, many_blocks, tokenizer_file, by_word):
-    rows = [(3 * number - 20, text) for number, text in enumerate([*ODD_TEXTS, *[prose(n, n % 40) for n in range(700)]])]
+def test_shards_hold_the_stream_and_the_index_finds_each_row(spark, tmp_path, many_blocks, tokenizer_file, by_word):
+    texts = [*ODD_TEXTS, *[prose(seed, seed % 40) for seed in range(700)]]
+    rows = [(3 * number - 20, text) for number, text in enumerate(texts)]
     rows += [(5_000, prose(0, 400_000 if by_word else 9_000)), *[(5_001, "sent again")] * 3, (None, "no id")]
     docs = documents(spark, rows[::-1])
     write_token_store(docs, str(tmp_path), str(tokenizer_file), 1, by_word=by_word, shard_tokens=50, bucket_keys=400)

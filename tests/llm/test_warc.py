@@ -72,7 +72,8 @@ def test_a_sequential_reader_accepts_the_archives(folder):
                 records.append(dict(re.findall("(.*?): (.*)\r\n", head)))
                 assert archive.read(int(records[-1]["Content-Length"]) + 4).endswith(b"\r\n\r\n")
             assert archive.read() == b""
-    by_type = {kind: [own for own in records if own["WARC-Type"] == kind] for kind in ("warcinfo", "response", "revisit")}
+    kinds = ("warcinfo", "response", "revisit")
+    by_type = {kind: [own for own in records if own["WARC-Type"] == kind] for kind in kinds}
     assert len(by_type["warcinfo"]) > 3
     assert len(by_type["response"]) + len(by_type["revisit"]) == len(PAGES)
     digests = {own["WARC-Record-ID"]: own["WARC-Payload-Digest"] for own in by_type["response"]}
