@@ -1,8 +1,8 @@
 """Counting keys over a corpus and summing their values per document, for models of any size.
 
-A count model grows with its corpus, so it stays a table. Its most frequent keys, up to a fixed number, are
-broadcast and settle most occurrences where the text lies. All others are looked up by a join. The number only
-divides the work between the two ways; it does not change the result.
+A count model grows with its corpus, so it stays a table. The keys that make up more than a fixed share of all
+occurrences are broadcast, and settle most of a text where it lies. All others are looked up by a join, in which none
+of them is frequent. The share only divides the work, in the same way at every size; it does not change the result.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from foldspar.functions.columns import or_else
 from foldspar.llm.batches import Batches, lists, map_batches, text_slices
 from foldspar.llm.frames import type_of
-from foldspar.operators.joins import join_lookup
 from foldspar.sources.storage import checkpoint
 
 # From texts to their signed 64-bit keys, at least one per text, and the bounds of each text's keys.
 type KeyFinder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-BROADCAST_KEYS = 1_500_000
+BROADCAST_KEYS = 5_000_000
 _HELD_KEYS = 2_000_000
 
 
@@ -49,14 +48,9 @@ def count_keys(texts: DataFrame, find_keys: KeyFinder) -> DataFrame:
 
 
 def most_frequent(counted: DataFrame, max_rows: int) -> DataFrame:
-    """The rows whose ``count`` reaches the lowest power of two that at most ``max_rows`` rows reach."""
-    level = F.floor(F.log2("count"))
-    n_rows = 0
-    for too_low, n_at_level in sorted(counted.groupBy(level).count().collect(), reverse=True):
-        n_rows += n_at_level
-        if n_rows > max_rows:
-            return counted.where(level > too_low)
-    return counted
+    """The rows that have more than one in ``max_rows`` of the total ``count``. There cannot be that many of them."""
+    total = counted.agg(or_else(F.sum("count"), 0)).first()[0]
+    return counted.where(F.col("count") > total // max(max_rows, 1))
 
 
 def sum_over_keys(
@@ -85,7 +79,8 @@ def sum_over_keys(
     ddl = ", ".join([f"id {type_of(docs, 'id')}, n_keys long, rare array<long>", *[f"{n} double" for n in names]])
     settled = checkpoint(map_batches(docs, settle, ddl).withColumn("row", F.monotonically_increasing_id()))
     rare = settled.select("row", F.explode("rare").alias("key"))
-    resolved = join_lookup(rare, resolve(rare.select("key").distinct()), ["key"])
+    # Both sides are plain shuffles, which lets Spark split a key that is frequent only in the scored texts.
+    resolved = rare.join(checkpoint(resolve(rare.select("key").distinct())).hint("merge"), "key")
     rest = resolved.groupBy("row").agg(*[F.sum(name).alias(f"rare_{name}") for name in names])
     sums = [(F.col(name) + or_else(f"rare_{name}", 0.0)).alias(name) for name in names]
     return settled.join(rest, "row", "left").select("id", "n_keys", *sums)

@@ -92,7 +92,8 @@ class PpmModel(NamedTuple):
 
     def _walk(self, leaves: DataFrame) -> DataFrame:
         """Lengthen each context from nothing: a match replaces the probability, and a miss adds its escape."""
-        steps = join_lookup(_with_suffixes(leaves, self.order), self.nodes.select("node", "log10_probability"), ["node"])
+        steps = _with_suffixes(checkpoint(leaves), self.order)
+        steps = join_lookup(steps, self.nodes.select("node", "log10_probability"), ["node"])
         steps = join_lookup(steps, self.escapes, ["context"])
         probability = F.aggregate(
             F.sort_array(F.collect_list(F.struct("length", "log10_probability", "log10_escape"))),

@@ -41,7 +41,7 @@ class PlainPpm:
         return sum(math.log10(self.probability(*step)) for step in self.steps(text))
 
 
-@pytest.mark.parametrize(("order", "escape", "broadcast_keys"), [(4, "D", 10**6), (6, "C", 40), (0, "C", 0)])
+@pytest.mark.parametrize(("order", "escape", "broadcast_keys"), [(4, "D", 10**6), (6, "C", 1_000), (0, "C", 0)])
 def test_code_lengths_equal_the_textbook_coder(spark, order, escape, broadcast_keys):
     plain = PlainPpm(TRAINING, order, escape)
     assert sum(plain.probability(b"acadab"[6 - order :], symbol) for symbol in range(256)) == pytest.approx(1)
@@ -52,7 +52,7 @@ def test_code_lengths_equal_the_textbook_coder(spark, order, escape, broadcast_k
     assert found[1].bits_per_byte == pytest.approx(-plain.score("abracadabra") * math.log2(10) / 12)
 
 
-@pytest.mark.parametrize(("broadcast_keys", "broadcast_bytes"), [(10**6, "1000000"), (5, "0")])
+@pytest.mark.parametrize(("broadcast_keys", "broadcast_bytes"), [(10**6, "1000000"), (100, "0")])
 def test_unigram_scores_equal_plain_counts(spark, session_setting, broadcast_keys, broadcast_bytes):
     session_setting(BROADCAST_LIMIT_SETTING, broadcast_bytes)
     counts = Counter(token for text in TRAINING for token in [*words_of(text), None])
