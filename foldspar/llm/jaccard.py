@@ -29,7 +29,6 @@ from foldspar.llm.components import connected_components
 from foldspar.llm.frames import id_and_text, keep_ids, type_of, with_group_values
 from foldspar.llm.parity_sketches import Tile, block_keys, sketches_for
 from foldspar.llm.words import shingle_sets
-from foldspar.operators.joins import join_lookup
 from foldspar.sources.storage import checkpoint
 
 CHUNK_SHINGLES = 1 << 17
@@ -86,39 +85,52 @@ class _Sketcher(NamedTuple):
 
 
 def _tally(blocks: DataFrame) -> DataFrame:
-    """Two counts from one shuffle of the blocks: ``n`` per shared ``key``, and ``n`` blocks own to a ``sketch``."""
+    """Two counts from one shuffle of the blocks.
+
+    A row with a ``key`` is a block that ``n`` documents share, with the first ``sketch`` that has it. A row without
+    one says that the ``sketch`` has ``n`` blocks of its own.
+    """
     keys = blocks.groupBy("key").agg(
         F.count("*").alias("n"), F.min("sketch").alias("sketch"), F.max("sketch").alias("last_sketch")
     )
     is_own = F.col("sketch") == F.col("last_sketch")
-    tallied = keys.groupBy(F.when(~is_own, F.col("key")).alias("key"), F.when(is_own, F.col("sketch")).alias("sketch"))
+    tallied = keys.groupBy(F.when(~is_own, F.col("key")).alias("key"), "sketch")
     return tallied.agg(F.sum(F.when(is_own, 1).otherwise(F.col("n"))).alias("n"))
 
 
 def _candidates(members: DataFrame, tally: DataFrame) -> DataFrame:
-    """The sets that may have a partner. ``node`` numbers them, those with the fewest blocks of their own first."""
+    """The sets that may have a partner, with the number of shared blocks that each sketch must join on.
+
+    ``node`` numbers the sets, those with the fewest blocks of their own first.
+    """
     sketches = members.where("id = representative").select("id", "digest", "n_shingles", F.inline("sketches"))
-    n_own = or_else("n", 0)
-    hopeful = sketches.join(tally.where("sketch IS NOT NULL"), "sketch", "left").where(n_own <= F.col("slack"))
-    own_percent = F.min(F.floor(100 * n_own / (F.col("slack") + 1))).alias("own_percent")
-    sets = hopeful.groupBy("digest", "id", "n_shingles").agg(own_percent)
+    counted = sketches.distinct().join(tally.where("key IS NULL"), "sketch", "left")
+    hopeful = counted.withColumn("n_joining", F.col("slack") + 1 - or_else("n", 0)).where("n_joining > 0")
+    sets = hopeful.groupBy("digest", "id", "n_shingles").agg(
+        F.map_from_entries(F.collect_list(F.struct("sketch", "n_joining"))).alias("n_joining"),
+        F.min(F.floor(100 * or_else("n", 0) / (F.col("slack") + 1))).alias("own_percent"),
+    )
     return sets.withColumn("node", F.shiftleft("own_percent", 56) + F.monotonically_increasing_id())
 
 
 def _cells(sets: DataFrame, tally: DataFrame) -> DataFrame:
     """``cell``, ``node`` and ``n_shingles``, such that any two similar sets are together in some cell."""
-    blocks = sets.select("node", "n_shingles", F.inline("sketches")).withColumn("key", F.explode("keys")).drop("keys")
-    counted = join_lookup(blocks, tally.where("key IS NOT NULL").select("key", "n"), ["key"])
-    rarity = F.row_number().over(Window.partitionBy("sketch").orderBy(F.asc_nulls_first("n"), "key"))
-    joining = counted.withColumn("rarity", rarity).where("rarity <= slack + 1 AND n IS NOT NULL")
-    joining = checkpoint(joining.select("key", "node", "n_shingles"))
-
-    # A block belongs to its first node. That hub passes its blocks on to the first hub that any of their sets has.
-    hubs = with_group_values(joining, ["key"], "node", {"hub": (F.min, "node")})
-    hubs = checkpoint(hubs.groupBy("node", "n_shingles").agg(F.collect_set("hub").alias("hubs")))
-    hubs = hubs.select("node", "n_shingles", F.array_min("hubs").alias("first_hub"), F.explode("hubs").alias("hub"))
-    cells = with_group_values(hubs, ["hub"], "node", {"cell": (F.min, "first_hub"), "n_sets": (F.sum, F.lit(1))})
-    return cells.where("n_sets > 1").select("cell", "node", "n_shingles").distinct()
+    sketches = sets.select("node", "n_joining", F.posexplode("sketches").alias("place", "own"))
+    sketches = sketches.withColumn("n_joining", F.try_element_at("n_joining", F.col("own.sketch")))
+    blocks = sketches.where("n_joining > 0").select("node", "place", "n_joining", F.explode("own.keys").alias("key"))
+    # Both sides are plain shuffles, which lets Spark split the partition of a very common block.
+    shared = blocks.join(tally.where("key IS NOT NULL").hint("merge"), "key")
+    rarity = F.row_number().over(Window.partitionBy("node", "place").orderBy("n", "sketch", "key"))
+    joining = shared.withColumn("rarity", rarity).where("rarity <= n_joining")
+
+    # Blocks with the same first sketch go together. Their hub is the first node that joins on one of them, and
+    # their cell is the first hub that any of those nodes has.
+    buckets = checkpoint(joining.select("node", "sketch").distinct())
+    hubs = with_group_values(buckets, ["sketch"], "node", {"hub": (F.min, "node"), "n_sets": (F.sum, F.lit(1))})
+    hubs = checkpoint(hubs.where("n_sets > 1").groupBy("node").agg(F.collect_set("hub").alias("hubs")))
+    hubs = hubs.select("node", F.array_min("hubs").alias("first_hub"), F.explode("hubs").alias("hub"))
+    cells = with_group_values(hubs, ["hub"], "node", {"cell": (F.min, "first_hub")}).select("cell", "node")
+    return cells.join(sets.select("node", "n_shingles"), "node").distinct()
 
 
 def _open_tile(table: pa.Table, threshold: Fraction) -> tuple[pa.Table, Tile, np.ndarray]:
@@ -165,7 +177,7 @@ class JaccardJoin(NamedTuple):
         linear time; only the sets that it leaves apart from the centre go on to meet the other chunks.
         """
         chunked = with_group_values(self.cells, ["cell"], "node", {"load": (F.sum, self._weight())})
-        chunked = chunked.select("cell", "node", "load", F.pmod(F.xxhash64("node"), self._chunks("load")).alias("chunk"))
+        chunked = chunked.drop("n_shingles").withColumn("chunk", F.pmod(F.xxhash64("node"), self._chunks("load")))
         with_centres = chunked.withColumn("node", F.explode(F.array("node", "cell"))).distinct()
         alone = with_centres.withColumns({"first_chunk": F.col("chunk"), "second_chunk": F.col("chunk")})
         first_pass = checkpoint(self._connect(alone.withColumn("group", F.col("node"))))
@@ -185,7 +197,7 @@ class JaccardJoin(NamedTuple):
         return F.ceil(F.col(weight) / self.chunk_shingles)
 
     def _with_sets(self, tiles: DataFrame) -> DataFrame:
-        return tiles.drop("n_shingles").join(self.sets.drop("sketches"), "node")
+        return tiles.drop("n_shingles").join(self.sets.select("node", "id", "n_shingles", "shingles"), "node")
 
     def _tiles(self, cells: DataFrame) -> DataFrame:
         """Deal each cell into chunks, and each chunk into a tile with every other, unless both are settled."""
@@ -247,5 +259,5 @@ def jaccard_join(
     tally = checkpoint(_tally(sketcher.blocks(rows)))
     candidates = checkpoint(_candidates(members, tally))
     contents = sketcher.contents(keep_ids(rows, "id", candidates.select("id"))).dropDuplicates(["digest"])
-    sets = checkpoint(contents.join(candidates, "digest").select("node", "id", "n_shingles", "shingles", "sketches"))
+    sets = checkpoint(contents.join(candidates, "digest"))
     return JaccardJoin(members, sets, checkpoint(_cells(sets, tally)), id_column, sketcher.threshold, chunk_shingles)
