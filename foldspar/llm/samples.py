@@ -1,10 +1,19 @@
 """Bounded, repeatable samples of labelled documents for fitting classifiers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldspar.functions.columns import ColumnLike, column
 from foldspar.llm.frames import id_and_text
+from foldspar.operators.aggregates import small_table
+from foldspar.sources.storage import checkpoint
+
+
+def _lowest_lots(candidates: DataFrame, n_rows: int) -> list[Row]:
+    """Lots are uniform, so a cut that leaves twice the wanted rows spares every task sending its own lowest."""
+    candidates = checkpoint(candidates)
+    share = (2 * n_rows + 100) / max(candidates.count(), 1)
+    return candidates.where(F.col("lot") / 2.0**64 + 0.5 <= share).orderBy("lot").limit(n_rows).collect()
 
 
 def labelled_sample(
@@ -28,9 +37,9 @@ def labelled_sample(
     rows = id_and_text(docs, id_column, text).withColumn("lot", F.xxhash64(F.lit(seed), "id", "text"))
     sizes = rows.select("id", "lot", F.octet_length("text").alias("n_bytes")).distinct().join(known, "id")
     drawn, room = [], max_bytes
-    for lot, n_bytes, value in sizes.select("lot", "n_bytes", "label").orderBy("lot").limit(max_rows).collect():
+    for lot, n_bytes, value in _lowest_lots(sizes.select("lot", "n_bytes", "label"), max_rows):
         if n_bytes <= room:
             drawn.append((lot, value))
             room -= n_bytes
-    chosen = F.broadcast(docs.sparkSession.createDataFrame(drawn, "lot long, label int"))
+    chosen = F.broadcast(small_table(docs.sparkSession, drawn, "lot long, label int"))
     return rows.join(chosen, "lot").select("lot", "text", "label").distinct()
