@@ -29,6 +29,7 @@ from foldspar.llm.components import connected_components
 from foldspar.llm.frames import id_and_text, keep_ids, type_of, with_group_values
 from foldspar.llm.parity_sketches import Tile, block_keys, sketches_for
 from foldspar.llm.words import shingle_sets
+from foldspar.operators.joins import join_lookup
 from foldspar.sources.storage import checkpoint
 
 CHUNK_SHINGLES = 1 << 17
@@ -135,7 +136,7 @@ def _cells(sets: DataFrame, tally: DataFrame) -> DataFrame:
 
 def _open_tile(table: pa.Table, threshold: Fraction) -> tuple[pa.Table, Tile, np.ndarray]:
     """A tile's rows in id order, its sets, and its sides: two chunks face each other, and one chunk faces itself."""
-    table = table.sort_by("id")
+    table = table.sort_by([("id", "ascending"), ("node", "ascending")])
     tile = Tile([np.frombuffer(hashes, np.uint64) for hashes in table["shingles"].to_pylist()], threshold)
     is_one_chunk = table["first_chunk"][0] == table["second_chunk"][0]
     return table, tile, table["node" if is_one_chunk else "chunk"].to_numpy()
@@ -157,17 +158,24 @@ class JaccardJoin(NamedTuple):
 
     def links(self) -> DataFrame:
         """Every similar pair of representatives: ``first_id``, the larger ``second_id`` and their ``similarity``."""
-        threshold, id_type = self.threshold, type_of(self.members, "id")
+        return self._similar_sets().drop("first_node", "second_node").where("first_id != second_id").distinct()
 
-        def compare(table: pa.Table) -> pa.Table:
-            table, tile, sides = _open_tile(table, threshold)
-            firsts, seconds, similarities = np.array([*tile.links(sides)]).reshape(-1, 3).T
-            ids = [table["id"].take(rows.astype(int)) for rows in (firsts, seconds)]
-            return pa.table([*ids, similarities], ["first_id", "second_id", "similarity"])
+    def link_counts(self) -> DataFrame:
+        """One row per input row: the id and ``n_links``, the number of other rows with an equal or similar set.
 
-        tiles = self._with_sets(self._tiles(self.cells.withColumn("is_settled", F.lit(False))))
-        ddl = f"first_id {id_type}, second_id {id_type}, similarity double"
-        return tiles.groupBy(_TILE).applyInArrow(compare, ddl).where("first_id != second_id").distinct()
+        Copies are counted, never paired: a set has one link for every row of each set that is similar to it.
+        """
+        can_link = F.expr("n_shingles > 0 AND id IS NOT NULL")
+        copies = self.members.where(can_link).groupBy("digest").agg(F.count("*").alias("n_rows"))
+        nodes = self.sets.select("node", "digest")
+        pairs = self._similar_sets().select("first_node", "second_node").distinct()
+        ends = checkpoint(pairs.selectExpr("stack(2, first_node, second_node, second_node, first_node) AS (own, node)"))
+        partners = join_lookup(ends, nodes.join(copies, "digest").drop("digest"), ["node"])
+        near = partners.groupBy(F.col("own").alias("node")).agg(F.sum("n_rows").alias("n_rows")).join(nodes, "node")
+        counts = copies.unionByName(near.drop("node")).groupBy("digest").agg((F.sum("n_rows") - 1).alias("n_links"))
+        counted = join_lookup(self.members.select("id", "n_shingles", "digest"), counts, ["digest"])
+        n_links = F.when(can_link, F.col("n_links")).otherwise(0)
+        return counted.select(F.col("id").alias(self.id_column), n_links.alias("n_links"))
 
     def components(self) -> DataFrame:
         """One row per input row: the id, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
@@ -190,6 +198,20 @@ class JaccardJoin(NamedTuple):
             F.col("id").alias(self.id_column), "n_shingles", F.coalesce("component", "id").alias("component_id")
         )
 
+    def _similar_sets(self) -> DataFrame:
+        """Every similar pair of different sets, by id and by node, once for each cell that holds both."""
+        threshold, id_type = self.threshold, type_of(self.members, "id")
+
+        def compare(table: pa.Table) -> pa.Table:
+            table, tile, sides = _open_tile(table, threshold)
+            firsts, seconds, similarities = np.array([*tile.links(sides)]).reshape(-1, 3).T
+            ends = [table[name].take(rows.astype(int)) for name in ("id", "node") for rows in (firsts, seconds)]
+            return pa.table([*ends, similarities], ["first_id", "second_id", "first_node", "second_node", "similarity"])
+
+        tiles = self._with_sets(self._tiles(self.cells.withColumn("is_settled", F.lit(False))))
+        ddl = f"first_id {id_type}, second_id {id_type}, first_node long, second_node long, similarity double"
+        return tiles.groupBy(_TILE).applyInArrow(compare, ddl)
+
     def _weight(self) -> Column:
         return F.greatest("n_shingles", F.lit(self.chunk_shingles // _SETS_PER_CHUNK))
 

@@ -64,12 +64,20 @@ def test_links_and_components_equal_comparing_all_pairs(
     assert sorted(join.links().collect()) == [(*pair, value) for pair, value in links.items()]
     assert sorted(join.components().collect()) == [(key, len(sets[key]), components[key]) for key in sets]
 
+    def n_links(own):
+        return sum(own == other or tuple(sorted((own, other))) in links for other in representatives.values()) - 1
+
+    assert sorted(join.link_counts().collect()) == [(key, n_links(own)) for key, own in representatives.items()]
+
 
 def test_null_and_repeated_ids_and_very_long_texts(spark):
     long = " ".join(map(str, range(400_000)))
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "A B"), (2, "c"), (3, "c"), (4, long), (5, long + " more")]
     expected = [(None, 1, None), *[(key, 1, 1) for key in (1, 1, 2, 2, 3)], (4, 399_996, 4), (5, 399_997, 4)]
-    assert in_any_order(jaccard_join(documents(spark, rows)).components().collect()) == in_any_order(expected)
+    join = jaccard_join(documents(spark, rows))
+    assert in_any_order(join.components().collect()) == in_any_order(expected)
+    counts = [(None, 0), (1, 2), (1, 2), (2, 2), (2, 1), (3, 1), (4, 1), (5, 1)]
+    assert in_any_order(join.link_counts().collect()) == in_any_order(counts)
 
 
 def test_a_passage_that_all_documents_share_brings_none_of_them_together(spark):
@@ -79,7 +87,7 @@ def test_a_passage_that_all_documents_share_brings_none_of_them_together(spark):
 
 def test_empty_table(spark):
     join = jaccard_join(documents(spark, []))
-    assert join.components().collect() == join.links().collect() == []
+    assert join.components().collect() == join.links().collect() == join.link_counts().collect() == []
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
