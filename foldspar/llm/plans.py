@@ -20,6 +20,7 @@ from foldspar.llm.host_rules import apply_host_rules
 from foldspar.llm.jaccard import jaccard_join
 from foldspar.llm.mixing import plan_mix, repeating_weights
 from foldspar.llm.ppm import fit_ppm
+from foldspar.llm.ppm_adaptive import score_adaptively
 from foldspar.llm.token_store import write_token_store
 from foldspar.llm.toxicity import fit_toxicity
 from foldspar.llm.unigrams import fit_unigrams
@@ -104,6 +105,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def adaptive_code_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code every document by its own earlier bytes alone. Few bits per byte mark a text that repeats itself."""
+    return score_adaptively(read_input(spark, data_dir))
+
+
 def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep it unless it fails a hard rule or its source mostly fails the rules."""
     return apply_host_rules(read_input(spark, data_dir)).documents.select(
@@ -176,6 +182,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 PLANS = (
     formatted_conversations,
     language_model_scores,
+    adaptive_code_lengths,
     host_rule_verdicts,
     archived_pages,
     quality_scores,

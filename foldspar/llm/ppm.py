@@ -11,12 +11,12 @@ Excluding them therefore only rescales the shorter context, by a factor that is
 
 import math
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldspar.functions.columns import ColumnLike, or_else
@@ -25,6 +25,7 @@ from foldspar.llm.counts import BROADCAST_KEYS, count_keys, most_frequent, sum_o
 from foldspar.llm.frames import id_and_text, whole_text
 from foldspar.llm.words import eight_bytes_from
 from foldspar.operators.joins import join_lookup
+from foldspar.sources import storage
 from foldspar.sources.storage import checkpoint
 
 # UTF-8 never uses these two bytes. One fills the context before a text, and the other is coded after it.
@@ -36,7 +37,25 @@ MAX_ORDER = 6
 ESCAPE_METHODS = {"C": lambda count: count, "D": lambda count: 2 * count - 1}
 
 
-def _leaves(texts: pa.Array, order: int, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
+def check_settings(order: int, escape: str) -> None:
+    """Refuse an order whose nodes do not fit 64 bits, and an unknown escape method."""
+    if not 0 <= order <= MAX_ORDER or escape not in ESCAPE_METHODS:
+        raise ValueError(f"order must be from 0 to {MAX_ORDER}, and escape one of {list(ESCAPE_METHODS)}")
+
+
+def code_lengths(sums: DataFrame, id_column: str) -> DataFrame:
+    """Restate each ``id``'s ``log10_probability``, summed over its ``n_keys`` coded symbols, in bits."""
+    code_bits = -F.col("log10_probability") / math.log10(2)
+    return sums.select(
+        F.col("id").alias(id_column),
+        (F.col("n_keys") - 1).alias("n_bytes"),
+        "log10_probability",
+        code_bits.alias("code_bits"),
+        (code_bits / F.col("n_keys")).alias("bits_per_byte"),
+    )
+
+
+def find_leaves(texts: pa.Array, order: int, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
     """The deepest node of every byte of the texts, and of their ends."""
     data, bounds = flat_bytes(enclosed(pc.ascii_lower(texts) if fold_case else texts, START * order, END))
     nodes = (eight_bytes_from(data, ">") >> 8 * (7 - order)) | (1 << 8 * (order + 1))
@@ -77,18 +96,26 @@ class PpmModel(NamedTuple):
         leaves = self.nodes.where(F.col("length") == self.order + 1)
         sums = sum_over_keys(
             id_and_text(docs, id_column, text),
-            partial(_leaves, order=self.order, fold_case=self.fold_case),
+            partial(find_leaves, order=self.order, fold_case=self.fold_case),
             most_frequent(leaves, broadcast_keys).select(F.col("node").alias("key"), "log10_probability"),
             self._walk,
         )
-        code_bits = -F.col("log10_probability") / math.log10(2)
-        return sums.select(
-            F.col("id").alias(id_column),
-            (F.col("n_keys") - 1).alias("n_bytes"),
-            "log10_probability",
-            code_bits.alias("code_bits"),
-            (code_bits / F.col("n_keys")).alias("bits_per_byte"),
-        )
+        return code_lengths(sums, id_column)
+
+    def save(self, folder: str) -> None:
+        """Write the trie into a new folder. ``model.json`` comes last, so a folder that has it is complete."""
+        spark = self.nodes.sparkSession
+        folder = storage.output_folder(spark, folder, "ppm")
+        storage.save_table(self.nodes, storage.join(folder, "nodes"))
+        storage.save_table(self.escapes, storage.join(folder, "escapes"))
+        settings = {"order": self.order, "fold_case": self.fold_case}
+        storage.write_json(spark, storage.join(folder, "model.json"), settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Open what ``save`` wrote, to score other corpora without counting again."""
+        settings = storage.read_json(spark, storage.join(folder, "model.json"))
+        return cls(*[spark.read.parquet(storage.join(folder, name)) for name in ("nodes", "escapes")], **settings)
 
     def _walk(self, leaves: DataFrame) -> DataFrame:
         """Lengthen each context from nothing: a match replaces the probability, and a miss adds its escape."""
@@ -111,9 +138,8 @@ def fit_ppm(
     Repeated rows count each time and a null text is empty. Without rows, every byte costs eight bits.
     ``fold_case`` lowers A to Z, here and in scoring.
     """
-    if not 0 <= order <= MAX_ORDER or escape not in ESCAPE_METHODS:
-        raise ValueError(f"order must be from 0 to {MAX_ORDER}, and escape one of {list(ESCAPE_METHODS)}")
-    leaves = count_keys(docs.select(whole_text(text)), partial(_leaves, order=order, fold_case=fold_case))
+    check_settings(order, escape)
+    leaves = count_keys(docs.select(whole_text(text)), partial(find_leaves, order=order, fold_case=fold_case))
     counted = _with_suffixes(leaves, order).groupBy("node", "context", "length").agg(F.sum("count").alias("count"))
     weight = ESCAPE_METHODS[escape](F.col("count"))
     # A context has at most 256 children, which bounds this window and both sides of the join below.

@@ -3,7 +3,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from foldspar.llm.ppm import END, START, fit_ppm
+from foldspar.llm.ppm import END, START, PpmModel, fit_ppm
+from foldspar.llm.ppm_adaptive import score_adaptively
 from foldspar.llm.unigrams import fit_unigrams
 from foldspar.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.texts import ODD_TEXTS, documents, prose, words_of
@@ -19,8 +20,11 @@ class PlainPpm:
         self.order, self.escape, self.followers = order, escape, defaultdict(Counter)
         for text in texts:
             for history, symbol in self.steps(text):
-                for start in range(order + 1):
-                    self.followers[history[start:]][symbol] += 1
+                self.count(history, symbol)
+
+    def count(self, history, symbol):
+        for start in range(self.order + 1):
+            self.followers[history[start:]][symbol] += 1
 
     def steps(self, text):
         data = START * self.order + (text or "").encode() + END
@@ -40,6 +44,13 @@ class PlainPpm:
     def score(self, text):
         return sum(math.log10(self.probability(*step)) for step in self.steps(text))
 
+    def score_while_learning(self, text):
+        total = 0.0
+        for step in self.steps(text):
+            total += math.log10(self.probability(*step))
+            self.count(*step)
+        return total
+
 
 @pytest.mark.parametrize(("order", "escape", "broadcast_keys"), [(4, "D", 10**6), (6, "C", 1_000), (0, "C", 0)])
 def test_code_lengths_equal_the_textbook_coder(spark, order, escape, broadcast_keys):
@@ -52,6 +63,25 @@ def test_code_lengths_equal_the_textbook_coder(spark, order, escape, broadcast_k
     assert found[1].bits_per_byte == pytest.approx(-plain.score("abracadabra") * math.log2(10) / 12)
 
 
+@pytest.mark.parametrize(("order", "escape"), [(4, "D"), (6, "C"), (0, "D")])
+def test_adaptive_code_lengths_equal_the_textbook_coder(spark, order, escape):
+    rows = [*SCORED, (100, prose(10, 15_000)), (101, "abracadabra")]
+    found = score_adaptively(documents(spark, rows), order=order, escape=escape).orderBy("doc_id").collect()
+    assert [(row.doc_id, row.n_bytes) for row in found] == [(key, len((text or "").encode())) for key, text in rows]
+    expected = [PlainPpm([], order, escape).score_while_learning(text) for _, text in rows]
+    assert [row.log10_probability for row in found] == pytest.approx(expected, 1e-9)
+    assert [row.code_bits for row in found if not row.n_bytes] == pytest.approx([8, 8])
+
+
+def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, tmp_path):
+    model = fit_ppm(documents(spark, enumerate(TRAINING)), order=2, fold_case=True)
+    model.save(str(tmp_path))
+    found = PpmModel.load(spark, str(tmp_path)).score(documents(spark, [(1, "CADabra zed")])).first()
+    assert found.log10_probability == pytest.approx(PlainPpm(TRAINING, 2, "D").score("cadabra zed"), 1e-9)
+    with pytest.raises(FileExistsError):
+        model.save(str(tmp_path))
+
+
 @pytest.mark.parametrize(("broadcast_keys", "broadcast_bytes"), [(10**6, "1000000"), (100, "0")])
 def test_unigram_scores_equal_plain_counts(spark, session_setting, broadcast_keys, broadcast_bytes):
     session_setting(BROADCAST_LIMIT_SETTING, broadcast_bytes)
@@ -70,3 +100,4 @@ def test_empty_tables(spark):
     model = fit_ppm(nothing)
     assert model.score(documents(spark, [(1, "any text")])).first().bits_per_byte == pytest.approx(8)
     assert model.score(nothing).collect() == fit_unigrams(nothing).score(nothing).collect() == []
+    assert score_adaptively(nothing).collect() == []
