@@ -5,7 +5,7 @@ import math
 import pandas as pd
 import pytest
 
-from foldspar.operators.aggregates import small_table
+from foldspar.plans.churn import exploration
 from foldspar.plans.churn import features as churn
 from foldspar.plans.churn.evaluation import evaluate_by_region
 from foldspar.plans.claims.ingest import ingest_policies
@@ -17,24 +17,12 @@ from foldspar.plans.tweets import features as tweets
 from foldspar.plans.tweets.ingest import ingest_tweets
 from foldspar.sources.schemas import POLICIES, RAIN_REPORTS, RAIN_TEMPLATE, SUBSCRIBERS, SURVEY_RESPONSES, TWEETS
 from foldspar.sources.tables import read_table
+from foldspar.streaming.churn import stream_churn_scoring
 from foldspar.streaming.rain import stream_rain_accuracy
+from tests.plans.made_up import values, write
 from tests.support import physical_plan
 
 
-def write(spark, folder, table, **columns):
-    """A table with these columns. Rows are train rows keyed and ordered by their number, and null elsewhere."""
-    numbers = range(len(next(iter(columns.values()))))
-    given = {table.key: list(map(str, numbers)), "row_no": numbers, "split": ["train"] * len(numbers)} | columns
-    rows = zip(*[given.get(name, [None] * len(numbers)) for name in table.columns])
-    small_table(spark, list(rows), table.ddl).write.parquet(f"{folder}/{table.name}.parquet")
-    return str(folder)
-
-
-def values(result, *names):
-    rows = result.sort(result.columns[0]).select(*names).collect()
-    return [tuple(row) if len(names) > 1 else row[0] for row in rows]
-
-
 @pytest.fixture(scope="module")
 def subscribers(spark, tmp_path_factory):
     return write(
@@ -74,6 +62,35 @@ def test_churn_features(spark, subscribers):
     assert values(table, "region_code") == [3, 1, 3, 2, None]
 
 
+def test_plan_words_and_category_counts(spark, subscribers):
+    weights = {(row.user_id, row.term): row.weight for row in exploration.plan_tfidf(spark, subscribers).collect()}
+    expected = {(user, term): 1 / 2 for user in "0124" for term in ("data", "490f", "2gb", "7d")}
+    assert weights == pytest.approx(expected | {("3", term): 3**-0.5 for term in ("net", "100f", "300f")})
+    regions = exploration.category_counts(spark, subscribers).where("column_name = 'region'").drop("column_name")
+    assert sorted(regions.collect()) == [("a", 1, 0), ("b", 2, 0), ("new", 0, 1)]
+
+
+def test_scaling_and_roc_curve_use_train_rows_only(spark, subscribers):
+    scaled = exploration.subscriber_scaling(spark, subscribers)
+    assert values(scaled, "montant_std") == pytest.approx([None, -1, None, 1, None])
+    assert values(scaled, "revenue_minmax") == pytest.approx([0, 2 / 3, 1, None, -41 / 150])
+    curve = values(exploration.churn_roc_curve(spark, subscribers), "cutoff", "tpr", "fpr")
+    assert curve == [(0, 0.5, 0), (50, 1, 0), (150, 1, 0.5), (200, 1, 1)]
+
+
+def test_preview_follows_the_line_order(spark, tmp_path):
+    shown = exploration.subscriber_preview(spark, write(spark, tmp_path, SUBSCRIBERS, row_no=range(50, 0, -2)))
+    users = [int(row.user_id) for row in shown.sort("side", "line_no").collect()]
+    assert users == [*range(24, 14, -1), *range(19, -1, -1)]
+
+
+def test_streamed_scores_are_those_of_a_ridge_fit(spark, tmp_path):
+    folder = write(spark, tmp_path, SUBSCRIBERS, regularity=[1, 3, None], churn=[0, 1, None])
+    scored = stream_churn_scoring(spark, folder)
+    assert values(scored, "missing_values", "regularity_filled") == [(15, 1), (15, 3), (16, 2)]
+    assert values(scored, "score") == pytest.approx([1 / 6, 5 / 6, 1 / 2])
+
+
 def test_churn_probabilities_by_region(spark, subscribers):
     scored = read_table(spark, subscribers, SUBSCRIBERS).selectExpr("*", "regularity / 20 + 0.25 AS p")
     found = {row.region: row[2:] for row in evaluate_by_region(scored, "p").collect()}
@@ -109,6 +126,27 @@ def test_rain_series(spark, reports):
     assert values(stack, "features")[2][:18] == [7, 3, None, None, 0, 0, 0, 0, 0, 23, 3, 60, 1, 0, 1, 0, 2, 2024]
 
 
+def test_rain_calendar_and_label_shifts(spark, reports):
+    dated = rain.rain_time_features(spark, reports)
+    days = values(dated, "weekday", "iso_week", "day_of_year", "is_month_end")
+    assert days == [(4, 9, 61, 0), (4, 9, 61, 0), (3, 9, 60, 1), (None,) * 4]
+    assert values(dated, "cos_month") == pytest.approx([1, 1, -0.5, None])
+    assert values(rain.rain_label_shifts(spark, reports), "lag_1", "lead_1", "filled_lag_2") == [
+        ("NORAIN", None, "HEAVYRAIN"),
+        ("HEAVYRAIN", "NORAIN", "HEAVYRAIN"),
+        (None, "NORAIN", "HEAVYRAIN"),
+        ("NORAIN", None, "NORAIN"),
+    ]
+
+
+def test_rain_districts_as_codes_indicators_and_folds(spark, reports):
+    codes = values(rain.rain_category_codes(spark, reports), "district_code", "target_code")
+    assert codes == [(1, 1), (1, 1), (0, 0), (2, None)]
+    indicators = rain.rain_impute_one_hot(spark, reports).where("feature_index > 2")
+    assert sorted(indicators.collect()) == [(key, "district=x", 3, 1) for key in "abc"]
+    assert values(rain.rain_district_folds(spark, reports), "district", "fold") == [("x", 0), ("x", 0), ("Unknown", 1)]
+
+
 def test_rain_forecasts_in_batch_and_stream(spark, reports):
     overall = forecasts.rain_forecast_metrics(spark, reports).where("level = 'all'")
     assert values(overall, "n_reports", "accuracy", "rain_f1") == [(3, 2 / 3, 2 / 3)]
@@ -133,6 +171,26 @@ def test_survey_encodings(spark, tmp_path):
     assert values(by_province, "tenure_mean", "tenure_median")[2:] == [(40, 30), (None, None)]
 
 
+def test_survey_calendar_row_and_cross_features(spark, tmp_path):
+    folder = write(
+        spark,
+        tmp_path,
+        SURVEY_RESPONSES,
+        split=["train"] * 3 + ["test"],
+        survey_date=["2024-03-31", "2023-02-29", "2022-01-05", None],
+        birthyear=[2004, 2000, 2005, None],
+        tenure=[30.0, 30.0, 90.0, 5.0],
+        status=["studying", None, "unemployed", "Studying"],
+        survey_round=[2, 0, 4, 1],
+    )
+    dated = values(survey.survey_calendar_features(spark, folder), "day_name", "age_band", "tenure_per_band")
+    assert dated == [("Sunday", 1, 30), (None, 7, 30 / 7), ("Wednesday", 0, 0), (None, 7, 5 / 7)]
+    own = values(survey.survey_row_features(spark, folder), "n_nulls", "status_score", "status_per_round")
+    assert own == [(13, 0.5, 1), (14, 2, 0), (13, 0, 0.75), (15, 2, 1)]
+    shared = values(survey.survey_cross_stats(spark, folder), "status_mean", "status_distinct", "survey_round_mean")
+    assert shared == [(1, 2, 1), (1, 2, 1), (3, 1, 4), (None,) * 3]
+
+
 def test_every_survey_feature_names_its_sources(spark, small_dir):
     responses = read_table(spark, small_dir, SURVEY_RESPONSES)
     derived = survey.all_features(responses).drop(*responses.columns).columns
@@ -147,6 +205,10 @@ def test_post_vocabulary(spark, tmp_path):
     folder = write(spark, tmp_path, TWEETS, id=list("aabc"), tweet=["Go go, the x", "Go go, the x", "go up", None])
     counts = values(tweets.tweet_term_counts(spark, folder), "term", "n_occurrences", "n_documents", "idf")
     assert counts == [("go", 3, 2, pytest.approx(math.log(4 / 3) + 1)), ("up", 1, 1, pytest.approx(math.log(2) + 1))]
+    go, up = math.log(4 / 3) + 1, math.log(2) + 1
+    weights = {(row.id, row.term): row.weight for row in tweets.tweet_tfidf(spark, folder).collect()}
+    length = math.hypot(go, up)
+    assert weights == pytest.approx({("a", "go"): 1, ("b", "go"): go / length, ("b", "up"): up / length})
 
 
 def test_delivered_posts_are_counted_and_kept_as_written(spark, tmp_path):
