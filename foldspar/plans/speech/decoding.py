@@ -8,7 +8,7 @@ from foldspar.functions.scores import arg_max, best_log_probability
 from foldspar.functions.strings import keep_alphanumeric, strip_punctuation
 from foldspar.models.scoring import load_dense_network, score_frames
 from foldspar.operators.aggregates import with_overall
-from foldspar.operators.audio import TARGET_RATE, check_recordings, waveform_features
+from foldspar.operators.audio import TARGET_RATE, check_recordings, standardize_audio, waveform_features
 from foldspar.operators.evaluation import pool_error_rates, word_error_rate
 from foldspar.operators.joins import attach_columns
 from foldspar.operators.layout import spread
@@ -23,16 +23,20 @@ from foldspar.sources.tables import read_corpus, read_recordings, read_table
 FRAME_WIDTH, FRAME_HOP, FRAME_LEAD = 32, 8, 12
 
 
+def _with_frame_scores(clips: DataFrame, model_dir: str) -> DataFrame:
+    """Add the ``scores`` that the folder's ``acoustic_weights`` give to each row's 16 kHz ``samples``."""
+    model = load_dense_network(read_table(clips.sparkSession, model_dir, ACOUSTIC_WEIGHTS))
+    return score_frames(waveform_features(clips, "samples"), "input_values", model, FRAME_WIDTH, FRAME_HOP, FRAME_LEAD)
+
+
 def speech_acoustic_scores(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """A pretrained acoustic model's frame scores for every 16 kHz clip that has samples.
 
     The model is the table ``acoustic_weights`` in the folder ``model_path``, or else in the input folder.
     """
-    model = load_dense_network(read_table(spark, model_path or data_dir, ACOUSTIC_WEIGHTS))
     clips = read_table(spark, data_dir, SPEECH_CLIPS).where(F.col("audio.sampling_rate") == TARGET_RATE)
     clips = spread(clips.select("clip_path", "audio.samples").where("size(samples) > 0"), "clip_path")
-    waveforms = waveform_features(clips, "samples")
-    scored = score_frames(waveforms, "input_values", model, FRAME_WIDTH, FRAME_HOP, FRAME_LEAD)
+    scored = _with_frame_scores(clips, model_path or data_dir)
     return scored.select("clip_path", F.size("scores").alias("n_frames"), "scores")
 
 
@@ -81,6 +85,22 @@ def speech_transcribe_job(spark: SparkSession, data_dir: str, output_dir: str |
     return _deliver_transcripts(recordings, scored.select("filename", text.alias("text")), output_dir)
 
 
+def speech_model_transcribe_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_path: str | None = None
+) -> DataFrame:
+    """Transcribe raw recordings: bring them to mono 16 kHz, run a pretrained acoustic model and decode greedily.
+
+    It writes what ``speech_transcribe_job`` does, but needs no ready frame scores. The model is found as in
+    ``speech_acoustic_scores``. Samples and scores never leave the task that computes them.
+    """
+    output_dir = storage.output_folder(spark, output_dir, "speech-model-transcribe")
+    recordings, alphabet = read_recordings(spark, data_dir), read_alphabet(spark, data_dir)
+    decoded = standardize_audio(spread(recordings, "filename"), F.col("audio.bytes"))
+    scored = _with_frame_scores(decoded.where("defect IS NULL").select("filename", "samples"), model_path or data_dir)
+    text = keep_alphanumeric(alphabet.to_text(alphabet.collapse_frame_predictions("scores")))
+    return _deliver_transcripts(recordings, scored.select("filename", text.alias("text")), output_dir)
+
+
 def _validation_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored validation clips with their ``spoken`` and their greedily ``decoded`` words."""
     alphabet = read_alphabet(spark, data_dir)
@@ -108,6 +128,7 @@ PLANS = [
     speech_acoustic_scores,
     frame_log_probabilities,
     speech_transcribe_job,
+    speech_model_transcribe_job,
     speech_word_error_rate,
     speech_speaker_error_rates,
 ]
