@@ -1,7 +1,8 @@
 """Compiling a template: constants are folded in its syntax tree, and what remains becomes nested closures.
 
 The sandbox holds by construction. A template sees only strings, integers, lists and dictionaries; a dot reads a
-dictionary key and never an attribute; and nothing can be called except the operations listed here.
+dictionary key and never an attribute; and nothing can be called except the operations listed here. It limits what a
+template can reach, not the time or memory that its loops and texts take.
 """
 
 import json

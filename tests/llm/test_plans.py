@@ -56,6 +56,12 @@ def test_language_model_scores(spark, data_dir):
     assert judged.groupby("quality").bits_per_byte.mean().is_monotonic_decreasing
 
 
+def test_adaptive_code_lengths_rank_texts_as_a_compressor_does(spark, data_dir):
+    found = with_source(plans.adaptive_code_lengths(spark, data_dir), data_dir, "documents").query("n_bytes > 500")
+    deflated = found.text.map(lambda text: len(zlib.compress(text.encode()))) / found.n_bytes
+    assert found.bits_per_byte.rank().corr(deflated.rank()) > 0.9
+
+
 def test_archived_pages(spark, data_dir):
     found = with_source(plans.archived_pages(spark, data_dir), data_dir, "pages")
     assert list(found.payload_bytes) == [len(html.encode()) for html in found.html]
