@@ -96,7 +96,9 @@ def speech_model_transcribe_job(
     output_dir = storage.output_folder(spark, output_dir, "speech-model-transcribe")
     recordings, alphabet = read_recordings(spark, data_dir), read_alphabet(spark, data_dir)
     decoded = standardize_audio(spread(recordings, "filename"), F.col("audio.bytes"))
-    scored = _with_frame_scores(decoded.where("defect IS NULL").select("filename", "samples"), model_path or data_dir)
+    # Unreadable files go on as empty clips, because Spark would decode every file a second time to filter them out.
+    clips = decoded.select("filename", F.coalesce("samples", F.array()).alias("samples"))
+    scored = _with_frame_scores(clips, model_path or data_dir)
     text = keep_alphanumeric(alphabet.to_text(alphabet.collapse_frame_predictions("scores")))
     return _deliver_transcripts(recordings, scored.select("filename", text.alias("text")), output_dir)
 
