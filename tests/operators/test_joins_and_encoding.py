@@ -85,3 +85,11 @@ def test_each_subset_is_fitted_on_its_own_rows_only(answers):
     first, last = TabularPreprocessor.fit_each(answers, ["size"], ["a.text"], "id", ["id <= 2", "id = 5"])
     assert (first.medians, first.modes) == ({"size": 9.5}, {"a.text": "B"})
     assert (last.medians, last.modes) == ({"size": None}, {"a.text": "a"})
+
+
+def test_each_subset_gets_its_own_fills_and_codes(spark):
+    rows = [(0, 1.0, "a"), (0, 3.0, "a"), (1, 10.0, "c"), (1, None, "b")]
+    table = spark.createDataFrame(rows, "part int, amount double, kind string")
+    fitted = TabularPreprocessor.fit_each(table, ["amount"], ["kind"], "part", ["part = 0", "part = 1", "true"])
+    found = [(own.medians["amount"], own.modes["kind"], own.dictionary.n_categories["kind"]) for own in fitted]
+    assert found == [(2, "a", 1), (10, "b", 2), (3, "a", 3)]
