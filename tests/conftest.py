@@ -42,15 +42,18 @@ def odd_dir(small_dir, tmp_path_factory):
 @pytest.fixture
 def session_setting(spark):
     """Change a session setting for one test."""
-    changed = []
+    before = {}
 
     def change(name, value):
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
