@@ -35,6 +35,7 @@ MIN_LOG_ODDS = 2.0
 
 _FAMILY_SHINGLE_WORDS = 5
 _EVIDENCE_BINS_PER_UNIT = 50
+_SAMPLE_BYTES_PER_TASK = 8 << 20
 _SEGMENTS = "array<struct<start: long, end: long, score: double>>"
 
 
@@ -224,8 +225,10 @@ def fit_toxicity(
     Unless both labels occur, no passage is found and all texts score alike: low, unless every label is 1.
     """
     sample = labelled_sample(docs, labels, label, max_rows, max_bytes, seed, id_column, text)
-    sample = storage.checkpoint(_one_per_family(sample))
-    counts = storage.checkpoint(_count_tokens(sample))
+    # The session's shuffle width suits the corpus, and would scatter the bounded sample over thousands of tasks.
+    n_tasks = max(1, math.ceil(max_bytes / _SAMPLE_BYTES_PER_TASK))
+    sample = storage.checkpoint(_one_per_family(sample.coalesce(n_tasks)).coalesce(n_tasks))
+    counts = storage.checkpoint(_count_tokens(sample).coalesce(n_tasks))
     folds = range(N_FOLDS)
     found = None
     for fold in folds:

@@ -78,14 +78,25 @@ def test_network_learns_junk_reads_whole_texts_and_survives_saving(spark, tmp_pa
     assert found[-1].score < 0.1
 
 
-@pytest.fixture(scope="module")
-def toxicity(spark):
+def fit_on_insults(spark):
     rows = [(seed, prose(seed, 80) if seed % 5 else abuse(seed)) for seed in range(400)]
     # Near copies of one toxic text, whose harmless rare words must not become signals.
     rows += [(1_000 + 5 * copy, f"{abuse(0, 300)} teacup saucer {copy}") for copy in range(60)]
     return fit_toxicity(documents(spark, rows), table(spark, [(k, int(k % 5 == 0)) for k, _ in rows], LABELS), "marked")
 
 
+@pytest.fixture(scope="module")
+def toxicity(spark):
+    return fit_on_insults(spark)
+
+
+def test_toxicity_model_ignores_the_shuffle_width(spark, toxicity, session_setting, many_blocks):
+    session_setting("spark.sql.shuffle.partitions", "40")
+    wide = fit_on_insults(spark)
+    assert wide.lexicon == toxicity.lexicon
+    assert wide[1:] == pytest.approx(toxicity[1:])
+
+
 def test_toxic_documents_are_told_from_clean_ones(spark, toxicity, tmp_path):
     toxicity.save(spark, str(tmp_path / "model.json"))
     rows = [(seed, prose(seed, 20 * seed % 900) if seed % 2 else abuse(seed)) for seed in range(2_000, 2_100)]
