@@ -10,14 +10,9 @@ import uuid
 from typing import Self
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri)
+from foldspar.sources.task_files import locate
 
 
 def attempt_name(subfolder: str, extension: str) -> str:
@@ -27,7 +22,7 @@ def attempt_name(subfolder: str, extension: str) -> str:
 
 def create(folder: str, name: str) -> pa.NativeFile:
     """Open a new file for buffered writing."""
-    file_system, path = _locate(posixpath.join(folder, name))
+    file_system, path = locate(posixpath.join(folder, name))
     file_system.create_dir(posixpath.dirname(path))
     return file_system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
@@ -36,7 +31,7 @@ class RangeReader:
     """Reads byte ranges of the files in a folder, keeping the latest file open."""
 
     def __init__(self, folder: str) -> None:
-        self._file_system, self._folder = _locate(folder)
+        self._file_system, self._folder = locate(folder)
         self._name: str | None = None
         self._file: pa.NativeFile | None = None
 

@@ -76,3 +76,18 @@ def with_group_values(
     group = Window.partitionBy(*by)
     merged = pieces.withColumns({name: merge(name).over(group) for name, (merge, _) in values.items()})
     return salted.join(merged, [*by, "_piece"]).drop("_piece")
+
+
+def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of every group with their ``rank`` from 1, however large the group.
+
+    Spark cuts each task's rows down to ``k`` per group before it shuffles them. They meet in salted pieces first, so
+    the last step sees at most ``k`` rows per group from each shuffle partition.
+    """
+
+    def first_rows(rows: DataFrame, *keys: ColumnLike) -> DataFrame:
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return ranked.where(F.col("rank") <= k)
+
+    piece = F.pmod(F.xxhash64(*map(column, df.columns)), F.lit(shuffle_partitions(df.sparkSession)))
+    return first_rows(first_rows(df, *by, piece), *by)

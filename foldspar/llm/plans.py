@@ -1,8 +1,8 @@
 """Each corpus operator applied to the standard input tables, with production settings.
 
-The input folder holds ``<table>.parquet`` for ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role,
-text). A plan reads only the tables it needs.
+The input folder holds ``<table>.parquet`` for ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
+quality, toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn,
+role, text). A plan reads only the tables it needs.
 """
 
 import os
@@ -15,12 +15,15 @@ from foldspar.llm.byte_cnn import fit_byte_cnn
 from foldspar.llm.capture_index import CaptureIndex
 from foldspar.llm.chat.conversations import format_conversations
 from foldspar.llm.decontamination import find_contamination, index_corpus
+from foldspar.llm.divergence import audit_sources
 from foldspar.llm.frames import word_count
 from foldspar.llm.host_rules import apply_host_rules
 from foldspar.llm.jaccard import jaccard_join
 from foldspar.llm.mixing import plan_mix, repeating_weights
 from foldspar.llm.ppm import fit_ppm
 from foldspar.llm.ppm_adaptive import score_adaptively
+from foldspar.llm.search.index import build_index
+from foldspar.llm.simhash import as_hex, simhash_groups
 from foldspar.llm.token_store import write_token_store
 from foldspar.llm.toxicity import fit_toxicity
 from foldspar.llm.unigrams import fit_unigrams
@@ -179,6 +182,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints of four-word shingles chain within four bits."""
+    groups = simhash_groups(read_input(spark, data_dir), shingle_words=4, max_distance=4)
+    return groups.withColumn("fingerprint", as_hex("fingerprint"))
+
+
+def closest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents by BM25 for every benchmark item, and list the ten best."""
+    index = build_index(read_input(spark, data_dir))
+    return index.search(read_input(spark, data_dir, "benchmark"), k=10, k1_tenths=8, b_percent=90)
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each source's words lie from its language's other sources, and list its 200 most overused."""
+    return audit_sources(read_input(spark, data_dir), min_texts=3, n_terms=200)
+
+
 PLANS = (
     formatted_conversations,
     language_model_scores,
@@ -191,4 +211,7 @@ PLANS = (
     similar_document_groups,
     stored_tokens,
     benchmark_contamination,
+    fingerprint_groups,
+    closest_documents,
+    source_divergences,
 )

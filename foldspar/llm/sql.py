@@ -79,3 +79,58 @@ SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(foun
     sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id)
 """
+
+_SEARCH_TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+
+CLOSEST_DOCUMENTS = f"""
+WITH texts AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, {_SEARCH_TERMS} AS terms FROM documents),
+corpus AS (SELECT count(*) AS n_texts, sum(len(terms)) AS n_terms FROM texts WHERE len(terms) > 0),
+postings AS (
+    SELECT *, count(*) AS tf FROM (SELECT row_no, doc_id, len(terms) AS n, unnest(terms) AS term FROM texts)
+    GROUP BY ALL
+),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_texts + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, corpus GROUP BY term, n_texts
+),
+asked AS (SELECT DISTINCT item_id, unnest({_SEARCH_TERMS}) AS term FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id,
+        sum(weight * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * n_texts // n_terms))))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term), corpus GROUP BY item_id, row_no, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+_LETTER_RUNS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')"
+
+SOURCE_DIVERGENCES = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        {_LETTER_RUNS} AS terms
+    FROM documents
+),
+uses AS (SELECT row_no, lang, source, unnest(terms) AS term FROM texts),
+kept AS (SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT row_no) >= 3),
+counts AS (SELECT lang, source, term, count(*) AS own FROM uses GROUP BY ALL),
+shares AS (
+    SELECT lang, source, term, own,
+        1 + 1000000000 * (coalesce(own, 0) + 1) // sum(coalesce(own, 0) + 1) OVER whole_source AS p,
+        1 + 1000000000 * (n + 1) // sum(n + 1) OVER whole_source AS q
+    FROM (SELECT DISTINCT lang, source FROM texts) LEFT JOIN kept USING (lang)
+        LEFT JOIN counts USING (lang, source, term)
+    WINDOW whole_source AS (PARTITION BY lang, source)
+),
+parts AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+        coalesce(sum((a.p - b.p) * (a.p - b.p) // b.p), 0) AS value
+    FROM shares AS a JOIN shares AS b
+        ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source <> b.source
+    GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE own > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 200
+"""

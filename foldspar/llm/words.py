@@ -14,6 +14,7 @@ from foldspar.llm.batches import bounds_of, enclosed, flat_bytes, ranges
 # What separates words, as the inside of a character class that Java and Python read alike.
 WHITE_SPACE = r"\x20\x09-\x0D"
 ASCII_NON_ALPHANUMERIC = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+ASCII_NON_LETTERS = r"\x00-\x40\x5B-\x60\x7B-\x7F"
 
 # The constants of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
