@@ -10,6 +10,7 @@ from foldspar.functions.columns import ColumnLike, column, or_else
 from foldspar.operators.cleaning import cast_columns
 from foldspar.operators.ordering import sort_with_index
 from foldspar.sources import storage
+from foldspar.sources.csv_records import read_multiline
 
 # Cell texts that spreadsheets and data frame libraries write for a missing value.
 MISSING_MARKERS = (
@@ -43,16 +44,23 @@ def _spelling(header: str) -> str:
     return re.sub(r"[\s_\ufeff]", "", header).lower()
 
 
+def _file_place(file: str, split_start: str, record: Column) -> Column:
+    parts = {"path_length": F.length(file), "file": F.col(file), "split_start": F.col(split_start), "record": record}
+    return F.struct(*[value.alias(name) for name, value in parts.items()]).alias(FILE_PLACE)
+
+
 def _read_cells(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """Every cell as text under its header, and ``FILE_PLACE``."""
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"missing input: {path}")
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
     if not multiline:
-        return reader.csv(path)
-    # Left to detect the line ending itself, the parser can mistake a quoted carriage return for it.
-    cells = reader.csv(path, lineSep="\n")
-    ends_in_return = any(header.endswith("\r") for header in cells.columns[-1:])
-    return reader.csv(path, lineSep="\r\n") if ends_in_return else cells
+        cells = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).csv(path)
+        place = _file_place("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        return cells.select("*", place)
+    first_record = spark.read.options(**_DIALECT).csv(path, header=False, multiLine=True).first()
+    header = [name or "" for name in first_record or ()]
+    named = [F.get("cells", number).alias(name or f"_c{number}") for number, name in enumerate(header)]
+    return read_multiline(spark, path, header).select(*named, _file_place("file", "split_start", F.col("record")))
 
 
 def _match_headers(
@@ -97,29 +105,21 @@ def read_csv(
     are numbers and ``infer_types`` is set.
     Headers match names regardless of case, spaces and underscores, or through ``headers``. Empty cells
     and ``missing_markers`` become null outside the ``verbatim`` columns, and nothing is trimmed.
-    ``multiline`` allows line breaks in quoted cells; Spark then cannot split a file, so deliver large
-    inputs as many files. ``keep_place`` adds the ``FILE_PLACE`` column that ``number_lines`` needs.
+    ``multiline`` allows line breaks in quoted cells; a large file is still read by many tasks, after a scan
+    for its record borders. ``keep_place`` adds the ``FILE_PLACE`` column that ``number_lines`` needs.
     """
     cells = _read_cells(spark, path, multiline)
+    found = cells.drop(FILE_PLACE).columns
     if columns is None:
-        sources = {header: header for header in cells.columns}
+        sources = {header: header for header in found}
     else:
-        sources = _match_headers(cells.columns, columns, headers or {}, path)
+        sources = _match_headers(found, columns, headers or {}, path)
 
     def cleaned(name: str) -> Column:
         cell = column(sources[name])
         return or_else(cell, "") if name in verbatim else F.when(~cell.isin("", *missing_markers), cell)
 
-    selected = [cleaned(name).alias(name) for name in sources]
-    if keep_place:
-        place = F.struct(
-            F.length("_metadata.file_path").alias("path_length"),
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("record"),
-        )
-        selected.append(place.alias(FILE_PLACE))
-    rows = cells.select(selected)
+    rows = cells.select(*[cleaned(name).alias(name) for name in sources], *([FILE_PLACE] if keep_place else []))
     if columns is None:
         inferred = [name for name in sources if name not in verbatim]
         columns = _infer_types(rows, inferred) if inferred and infer_types else {}
