@@ -14,6 +14,9 @@ from foldspar.llm.frames import drop_ids, one_row_per_id
 from foldspar.llm.jaccard import jaccard_join
 from foldspar.llm.mixing import emit_mix
 from foldspar.sources import storage
+from foldspar.sources.fingerprints import files_fingerprint, fingerprint
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,12 +57,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, saving each result as Parquet for the next.
 
-    Given the output folder of a run that was stopped, it goes on after the last finished stage. The token store is
-    the folder ``store-...`` that has a ``store.json``.
+    Given the output folder of a run that was stopped, it goes on after the last finished stage, unless an input file
+    has changed since: then all stages are built anew. The token store is the folder ``store-...`` that has a
+    ``store.json`` and the same fingerprint in its name as the returned table.
     """
     folder = storage.output_folder(spark, output_dir, "corpus", resume=True)
     docs = plans.read_input(spark, sf_dir)
+    inputs = files_fingerprint(spark, *[storage.join(sf_dir, f"{table}.parquet") for table in INPUT_TABLES])
     for name, stage in STAGES:
-        options = {"output_dir": storage.new_attempt(folder, "store")} if stage is write_tokens else {}
-        docs = storage.materialize(spark, storage.join(folder, name), partial(stage, spark, docs, sf_dir, **options))
+        inputs = fingerprint(inputs, name)
+        options = {"output_dir": storage.new_attempt(folder, f"store-{inputs}")} if stage is write_tokens else {}
+        build = partial(stage, spark, docs, sf_dir, **options)
+        docs = storage.materialize(spark, storage.join(folder, name), build, inputs)
     return docs

@@ -15,8 +15,9 @@ from foldspar.operators.splits import first_random
 from foldspar.session import run_concurrently
 from foldspar.sources import storage
 from foldspar.sources.csv_files import write_report
+from foldspar.sources.fingerprints import fingerprint
 from foldspar.sources.schemas import SPEECH_CLIPS, VOCAB_TOKENS
-from foldspar.sources.tables import read_corpus, read_recordings, read_table
+from foldspar.sources.tables import read_corpus, read_recordings, read_table, table_fingerprint
 
 # The splits of each corpus that go into the merged training corpus.
 MERGED_SPLITS = {"crowd": "train", "books": "train+validation", "prompts": "train"}
@@ -100,14 +101,15 @@ def speech_prepare_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Model inputs and character labels for the train and validation clips.
 
     Each split is saved as the stages ``raw``, ``rejected``, ``prepared`` and ``sample``. Run again on the
-    same folder, the job loads the finished stages and rebuilds the others.
+    same folder, the job loads the finished stages and rebuilds the others, or all if the clips or tokens changed.
     """
     output_dir = storage.output_folder(spark, output_dir, "speech-prepare", resume=True)
     alphabet = read_alphabet(spark, data_dir)
+    inputs = fingerprint(table_fingerprint(spark, data_dir, SPEECH_CLIPS), alphabet, SAMPLE_SIZES, SAMPLE_SEED)
 
     def prepare_split(split: str) -> DataFrame:
         def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-            return storage.materialize(spark, storage.join(output_dir, split, name), build)
+            return storage.materialize(spark, storage.join(output_dir, split, name), build, inputs)
 
         def is_drawn() -> Column:
             return first_random(prepared, lambda _: SAMPLE_SIZES[split], "clip_path", SAMPLE_SEED)

@@ -192,3 +192,7 @@ ACOUSTIC_WEIGHTS = Table(
 )
 
 EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>"}, key="vec_id")
+
+LABELLED_EMBEDDINGS = Table("embeddings", {**EMBEDDINGS.columns, "label": "int"}, key="vec_id", label="label")
+
+ENCODER_WEIGHTS = Table("encoder_weights", {**_typed("int", "matrix_no", "row_no"), "values": "array<float>"}, "row_no")

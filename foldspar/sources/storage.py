@@ -59,6 +59,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file under a hidden name and rename it, so that readers see all of it or nothing."""
     file_system, target = _locate(spark, path)
@@ -128,22 +134,23 @@ def output_folder(spark: SparkSession, chosen: str | None, name: str, resume: bo
     return str(chosen)
 
 
-def load_stage(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The stage that ``materialize`` saved completely in ``folder``, if there is one."""
+def load_stage(spark: SparkSession, folder: str, name: str = "attempt") -> DataFrame | None:
+    """The table that a ``new_attempt`` of that name saved completely in ``folder``, if there is one."""
     for attempt in list_names(spark, folder):
-        if attempt.startswith("attempt-") and exists(spark, join(folder, attempt, "_SUCCESS")):
+        if attempt.rpartition("-")[0] == name and exists(spark, join(folder, attempt, "_SUCCESS")):
             return spark.read.parquet(join(folder, attempt))
     return None
 
 
-def materialize(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Load the stage saved in ``folder``, or build and save it first.
+def materialize(spark: SparkSession, folder: str, build: Callable[[], DataFrame], fingerprint: str) -> DataFrame:
+    """Load the stage that was saved in ``folder`` from the same inputs and settings, or build and save it first.
 
-    Each attempt writes a subfolder of its own and counts only once Spark has marked it complete,
-    so what a crash left half-written is passed over.
+    The ``fingerprint`` of those is part of the saved table's name, so a change builds a new table beside the old
+    one. An attempt counts only once Spark has marked it complete, and what a crash left half-written is passed over.
     """
-    saved = load_stage(spark, folder)
-    return save_table(build(), new_attempt(folder)) if saved is None else saved
+    name = f"attempt-{fingerprint}"
+    saved = load_stage(spark, folder, name)
+    return save_table(build(), new_attempt(folder, name)) if saved is None else saved
 
 
 def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from foldspar.functions.columns import column
 from foldspar.operators.cleaning import require_columns, union_tagged
 from foldspar.sources import storage
 from foldspar.sources.csv_files import number_lines, read_csv
+from foldspar.sources.fingerprints import files_fingerprint
 from foldspar.sources.schemas import SPEECH_CLIPS, SPEECH_FILES, Table
 
 
@@ -96,6 +97,15 @@ def read_table(spark: SparkSession, folder: str, table: Table, split: str | None
     return (number_lines(rows, "row_no") if "row_no" in table.columns else rows).select(*table.columns)
 
 
+def table_fingerprint(spark: SparkSession, folder: str, table: Table) -> str:
+    """The fingerprint of the Parquet or CSV files that ``read_table`` would read."""
+    if storage.exists(spark, path := _parquet_path(folder, table)):
+        return files_fingerprint(spark, path)
+    if delivered := _csv_paths(spark, folder, table, "train", "test", table.name, *table.other_names):
+        return files_fingerprint(spark, *delivered)
+    raise FileNotFoundError(f"missing input: {path}")
+
+
 def read_distinct(spark: SparkSession, folder: str, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a table whose rows may have been sent more than once, keeping one of the identical copies.
 
