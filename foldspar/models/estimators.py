@@ -5,14 +5,18 @@ from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronCl
 from pyspark.ml.feature import IDF, HashingTF, MinMaxScaler, Normalizer, RegexTokenizer
 from pyspark.ml.regression import RandomForestRegressor
 
+# The deepest tree that MLlib can grow.
+MAX_DEPTH = 30
+
 
 def random_forest(
     n_trees: int,
-    depth: int,
+    depth: int = MAX_DEPTH,
     *,
     impurity: str = "gini",
     min_leaf_rows: int = 1,
     min_leaf_share: float = 0.0,
+    bins: int = 255,
     seed: int = 0,
 ) -> Estimator:
     """A classifier for the impurity 'gini' or 'entropy', and a regressor for 'variance'.
@@ -23,6 +27,7 @@ def random_forest(
     return forest(
         numTrees=n_trees,
         maxDepth=depth,
+        maxBins=bins,
         impurity=impurity,
         minInstancesPerNode=min_leaf_rows,
         minWeightFractionPerNode=min_leaf_share,

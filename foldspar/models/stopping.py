@@ -7,12 +7,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.models.boosting import BoostedTrees, Boosting, search_rounds
+from foldspar.models.boosting import Boosting, BoostingRun
+from foldspar.models.ensembles import Ensemble
 from foldspar.operators.aggregates import small_table
 from foldspar.operators.evaluation import roc_auc
 from foldspar.sources.storage import checkpoint
 
-_TREES_PER_PASS = 30
+_TREES_PER_PASS = 32
 
 
 class Stopped(NamedTuple):
@@ -22,34 +23,33 @@ class Stopped(NamedTuple):
     curve: DataFrame
 
 
-def staged_auc(rows: DataFrame, watch: str, model: BoostedTrees) -> list[tuple[float | None, float | None]]:
-    """The AUC on the unwatched and on the watched rows after each tree."""
-    scored = rows.select("features", "label", F.expr(watch).alias("is_watched"), F.lit(0.0).alias("margin_0"))
-    areas, rounds = {}, range(1, model.getNumTrees + 1)
-    for some in batched(zip(rounds, model.trees, model.treeWeights), _TREES_PER_PASS):
-        scored = scored.select("features", "label", "is_watched", scored.columns[-1])
-        for number, tree, weight in some:
-            margin = (F.col(f"margin_{number - 1}") + weight * F.col("prediction")).alias(f"margin_{number}")
-            scored = tree.transform(scored).select("*", margin).drop("prediction")
-        scored = checkpoint(scored)
-        margins = [f"margin_{number}" for number, _, _ in some]
-        stages = scored.unpivot(["label", "is_watched"], margins, "stage", "margin")
-        found = roc_auc(stages, "label", "margin", ["stage", "is_watched"]).collect()
-        areas |= {(row.stage, row.is_watched): row.auc for row in found}
-    return [(areas.get((f"margin_{number}", False)), areas.get((f"margin_{number}", True))) for number in rounds]
+class AucMonitor:
+    """Follows a growing ensemble. Margins are stored between calls, so each tree is applied to the rows once."""
+
+    def __init__(self, rows: DataFrame, watch: str) -> None:
+        self._scored = rows.select("features", "label", F.expr(watch).alias("is_watched"), F.lit(0.0).alias("margin_0"))
+        self.areas: list[tuple[float | None, float | None]] = []
+
+    def staged_losses(self, trees: Ensemble) -> list[float]:
+        """Add the unwatched and the watched rows' AUC after each new tree to ``areas``. The latter is to rise."""
+        for rounds in batched(range(len(self.areas), len(trees)), _TREES_PER_PASS):
+            scored = self._scored.select("features", "label", "is_watched", f"margin_{rounds[0]}")
+            for done in rounds:
+                scored = trees[done : done + 1].add_margin(scored, f"margin_{done}", f"margin_{done + 1}")
+            self._scored, margins = checkpoint(scored), [f"margin_{done + 1}" for done in rounds]
+            stages = self._scored.unpivot(["label", "is_watched"], margins, "stage", "margin")
+            found = roc_auc(stages, "label", "margin", ["stage", "is_watched"]).collect()
+            areas = {(row.stage, row.is_watched): row.auc for row in found}
+            self.areas += [(areas.get((margin, False)), areas.get((margin, True))) for margin in margins]
+        return [-(valid or 0.0) for _, valid in self.areas]
 
 
 def early_stopping(rows: DataFrame, settings: Boosting, watch: str) -> Stopped:
     """Train until ``patience`` rounds have passed since the earliest round with the highest watched AUC."""
     if not settings.patience:
         raise ValueError("stopping by AUC needs a patience")
-    unwatched, areas = rows.where(f"NOT ({watch})"), []
-
-    def staged_losses(model: BoostedTrees) -> list[float]:
-        areas[:] = staged_auc(rows, watch, model)
-        return [-(valid or 0.0) for _, valid in areas]
-
-    best, last = search_rounds(unwatched, settings, True, staged_losses)
-    curve = [(number, fit, valid, number == best) for number, (fit, valid) in enumerate(areas[:last], 1)]
+    run, monitor = BoostingRun(rows.where(f"NOT ({watch})"), settings, is_binary=True), AucMonitor(rows, watch)
+    best = run.grow_until_stalled(monitor.staged_losses)
+    curve = [(number, fit, valid, number == best) for number, (fit, valid) in enumerate(monitor.areas, 1)]
     schema = "round_no int, fit_auc double, valid_auc double, is_best boolean"
-    return Stopped(PipelineModel([settings.grow(unwatched, True, best)]), small_table(rows.sparkSession, curve, schema))
+    return Stopped(PipelineModel([run.model(best)]), small_table(rows.sparkSession, curve, schema))

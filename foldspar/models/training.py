@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType
 from foldspar.functions.columns import ColumnLike, column, quoted
 from foldspar.operators.layout import lay_out
 from foldspar.operators.preprocessing import TabularPreprocessor
+from foldspar.sources.fingerprints import fingerprint, row_checksum
 
 
 def feature_array(names: Sequence[str], fill: float = 0.0) -> Column:
@@ -75,6 +76,21 @@ class TrainingTable:
         """The rows that meet an SQL condition, with one of the features columns as the vector ``features``."""
         return self.rows.where(condition).withColumn("features", as_vector(self.rows, features))
 
+    def fingerprint(self, folds: Sequence["Fold"]) -> str:
+        """A digest of all that these folds' fits learn from. Rows that are only scored have no part in it."""
+        checksums = [
+            row_checksum([self.key, "label", "weight", name, self._rounded(features)], column(name).isNotNull())
+            for name, features in dict.fromkeys((fold.column, fold.features) for fold in folds)
+        ]
+        return fingerprint(self.rows.agg(*checksums).first())
+
+    def _rounded(self, features: str) -> Column:
+        """In single precision, as the last bits of a feature made from sums depend on the order they were added in."""
+        if isinstance(self.rows.schema[features].dataType, ArrayType):
+            return column(features).cast("array<float>")
+        stored = F.unwrap_udt(column(features))
+        return stored.withField("values", stored["values"].cast("array<float>"))
+
 
 class Fold(NamedTuple):
     """One fit of a cross-validation: it learns from the rows whose ``column`` holds another fold's number.

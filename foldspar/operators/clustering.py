@@ -1,5 +1,6 @@
 """k-means segments, geographic areas and the elbow curve. MLlib fits the centres."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,7 +21,9 @@ from foldspar.operators.layout import lay_out
 from foldspar.session import run_concurrently
 from foldspar.sources import storage
 
-MAX_ITERATIONS = 30
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 300
 # Iterations stop once no centre moves further than this, in the units of the points.
 TOLERANCE = 0.01
 
@@ -72,6 +75,13 @@ def _complete_points(df: DataFrame, names: Sequence[str], key: str) -> Iterator[
         vectors.unpersist()
 
 
+def _converge(points: DataFrame, vector: str, k: int, seed: int) -> KMeansModel:
+    model = KMeans(featuresCol=vector, k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
+    if model.summary.numIter == MAX_ITERATIONS:
+        logger.warning("%d centres were still moving after %d iterations", k, MAX_ITERATIONS)
+    return model
+
+
 def _best_centres(
     points: DataFrame, names: Sequence[str], ks: Sequence[int], seed: int, restarts: int
 ) -> dict[int, Centres]:
@@ -83,7 +93,7 @@ def _best_centres(
         k, restart = run
         if k == 1:
             return 0.0, points.select(Summarizer.mean(F.col("features"))).first()[0].toArray()[None]
-        model = KMeans(k=k, seed=seed + restart, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
+        model = _converge(points, "features", k, seed + restart)
         return model.summary.trainingCost, np.unique(model.clusterCenters(), axis=0)
 
     runs = [(k, restart) for k in ks for restart in range(restarts if k > 1 else 1)]
@@ -103,11 +113,8 @@ def fit_vector_kmeans(df: DataFrame, vector: str, k: int, key: str, seed: int =
     rows, n_rows = lay_out(df.select(column(key), column(vector)), key)
     if not n_rows:
         raise ValueError("there are no rows to find centres in")
-
-    def fit(restart: int) -> KMeansModel:
-        return KMeans(featuresCol=vector, k=k, seed=seed + restart, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(rows)
-
-    return min(run_concurrently(df.sparkSession, fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+    runs = run_concurrently(df.sparkSession, lambda own: _converge(rows, vector, k, own), range(seed, seed + restarts))
+    return min(runs, key=lambda model: model.summary.trainingCost)
 
 
 def assign_vectors(df: DataFrame, model: KMeansModel, output: str) -> DataFrame:

@@ -29,9 +29,8 @@ def lay_out(df: DataFrame, key: str, learned: str = "true") -> tuple[DataFrame,
     Learners draw random numbers per partition and in row order. With this layout a fit depends on the learned
     rows and the seed, not on the other rows, on how the input was stored or on the size of the cluster.
     """
-    stored = checkpoint(df)
-    n_learned = stored.where(learned).count()
-    arranged = stored.repartition(partitions_for(n_learned), column(key)).sortWithinPartitions(column(key))
+    n_learned = df.where(learned).count()
+    arranged = df.repartition(partitions_for(n_learned), column(key)).sortWithinPartitions(column(key))
     return checkpoint(arranged), n_learned
 
 

@@ -129,7 +129,7 @@ def _cut(
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"{label} has over {MAX_CLASSES} different values and cannot serve as a class")
     spans = [_Span(number, *row["extent"]) for number, row in enumerate(classes)]
-    memberships = [row_class.eqNullSafe(row["class"]) for row in classes]
+    memberships = [row_class.eqNullSafe(row["class"]) if label else F.lit(True) for row in classes]
     stratum = first_match((is_member, number) for number, is_member in enumerate(memberships))
 
     filled_parts, searches = [], []

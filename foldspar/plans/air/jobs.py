@@ -1,7 +1,6 @@
 """Fine-dust regression three ways: one model with a holdout, saved fold models, and a blend of reruns."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +11,13 @@ from foldspar.functions.scores import blend
 from foldspar.models.boosting import Boosting
 from foldspar.models.folds import FoldModels, Learner, fit_fold, fit_folds, oof_predict
 from foldspar.models.training import Fold, TrainingTable, feature_array, folds_of
+from foldspar.models.voting import predict
 from foldspar.operators.aggregates import stack_numbers
 from foldspar.operators.cleaning import add_columns, align_columns, column_roles
 from foldspar.operators.selection import drop_sparse_columns
 from foldspar.operators.splits import holdout_split, kfold
 from foldspar.plans.air.features import COORDINATES, STRICT_MISSING_PCT, kept_measurements, place_and_time_features
-from foldspar.plans.outputs import MODELS, deliver_test_rows, save_predictions, saved_or_trained
-from foldspar.session import run_concurrently
+from foldspar.plans.outputs import MODELS, deliver_test_rows, resumable_folders, save_predictions, saved_or_trained
 from foldspar.sources import storage
 from foldspar.sources.csv_files import write_csv, write_report
 from foldspar.sources.schemas import AIR_READINGS
@@ -29,6 +28,8 @@ N_FOLDS = 10
 RUN_FOLDS = ("fold_0", "fold_1", "fold_2")
 HOLDOUT_SHARES = {"holdout": 0.3}
 HEADERS = {"id": "id", "prediction": "pm2_5"}
+# The subfolder of ``models`` that holds the ten fold models.
+FOLD_LEARNER = "boosted"
 
 HOLDOUT_BOOSTING = Boosting(rate=0.1, depth=5, max_rounds=100, min_leaf_rows=20)
 FOLD_BOOSTING = Boosting(
@@ -80,8 +81,8 @@ def air_holdout_job(
     roles = roles.withColumn("fold", F.when(F.col("role") == "fit", 0))
     table = TrainingTable.build(roles, "id", features, "pm2_5", keep=["split", "role", "fold"])
 
-    fitted = fit_folds(table, {"prediction": learner}, [Fold("fold", None)])
-    predictions = save_predictions(oof_predict(table.rows, fitted).drop("fold"), output_dir)
+    model = fit_fold(table, learner, Fold("fold", None))
+    predictions = save_predictions(predict(table.rows, model, "prediction").drop("fold"), output_dir)
 
     holdout = predictions.where("role = 'holdout'")
     write_report(holdout.agg(rmse("label", "prediction").alias("rmse")), output_dir, "holdout_rmse")
@@ -90,20 +91,8 @@ def air_holdout_job(
 
 
 def _train_missing_folds(table: TrainingTable, model_dir: str, boosting: Boosting) -> FoldModels:
-    """Each fold is saved as soon as it is trained, so a stop loses only the folds that were under way."""
     spark = table.rows.sparkSession
-    run, run_path = asdict(boosting) | {"features": table.feature_names}, storage.join(model_dir, "settings.json")
-    if not storage.exists(spark, run_path):
-        storage.write_json(spark, run_path, run)
-    if storage.read_json(spark, run_path) != run:
-        raise ValueError(f"{model_dir} holds models with other settings or features")
-
-    def train_and_save(fold: Fold) -> None:
-        FoldModels({fold: fit_fold(table, boosting, fold)}, table.feature_names, table.n_classes).save(spark, model_dir)
-
-    saved = FoldModels.load(spark, model_dir).models
-    run_concurrently(spark, train_and_save, [fold for fold in folds_of(table.rows, "fold") if fold not in saved])
-    models = FoldModels.load(spark, model_dir)
+    models = fit_folds(table, {FOLD_LEARNER: boosting}, folds_of(table.rows, "fold"), model_dir)[FOLD_LEARNER]
     write_csv(models.feature_importance(spark), storage.new_attempt(model_dir, "importances"))
     return models
 
@@ -135,9 +124,7 @@ def score_air_readings(
     output_dir = storage.output_folder(spark, output_dir, "air-scores")
     readings = add_columns(read_new_rows(spark, data_dir, AIR_READINGS), place_and_time_features())
     train = partial(train_air_fold_models, spark, data_dir, boosting=boosting)
-    fitted = FoldModels.load(spark, saved_or_trained(model_path, output_dir, train))
-    if not fitted.models:
-        raise FileNotFoundError(f"{model_path} holds no completely saved fold model")
+    fitted = FoldModels.load(spark, storage.join(saved_or_trained(model_path, output_dir, train), FOLD_LEARNER))
     aligned = align_columns(readings, ["id", "split", *fitted.feature_names])
     rows = aligned.select("id", "split", feature_array(fitted.feature_names))
     mean = blend([F.get("fold_predictions", place) for place in range(len(fitted.models))])
@@ -151,9 +138,9 @@ def air_fold_models_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: Boosting = FOLD_BOOSTING
 ) -> DataFrame:
     """Train and save the fold models, then score every reading from the saved copies."""
-    output_dir = storage.output_folder(spark, output_dir, "air-folds")
+    output_dir, model_dir = resumable_folders(spark, output_dir, "air-folds")
     table = _training_table(spark, data_dir, ["fold"])
-    models = _train_missing_folds(table, storage.join(output_dir, MODELS), boosting)
+    models = _train_missing_folds(table, model_dir, boosting)
     predictions = save_predictions(models.oof_predict(table.rows, "prediction"), output_dir)
     deliver_test_rows(predictions, output_dir, HEADERS)
     return predictions.select("id", "fold", "prediction")
@@ -163,9 +150,9 @@ def air_blend_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learners: Mapping[str, Learner] = BLEND_BOOSTING
 ) -> DataFrame:
     """Predict fine dust as the mean of a deep and a shallow boosted model, over three runs of ten folds."""
-    output_dir = storage.output_folder(spark, output_dir, "air-blend")
+    output_dir, model_dir = resumable_folders(spark, output_dir, "air-blend")
     table = _training_table(spark, data_dir, RUN_FOLDS)
-    scored = oof_predict(table.rows, fit_folds(table, learners, folds_of(table.rows, *RUN_FOLDS)))
+    scored = oof_predict(table.rows, fit_folds(table, learners, folds_of(table.rows, *RUN_FOLDS), model_dir))
     predictions = save_predictions(scored.withColumn("prediction", blend(list(learners))), output_dir)
 
     errors = (

@@ -1,8 +1,9 @@
 """The layout of a job's output folder: ``predictions``, ``submission.csv``, ``models`` and ``reports``."""
 
 from collections.abc import Callable, Mapping
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from foldspar.sources import storage
 from foldspar.sources.csv_files import write_predictions
@@ -12,6 +13,18 @@ SUBMISSION = "submission.csv"
 MODELS = "models"
 
 
+def resumable_folders(spark: SparkSession, output_dir: str | None, name: str) -> tuple[str, str]:
+    """Where a job that can resume writes its results, and where it keeps its ``models`` from run to run.
+
+    Nothing is overwritten, so once a run has begun to write results, later runs put theirs in ``rerun-1`` and so on.
+    """
+    root = storage.output_folder(spark, output_dir, name, resume=True)
+    written = set(storage.list_names(spark, root)) - {MODELS}
+    rerun = next(f"rerun-{number}" for number in count(1) if f"rerun-{number}" not in written)
+    results = storage.output_folder(spark, storage.join(root, rerun), name) if written else root
+    return results, storage.join(root, MODELS)
+
+
 def saved_or_trained(model_path: str | None, output_dir: str, train: Callable[[str], object]) -> str:
     """The ``models`` folder to score with: the given one, or that of a training run into ``training``."""
     if model_path:

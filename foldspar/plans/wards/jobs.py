@@ -12,7 +12,7 @@ from foldspar.models.stacking import stack_ridge_cv
 from foldspar.models.training import TrainingTable, folds_of
 from foldspar.operators.cleaning import add_columns, column_roles
 from foldspar.operators.splits import kfold
-from foldspar.plans.outputs import deliver_test_rows, save_predictions
+from foldspar.plans.outputs import deliver_test_rows, resumable_folders, save_predictions
 from foldspar.plans.wards.features import GRID_DEGREES, add_share_features, geo_features
 from foldspar.session import run_concurrently
 from foldspar.sources import storage
@@ -73,7 +73,7 @@ def ward_regression_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = WARD_BOOSTING
 ) -> DataFrame:
     """Predict each ward's percentage from its location and household shares, by boosting on 31 folds."""
-    output_dir = storage.output_folder(spark, output_dir, "ward-regression")
+    output_dir, model_dir = resumable_folders(spark, output_dir, "ward-regression")
     wards = _in_folds(spark, data_dir, N_FOLDS)
     location = grid_cell(Point.of("lat", "lon"), GRID_DEGREES) | geo_features(wards)
     featured = add_columns(add_share_features(wards), location)
@@ -81,7 +81,7 @@ def ward_regression_job(
     features = column_roles(featured, exclude=[*carried, "target"]).numeric
     table = TrainingTable.build(featured, "ward", features, "target", keep=carried)
 
-    fitted = fit_folds(table, {"prediction": learner}, folds_of(table.rows, "fold"))
+    fitted = fit_folds(table, {"prediction": learner}, folds_of(table.rows, "fold"), model_dir)
     predictions = save_predictions(oof_predict(table.rows, fitted), output_dir)
 
     fold_scores = cross_validate(predictions, "label", ["prediction"], {"rmse": rmse})
