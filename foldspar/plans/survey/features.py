@@ -31,8 +31,10 @@ from foldspar.operators.univariate import (
     describe_component,
     fit_bin_centres,
     fit_mixture,
+    fit_mixtures,
     gmm_expand,
     kmeans_bins,
+    pick_mixture,
 )
 from foldspar.session import run_concurrently
 from foldspar.sources.schemas import SURVEY_RESPONSES
@@ -183,13 +185,11 @@ def _mixture_input(name: str) -> Column:
 
 
 def _fit_mixtures(graded: DataFrame) -> dict[str, Mixture]:
-    def fit(name: str) -> Mixture:
-        return fit_mixture(graded, _mixture_input(name), COMPONENT_LIMITS[name])
+    fitted = fit_mixtures(graded, [*map(_mixture_input, COMPONENT_LIMITS)], [*COMPONENT_LIMITS.values()])
+    return dict(zip(COMPONENT_LIMITS, fitted))
 
-    return dict(zip(COMPONENT_LIMITS, run_concurrently(graded.sparkSession, fit, COMPONENT_LIMITS)))
 
-
-def _in_components(values: DataFrame, mixture: Mixture) -> DataFrame:
+def _in_components(values: DataFrame, mixture: Mixture | Column) -> DataFrame:
     described = [value.alias(name) for name, value in describe_component("component", mixture).items()]
     return values.withColumns(gmm_expand("x", mixture)).select(*values.columns, "component", *described, "expanded")
 
@@ -314,11 +314,14 @@ def survey_mixture_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen answers and grade counts, each spread over a Gaussian mixture of its own size."""
     graded = _add_tenure_factor(add_grade_features(_coded(read_table(spark, data_dir, SURVEY_RESPONSES))))
     graded = checkpoint(graded.select("person_id", *[CATEGORY_NUMBERS.get(name, name) for name in COMPONENT_LIMITS]))
-    blocks = {}
-    for name, mixture in _fit_mixtures(graded).items():
-        values = {"x": _mixture_input(name), "n_components": F.lit(len(mixture.means))}
-        blocks[name] = _in_components(keyed_columns(graded, "person_id", values), mixture)
-    return union_tagged(blocks, "feature").select("person_id", "feature", *blocks["tenure"].columns[1:])
+    mixtures = _fit_mixtures(graded)
+    cells = [
+        F.struct(F.lit(name).alias("feature"), _mixture_input(name).alias("x"), F.lit(number).alias("column_no"))
+        for number, name in enumerate(mixtures)
+    ]
+    own = pick_mixture(list(mixtures.values()), "column_no")
+    stacked = graded.select("person_id", F.inline(F.array(*cells))).withColumn("n_components", F.size(own))
+    return _in_components(stacked, own).drop("column_no")
 
 
 def survey_kmeans_bins(spark: SparkSession, data_dir: str) -> DataFrame:

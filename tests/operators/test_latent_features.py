@@ -53,6 +53,20 @@ def test_thirty_components_take_the_same_steps_at_every_size(two_humps, monkeypa
     np.testing.assert_allclose(astuple(univariate.fit_mixture(two_humps, "x", 30)), astuple(fetched), rtol=1e-9)
 
 
+def test_columns_share_each_pass_and_converge_on_their_own(two_humps, monkeypatch):
+    monkeypatch.setattr(univariate, "MAX_ITERATIONS", 8)
+    table = two_humps.selectExpr("double(NULL) AS blank", "int(x > 25) AS flag", "x")
+    ks = {"blank": 3, "flag": 9, "x": 6}
+    alone = [univariate.fit_mixture(table, name, k) for name, k in ks.items()]
+
+    passes, sums = [], univariate.Tally.sums
+    monkeypatch.setattr(univariate, "MAX_FETCHED_VALUES", 0)
+    monkeypatch.setattr(univariate.Tally, "sums", lambda tally, own: passes.append(sorted(own)) or sums(tally, own))
+    for together, expected in zip(univariate.fit_mixtures(table, list(ks), list(ks.values())), alone, strict=True):
+        np.testing.assert_allclose(astuple(together), astuple(expected), rtol=1e-9)
+    assert passes == [[1, 2]] * passes.index([2]) + [[2]] * (8 - passes.index([2]))
+
+
 def test_fewer_values_than_components_or_bins(spark):
     table = spark.createDataFrame([(0.0,), (7.0,), (7.0,)], ["x"])
     expanded = table.withColumns(univariate.gmm_expand("x", univariate.fit_mixture(table, "x", 30)))
