@@ -29,7 +29,7 @@ RUN_FOLDS = ("fold_0", "fold_1", "fold_2")
 HOLDOUT_SHARES = {"holdout": 0.3}
 HEADERS = {"id": "id", "prediction": "pm2_5"}
 # The subfolder of ``models`` that holds the ten fold models.
-FOLD_LEARNER = "boosted"
+FOLD_LEARNER = "folds"
 
 HOLDOUT_BOOSTING = Boosting(rate=0.1, depth=5, max_rounds=100, min_leaf_rows=20)
 FOLD_BOOSTING = Boosting(
@@ -90,15 +90,15 @@ def air_holdout_job(
     return predictions.select("id", "role", "prediction")
 
 
-def _train_missing_folds(table: TrainingTable, model_dir: str, boosting: Boosting) -> FoldModels:
+def _train_missing_folds(table: TrainingTable, model_dir: str, learner: Learner) -> FoldModels:
     spark = table.rows.sparkSession
-    models = fit_folds(table, {FOLD_LEARNER: boosting}, folds_of(table.rows, "fold"), model_dir)[FOLD_LEARNER]
+    models = fit_folds(table, {FOLD_LEARNER: learner}, folds_of(table.rows, "fold"), model_dir)[FOLD_LEARNER]
     write_csv(models.feature_importance(spark), storage.new_attempt(model_dir, "importances"))
     return models
 
 
 def train_air_fold_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: Boosting = FOLD_BOOSTING
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = FOLD_BOOSTING
 ) -> DataFrame:
     """Save ten fold models under ``models`` and return their feature importances.
 
@@ -106,24 +106,24 @@ def train_air_fold_models(
     """
     model_dir = storage.join(storage.output_folder(spark, output_dir, "air-folds", resume=True), MODELS)
     table = _training_table(spark, data_dir, ["fold"])
-    return _train_missing_folds(table, model_dir, boosting).feature_importance(spark)
+    return _train_missing_folds(table, model_dir, learner).feature_importance(spark)
 
 
 def score_air_readings(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    boosting: Boosting = FOLD_BOOSTING,
+    learner: Learner = FOLD_BOOSTING,
     *,
     model_path: str | None = None,
 ) -> DataFrame:
     """Predict all given readings from the completely saved fold models, without reading a label.
 
-    Without ``model_path`` the models are trained first, with ``boosting``.
+    Without ``model_path`` the models are trained first, with ``learner``.
     """
     output_dir = storage.output_folder(spark, output_dir, "air-scores")
     readings = add_columns(read_new_rows(spark, data_dir, AIR_READINGS), place_and_time_features())
-    train = partial(train_air_fold_models, spark, data_dir, boosting=boosting)
+    train = partial(train_air_fold_models, spark, data_dir, learner=learner)
     fitted = FoldModels.load(spark, storage.join(saved_or_trained(model_path, output_dir, train), FOLD_LEARNER))
     aligned = align_columns(readings, ["id", "split", *fitted.feature_names])
     rows = aligned.select("id", "split", feature_array(fitted.feature_names))
@@ -135,12 +135,12 @@ def score_air_readings(
 
 
 def air_fold_models_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: Boosting = FOLD_BOOSTING
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = FOLD_BOOSTING
 ) -> DataFrame:
     """Train and save the fold models, then score every reading from the saved copies."""
     output_dir, model_dir = resumable_folders(spark, output_dir, "air-folds")
     table = _training_table(spark, data_dir, ["fold"])
-    models = _train_missing_folds(table, model_dir, boosting)
+    models = _train_missing_folds(table, model_dir, learner)
     predictions = save_predictions(models.oof_predict(table.rows, "prediction"), output_dir)
     deliver_test_rows(predictions, output_dir, HEADERS)
     return predictions.select("id", "fold", "prediction")
