@@ -28,6 +28,7 @@ EMBEDDING_SIZE, N_FILTERS, N_HIDDEN = 8, 32, 32
 _PADDING = b"\xff"
 # So many chunks are convolved at a time, which keeps the work in the processor's cache for a text of any length.
 _CHUNKS_AT_ONCE = 16
+_CHUNKS_PER_GRADIENT = 256
 
 
 def cut_into_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +54,8 @@ class ByteCnn(NamedTuple):
     def score(self, docs: DataFrame, id_column: str = "doc_id", text: ColumnLike = "text") -> DataFrame:
         """One row per input row: the id, ``score`` (the probability of label 1) and ``n_chunks``.
 
-        A null text is empty, and is scored as one chunk of padding. Ids are only passed on.
+        A null text is empty, and is scored as one chunk of padding. Ids are only passed on, other columns are
+        ignored, and an empty table gives no rows. A very long text is read whole, in under ten times its size.
         """
 
         def score_slices(batches: Batches) -> Iterator[dict]:
@@ -96,20 +98,20 @@ class ByteCnn(NamedTuple):
 
     def gradient(self, chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Self:
         """The gradient of the mean log loss. A filter learns only from the bytes where it peaked."""
-        peaks = np.concatenate([responses.argmax(axis=2) for responses in self._responses(chunks)])
-        peak_bytes = sliding_window_view(chunks, FILTER_BYTES, axis=1)[np.arange(len(chunks))[:, None], peaks]
-        peak_inputs = self.embedding.take(peak_bytes, axis=0).reshape(len(chunks), N_FILTERS, -1)
-        maxima = np.einsum("cfi,fi->cf", peak_inputs, self.filters)
+        peaks = np.empty((len(chunks), N_FILTERS), np.uint8)
+        maxima, done = np.empty(peaks.shape, self.filters.dtype), 0
+        for responses in self._responses(chunks):
+            own, done = slice(done, done + len(responses)), done + len(responses)
+            peaks[own] = responses.argmax(axis=2)
+            maxima[own] = np.take_along_axis(responses, peaks[own, :, None], axis=2)[:, :, 0]
         activations, probabilities = self._head(maxima, bounds)
 
         n_chunks = np.diff(bounds)
         at_logits = np.repeat((probabilities - labels) / (len(labels) * n_chunks), n_chunks).astype(maxima.dtype)
         at_hidden = np.outer(at_logits, self.output) * (activations > 0)
         at_maxima = at_hidden @ self.hidden.T
-        at_inputs = (at_maxima[:, :, None] * self.filters).reshape(-1, EMBEDDING_SIZE)
         return type(self)(
-            np.stack([np.bincount(peak_bytes.ravel(), values, 256) for values in at_inputs.T], axis=1),
-            np.einsum("cf,cfi->fi", at_maxima, peak_inputs),
+            *self._peak_gradients(chunks, peaks, at_maxima),
             at_maxima.sum(axis=0),
             (maxima + self.filter_bias).T @ at_hidden,
             at_hidden.sum(axis=0),
@@ -117,6 +119,18 @@ class ByteCnn(NamedTuple):
             at_logits.sum(keepdims=True),
         )
 
+    def _peak_gradients(self, chunks: np.ndarray, peaks: np.ndarray, at_maxima: np.ndarray) -> list[np.ndarray]:
+        """The gradients of the embedding and of the filters, summed over bounded runs of chunks."""
+        at_embedding, at_filters = np.zeros(self.embedding.shape), np.zeros(self.filters.shape)
+        for first in range(0, len(chunks), _CHUNKS_PER_GRADIENT):
+            own = np.arange(first, min(first + _CHUNKS_PER_GRADIENT, len(chunks)))
+            peak_bytes = sliding_window_view(chunks, FILTER_BYTES, axis=1)[own[:, None], peaks[own]]
+            peak_inputs = self.embedding.take(peak_bytes, axis=0).reshape(len(own), N_FILTERS, -1)
+            at_inputs = (at_maxima[own, :, None] * self.filters).reshape(-1, EMBEDDING_SIZE)
+            at_embedding += np.stack([np.bincount(peak_bytes.ravel(), values, 256) for values in at_inputs.T], axis=1)
+            at_filters += np.einsum("cf,cfi->fi", at_maxima[own], peak_inputs)
+        return [at_embedding, at_filters]
+
     def _responses(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
         """For a few chunks at a time, an array by chunk, filter and position."""
         for first in range(0, len(chunks), _CHUNKS_AT_ONCE):

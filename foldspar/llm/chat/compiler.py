@@ -39,7 +39,21 @@ def as_text(value: Any) -> str:
     return "" if value is None else str(value)
 
 
+class _Stretch(list):
+    """Consecutive messages that know their place in the whole conversation, and some ``others`` by their number."""
+
+    def __init__(self, messages: Sequence[dict], first: int, total: int, others: Mapping[int, dict]) -> None:
+        super().__init__(messages)
+        self.first, self.total, self.others = first, total, others
+
+    def of_whole(self, place: int) -> dict | None:
+        number = place + self.total if place < 0 else place
+        return self[number - self.first] if 0 <= number - self.first < len(self) else self.others.get(number)
+
+
 def _item(container: Any, key: Any) -> Any:
+    if isinstance(container, _Stretch) and isinstance(key, int):
+        return container.of_whole(key)
     if isinstance(container, dict):
         return container.get(key)
     is_place = isinstance(container, list | str) and isinstance(key, int) and -len(container) <= key < len(container)
@@ -65,7 +79,7 @@ OPERATIONS: Operations = {
     "slice": lambda items, first, end: (items if isinstance(items, list) else as_text(items))[first:end],
     "|default": lambda value, fallback="": fallback if value is None else value,
     "|join": lambda items, separator="": as_text(separator).join(map(as_text, items)),
-    "|length": len,
+    "|length": lambda items: items.total if isinstance(items, _Stretch) else len(items),
     "|lower": lambda value: as_text(value).lower(),
     "|replace": lambda value, old, new: as_text(value).replace(old, new),
     "|title": lambda value: as_text(value).title(),
@@ -148,14 +162,6 @@ class _Output:
     length: int = 0
 
 
-class _Stretch(list):
-    """Consecutive messages that know their place in the whole conversation."""
-
-    def __init__(self, messages: Sequence[dict], first: int, total: int) -> None:
-        super().__init__(messages)
-        self.first, self.total = first, total
-
-
 type _Value = Callable[[Variables], Any]
 type _Step = Callable[[Variables, _Output], None]
 
@@ -232,6 +238,16 @@ def _marking(body: _Step) -> _Step:
     return run
 
 
+def _glances(tree: Body) -> Iterator[int | None]:
+    """The uses of ``messages`` that any part can serve: the place of one fixed message, or None for the length."""
+    for node in _walk(tree):
+        match node:
+            case Apply("item", (Name(_MESSAGES.name), Constant(int(place)))):
+                yield place
+            case Apply("|length", (Name(_MESSAGES.name),)):
+                yield None
+
+
 class Template:
     """A compiled template. It reads ``messages``, each with ``role`` and ``content``, and the given constants.
 
@@ -251,21 +267,26 @@ class Template:
 
         loops = [at for at, node in enumerate(self.tree) if isinstance(node, Loop) and node.items == _MESSAGES]
         mentions = [node for node in _walk(self.tree) if getattr(node, "name", None) == _MESSAGES.name]
-        self.is_divisible = len(loops) == len(mentions) == 1
+        glances = list(_glances(self.tree))
+        self.fixed_places = sorted({place for place in glances if place is not None})
+        self.is_divisible = len(loops) == len(mentions) - len(glances) == 1
         first, end = (loops[0], loops[0] + 1) if self.is_divisible else (0, len(self.tree))
         sections = self.tree[:first], self.tree[first:end], self.tree[end:]
         self._opening, self._middle, self._closing = (_body_closure(section, operations) for section in sections)
 
-    def render(self, messages: Sequence[dict], first: int = 0, total: int | None = None) -> Rendered:
+    def render(
+        self, messages: Sequence[dict], first: int = 0, total: int | None = None, others: dict[int, dict] | None = None
+    ) -> Rendered:
         """Render a conversation, or the part of one of ``total`` messages that begins with number ``first``.
 
         Parts, put together, equal the whole. They need a template that ``is_divisible``: one that reads
-        ``messages`` only in a single outermost loop.
+        ``messages`` in a single outermost loop, and elsewhere only their length or those at its ``fixed_places``.
+        ``others`` gives the latter by their number from 0.
         """
         total = len(messages) if total is None else total
         if total != len(messages) and not self.is_divisible:
             raise TemplateError(f"this template needs all {total} messages of a conversation at once")
-        variables, output = {**self._constants, "messages": _Stretch(messages, first, total)}, _Output()
+        variables, output = {**self._constants, "messages": _Stretch(messages, first, total, others or {})}, _Output()
         try:
             self._opening(variables, output if first == 0 else _Output())
             self._middle(variables, output)

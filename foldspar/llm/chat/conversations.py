@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.functions.columns import ColumnLike, column
@@ -13,26 +13,52 @@ from foldspar.llm.batches import map_rows
 from foldspar.llm.chat.formats import INSTRUCTION, ChatFormat
 from foldspar.llm.frames import type_of, whole_text
 from foldspar.operators.joins import join_lookup, measure
-from foldspar.operators.ordering import sort_with_index
+from foldspar.operators.ordering import running_totals
 from foldspar.sources.storage import checkpoint
 
 PART_TURNS = 1024
+PART_BYTES = 32 << 20
 
+_TURN_OVERHEAD_BYTES = 64
 
-def _render(turns: DataFrame, chat_format: ChatFormat, part_turns: int) -> DataFrame:
-    def render(parts: Iterator[dict]) -> Iterator[dict]:
+
+def _message(turn: dict) -> dict:
+    return {"role": turn["role"], "content": turn["content"]}
+
+
+def _render(parts: DataFrame, chat_format: ChatFormat) -> DataFrame:
+    """Rows with only ``id`` and ``turns`` are whole conversations."""
+
+    def render(rows: Iterator[dict]) -> Iterator[dict]:
         template = chat_format.compile()
-        for part in parts:
-            messages = [{"role": turn["role"], "content": turn["content"]} for turn in part["turns"]]
-            rendered = template.render(messages, part["part"] * part_turns, part["n_turns"])
-            yield {"id": part["id"], "part": part["part"], **rendered._asdict()}
+        for row in rows:
+            others = {turn["place"]: _message(turn) for turn in row.get("others") or ()}
+            rendered = template.render([*map(_message, row["turns"])], row.get("first", 0), row.get("total"), others)
+            yield {"id": row["id"], "part": row.get("part", 0), **rendered._asdict(), "is_divided": "part" in row}
 
-    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "role", "content")
-    parts = turns.groupBy("id", "part", "n_turns").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    ddl = f"id {type_of(turns, 'id')}, part long, text string, loss_spans array<struct<start: long, end: long>>"
+    spans = "array<struct<start: long, end: long>>"
+    ddl = f"id {type_of(parts, 'id')}, part long, text string, loss_spans {spans}, is_divided boolean"
     return map_rows(parts, render, ddl)
 
 
+def _turns_in_order() -> Column:
+    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "role", "content")
+    return F.sort_array(F.collect_list(turn)).alias("turns")
+
+
+def _divide(turns: DataFrame, fixed_places: list[int], part_turns: int, part_bytes: int) -> DataFrame:
+    """Parts with their ``turns``, the number of the ``first``, the ``total``, and the ``others`` at fixed places."""
+    summed = running_totals(turns.withColumn("one", F.lit(1)), ["one", "n_bytes"], ["turn", "role", "content"], ["id"])
+    part = F.expr(f"place DIV {part_turns} + (running_n_bytes - n_bytes) DIV {part_bytes}")
+    placed = summed.withColumn("place", F.col("running_one") - 1).withColumn("part", part)
+    parts = placed.groupBy("id", "part", "total").agg(_turns_in_order(), F.min("place").alias("first"))
+    if not fixed_places:
+        return parts
+    fixed = placed.where(F.col("place").isin(fixed_places) | F.expr("place - total").isin(fixed_places))
+    others = fixed.groupBy("id").agg(F.collect_list(F.struct("place", "role", "content")).alias("others"))
+    return join_lookup(parts, others, ["id"])
+
+
 def format_conversations(
     turns: DataFrame,
     chat_format: ChatFormat = INSTRUCTION,
@@ -41,33 +67,36 @@ def format_conversations(
     role: ColumnLike = "role",
     text: ColumnLike = "text",
     part_turns: int = PART_TURNS,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Render each conversation: the id, ``part``, ``text``, ``loss_spans`` in code points, and ``is_divided``.
 
-    A conversation is one row, unless it has more than ``part_turns`` turns. Then it is sorted across the cluster
-    and rendered in numbered parts, whose texts in order are the whole. That needs a divisible template (see
-    ``Template.render``); with any other it is an error, which a higher ``part_turns`` avoids.
+    A conversation is one row, unless it has more than ``part_turns`` turns or ``part_bytes`` bytes. Then it is
+    sorted across the cluster and rendered in parts with rising numbers, whose texts in order are the whole. A single
+    turn is never cut, however long. A template that is not divisible (see ``Template.render``) gets any number of
+    turns at once; beyond ``part_bytes`` it raises an error, which a higher limit avoids.
 
     Turns are ordered by number with null last, then by role and text, and repeated rows are all rendered. A null
     role or text is empty, and rows with a null id are one conversation. Other columns are ignored, and an empty
     table gives no rows.
     """
-    chat_format.compile()
+    template = chat_format.compile()
     rows = turns.select(
         column(id_column).alias("id"),
         column(turn).alias("turn"),
         F.make_valid_utf8(whole_text(role)).alias("role"),
         F.make_valid_utf8(whole_text(text)).alias("content"),
     )
-    long_ones = checkpoint(rows.groupBy("id").agg(F.count("*").alias("n_turns")).where(F.col("n_turns") > part_turns))
+    rows = rows.withColumn("n_bytes", F.octet_length("role") + F.octet_length("content") + _TURN_OVERHEAD_BYTES)
+    sizes = rows.groupBy("id").agg(F.count("*").alias("total"), F.sum("n_bytes").alias("n_bytes"))
+    is_long = (F.col("n_bytes") > part_bytes) | (F.col("total") > part_turns) & F.lit(template.is_divisible)
+    long_ones = checkpoint(sizes.where(is_long).drop("n_bytes"))
     table_bytes = measure(long_ones)
     rows = join_lookup(rows, long_ones, ["id"], table_bytes)
-    whole = rows.where("n_turns IS NULL").withColumn("part", F.lit(0))
-    formatted = _render(whole, chat_format, part_turns).withColumn("is_divided", F.lit(False))
+    formatted = _render(rows.where("total IS NULL").groupBy("id").agg(_turns_in_order()), chat_format)
     if table_bytes:
-        placed = sort_with_index(rows.where("n_turns IS NOT NULL"), ["turn", "role", "content"], ["id"], "place")
-        divided = placed.withColumn("part", F.floor(F.col("place") / part_turns))
-        formatted = formatted.union(_render(divided, chat_format, part_turns).withColumn("is_divided", F.lit(True)))
+        parts = _divide(rows.where("total IS NOT NULL"), template.fixed_places, part_turns, part_bytes)
+        formatted = formatted.union(_render(parts, chat_format))
     return formatted.withColumnRenamed("id", id_column)
 
 

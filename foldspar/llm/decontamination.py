@@ -35,7 +35,11 @@ _END_OF_SHARD, _END_OF_DOCUMENT, _FIRST_WORD = 0, 1, 2
 def index_corpus(
     docs: DataFrame, id_column: str = "doc_id", text: ColumnLike = "text", shard_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """One row per shard of whole documents with about ``shard_bytes`` of text: its documents, words and FM-index."""
+    """One row per shard of whole documents with about ``shard_bytes`` of text: its documents, words and FM-index.
+
+    Other columns are ignored, and an empty table has no shards. A very long text is never cut: it makes its shard
+    larger, and the task's memory grows in proportion.
+    """
 
     def build(batches: Batches) -> Iterator[dict]:
         for batch in text_slices(batches, shard_bytes):

@@ -76,6 +76,8 @@ def plan_mix(
 
     Null is a source and an id like any other, and a null size is 0. Rows with the same id and source are one
     document of their summed size. A source of size 0 or weight 0 is left out, and an empty table gives no rows.
+    Documents of equal size line up by a hash of their id. Other columns are ignored, and of a text, however long,
+    only the size is shuffled.
     """
     sized = docs.select(column(id_column).alias("id"), column(source).alias("source"), or_else(size, 0).alias("size"))
     sized = checkpoint(sized.groupBy("id", "source").agg(F.sum("size").alias("size")))

@@ -91,7 +91,8 @@ class PpmModel(NamedTuple):
         """One row per input row: the id, ``n_bytes``, ``log10_probability``, ``code_bits`` and ``bits_per_byte``.
 
         The end of a text is coded like one more byte, and counts as one in ``bits_per_byte``. A null text is
-        empty. Ids are only passed on, so they may be null or repeated.
+        empty. Ids are only passed on, so they may be null or repeated. Other columns are ignored, and an empty table
+        gives no rows. A very long text is coded whole, with time and memory in proportion to it.
         """
         leaves = self.nodes.where(F.col("length") == self.order + 1)
         sums = sum_over_keys(

@@ -38,9 +38,9 @@ class _Visits:
         running = np.cumulative_sum(amounts[self.in_order], dtype=np.int64, include_initial=True)
         return self._by_position(running[:-1] - running[self._firsts])
 
-    def count_before(self, nodes: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """How often each of the nodes was visited before the position beside it."""
-        return np.searchsorted(self._visits, nodes * len(self._visits) + positions) - nodes
+    def last_before(self, nodes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Where each of the nodes was last visited before the position beside it."""
+        return self.in_order[np.searchsorted(self._visits, nodes * len(self._visits) + positions) - 1]
 
     def _by_position(self, ordered: np.ndarray) -> np.ndarray:
         values = np.empty_like(ordered)
@@ -54,21 +54,22 @@ class _Level(NamedTuple):
     contexts: _Visits
     followers: _Visits
     weights: np.ndarray
+    weights_after: np.ndarray
     n_distinct: np.ndarray
     totals: np.ndarray
 
 
-def _level(context_keys: np.ndarray, symbols: np.ndarray, weigh: Weighting) -> _Level:
+def _level(context_keys: np.ndarray, symbols: np.ndarray, repeats: np.ndarray, weigh: Weighting) -> _Level:
     contexts = _Visits(context_keys)
     followers = _Visits(contexts.nodes * N_SYMBOLS + symbols)
-    counts = followers.sum_before(np.ones(len(symbols), bool))
-    weights = np.where(counts > 0, weigh(counts), 0)
+    counts = followers.sum_before(repeats)
+    weights, weights_after = np.where(counts > 0, weigh(counts), 0), weigh(counts + repeats)
     n_distinct = contexts.sum_before(counts == 0)
-    totals = contexts.sum_before(weigh(counts + 1) - weights) + n_distinct
-    return _Level(contexts, followers, weights, n_distinct, totals)
+    totals = contexts.sum_before(weights_after - weights) + n_distinct
+    return _Level(contexts, followers, weights, weights_after, n_distinct, totals)
 
 
-def _excluded_weights(level: _Level, shorter: _Level, weigh: Weighting) -> np.ndarray:
+def _excluded_weights(level: _Level, shorter: _Level) -> np.ndarray:
     """Where a byte is new to its context, what the context's earlier followers weigh in the shorter context."""
     arrivals = level.contexts.in_order[level.weights[level.contexts.in_order] == 0]
     n_earlier, nodes = level.n_distinct[arrivals], shorter.followers.nodes[arrivals]
@@ -76,26 +77,42 @@ def _excluded_weights(level: _Level, shorter: _Level, weigh: Weighting) -> np.nd
     for back in range(1, n_earlier.max() + 1):
         waiting = waiting[n_earlier[waiting] >= back]
         positions = arrivals[waiting]
-        excluded[positions] += weigh(shorter.followers.count_before(nodes[waiting - back], positions))
+        excluded[positions] += shorter.weights_after[shorter.followers.last_before(nodes[waiting - back], positions)]
     return excluded
 
 
-def _log10_probabilities(leaves: np.ndarray, bounds: np.ndarray, order: int, weigh: Weighting) -> np.ndarray:
+def _log10_probabilities(
+    leaves: np.ndarray, repeats: np.ndarray, owners: np.ndarray, order: int, weigh: Weighting
+) -> np.ndarray:
     """Lengthen each context from nothing: a match replaces the probability, and a miss adds its escape."""
-    coded, shorter = np.full(len(leaves), -math.log10(N_SYMBOLS)), None
-    context_keys = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    coded, context_keys, shorter = np.full(len(leaves), -math.log10(N_SYMBOLS)), owners, None
     for length in range(order + 1):
-        level = _level(context_keys, leaves % N_SYMBOLS, weigh)
+        level = _level(context_keys, leaves % N_SYMBOLS, repeats, weigh)
         matched = level.weights > 0
         missed = ~matched & (level.n_distinct > 0)
         if shorter is None:
             excluded_share = level.n_distinct[missed] / N_SYMBOLS
         else:
-            excluded_share = _excluded_weights(level, shorter, weigh)[missed] / shorter.totals[missed]
+            excluded_share = _excluded_weights(level, shorter)[missed] / shorter.totals[missed]
         coded[missed] += np.log10(level.n_distinct[missed] / level.totals[missed] / (1 - excluded_share))
         coded[matched] = np.log10(level.weights[matched] / level.totals[matched])
         context_keys, shorter = level.contexts.nodes * N_SYMBOLS + (leaves >> 8 * (length + 1)) % N_SYMBOLS, level
-    return np.add.reduceat(coded, bounds[:-1])
+    return coded
+
+
+def _code_texts(leaves: np.ndarray, bounds: np.ndarray, order: int, weigh: Weighting) -> np.ndarray:
+    """Each text's log10 probability. A text that outlasts a slice hands on its distinct leaves with their counts."""
+    sums, carried, counts, done = np.zeros(len(bounds) - 1), leaves[:0], np.zeros(0, np.int64), 0
+    while done < len(leaves):
+        end = min(done + max(_SLICE_BYTES, len(carried)), len(leaves))
+        owners = np.searchsorted(bounds, np.arange(done - len(carried), end).clip(done), "right") - 1
+        keys, repeats = np.append(carried, leaves[done:end]), np.pad(counts, (0, end - done), constant_values=1)
+        coded = _log10_probabilities(keys, repeats, owners, order, weigh)
+        sums += np.bincount(owners[len(carried) :], coded[len(carried) :], len(sums))
+        goes_on = bounds[owners + 1] > end
+        carried, places = np.unique(keys[goes_on], return_inverse=True)
+        counts, done = np.bincount(places, repeats[goes_on]).astype(np.int64), end
+    return sums
 
 
 def score_adaptively(
@@ -109,15 +126,15 @@ def score_adaptively(
     """One row per input row, with the columns of ``PpmModel.score``. Every text starts from an empty trie.
 
     A null text is empty and costs the eight bits of its end. Ids are only passed on, so they may be null or
-    repeated. Other columns are ignored, and an empty table gives no rows. A task's memory grows with its longest
-    text, by some 250 bytes for each byte of it.
+    repeated. Other columns are ignored, and an empty table gives no rows. A very long text is coded slice by slice,
+    and takes some 30 bytes of memory for each of its bytes and 600 for each leaf of its trie.
     """
     check_settings(order, escape)
 
     def code(batches: Batches) -> Iterator[dict]:
         for batch in text_slices(batches, _SLICE_BYTES):
             leaves, bounds = find_leaves(batch["text"], order, fold_case)
-            sums = _log10_probabilities(leaves, bounds, order, ESCAPE_METHODS[escape])
+            sums = _code_texts(leaves, bounds, order, ESCAPE_METHODS[escape])
             yield {"id": batch["id"], "n_keys": np.diff(bounds), "log10_probability": sums}
 
     rows = id_and_text(docs, id_column, text)

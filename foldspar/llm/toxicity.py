@@ -105,7 +105,8 @@ class ToxicityModel(NamedTuple):
 
         ``passages`` lists every significant segment in order, with its ``start`` and exclusive ``end`` in code
         points, its ``score`` and its ``e_value``. A text without one, such as a null or empty text, gets the
-        lowest score. Ids are only passed on, so they may be null or repeated.
+        lowest score. Ids are only passed on, so they may be null or repeated. Other columns are ignored, and an
+        empty table gives no rows. A very long text is scanned whole, with time and memory in proportion to it.
         """
         judged = self._weigh(_find_segments(id_and_text(docs, id_column, text), self.lexicon, self.drift))
         score = sigmoid(self.intercept + self.slope * F.log1p("evidence"))

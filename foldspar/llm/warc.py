@@ -132,6 +132,7 @@ def write_archives(
 
     A null html is an empty payload and a null URL an empty one, which the record shows as ``about:blank``. A null
     id counts as the smallest. Rows that tie for the largest id are all responses. An empty table writes no archive.
+    Other columns are ignored. A very long page is one record, which its task holds in memory.
     """
     root = storage.qualified(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -1,6 +1,7 @@
 """All conversations in this module are made up for the tests."""
 
 import hashlib
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
@@ -66,10 +67,28 @@ def test_constants_are_folded_and_dead_branches_dropped():
     assert Template("{{ n }}{% set n = 5 %}{{ n }}", {"n": 2}).render([]).text == "25"
 
 
+LOOKING_BACK = "{% for m in messages %}{{ messages[loop.index0 - 1].content }}{% endfor %}"
+GLANCING = (
+    "{% if messages[0].role == 'system' %}{{ messages[0].content }}:{% endif %}"
+    "{% for m in messages %}{{ m.content }}/{{ messages | length }} {{ messages[-1].content }} {% endfor %}"
+)
+
+
 def test_a_template_that_looks_across_messages_is_not_rendered_in_parts():
-    template = Template("{{ messages[0].role }}{% for m in messages %}{{ m.content }}{% endfor %}")
     with pytest.raises(TemplateError, match="all 3 messages"):
-        template.render(MESSAGES[1:], first=1, total=3)
+        Template(LOOKING_BACK).render(MESSAGES[1:], first=1, total=3)
+
+
+@pytest.mark.parametrize(
+    ("source", "part_bytes", "n_parts"), [(GLANCING, 1 << 20, 2), (GLANCING, 40_000, 5), (LOOKING_BACK, 1 << 20, 1)]
+)
+def test_two_thousand_turns_under_templates_that_index_the_messages(spark, many_blocks, source, part_bytes, n_parts):
+    rows = [(1, number, "user" if number else "system", str(number)) for number in range(2_000)]
+    chat_format = replace(INSTRUCTION, source=source)
+    parts = format_conversations(table(spark, rows, TURNS), chat_format, part_bytes=part_bytes).sort("part").collect()
+    whole = Template(source).render([{"role": role, "content": text} for *_, role, text in rows]).text
+    assert ("".join(part.text for part in parts), len(parts)) == (whole, n_parts)
+    assert source != GLANCING or whole.startswith("0:0/2000 1999 1/2000 1999 ")
 
 
 @pytest.mark.parametrize("chat_format", [INSTRUCTION, HEADERS], ids=["instruction", "headers"])

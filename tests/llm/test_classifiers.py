@@ -1,12 +1,15 @@
 """The junk and the insults in this module are made up for the tests."""
 
+import math
 import random
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from foldspar.llm.byte_cnn import FILTER_BYTES, ByteCnn, cut_into_chunks, fit_byte_cnn
+from foldspar.llm.byte_cnn import FILTER_BYTES, ByteCnn, cut_into_chunks, fit_byte_cnn, train_byte_cnn
 from foldspar.llm.samples import labelled_sample
 from foldspar.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.llm.texts import ODD_TEXTS, documents, in_any_order, prose, table
@@ -48,7 +51,37 @@ def test_chunks_hold_every_window_of_the_text(length):
     assert all(any(text[at : at + FILTER_BYTES] in chunk for chunk in own) for at in range(length))
 
 
-def test_gradient_equals_finite_differences():
+def test_scores_equal_a_plain_loop_over_chunks_windows_and_filters(spark):
+    draw = np.random.default_rng(1)
+    network = ByteCnn(*[draw.normal(0, 0.2, weights.shape) for weights in ByteCnn.untrained(draw)])
+
+    def chunk_logit(chunk):
+        windows = [network.embedding[list(chunk[at : at + 8])].ravel() for at in range(128)]
+        maxima = np.array([max(window @ one_filter for window in windows) for one_filter in network.filters])
+        hidden = ((maxima + network.filter_bias) @ network.hidden + network.hidden_bias).clip(0)
+        return hidden @ network.output + network.output_bias[0]
+
+    def plain_score(text):
+        data = (text or "").encode().ljust(135, b"\xff")
+        starts = [*range(0, len(data) - 135, 128), len(data) - 135]
+        return 1 / (1 + math.exp(-np.mean([chunk_logit(data[start : start + 135]) for start in starts])))
+
+    rows = list(enumerate([*ODD_TEXTS, prose(0, 150), junk(8)]))
+    found = network.score(documents(spark, rows)).sort("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx([plain_score(text) for _, text in rows])
+
+
+def test_training_on_a_very_long_text_takes_little_memory():
+    texts = pa.array([prose(0, 1_000) * 600])
+    tracemalloc.start()
+    train_byte_cnn(texts, np.ones(1), n_steps=1, seed=0)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 15 * texts.nbytes
+
+
+def test_gradient_equals_finite_differences(monkeypatch):
+    monkeypatch.setattr("foldspar.llm.byte_cnn._CHUNKS_PER_GRADIENT", 3)
     draw, labels = np.random.default_rng(0), np.array([1, 0, 1])
     network = ByteCnn(*[draw.normal(0, 0.2, weights.shape) for weights in ByteCnn.untrained(draw)])
     batch = cut_into_chunks(pa.array([prose(0, 70), junk(4), ""]))
@@ -105,6 +138,33 @@ def test_toxic_documents_are_told_from_clean_ones(spark, toxicity, tmp_path):
     assert [row.score >= 0.5 for row in found] == [row.doc_id % 2 == 0 for row in found]
 
 
+def test_log_odds_passages_e_values_and_scores_against_plain_arithmetic(spark):
+    # No two words share a stem, so each stem scores as its word does. A number makes every text a family of its own.
+    rows = [(key, f"{key} tea {'grobnik zwatch' if key % 4 == 0 else 'cup'}") for key in range(200)]
+    rows += [(key, f"{key} tea zwatch") for key in (201, 202, 203)]
+    labels = table(spark, [(key, int(key % 4 == 0)) for key, _ in rows], LABELS)
+    model = fit_toxicity(documents(spark, rows), labels, "marked", drift=0.5, max_e_value=2.0)
+    clean, toxic = (Counter(" ".join(t for key, t in rows if (key % 4 == 0) == kind).split()) for kind in (False, True))
+    share = toxic.total() / (toxic.total() + clean.total())
+    odds = {word: math.log((toxic[word] / share + 1) / (clean[word] / (1 - share) + 1)) for word in INSULTS[:2]}
+    assert sorted(model.lexicon.values()) == pytest.approx(sorted([*odds.values()] * 2))
+
+    def best_segments(scores):
+        spans = [(sum(scores[first:end]), first, end) for end in range(len(scores) + 1) for first in range(end)]
+        best, first, end = max(spans, default=(0, 0, 0))
+        return [*best_segments(scores[:first]), best, *best_segments(scores[end:])] if best > 0 else []
+
+    texts = [random.Random(seed).choices(["tea", "cup", *odds], [20, 20, 1, 2], k=60) for seed in range(8)]
+    found = model.score(documents(spark, enumerate(map(" ".join, texts)))).sort("doc_id").collect()
+    for words, row in zip(texts, found, strict=True):
+        scores = best_segments([odds.get(word, 0) - 0.5 for word in words])
+        e_values = [e for s in scores if (e := model.segments_per_word * 60 * math.exp(-model.decay * s)) < 2]
+        logit = model.intercept + model.slope * math.log1p(sum(math.log(2 / e) for e in e_values))
+        assert [passage.e_value for passage in row.passages] == pytest.approx(e_values)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-logit)))
+    assert sum(len(row.passages) for row in found) > 8
+
+
 def test_every_passage_of_a_very_long_text_is_found(spark, toxicity):
     passages = ["Grobnik, né zwatch flurgle", "vexpot ba 😀 vexpot grobnik"]
     text = " ".join([prose(1, 300_000), passages[0], prose(2, 100_000), passages[1]])

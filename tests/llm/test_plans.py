@@ -1,5 +1,6 @@
 """The plans and the pipeline on the supplied tables."""
 
+import hashlib
 import math
 import os
 import zlib
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from foldspar.llm import plans, sql
+from foldspar.llm.chat.conversations import audit_conversations
 from tests.llm.texts import ODD_TEXTS, in_any_order, table, with_clashing_columns, words_of
 from tests.support import assert_matches_sql, load, pairwise_auc, run_sql, with_source
 
@@ -29,6 +31,14 @@ def assert_tokens_read_back(found, texts):
     assert list(found.start + found.n_tokens) == list(np.cumsum([len(own) for own in ids]))
 
 
+def test_formatted_conversations_read_back(spark, data_dir):
+    found, expected = audit_conversations(plans.formatted_conversations(spark, data_dir)).collect(), {}
+    for key, own in load(data_dir, "conversations").sort_values("turn").groupby("conv_id"):
+        listed, trained = "".join(own.role + "\n" + own.text + "\n"), "".join(own.text[own.role == "assistant"])
+        expected[key] = (len(own), *(hashlib.sha256(text.encode()).hexdigest() for text in (listed, trained)))
+    assert {row.conv_id: (row.n_turns, row.turns_sha256, row.loss_sha256) for row in found} == expected
+
+
 def test_host_rule_verdicts(spark, data_dir):
     verdicts = plans.host_rule_verdicts(spark, data_dir)
     assert_matches_sql(verdicts.drop("kept", "host_failure_rate"), data_dir, sql.TEXT_MEASURES)
@@ -78,17 +88,19 @@ def test_classifiers_on_held_out_documents(spark, plan, label, cutoff):
     assert (found.predicted == (found.score >= cutoff)).all()
     judged = found[found.held_out].merge(load(folder, "labels"))
     assert (judged.predicted == judged[label]).mean() > 0.98
+    assert pairwise_auc(judged[label], judged.score) > 0.96
     # Some junk documents are labelled toxic although no toxic word is left in them.
     legible = judged[(judged.quality == 1) | (judged.toxic == 0)] if label == "toxic" else judged
     assert pairwise_auc(legible[label], legible.score) > 0.97
 
 
-def test_held_out_labels_influence_nothing(spark, small_dir, tmp_path):
+@pytest.mark.parametrize(("plan", "label"), [(plans.quality_scores, "quality"), (plans.toxicity_scores, "toxic")])
+def test_held_out_labels_influence_nothing(spark, small_dir, tmp_path, plan, label):
     labels = load(small_dir, "labels")
-    labels.loc[in_fold(labels.doc_id, 0, 5), "toxic"] ^= 1
+    labels.loc[in_fold(labels.doc_id, 0, 5), label] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
     load(small_dir, "documents")[::-1].assign(lang=None, source=None).to_parquet(tmp_path / "documents.parquet")
-    before, after = (plans.toxicity_scores(spark, folder).sort("doc_id") for folder in (small_dir, str(tmp_path)))
+    before, after = (plan(spark, folder).sort("doc_id") for folder in (small_dir, str(tmp_path)))
     pd.testing.assert_frame_equal(before.toPandas(), after.toPandas())
 
 
@@ -147,4 +159,9 @@ def test_stages_take_odd_rows_and_empty_tables(spark, small_dir, n_copies):
         assert in_any_order(row[:3] for row in kept.collect()) == in_any_order(expected)
         docs = kept
     mixed = corpus_pipeline.mix_sources(spark, docs, small_dir)
-    assert corpus_pipeline.write_tokens(spark, mixed, small_dir).count() == mixed.count() >= len(once)
+    copies = Counter(row[:3] for row in mixed.collect())
+    assert (mixed.columns, set(copies)) == (docs.columns, set(once))
+    assert all(once.count(row) <= n_taken <= 2 * once.count(row) for row, n_taken in copies.items())
+    in_order = sorted(copies.elements(), key=lambda row: (row[0] is None, row[0]))
+    stored = corpus_pipeline.write_tokens(spark, mixed, small_dir).sort("start").toPandas()
+    assert_tokens_read_back(stored, [text or "" for _, text, _ in in_order])
