@@ -33,6 +33,8 @@ def text_shards(batches: Batches, shard_bytes: int = SHARD_BYTES) -> Iterator[pa
             held, n_bytes = [], 0
     if held:
         yield pa.Table.from_batches(held)
+    # The worker outlives its task, and would keep the shards' freed buffers from the stages that follow.
+    pa.default_memory_pool().release_unused()
 
 
 def invert(shard: pa.Table, separators: str) -> Postings:

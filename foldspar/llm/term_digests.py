@@ -82,7 +82,7 @@ class DigestedTerms:
         key = ["lang_no", *TERM_KEY]
         # One shuffle serves both sums. However frequent a term is, it brings one row per shard and language.
         kept = (
-            self.tallies.repartition(*key)
+            self.tallies.repartition("lang_no", "digest")
             .select(*key, F.inline("cells"))
             .groupBy(*key, "group_no")
             .agg(F.sum("count").alias("count"), F.sum("n_texts").alias("n_texts"))
