@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -119,16 +120,23 @@ def fit_vector_kmeans(df: DataFrame, vector: str, k: int, key: str, seed: int =
 
 def assign_vectors(df: DataFrame, model: KMeansModel, output: str) -> DataFrame:
     """Add the nearest centre's number and the ``distance``, which takes only the vector's stored entries to find."""
-    centres = np.array(model.clusterCenters())
-    centre = F.get(literal(centres.tolist(), "array<array<double>>"), output)
-    centre_squared = F.get(literal(np.square(centres).sum(axis=1).tolist(), "array<double>"), output)
+    points = np.array(model.clusterCenters())
+    # Summed in the same order as below, so that a centre's squares cancel exactly where a vector covers them all.
+    shared = df.sparkSession.sparkContext.broadcast((points, np.square(points).cumsum(axis=1)[:, -1]))
+
+    @F.arrow_udf("double")
+    def distance(numbers: pa.Array, indices: pa.Array, values: pa.Array) -> pa.Array:
+        (centres, squares), nearest = shared.value, numbers.to_numpy()
+        rows = np.repeat(np.arange(len(nearest)), values.value_lengths())
+        faced = centres[nearest[rows], indices.flatten().to_numpy()]
+        apart, covered = (np.bincount(rows, own**2, len(nearest)) for own in (faced - values.flatten(), faced))
+        return pa.array(np.sqrt(apart + np.maximum(squares[nearest] - covered, 0)))
+
+    storage.ship_package(df.sparkSession)
     stored = F.unwrap_udt(column(model.getFeaturesCol()))
-    changes = F.transform(
-        stored["values"], lambda x, at: x * (x - 2 * F.get(centre, F.coalesce(F.get(stored["indices"], at), at)))
-    )
-    squared = F.aggregate(changes, centre_squared, lambda so_far, change: so_far + change)
+    places = F.coalesce(stored["indices"], F.transform(stored["values"], lambda _, place: place))
     assigned = model.transform(df, {model.predictionCol: output})
-    return add_columns(assigned, {"distance": F.sqrt(F.greatest(squared, F.lit(0.0)))})
+    return add_columns(assigned, {"distance": distance(column(output), places, stored["values"])})
 
 
 def geo_clusters(df: DataFrame, lat: str, lon: str, k: int, key: str, fit_on: DataFrame) -> DataFrame:
