@@ -26,7 +26,7 @@ def _shortened(learners: Mapping[str, Learner], n_rounds: int) -> dict[str, Lear
     def shorten(learner: Learner) -> Learner:
         if isinstance(learner, Boosting):
             return learner.shortened(n_rounds, TRIAL_BINS)
-        return learner.copy().setNumTrees(TRIAL_FOREST_TREES)
+        return learner.copy().setParams(numTrees=TRIAL_FOREST_TREES, maxBins=TRIAL_BINS)
 
     return {name: shorten(learner) for name, learner in learners.items()}
 
