@@ -59,15 +59,20 @@ class TrainingTable:
         return cls.of(rows, key, features, n_classes)
 
     @classmethod
-    def of(cls, df: DataFrame, key: str, feature_names: Sequence[str], n_classes: int = 0) -> "TrainingTable":
-        """Take a table that has its ``features`` and ``label`` already."""
+    def of(
+        cls, df: DataFrame, key: str, feature_names: Sequence[str], n_classes: int = 0, trees_per_pass: int = 1
+    ) -> "TrainingTable":
+        """Take a table that has its ``features`` and ``label`` already.
+
+        A single forest grows all its trees in each pass, and ``trees_per_pass`` gives it more tasks for that.
+        """
         if not feature_names:
             raise ValueError("there are no features to learn from")
         # Declaring the classes keeps probability arrays whole when a fold lacks a rare class.
         classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}} if n_classes else {}
         weight = F.col("weight") if "weight" in df.columns else F.lit(1.0)
         typed = df.withColumns({"label": F.col("label").cast("double"), "weight": weight})
-        rows, n_labelled = lay_out(typed.withMetadata("label", classes), key, "label IS NOT NULL")
+        rows, n_labelled = lay_out(typed.withMetadata("label", classes), key, "label IS NOT NULL", trees_per_pass)
         if not n_labelled:
             raise ValueError("there are no labelled rows to learn from")
         return cls(rows, key, list(feature_names), n_classes)

@@ -18,19 +18,20 @@ def cores_worth_using(spark: SparkSession, n_rows: int) -> int:
     return min(worthwhile, spark.sparkContext.defaultParallelism)
 
 
-def partitions_for(n_rows: int) -> int:
-    """A number of partitions that depends on the rows alone. Number and size grow alike, up to the largest size."""
-    return max(1, math.ceil(math.sqrt(n_rows / SMALL_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS))
+def partitions_for(n_rows: int, work_per_row: int = 1) -> int:
+    """A number of partitions that depends on the work alone. Number and size grow alike, up to the largest size."""
+    balanced = math.sqrt(n_rows * work_per_row / SMALL_PARTITION_ROWS)
+    return max(1, math.ceil(balanced), math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
-def lay_out(df: DataFrame, key: str, learned: str = "true") -> tuple[DataFrame, int]:
+def lay_out(df: DataFrame, key: str, learned: str = "true", work_per_row: int = 1) -> tuple[DataFrame, int]:
     """Checkpoint the rows hashed and sorted by their unique key, and count those that meet the condition ``learned``.
 
     Learners draw random numbers per partition and in row order. With this layout a fit depends on the learned
     rows and the seed, not on the other rows, on how the input was stored or on the size of the cluster.
     """
     n_learned = df.where(learned).count()
-    arranged = df.repartition(partitions_for(n_learned), column(key)).sortWithinPartitions(column(key))
+    arranged = df.repartition(partitions_for(n_learned, work_per_row), column(key)).sortWithinPartitions(column(key))
     return checkpoint(arranged), n_learned
 
 
