@@ -5,7 +5,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from foldspar.llm.batches import bounds_of, ranges
+from foldspar.llm.batches import bounds_of
 from foldspar.llm.postings import Postings, run_starts
 
 BLOCK_POSTINGS = 64
