@@ -34,11 +34,10 @@ def _render(parts: DataFrame, chat_format: ChatFormat) -> DataFrame:
         for row in rows:
             others = {turn["place"]: _message(turn) for turn in row.get("others") or ()}
             rendered = template.render([*map(_message, row["turns"])], row.get("first", 0), row.get("total"), others)
-            yield {"id": row["id"], "part": row.get("part", 0), **rendered._asdict(), "is_divided": "part" in row}
+            yield {"id": row["id"], "part": row.get("part", 0), **rendered._asdict()}
 
-    spans = "array<struct<start: long, end: long>>"
-    ddl = f"id {type_of(parts, 'id')}, part long, text string, loss_spans {spans}, is_divided boolean"
-    return map_rows(parts, render, ddl)
+    ddl = f"id {type_of(parts, 'id')}, part long, text string, loss_spans array<struct<start: long, end: long>>"
+    return map_rows(parts, render, ddl).withColumn("is_divided", F.lit("part" in parts.columns))
 
 
 def _turns_in_order() -> Column:
