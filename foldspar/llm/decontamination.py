@@ -1,42 +1,42 @@
 """Finding and removing benchmark text in a training corpus, through one FM-index per shard.
 
-The corpus is indexed where it lies, without a shuffle. The index is an ordinary table with one row per shard, so it
-can be saved once and searched for every new benchmark. Words are runs of digits, letters and non-ASCII characters,
-with A to Z lowered; they are compared as they are, not by hash.
+The corpus is indexed and searched where it lies, without a shuffle, while the benchmark streams past it from shared
+storage. The index is an ordinary table with one row per shard, so it can also be saved once and searched for every new
+benchmark. Words are runs of digits, letters and non-ASCII characters, with A to Z lowered; they are compared as they
+are, not by hash.
 """
 
-import math
 from collections.abc import Iterator
-from functools import reduce
-from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.functions.columns import ColumnLike, column, or_else, quoted
-from foldspar.llm.batches import SLICE_BYTES, Batches, bounds_of, lists, map_batches, ranges, text_slices
+from foldspar.llm.batches import Batches, bounds_of, lists, map_batches, ranges, text_slices
+from foldspar.llm.benchmark_blocks import BenchmarkBlock, save_blocks, stream_blocks
 from foldspar.llm.bits import RankedBits
 from foldspar.llm.fm_index import FmIndex
 from foldspar.llm.frames import id_and_text, whole_text
 from foldspar.llm.words import ASCII_NON_ALPHANUMERIC, split_words
-from foldspar.operators.joins import join_lookup, measure
-from foldspar.sources.storage import checkpoint
+from foldspar.operators.joins import join_lookup
 
-BENCHMARK_BLOCK_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
+BENCHMARK_BLOCK_BYTES = 4 << 20
 
 # Symbols of a shard. No phrase holds the first two, so no match runs from one document into the next.
 _END_OF_SHARD, _END_OF_DOCUMENT, _FIRST_WORD = 0, 1, 2
 
 
 def index_corpus(
-    docs: DataFrame, id_column: str = "doc_id", text: ColumnLike = "text", shard_bytes: int = SLICE_BYTES
+    docs: DataFrame, id_column: str = "doc_id", text: ColumnLike = "text", shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """One row per shard of whole documents with about ``shard_bytes`` of text: its documents, words and FM-index.
 
+    Every shard is searched for the whole benchmark, so larger shards save time on a large one and cost memory.
     Other columns are ignored, and an empty table has no shards. A very long text is never cut: it makes its shard
     larger, and the task's memory grows in proportion.
     """
@@ -67,95 +67,57 @@ def index_corpus(
     return map_batches(rows, build, ddl)
 
 
-class _Windows(NamedTuple):
-    """A block of the benchmark. Window ``i`` is ``lengths[i]`` of the ``words`` from ``starts[i]``."""
-
-    item_ids: pa.Array
-    words: pa.DictionaryArray
-    items: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def of(cls, items: pa.Table, window_words: int) -> Self:
-        words = split_words(items["text"].combine_chunks(), ASCII_NON_ALPHANUMERIC)
-        n_words = np.diff(words.bounds)
-        lengths = np.minimum(n_words, window_words)
-        n_windows = np.where(n_words > 0, n_words - lengths + 1, 0)
-        return cls(
-            items["id"].combine_chunks(),
-            words.strings().dictionary_encode(),
-            np.repeat(np.arange(len(items), dtype=np.int32), n_windows),
-            ranges(words.bounds[:-1], n_windows).astype(np.int32),
-            np.repeat(lengths, n_windows).astype(np.int32),
-        )
-
-
-def _search_shard(shard: dict[str, pa.Scalar], windows: _Windows) -> dict:
-    """For each document of a shard: the ``starts`` and ``ends`` of its runs of hit words, and its ``item_ids``."""
-    bounds = bounds_of(shard["n_words"].values.to_numpy() + 1)
-    index = FmIndex(
-        bounds[-1] + 1,
-        [RankedBits(level) for level in shard["levels"].as_py()],
-        RankedBits(shard["is_sampled"].as_py()),
-        np.frombuffer(shard["samples"].as_py(), "<u4"),
-    )
-    known = pc.index_in(windows.words.dictionary, shard["vocabulary"].values.cast(pa.large_binary()))
-    symbols = pc.add(known, _FIRST_WORD).fill_null(-1).to_numpy()[windows.words.indices.to_numpy()]
-    firsts, ends = index.search(symbols, windows.starts, windows.lengths)
-
-    # A phrase is located once, however many windows spell it, so no word is visited more than a window's length times.
-    occurring = np.flatnonzero(firsts < ends)
-    phrases = np.stack([firsts, ends - firsts, windows.lengths], axis=1)[occurring]
-    phrases, phrase_of_window = np.unique(phrases, axis=0, return_inverse=True)
-    phrase_of_hit = np.repeat(np.arange(len(phrases)), phrases[:, 1])
-    positions = index.locate(ranges(phrases[:, 0], phrases[:, 1]))
-
-    opened = np.bincount(positions, minlength=index.length)
-    closed = np.bincount(positions + phrases[phrase_of_hit, 2], minlength=index.length)
-    edges = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False)).reshape(-1, 2)
-    span_bounds = np.searchsorted(edges[:, 0], bounds)
-    edges -= np.repeat(bounds[:-1], np.diff(span_bounds))[:, None]
-
-    hits = pd.DataFrame({"row": np.searchsorted(bounds, positions, "right") - 1, "phrase": phrase_of_hit})
-    spelt_by = pd.DataFrame({"phrase": phrase_of_window.ravel(), "item": windows.items[occurring]})
-    pairs = hits.drop_duplicates().merge(spelt_by.drop_duplicates())[["row", "item"]]
-    rows, items = pairs.drop_duplicates().sort_values("row").to_numpy().T
-    return {
-        "starts": lists(edges[:, 0], span_bounds),
-        "ends": lists(edges[:, 1], span_bounds),
-        "item_ids": lists(windows.item_ids.take(items), np.searchsorted(rows, np.arange(len(bounds)))),
-    }
-
-
-def _search_block(index: DataFrame, windows: _Windows) -> DataFrame:
-    shared = index.sparkSession.sparkContext.broadcast(windows)
-
-    def search(batches: Batches) -> Iterator[dict]:
-        for batch in batches:
-            for number in range(len(batch)):
-                shard = {name: batch[name][number] for name in batch.column_names}
-                n_documents = len(shard["ids"])
-                yield _search_shard(shard, shared.value) | {
-                    "shard": pa.repeat(shard["shard"], n_documents),
-                    "row": np.arange(n_documents),
-                    "id": shard["ids"].values,
-                    "text_hash": shard["text_hashes"].values,
-                    "n_words": shard["n_words"].values,
-                }
-
-    ddl = (
-        f"shard long, row long, id {index.schema['ids'].dataType.elementType.simpleString()}, text_hash long, "
-        "n_words long, starts array<long>, ends array<long>, item_ids array<string>"
-    )
-    return map_batches(index, search, ddl)
-
+class _ShardSearch:
+    """One row of the index, and what the blocks searched so far have hit in it."""
 
-def _merged_spans(starts: Column, ends: Column) -> Column:
-    """With starts and ends each sorted, the spans break apart exactly where a start lies beyond the end before it."""
-    firsts = F.filter(starts, lambda start, at: or_else(start > F.get(ends, at - 1), True))
-    lasts = F.filter(ends, lambda end, at: or_else(F.get(starts, at + 1) > end, True))
-    return F.zip_with(firsts, lasts, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    def __init__(self, shard: pa.StructScalar) -> None:
+        self._shard = shard
+        self._bounds = bounds_of(shard["n_words"].values.to_numpy() + 1)
+        self._index = FmIndex(
+            self._bounds[-1] + 1,
+            [RankedBits(level) for level in shard["levels"].as_py()],
+            RankedBits(shard["is_sampled"].as_py()),
+            np.frombuffer(shard["samples"].as_py(), "<u4"),
+        )
+        self._is_hit = np.zeros(self._index.length, bool)
+        self._rows, self._item_ids = [np.empty(0, np.int64)], [pa.array([], pa.string())]
+
+    def search(self, block: BenchmarkBlock) -> None:
+        index = self._index
+        known = pc.index_in(block.vocabulary, self._shard["vocabulary"].values.cast(block.vocabulary.type))
+        symbols = pc.add(known, _FIRST_WORD).fill_null(-1).to_numpy()[block.words]
+        firsts, ends = index.search(symbols, block.cores["start"], block.cores["length"])
+        if not (core_occurs := firsts < ends).any():
+            return
+
+        # The windows are distinct, so those of one length cannot be located at more places than the shard has words.
+        windows, spelt_by = block.windows_around(core_occurs)
+        firsts, ends = index.search(symbols, windows["start"], windows["length"])
+        window_of_hit = np.repeat(np.arange(len(windows)), ends - firsts)
+        positions, lengths = index.locate(ranges(firsts, ends - firsts)), windows["length"][window_of_hit]
+        for step in range(lengths.max(initial=0)):
+            self._is_hit[positions[lengths > step] + step] = True
+
+        hits = pd.DataFrame({"row": np.searchsorted(self._bounds, positions, "right") - 1, "window": window_of_hit})
+        pairs = hits.drop_duplicates().merge(spelt_by)[["row", "item"]].drop_duplicates()
+        self._rows.append(pairs["row"].to_numpy())
+        self._item_ids.append(block.item_ids.take(pairs["item"].to_numpy()))
+
+    def documents(self) -> dict:
+        """For each document: the ``starts`` and ``ends`` of its runs of hit words, and its ``item_ids``."""
+        bounds, rows = self._bounds, np.concatenate(self._rows)
+        edges = np.flatnonzero(np.diff(self._is_hit, prepend=False)).reshape(-1, 2)
+        span_bounds = np.searchsorted(edges[:, 0], bounds)
+        edges -= np.repeat(bounds[:-1], np.diff(span_bounds))[:, None]
+        item_ids = pa.concat_arrays(self._item_ids).take(np.argsort(rows))
+        return {
+            "id": self._shard["ids"].values,
+            "text_hash": self._shard["text_hashes"].values,
+            "n_words": self._shard["n_words"].values,
+            "starts": lists(edges[:, 0], span_bounds),
+            "ends": lists(edges[:, 1], span_bounds),
+            "item_ids": lists(item_ids, bounds_of(np.bincount(rows, minlength=len(bounds) - 1))),
+        }
 
 
 def find_contamination(
@@ -174,29 +136,35 @@ def find_contamination(
 
     A shorter item is one window. Null and blank texts have no words, on either side. Items that share an id count
     as one, and a null item id is the empty string. Document ids are only passed on. An empty benchmark hits nothing.
-    The benchmark is measured, and sent to the shards in blocks of about ``block_bytes``.
+    The benchmark may have any size: it never passes through the driver, and a task holds one block of about
+    ``block_bytes`` at a time, which it reads once for each Arrow batch of shards.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
     items = benchmark.select(or_else(column(item_id).cast("string"), "").alias("id"), whole_text(item_text))
-    items = checkpoint(items.distinct())
-    n_blocks = max(1, math.ceil(measure(items) / block_bytes))
-    index = checkpoint(index.withColumn("shard", F.monotonically_increasing_id()))
-    found = []
-    for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == number).toArrow()
-        found.append(_search_block(index, _Windows.of(block, window_words)))
-
-    gathered = [F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in ("starts", "ends", "item_ids")]
-    rows = reduce(DataFrame.union, found).groupBy("shard", "row", "id", "text_hash", "n_words").agg(*gathered)
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda so_far, span: so_far + span["end"] - span["start"])
-    return rows.withColumn("spans", _merged_spans(F.col("starts"), F.col("ends"))).select(
+    blocks = save_blocks(items, window_words, block_bytes)
+
+    def search(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            shards = [_ShardSearch(shard) for shard in batch.to_struct_array()]
+            for block in stream_blocks(blocks):
+                for shard in shards:
+                    shard.search(block)
+            yield from (shard.documents() for shard in shards)
+
+    ddl = (
+        f"id {index.schema['ids'].dataType.elementType.simpleString()}, text_hash long, n_words long, "
+        "starts array<long>, ends array<long>, item_ids array<string>"
+    )
+    spans = F.zip_with("starts", "ends", lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda so_far, span: so_far + span["end"] - span["start"])
+    return map_batches(index, search, ddl).select(
         F.col("id").alias(id_column),
         "text_hash",
         "n_words",
         n_hit.alias("n_hit"),
-        "spans",
-        F.array_distinct("item_ids").alias("item_ids"),
+        spans.alias("spans"),
+        F.sort_array(F.array_distinct("item_ids")).alias("item_ids"),
     )
 
 

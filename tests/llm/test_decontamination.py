@@ -2,8 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from foldspar.llm.benchmark_blocks import BenchmarkBlock
 from foldspar.llm.decontamination import find_contamination, index_corpus, remove_spans
 from foldspar.sources.storage import save_table
 from tests.llm.texts import ODD_TEXTS, documents, in_any_order, prose, table, with_clashing_columns, words_of
@@ -46,6 +51,39 @@ def test_hits_equal_a_plain_scan(spark, tmp_path, width, shard_bytes, block_byte
     assert in_any_order(found) == in_any_order((key, *plain_search(text, items, width)) for key, text in rows)
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(items=st.lists(st.text("abc", max_size=30), min_size=1, max_size=5), width=st.integers(1, 11))
+def test_every_window_is_listed_once_and_holds_its_core(items, width):
+    block = BenchmarkBlock.of(pa.array(items), pa.array([" ".join(item) for item in items]), width)
+    letters = b"".join(block.vocabulary.take(block.words).to_pylist()).decode()
+
+    def spelt(phrases):
+        return [letters[start : start + length] for start, length in phrases.tolist()]
+
+    windows, pairs = block.windows_around(np.ones(len(block.cores), bool))
+    expected = {
+        (item[at : at + width], number)
+        for number, item in enumerate(items)
+        for at in range(max(len(item) - width + 1, bool(item)))
+    }
+    assert sorted((spelt(windows)[window], item) for window, item in pairs.to_numpy()) == sorted(expected)
+    assert sorted(spelt(windows)) == sorted({window for window, _ in expected})
+    for number, core in enumerate(spelt(block.cores)):
+        assert all(core in window for window in spelt(block.windows_around(np.arange(len(block.cores)) == number)[0]))
+
+
+def test_the_corpus_is_neither_shuffled_nor_stored_and_the_benchmark_is_not_broadcast(spark, tmp_path, monkeypatch):
+    docs = save_table(documents(spark, [(seed, prose(seed, 40)) for seed in range(30)]), str(tmp_path / "docs"))
+    benchmark = table(spark, [(seed, prose(seed, 40)) for seed in range(20, 60)], ITEMS)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+    found = find_contamination(index_corpus(docs), benchmark, block_bytes=2_000)
+    assert sorted((row.doc_id, row.item_ids) for row in found.collect() if row.n_hit) == [
+        (seed, [str(seed)]) for seed in range(20, 30)
+    ]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "Exchange" not in plan
+
+
 def test_no_match_runs_from_one_document_into_the_next(spark):
     index = index_corpus(documents(spark, [(1, "one two"), (2, "three four")]).coalesce(1))
     assert find_contamination(index, table(spark, [(1, "two three")], ITEMS)).where("n_hit > 0").isEmpty()
