@@ -1,14 +1,37 @@
 """MLlib estimators set up for this library's ``features`` and ``label`` columns."""
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
+import logging
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import IDF, HashingTF, MinMaxScaler, Normalizer, RegexTokenizer
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
+
+logger = logging.getLogger(__name__)
 
 # The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
 
 
+def fit_and_report(estimator: Estimator, rows: DataFrame) -> PipelineModel:
+    """Fit a copy of the estimator, with a warning for every optimiser that ended at its cap on iterations."""
+    model = estimator.copy().fit(rows)
+    model = model if isinstance(model, PipelineModel) else PipelineModel([model])
+    for stage in model.stages:
+        if isinstance(stage, LogisticRegressionModel | MultilayerPerceptronClassificationModel) and stage.hasSummary:
+            summary = stage.summary if isinstance(stage, LogisticRegressionModel) else stage.summary()
+            if summary.totalIterations >= stage.getMaxIter():
+                logger.warning("%s used all %d iterations and may not have converged", stage.uid, stage.getMaxIter())
+    return model
+
+
 def random_forest(
     n_trees: int,
     depth: int = MAX_DEPTH,
