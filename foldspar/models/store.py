@@ -14,7 +14,12 @@ from foldspar.models.training import Fold
 from foldspar.sources import storage
 
 _MANIFEST, _FIT_RECORD, _MODEL = "manifest.json", "fold.json", "mllib"
-_TREE_NODE_BYTES = 128
+TREE_NODE_BYTES = 128
+
+
+def tree_bytes(model: PipelineModel) -> int:
+    """About how much memory a model's forests and boosted trees take."""
+    return TREE_NODE_BYTES * sum(getattr(stage, "totalNumNodes", 0) for stage in model.stages)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
@@ -33,8 +38,7 @@ class SavedModel(NamedTuple):
     @classmethod
     def save(cls, spark: SparkSession, model: PipelineModel, path: str) -> Self:
         model.write().session(spark).save(path)
-        n_nodes = sum(getattr(stage, "totalNumNodes", 0) for stage in model.stages)
-        return cls(path, max(_TREE_NODE_BYTES * n_nodes, storage.stored_bytes(spark, path)))
+        return cls(path, max(tree_bytes(model), storage.stored_bytes(spark, path)))
 
     def load(self, spark: SparkSession) -> PipelineModel:
         return load_model(spark, self.path)
