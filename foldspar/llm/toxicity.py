@@ -1,8 +1,8 @@
 """Finding toxic passages as maximum-scoring segments of word log-odds.
 
 1. A word, or its stem, scores the log-odds of appearing in a toxic rather than a clean document, under an
-   informative Dirichlet prior (Monroe, Colaresi and Quinn, 2008). Every word also costs ``drift``, so that
-   ordinary text pulls a passage down.
+   informative Dirichlet prior (Monroe, Colaresi and Quinn, 2008), so one that leans to clean text counts against a
+   passage. Every word also costs ``drift``, so that neutral text ends a passage too.
 2. One linear scan finds all maximal segments of a document (Ruzzo and Tompa, 1999).
 3. A clean text of n words has about ``K n exp(-lambda s)`` segments that reach a score s, so its best score follows
    an extreme-value law (Karlin and Altschul, 1990). That expectation is a segment's E-value. The significant
@@ -11,6 +11,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple, Self
 
@@ -26,12 +27,13 @@ from foldspar.llm.batches import Batches, bounds_of, map_batches, text_slices
 from foldspar.llm.frames import id_and_text, type_of
 from foldspar.llm.samples import labelled_sample
 from foldspar.llm.words import ASCII_NON_ALPHANUMERIC, Words, shingle_sets, split_words
+from foldspar.session import run_concurrently
 from foldspar.sources import storage
 
 STEM_CHARACTERS = 4
 N_FOLDS = 3
-# Weaker leanings mostly reflect the languages and topics of the labelled documents.
-MIN_LOG_ODDS = 2.0
+# Weak leanings may reflect only the languages and topics of the labelled documents. The fit picks one of these cuts.
+MIN_LOG_ODDS_CHOICES = (0.0, 1.0, 2.0, 4.0)
 
 _FAMILY_SHINGLE_WORDS = 5
 _EVIDENCE_BINS_PER_UNIT = 50
@@ -73,7 +75,9 @@ def _find_segments(rows: DataFrame, lexicon: dict[int, float], drift: float) ->
         index, log_odds = pd.Index([*shared.value], np.int64), np.array([*shared.value.values(), 0.0])
         for batch in text_slices(batches):
             words = split_words(batch["text"], ASCII_NON_ALPHANUMERIC)
-            scores = np.maximum(*[log_odds[index.get_indexer(keys)] for keys in _token_keys(words)]) - drift
+            own, of_stem = (log_odds[index.get_indexer(keys)] for keys in _token_keys(words))
+            # A word's own leaning decides the side, so a clean word is not blamed for the stem it shares with a slur.
+            scores = np.where((own * of_stem < 0) | (abs(own) > abs(of_stem)), own, of_stem) - drift
             n_continuations = np.flatnonzero(words.data & 0xC0 == 0x80).searchsorted
             text_starts = bounds_of(pc.binary_length(batch["text"]).to_numpy() + 1)
             segments = [[] for _ in range(len(batch))]
@@ -170,7 +174,7 @@ def _count_tokens(sample: DataFrame) -> DataFrame:
 
 
 def _fit_lexicon(counts: DataFrame, folds: Sequence[int], prior_count: float, min_z: float) -> dict[int, float]:
-    """The log-odds of the tokens that lean to toxic documents by at least ``min_z`` standard deviations.
+    """The log-odds of the tokens that lean to either label by at least ``min_z`` standard deviations.
 
     The prior gives each token ``prior_count`` appearances, divided between the labels as all tokens are.
     """
@@ -184,11 +188,14 @@ def _fit_lexicon(counts: DataFrame, folds: Sequence[int], prior_count: float, mi
     deviance = 2 * sum(
         or_else(n * F.log(F.try_divide(n, both * part)), 0.0) for n, part in ((toxic, share), (clean, 1 - share))
     )
-    return dict(counts.where((log_odds >= MIN_LOG_ODDS) & (deviance >= min_z**2)).select("key", log_odds).collect())
+    return dict(counts.where(deviance >= min_z**2).select("key", log_odds).collect())
 
 
-def _fit_curve(weighed: DataFrame) -> tuple[float, float]:
-    """A logistic curve of the label, held in ``id``, on log(1 + evidence), with softened labels (Platt, 1999)."""
+def _fit_curve(weighed: DataFrame) -> tuple[float, float, float]:
+    """Intercept, slope and total log loss of a logistic curve on log(1 + evidence).
+
+    The labels, held in ``id``, are softened (Platt, 1999).
+    """
     level = F.ceil(F.log1p("evidence") * _EVIDENCE_BINS_PER_UNIT) / _EVIDENCE_BINS_PER_UNIT
     bins = sorted(weighed.groupBy(level, "id").count().collect())
     levels, labels, sizes = np.array(bins, float).reshape(-1, 3).T
@@ -202,7 +209,22 @@ def _fit_curve(weighed: DataFrame) -> tuple[float, float]:
     for _ in range(5_000):
         errors = np.exp(-np.logaddexp(0, -inputs @ curve)) - targets
         curve -= inverse_curvature @ ((sizes * errors) @ inputs + pull * (curve - default))
-    return float(curve[0]), max(float(curve[1]), 0.0)
+    curve[1] = max(curve[1], 0.0)
+    logits = inputs @ curve
+    return *curve.tolist(), float(sizes @ (np.logaddexp(0, logits) - targets * logits))
+
+
+def _at_least(lexicon: dict[int, float], cut: float) -> dict[int, float]:
+    return {key: log_odds for key, log_odds in lexicon.items() if abs(log_odds) >= cut}
+
+
+def _fit_law(found: DataFrame) -> tuple[float, float]:
+    """The segments per word and the decay of their scores, in the rows whose label, held in ``id``, is 0."""
+    total_score = F.aggregate("segments.score", F.lit(0.0), lambda so_far, score: so_far + score)
+    sums = [or_else(F.sum(value), 0) for value in (F.col("n_words"), F.size("segments"), total_score)]
+    n_words, n_segments, total = found.where("id = 0").agg(*sums).first()
+    # One imagined segment of score 1 stands for the decay that exact log-odds would have.
+    return (n_segments + 1) / (n_words + 1), (n_segments + 1) / (total + 1)
 
 
 def fit_toxicity(
@@ -218,11 +240,15 @@ def fit_toxicity(
     drift: float = 0.03,
     max_e_value: float = 0.1,
     seed: int = 0,
+    min_log_odds: Sequence[float] = MIN_LOG_ODDS_CHOICES,
 ) -> ToxicityModel:
     """Fit on a sample of at most ``max_rows`` labelled documents and ``max_bytes`` of their whole texts.
 
     The sample also bounds the lexicon. Both calibrations use segments found with the lexicon of the other folds,
-    so they describe text that the model has not seen. ``samples.labelled_sample`` says how odd rows are treated.
+    so they describe text that the model has not seen. The log loss on that text also chooses among ``min_log_odds``,
+    the strengths below which a leaning is ignored; a tie goes to the highest.
+
+    ``samples.labelled_sample`` says how odd rows are treated.
     Unless both labels occur, no passage is found and all texts score alike: low, unless every label is 1.
     """
     sample = labelled_sample(docs, labels, label, max_rows, max_bytes, seed, id_column, text)
@@ -231,19 +257,17 @@ def fit_toxicity(
     sample = storage.checkpoint(_one_per_family(sample.coalesce(n_tasks)).coalesce(n_tasks))
     counts = storage.checkpoint(_count_tokens(sample).coalesce(n_tasks))
     folds = range(N_FOLDS)
-    found = None
-    for fold in folds:
-        lexicon = _fit_lexicon(counts, [other for other in folds if other != fold], prior_count, min_z)
-        unseen = sample.where(F.col("fold") == fold).select(F.col("label").alias("id"), "text")
-        segments = _find_segments(unseen, lexicon, drift)
-        found = segments if found is None else found.union(segments)
-    found = storage.checkpoint(found)
-
-    total_score = F.aggregate("segments.score", F.lit(0.0), lambda so_far, score: so_far + score)
-    sums = [or_else(F.sum(value), 0) for value in (F.col("n_words"), F.size("segments"), total_score)]
-    n_words, n_segments, total = found.where("id = 0").agg(*sums).first()
-    # One imagined segment of score 1 stands for the decay that exact log-odds would have.
-    law = (n_segments + 1) / (n_words + 1), (n_segments + 1) / (total + 1)
-    model = ToxicityModel(_fit_lexicon(counts, folds, prior_count, min_z), drift, max_e_value, *law)
-    intercept, slope = _fit_curve(model._weigh(found))
-    return model._replace(intercept=intercept, slope=slope)
+    subsets = [*[[other for other in folds if other != fold] for fold in folds], folds]
+    spark = docs.sparkSession
+    *lexicons, whole = run_concurrently(spark, lambda own: _fit_lexicon(counts, own, prior_count, min_z), subsets)
+    unseen = [sample.where(F.col("fold") == fold).select(F.col("label").alias("id"), "text") for fold in folds]
+
+    def calibrated(cut: float) -> tuple[ToxicityModel, float]:
+        parts = [_find_segments(rows, _at_least(lexicon, cut), drift) for rows, lexicon in zip(unseen, lexicons)]
+        found = storage.checkpoint(reduce(DataFrame.union, parts))
+        model = ToxicityModel(_at_least(whole, cut), drift, max_e_value, *_fit_law(found))
+        intercept, slope, loss = _fit_curve(model._weigh(found))
+        return model._replace(intercept=intercept, slope=slope), loss
+
+    candidates = run_concurrently(spark, calibrated, sorted(min_log_odds, reverse=True))
+    return min(candidates, key=lambda candidate: candidate[1])[0]
