@@ -10,6 +10,7 @@ import hashlib
 import uuid
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
+from functools import lru_cache
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -163,23 +164,29 @@ def write_archives(
     return storage.save_table(captures, storage.join(folder, "captures"))
 
 
+def _read_record(reader: files.RangeReader, name: str, offset: int, length: int) -> tuple[dict, bytes, str]:
+    fields, payload = _unpack(reader.read(name, offset, length))
+    return fields, payload, _sha1(payload)
+
+
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """Read each capture's record by its byte range, and for a revisit the payload of its response.
 
     The result has ``page_id``, ``url``, ``record_type``, ``refers_to`` (the response's page id), ``payload`` and
     ``payload_digest``, all taken from the archives. A payload that does not match its digest is an error.
+    A task takes the revisits of one response together, and reads that response once for them all.
     """
     spark = captures.sparkSession
     root = storage.qualified(spark, folder)
 
     def read(rows: Iterator[dict]) -> Iterator[dict]:
         with files.RangeReader(root) as records, files.RangeReader(root) as originals:
+            read_original = lru_cache(maxsize=1)(_read_record)
             for capture in rows:
-                fields, payload = _unpack(records.read(*capture["record"].values()))
+                fields, payload, digest = _read_record(records, *capture["record"].values())
                 response = {}
                 if fields["WARC-Type"] == "revisit":
-                    response, payload = _unpack(originals.read(*capture["original"].values()))
-                digest = _sha1(payload)
+                    response, payload, digest = read_original(originals, *capture["original"].values())
                 if fields["WARC-Payload-Digest"] != f"sha1:{digest}":
                     raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
                 yield {
@@ -194,4 +201,4 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     stretch = F.floor(F.col("record.offset") / _READ_TOGETHER_BYTES)
     arranged = captures.select("record", "original").repartition(shuffle_partitions(spark), "record.file", stretch)
     ddl = "page_id string, url string, record_type string, refers_to string, payload binary, payload_digest string"
-    return map_rows(arranged.sortWithinPartitions("record"), read, ddl)
+    return map_rows(arranged.sortWithinPartitions("original", "record"), read, ddl)
