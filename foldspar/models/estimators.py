@@ -54,6 +54,8 @@ def random_forest(
         impurity=impurity,
         minInstancesPerNode=min_leaf_rows,
         minWeightFractionPerNode=min_leaf_share,
+        # Rows remember their nodes, or else every pass would send all the unfinished trees to every task.
+        cacheNodeIds=True,
         seed=seed,
     )
 

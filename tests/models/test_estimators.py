@@ -1,7 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from foldspar.models.estimators import fit_and_report, mlp_classifier, text_classifier
+from foldspar.models.estimators import fit_and_report, mlp_classifier, random_forest, text_classifier
 
 
 @pytest.mark.parametrize(
@@ -18,3 +19,14 @@ def test_a_fit_that_used_up_its_iterations_is_reported(spark, caplog, make_estim
     rows = spark.createDataFrame(rows, ["label", "features", "text"]).coalesce(1)
     fit_and_report(estimator, rows.select("label", estimator.getStages()[0].getInputCol()))
     assert ("all 2 iterations" in caplog.text) == bool(caplog.records) == is_cut_short
+
+
+@pytest.mark.parametrize("impurity", ["gini", "variance"])
+def test_rows_that_remember_their_nodes_grow_the_same_forest(spark, impurity):
+    points = np.random.default_rng(0).random((200, 4))
+    rows = [(float(point.sum() > 2), Vectors.dense(point[:3])) for point in points]
+    rows = spark.createDataFrame(rows, ["label", "features"]).coalesce(2)
+    forest = random_forest(3, impurity=impurity)
+    assert forest.getCacheNodeIds()
+    remembering, descending = (forest.fit(rows, {forest.cacheNodeIds: cached}) for cached in (True, False))
+    assert remembering.toDebugString.splitlines()[1:] == descending.toDebugString.splitlines()[1:]
