@@ -2,18 +2,32 @@
 
 from functools import lru_cache
 from itertools import batched, chain, pairwise
+from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from foldspar.llm.batches import bounds_of, flat_bytes
-from foldspar.llm.words import split_words
+from foldspar.llm.words import Words, split_words
 
 # The cache of encoded words has two generations of this size.
 _CACHED_WORDS = 400_000
 _WORDS_PER_CALL = 500
 _PROBE = " Two  words,\tit's 12 3\r\n\x0b\x0c<a> é ́Σ .  ' s "
+_MARKS = ".,;:!?#*"
+_LETTER, _MARK = 1, 2
+_BYTE_KINDS = bytes(_LETTER * (chr(byte) in ascii_letters) + _MARK * (chr(byte) in _MARKS) for byte in range(256))
+
+
+def _cut_off_marks(words: Words) -> Words:
+    """Divide words where a punctuation mark follows a letter, so that "end." and "end," share the ids of "end"."""
+    kinds = np.frombuffer(words.data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    marks = np.flatnonzero(kinds[1:] == _MARK) + 1
+    cuts = marks[kinds[marks - 1] == _LETTER]
+    following = np.searchsorted(words.starts, cuts)
+    starts, ends = np.insert(words.starts, following, cuts), np.insert(words.ends, following - 1, cuts)
+    return Words(words.data, starts, ends, words.bounds + np.searchsorted(following, words.bounds, "right"))
 
 
 class Encoder:
@@ -21,24 +35,35 @@ class Encoder:
 
     With ``by_word`` each distinct word is encoded once and remembered, which is several times faster. That gives
     the same ids only for a tokenizer that drops white space and merges nothing across it; others are refused.
+    Two shortcuts are taken if they change no id of a probe that includes the tokenizer's added tokens: punctuation is
+    cut off, and words of just the letters a to z go straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str, by_word: bool) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
+        self._model_alone = Tokenizer(self._tokenizer.model)
+        self._by_word, self._shortcuts = by_word, True
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-        probe = pa.array([_PROBE])
-        if by_word and not np.array_equal(self._encode_by_word(probe)[0], self._encode_whole(probe)[0]):
+        if by_word and not self._agrees_on(self._shortcut_probe()):
+            self._shortcuts, self._recent = False, {}
+        if by_word and not self._agrees_on(_PROBE):
             raise ValueError("this tokenizer depends on white space, so it cannot encode word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, and the bounds of each text's ids."""
         return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
 
+    def _shortcut_probe(self) -> str:
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        return " ".join(f"{piece} end{piece} U{piece}s{piece}{piece}1" for piece in [*ascii_lowercase, *_MARKS, *added])
+
+    def _agrees_on(self, text: str) -> bool:
+        return np.array_equal(self._encode_by_word(pa.array([text]))[0], self._encode_whole(pa.array([text]))[0])
+
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.dtype)
@@ -46,6 +71,8 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, fold_case=False)
+        if self._shortcuts:
+            words = _cut_off_marks(words)
         numbered = words.strings().dictionary_encode()
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._remember(distinct)
@@ -56,19 +83,25 @@ class Encoder:
     def _remember(self, words: list[bytes]) -> None:
         if len(self._recent) > _CACHED_WORDS:
             self._older, self._recent = self._recent, {}
-        recent, older, unknown = self._recent, self._older, []
+        recent, older, plain, others = self._recent, self._older, [], []
         for word in words:
             if word not in recent:
                 if word in older:
                     recent[word] = older.pop(word)
+                elif self._shortcuts and word.isalpha() and word.islower():
+                    plain.append(word)
                 else:
-                    unknown.append(word)
-        for some in batched(unknown, _WORDS_PER_CALL):
+                    others.append(word)
+        self._encode_new(plain, self._model_alone)
+        self._encode_new(others, self._tokenizer)
+
+    def _encode_new(self, words: list[bytes], tokenizer: Tokenizer) -> None:
+        for some in batched(words, _WORDS_PER_CALL):
             decoded = [word.decode() for word in some]
-            encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+            encoding = tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, self.dtype).tobytes()
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * self.dtype.itemsize
-            recent.update(zip(some, (ids[first:end] for first, end in pairwise(bounds.tolist()))))
+            self._recent.update(zip(some, (ids[first:end] for first, end in pairwise(bounds.tolist()))))
 
 
 @lru_cache(maxsize=1)

@@ -29,6 +29,21 @@ def test_encoding_word_by_word_changes_no_id(encoders, texts):
     np.testing.assert_equal(by_word, whole)
 
 
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(texts=st.lists(st.text("adlsZé'1.,;:!?#*<| \u0301\u0338"), min_size=1, max_size=4))
+def test_cutting_off_punctuation_changes_no_id(encoders, texts):
+    assert encoders[0]._shortcuts
+    np.testing.assert_equal(*[encoder.encode(pa.array(texts)) for encoder in encoders])
+
+
+@pytest.mark.parametrize("added", ["e.g.", "zork"])
+def test_shortcuts_are_left_out_where_they_would_miss_an_added_token(added):
+    tokenizer, text = Tokenizer.from_file(str(WORD_TOKENIZER)), "a zork, e.g. this bezorked one."
+    tokenizer.add_tokens([added])
+    ids, _ = tokenizing.Encoder(tokenizer.to_str(), by_word=True).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_forgetting_words_changes_no_id(encoders, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 10)
     for seed in range(5):
