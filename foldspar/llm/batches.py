@@ -3,6 +3,8 @@
 Many short sequences are held as one flat array and ``bounds``: sequence ``i`` is ``bounds[i]:bounds[i + 1]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
@@ -22,6 +24,17 @@ SLICE_BYTES = 2 << 20
 _ROW_BYTES = 64
 
 
+def _release_freed_memory() -> None:
+    """Hand back to the system what Arrow's and the C library's allocators hold for reuse.
+
+    A worker outlives its task, and neither allocator can use the other's spare pages, so without this a worker
+    stays as large as the two allocators' highest peaks together, through all the stages that follow.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def map_batches(df: DataFrame, work: Callable[[Batches], Iterable[Mapping[str, Any]]], ddl: str) -> DataFrame:
     """Run ``work`` on every partition. It yields columns by name, which are given the types in ``ddl``."""
     ship_package(df.sparkSession)
@@ -30,6 +43,7 @@ def map_batches(df: DataFrame, work: Callable[[Batches], Iterable[Mapping[str, A
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(dict(columns), schema)
+        _release_freed_memory()
 
     return df.mapInArrow(run, ddl)
 
