@@ -1,15 +1,21 @@
-"""k-means segments, geographic areas and the elbow curve. MLlib fits the centres."""
+"""k-means segments, geographic areas and the elbow curve.
+
+MLlib draws the starting centres, and fits those of sparse vectors. Runs on plain columns iterate together over one
+cached copy of the rows, so that more runs add arithmetic to a pass, and no passes.
+"""
 
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +23,7 @@ from foldspar.functions.columns import column, literal, quoted
 from foldspar.functions.numeric import replace_non_finite
 from foldspar.operators.aggregates import small_table
 from foldspar.operators.batches import sum_over_batches
+from foldspar.operators.blocks import cached, row_blocks, sum_over_blocks
 from foldspar.operators.cleaning import add_columns
 from foldspar.operators.layout import lay_out
 from foldspar.session import run_concurrently
@@ -27,6 +34,7 @@ logger = logging.getLogger(__name__)
 MAX_ITERATIONS = 300
 # Iterations stop once no centre moves further than this, in the units of the points.
 TOLERANCE = 0.01
+_STILL_MOVING = "%d centres were still moving after %d iterations"
 
 
 @dataclass(frozen=True)
@@ -63,15 +71,23 @@ class Centres:
         return cls(saved["names"], np.array(saved["points"]))
 
 
+class _Points(NamedTuple):
+    """The same rows as MLlib's ``features`` and as matrices."""
+
+    vectors: DataFrame
+    blocks: RDD
+
+
 @contextmanager
-def _complete_points(df: DataFrame, names: Sequence[str], key: str) -> Iterator[DataFrame]:
+def _complete_points(df: DataFrame, names: Sequence[str], key: str) -> Iterator[_Points]:
     point = F.array(*[replace_non_finite(name, None) for name in names])
     rows, _ = lay_out(df.select(column(key), point.alias("point")), key)
     # One condition on the stored array: a filter on many derived columns takes Catalyst exponential time.
     complete = rows.where(F.forall("point", F.isnotnull))
     vectors = complete.select(array_to_vector(F.col("point")).alias("features")).persist()
     try:
-        yield vectors
+        with cached(row_blocks(complete, "point", len(names))) as blocks:
+            yield _Points(vectors, blocks)
     finally:
         vectors.unpersist()
 
@@ -79,28 +95,65 @@ def _complete_points(df: DataFrame, names: Sequence[str], key: str) -> Iterator[
 def _converge(points: DataFrame, vector: str, k: int, seed: int) -> KMeansModel:
     model = KMeans(featuresCol=vector, k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
     if model.summary.numIter == MAX_ITERATIONS:
-        logger.warning("%d centres were still moving after %d iterations", k, MAX_ITERATIONS)
+        logger.warning(_STILL_MOVING, k, MAX_ITERATIONS)
     return model
 
 
+def _cluster_sums(block: np.ndarray, runs: Sequence[np.ndarray]) -> np.ndarray:
+    """For every centre of every run, the sums over its rows: of their coordinates, of 1 and of the squared distance."""
+    # Measuring from a point among the rows keeps a far origin from swamping the distances.
+    origin, places = runs[0][0], np.arange(len(block))
+    shifted = block - origin
+    extended = np.column_stack([shifted, np.ones(len(block))])
+    summed = np.column_stack([block, np.ones(len(block)), np.einsum("ij,ij->i", shifted, shifted)])
+    sums = []
+    for centres in runs:
+        apart = centres - origin
+        beyond_norm = extended @ np.vstack([-2 * apart.T, np.square(apart).sum(axis=1)])
+        nearest = beyond_norm.argmin(axis=1)
+        members = np.zeros((len(centres), len(block)))
+        members[nearest, places] = 1
+        sums.append(members @ summed)
+        sums[-1][:, -1] += np.bincount(nearest, beyond_norm[places, nearest], len(centres))
+    return np.vstack(sums)
+
+
+def _converge_together(blocks: RDD, starts: Sequence[np.ndarray]) -> list[tuple[float, np.ndarray]]:
+    """The cost and the centres that Lloyd's iterations reach from each start. A pass serves all moving runs."""
+    fits, moving = [(np.inf, centres) for centres in starts], dict(enumerate(starts))
+    for _ in range(MAX_ITERATIONS):
+        if not moving:
+            break
+        runs = list(moving.values())
+        sums = sum_over_blocks(blocks, partial(_cluster_sums, runs=runs))
+        for number, own in zip(list(moving), np.split(sums, np.cumsum([len(centres) for centres in runs]))):
+            before, counts = moving.pop(number), own[:, -2:-1]
+            centres = np.divide(own[:, :-2], counts, out=before.copy(), where=counts > 0)
+            fits[number] = own[:, -1].sum(), centres
+            if np.square(centres - before).sum(axis=1).max() > TOLERANCE**2:
+                moving[number] = centres
+    for centres in moving.values():
+        logger.warning(_STILL_MOVING, len(centres), MAX_ITERATIONS)
+    return fits
+
+
 def _best_centres(
-    points: DataFrame, names: Sequence[str], ks: Sequence[int], seed: int, restarts: int
+    points: _Points, names: Sequence[str], ks: Sequence[int], seed: int, restarts: int
 ) -> dict[int, Centres]:
-    """For each k, the lowest-cost centres of several independent runs, all submitted side by side."""
-    if len(first := [vector.toArray() for (vector,) in points.take(2)]) < 2:
+    """For each k, the lowest-cost centres of several independent runs, each started by MLlib's k-means||."""
+    if len(first := [vector.toArray() for (vector,) in points.vectors.take(2)]) < 2:
         return {k: Centres(names, np.array(first).reshape(-1, len(names))) for k in ks}
 
-    def fit(run: tuple[int, int]) -> tuple[float, np.ndarray]:
+    def start(run: tuple[int, int]) -> np.ndarray:
         k, restart = run
         if k == 1:
-            return 0.0, points.select(Summarizer.mean(F.col("features"))).first()[0].toArray()[None]
-        model = _converge(points, "features", k, seed + restart)
-        return model.summary.trainingCost, np.unique(model.clusterCenters(), axis=0)
+            return first[0][None]
+        return np.array(KMeans(k=k, seed=seed + restart, maxIter=0).fit(points.vectors).clusterCenters())
 
     runs = [(k, restart) for k in ks for restart in range(restarts if k > 1 else 1)]
-    fits = run_concurrently(points.sparkSession, fit, runs)
+    fits = _converge_together(points.blocks, run_concurrently(points.vectors.sparkSession, start, runs))
     worst_first = sorted(zip(runs, fits), key=lambda result: -result[1][0])
-    return {k: Centres(names, centres) for (k, _), (_, centres) in worst_first}
+    return {k: Centres(names, np.unique(centres, axis=0)) for (k, _), (_, centres) in worst_first}
 
 
 def fit_kmeans(df: DataFrame, names: Sequence[str], k: int, key: str, seed: int = 0, restarts: int = 3) -> Centres:
@@ -157,7 +210,7 @@ def kmeans_elbow(
             squared = [fitted[k].nearest(rows)[1] for k in ks]
             return np.array([[len(each), each.sum(), np.sqrt(each).sum()] for each in squared])
 
-        arrays = points.select(vector_to_array(F.col("features")).alias("point"))
+        arrays = points.vectors.select(vector_to_array(F.col("features")).alias("point"))
         coordinates = [F.get("point", place) for place in range(len(names))]
         sums = sum_over_batches(arrays, coordinates, distance_sums).get(0, np.zeros(3 * len(ks)))
     curve = [
