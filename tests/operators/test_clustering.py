@@ -38,3 +38,11 @@ def test_the_elbow_has_mllib_s_inertias_after_the_passes_of_its_longest_run(scat
     expected = [np.square(points[:, None] - own).sum(axis=2).min(axis=1).sum() for own in centres]
     np.testing.assert_allclose(curve.inertia, expected, rtol=1e-9)
     assert len(passes) == max(run.summary.numIter for run in runs)
+
+
+def test_restarts_share_their_passes_and_the_cheapest_wins(scattered, passes):
+    found = clustering.fit_kmeans(scattered, NAMES, 4, "id", restarts=3)
+    runs = separate_runs(scattered, [(4, seed) for seed in range(3)])
+    cheapest = min(runs, key=lambda run: run.summary.trainingCost)
+    np.testing.assert_allclose(found.points, np.unique(cheapest.clusterCenters(), axis=0), rtol=1e-12)
+    assert len(passes) == max(run.summary.numIter for run in runs)
