@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from foldspar.models.boosting import Boosting, BoostingRun
 from foldspar.models.ensembles import Ensemble
+from foldspar.models.residuals import ResidualShards
+from foldspar.models.staged_auc import exact_areas
 from foldspar.operators.aggregates import small_table
 from foldspar.operators.evaluation import roc_auc
 from foldspar.sources.storage import checkpoint
@@ -44,12 +46,32 @@ class AucMonitor:
         return [-(valid or 0.0) for _, valid in self.areas]
 
 
+class ShardedAucMonitor:
+    """An ``AucMonitor`` for trees that grow over shards. It shuffles arrays of margins, not a row per row and tree."""
+
+    def __init__(self, rows: DataFrame, watch: str, shards: ResidualShards) -> None:
+        labelled = rows.where("label IN (0, 1)")
+        self.margins = shards.follow([labelled.where(f"NOT ({watch})"), labelled.where(watch)])
+        self.areas: list[tuple[float | None, float | None]] = []
+
+    def staged_losses(self, trees: Ensemble) -> list[float]:
+        for rounds in batched(range(len(self.areas), len(trees)), _TREES_PER_PASS):
+            areas = exact_areas(self.margins.scores(rounds), self.margins.n_rows, len(rounds))
+            self.areas += [(areas.get((done, 0)), areas.get((done, 1))) for done in rounds]
+        return [-(valid or 0.0) for _, valid in self.areas]
+
+
 def early_stopping(rows: DataFrame, settings: Boosting, watch: str) -> Stopped:
     """Train until ``patience`` rounds have passed since the earliest round with the highest watched AUC."""
     if not settings.patience:
         raise ValueError("stopping by AUC needs a patience")
-    run, monitor = BoostingRun(rows.where(f"NOT ({watch})"), settings, is_binary=True), AucMonitor(rows, watch)
-    best = run.grow_until_stalled(monitor.staged_losses)
+    run = BoostingRun(rows.where(f"NOT ({watch})"), settings, is_binary=True)
+    monitor = ShardedAucMonitor(rows, watch, run.shards) if run.shards else AucMonitor(rows, watch)
+    try:
+        best = run.grow_until_stalled(monitor.staged_losses)
+    finally:
+        if isinstance(monitor, ShardedAucMonitor):
+            monitor.margins.release()
     curve = [(number, fit, valid, number == best) for number, (fit, valid) in enumerate(monitor.areas, 1)]
     schema = "round_no int, fit_auc double, valid_auc double, is_best boolean"
     return Stopped(PipelineModel([run.model(best)]), small_table(rows.sparkSession, curve, schema))
