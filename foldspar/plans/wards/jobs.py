@@ -14,7 +14,7 @@ from foldspar.operators.cleaning import add_columns, column_roles
 from foldspar.operators.splits import kfold
 from foldspar.plans.outputs import deliver_test_rows, resumable_folders, save_predictions
 from foldspar.plans.wards.features import GRID_DEGREES, add_share_features, geo_features
-from foldspar.session import run_concurrently
+from foldspar.session import WIDE_ROW_SETTINGS, default_settings, run_concurrently
 from foldspar.sources import storage
 from foldspar.sources.csv_files import write_report
 from foldspar.sources.schemas import HOUSEHOLD_SHARES, LANGUAGE_SHARES, WARDS, WATER_SHARES
@@ -79,7 +79,8 @@ def ward_regression_job(
     featured = add_columns(add_share_features(wards), location)
     carried = ["row_no", "split", "fold"]
     features = column_roles(featured, exclude=[*carried, "target"]).numeric
-    table = TrainingTable.build(featured, "ward", features, "target", keep=carried)
+    with default_settings(spark, WIDE_ROW_SETTINGS):
+        table = TrainingTable.build(featured, "ward", features, "target", keep=carried)
 
     fitted = fit_folds(table, {"prediction": learner}, folds_of(table.rows, "fold"), model_dir)
     predictions = save_predictions(oof_predict(table.rows, fitted), output_dir)
