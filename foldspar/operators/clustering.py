@@ -19,10 +19,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldspar.functions.columns import column, literal, quoted
+from foldspar.functions.columns import column, literal
 from foldspar.functions.numeric import replace_non_finite
 from foldspar.operators.aggregates import small_table
-from foldspar.operators.batches import sum_over_batches
+from foldspar.operators.batches import from_matrix, sum_over_batches, to_matrix
 from foldspar.operators.blocks import cached, row_blocks, sum_over_blocks
 from foldspar.operators.cleaning import add_columns
 from foldspar.operators.layout import lay_out
@@ -51,16 +51,23 @@ class Centres:
 
     def assign(self, df: DataFrame, output: str) -> DataFrame:
         """Add the nearest centre's number, that ``centre`` and the ``distance``; null for an incomplete point."""
-        values = [f"double({quoted(name)})" for name in self.names]
-        sums = [
-            " + ".join(f"({value} - {at!r}D) * ({value} - {at!r}D)" for value, at in zip(values, centre))
-            for centre in self.points.tolist()
-        ]
-        least = replace_non_finite(F.array_min("_squared"), None)
-        number = (F.array_position("_squared", least) - 1).cast("int")
+
+        # Written out for every centre and column, the distances would be one method too long for the JVM to compile.
+        @F.arrow_udf("array<double>")
+        def measure(points: pa.Array) -> pa.Array:
+            coordinates = to_matrix(points, len(self.names)).T.copy()
+            numbers, least = np.full(len(points), np.nan), np.full(len(points), np.inf)
+            for number, centre in enumerate(self.points):
+                squared = sum(np.square(values - at) for values, at in zip(coordinates, centre))
+                numbers[squared < least], least = number, np.fmin(least, squared)
+            return from_matrix(np.column_stack([numbers, np.sqrt(least)]))
+
+        storage.ship_package(df.sparkSession)
+        measured = df.withColumn("_nearest", measure(F.array(*[column(name).cast("double") for name in self.names])))
+        place, distance = (replace_non_finite(F.get("_nearest", entry), None) for entry in range(2))
+        number = place.cast("int")
         centre = F.get(literal(self.points.tolist(), "array<array<double>>"), number)
-        measured = df.withColumn("_squared", F.expr(f"CAST(array({', '.join(sums)}) AS array<double>)"))
-        return add_columns(measured, {output: number, "centre": centre, "distance": F.sqrt(least)}).drop("_squared")
+        return add_columns(measured, {output: number, "centre": centre, "distance": distance}).drop("_nearest")
 
     def save(self, spark: SparkSession, path: str) -> None:
         storage.write_json(spark, path, {"names": list(self.names), "points": self.points.tolist()})
@@ -86,7 +93,7 @@ def _complete_points(df: DataFrame, names: Sequence[str], key: str) -> Iterator[
     complete = rows.where(F.forall("point", F.isnotnull))
     vectors = complete.select(array_to_vector(F.col("point")).alias("features")).persist()
     try:
-        with cached(row_blocks(complete, "point", len(names))) as blocks:
+        with cached(row_blocks(complete, "point", len(names), prepare=np.asfortranarray)) as blocks:
             yield _Points(vectors, blocks)
     finally:
         vectors.unpersist()
@@ -100,21 +107,21 @@ def _converge(points: DataFrame, vector: str, k: int, seed: int) -> KMeansModel:
 
 
 def _cluster_sums(block: np.ndarray, runs: Sequence[np.ndarray]) -> np.ndarray:
-    """For every centre of every run, the sums over its rows: of their coordinates, of 1 and of the squared distance."""
+    """For every centre of every run, its rows' summed coordinates and their number. A run's first has its cost too."""
     # Measuring from a point among the rows keeps a far origin from swamping the distances.
-    origin, places = runs[0][0], np.arange(len(block))
-    shifted = block - origin
-    extended = np.column_stack([shifted, np.ones(len(block))])
-    summed = np.column_stack([block, np.ones(len(block)), np.einsum("ij,ij->i", shifted, shifted)])
-    sums = []
+    origin, extended = runs[0][0], np.ones((block.shape[1] + 1, len(block)))
+    shifted = np.subtract(block.T, origin[:, None], out=extended[:-1])
+    norms, sums = np.vdot(shifted, shifted), []
     for centres in runs:
-        apart = centres - origin
-        beyond_norm = extended @ np.vstack([-2 * apart.T, np.square(apart).sum(axis=1)])
-        nearest = beyond_norm.argmin(axis=1)
-        members = np.zeros((len(centres), len(block)))
-        members[nearest, places] = 1
-        sums.append(members @ summed)
-        sums[-1][:, -1] += np.bincount(nearest, beyond_norm[places, nearest], len(centres))
+        apart, own = centres - origin, np.zeros((len(centres), block.shape[1] + 2))
+        beyond_norm = np.column_stack([-2 * apart, np.square(apart).sum(axis=1)]) @ extended
+        least = beyond_norm.min(axis=0)
+        is_nearest = beyond_norm == least
+        if np.count_nonzero(is_nearest) != len(block):
+            is_nearest = np.arange(len(centres))[:, None] == beyond_norm.argmin(axis=0)
+        members = is_nearest.astype(float)
+        own[:, :-2], own[:, -2], own[0, -1] = members @ block, members @ extended[-1], norms + least.sum()
+        sums.append(own)
     return np.vstack(sums)
 
 

@@ -46,3 +46,18 @@ def test_restarts_share_their_passes_and_the_cheapest_wins(scattered, passes):
     cheapest = min(runs, key=lambda run: run.summary.trainingCost)
     np.testing.assert_allclose(found.points, np.unique(cheapest.clusterCenters(), axis=0), rtol=1e-12)
     assert len(passes) == max(run.summary.numIter for run in runs)
+
+
+def test_more_centres_do_not_lengthen_the_expressions_that_assign_rows(spark, capsys):
+    cells = [(0.5, 0.0), (37.2, -2.0), (None, 1.0), (float("nan"), 1.0), (1.0, float("inf")), (1e200, 0.0)]
+    table = spark.createDataFrame(cells, "x double, y double").coalesce(1)
+    assigned = clustering.Centres(NAMES, np.column_stack([np.arange(50.0), np.zeros(50)])).assign(table, "cluster")
+    nearest = [(0, [0.0, 0.0], 0.5), (37, [37.0, 0.0], np.sqrt((37.2 - 37) ** 2 + 4))]
+    assert assigned.select("cluster", "centre", "distance").collect() == [*nearest, *[(None, None, None)] * 4]
+    assigned.explain("formatted")
+    assert capsys.readouterr().out.count("x#") < 50
+
+
+def test_a_row_between_two_centres_counts_for_the_first_alone():
+    sums = clustering._cluster_sums(np.array([[1.0], [3.0]]), [np.array([[0.0], [2.0], [2.0]])])
+    assert sums[:, :-1].tolist() == [[1, 1], [3, 1], [0, 0]] and sums[:, -1].sum() == 2
