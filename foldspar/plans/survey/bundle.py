@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from foldspar.functions.columns import literal
 from foldspar.models.estimators import random_forest
+from foldspar.models.forest_scores import with_probabilities
 from foldspar.models.nodes import gain_shares, number_by_level, tree_nodes
 from foldspar.models.store import load_model
 from foldspar.models.training import TrainingTable
 from foldspar.operators.aggregates import small_table
+from foldspar.operators.layout import spread
 from foldspar.plans.outputs import MODELS, deliver_test_rows, saved_or_trained
 from foldspar.plans.survey.features import CATEGORY_BLOCK, CATEGORY_NUMBERS, FLAGS, GRADE_COUNTS, SUBJECTS, TEXT_CODES
 from foldspar.sources import storage
@@ -76,13 +78,13 @@ def score_survey_responses(
     """
     output_dir = storage.output_folder(spark, output_dir, "employment-scores")
     responses = read_new_rows(spark, data_dir, SURVEY_RESPONSES)
-    model = load_model(spark, saved_or_trained(model_path, output_dir, partial(train_survey_bundle, spark, data_dir)))
-    scored = model.transform(responses).select(
+    model_dir = saved_or_trained(model_path, output_dir, partial(train_survey_bundle, spark, data_dir))
+    scored = with_probabilities(spread(responses, "person_id"), model_dir).select(
         "person_id",
         "row_no",
         "split",
         vector_to_array(F.col("features")).alias("features"),
-        vector_to_array(F.col("probability"))[1].alias("probability"),
+        F.col("probability")[1].alias("probability"),
     )
     predictions = storage.save_table(scored, storage.join(output_dir, "predictions"))
     deliver_test_rows(predictions, output_dir, {"person_id": "ID", "probability": "Target"})
