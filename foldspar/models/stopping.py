@@ -50,7 +50,7 @@ class ShardedAucMonitor:
     """An ``AucMonitor`` for trees that grow over shards. It shuffles arrays of margins, not a row per row and tree."""
 
     def __init__(self, rows: DataFrame, watch: str, shards: ResidualShards) -> None:
-        labelled = rows.where("label IN (0, 1)")
+        labelled = rows.where("label IN (0, 1)").withColumn("weight", F.lit(1.0))
         self.margins = shards.follow([labelled.where(f"NOT ({watch})"), labelled.where(watch)])
         self.areas: list[tuple[float | None, float | None]] = []
 
